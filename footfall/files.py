@@ -57,7 +57,7 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         return self._fs.getContentSummary(self._at(name)).getLength()
 
     def create(self, name: str = "") -> None:

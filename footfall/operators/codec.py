@@ -17,8 +17,9 @@ _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone":
 
 def _decode(messages: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     # Catalyst copies a projection's expressions into every filter that it pushes down, which would parse
-    # a message once per condition. It does not push through generators, so each step is one.
-    texts = messages.select(*keep, F.inline(F.array(json_fields(F.col("value"), fields))))
+    # a message once per condition. It does not push through generators, so each step ends in one.
+    parsed = messages.select(*keep, json_fields(F.col("value"), fields).alias("fields"))
+    texts = parsed.select(*keep, F.inline(F.array("fields")))
     typed = [parse_time(F.col(name)).alias(name) if name.endswith("_time") else name for name in fields]
     return texts.select(*keep, F.inline(F.array(F.struct(*typed))))
 

@@ -4,30 +4,38 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.files import materialize
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import has, is_click, is_end, is_view
 from footfall.functions.times import SECOND, micros, shift
 from footfall.model import VISIT_GAP
 from footfall.operators.groups import with_group_total
-from footfall.operators.timeline import Running, with_neighbours, with_running
+from footfall.operators.timeline import with_nearby
 
 
 def page_flows(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Count distinct views by `from_page`, the page viewed, and `to_page`, the user's next view.
 
-    `to_page` is null where the user left: no view followed within `gap`.
+    `to_page` is null where the user left: no view followed within `gap`. The result is far smaller than
+    the events and is always used several times, so it is written out at once.
     """
     fields = ("user_id", "event_time", "page_url")
     views = events.where(is_view() & has(*fields)).select(*fields).distinct()
-    next_page = F.when(F.col("next.event_time") <= shift("event_time", gap), F.col("next.page_url"))
-    return (
-        with_neighbours(views, *fields)
-        .groupBy(F.col("page_url").alias("from_page"), next_page.alias("to_page"))
+
+    def next_page(user: WindowSpec) -> dict[str, Column]:
+        timeline = user.orderBy("event_time", "page_url")
+        is_move = F.lead("event_time").over(timeline) <= shift("event_time", gap)
+        return {"to_page": F.when(is_move, F.lead("page_url").over(timeline))}
+
+    flows = (
+        with_nearby(views, "user_id", "event_time", gap, next_page)
+        .groupBy(F.col("page_url").alias("from_page"), "to_page")
         .agg(F.count("*").alias("move_count"))
     )
+    return materialize(flows, "page-flows")
 
 
 def with_shares(flows: DataFrame) -> DataFrame:
@@ -51,12 +59,15 @@ def engagement(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         .groupBy("user_id", "event_time", "page_url")
         .agg(F.count_if(is_view()).alias("views"))
     )
-    left_at = {"left_at": Running(F.min, F.col("event_time"))}
-    dwell = F.unix_micros("left_at") - F.unix_micros("event_time")
+
+    def dwell(user: WindowSpec) -> dict[str, Column]:
+        later = user.orderBy(F.unix_micros("event_time").desc()).rangeBetween(Window.unboundedPreceding, -1)
+        return {"dwell": F.unix_micros(F.min("event_time").over(later)) - F.unix_micros("event_time")}
+
     timed = (
-        with_running(instants, ["user_id"], "event_time", left_at, backwards=True)
-        .where((F.col("views") > 0) & (dwell <= micros(gap)))
-        .select("page_url", F.col("views").alias("timed"), (dwell / micros(SECOND)).alias("dwell"))
+        with_nearby(instants, "user_id", "event_time", gap, dwell)
+        .where((F.col("views") > 0) & (F.col("dwell") <= micros(gap)))
+        .select("page_url", F.col("views").alias("timed"), (F.col("dwell") / micros(SECOND)).alias("dwell"))
     )
     counted = events.where((is_view() | is_click()) & has("event_time")).select("page_url", "event_type")
     views, clicks = F.count_if(is_view()), F.count_if(is_click())

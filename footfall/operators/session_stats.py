@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.files import materialize
 from footfall.functions.aggregates import percentiles, sum_or_zero
 from footfall.functions.times import DAY, HOUR, SECOND, floor_time, utc_date, utc_hour
 from footfall.operators.timeline import Running, with_running
@@ -73,7 +74,7 @@ def hourly_peaks(completed: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change"))
         .withColumn("peak", F.col("change"))
     )
-    hours = _fold(_fold(instants, SECOND), HOUR)
+    hours = materialize(_fold(_fold(instants, SECOND), HOUR), "hourly-session-changes")
     return (
         with_running(hours, [], "time", {"open_before": Running(F.sum, F.col("change"))}, width=DAY)
         .where(F.col("started") > 0)

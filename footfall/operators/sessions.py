@@ -13,11 +13,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import has, is_end, is_marker, is_start
+from footfall.functions.events import has, is_end, is_marker, is_start, is_view
 from footfall.functions.times import MILLISECOND, SECOND, elapsed, floor_time, shift, utc_date, watermark
 from footfall.model import EVENT_FIELDS, LATENESS, SESSION_TIMEOUT
 from footfall.operators.timeline import Running, with_neighbours, with_running
 
+MARKER_FIELDS = ("user_id", "event_time", "is_end")
 SESSION_KEY = ("user_id", "session_start_time")
 
 
@@ -27,28 +28,17 @@ def markers(events: DataFrame) -> DataFrame:
     return usable.select("user_id", "event_time", is_end().alias("is_end"))
 
 
-def link_markers(distinct_markers: DataFrame) -> DataFrame:
-    """Add each marker's neighbours `previous` and `next`, and the `outcome` that follows from them."""
-    outcome = (
-        F.when(F.col("is_end"), F.when(~F.col("previous.is_end"), "paired_end").otherwise("orphan_end"))
-        .when(F.col("next").isNull(), "open_start")
-        .when(F.col("next.is_end"), "paired_start")
-        .otherwise("overwritten_start")
-    )
-    return with_neighbours(distinct_markers, "user_id", "event_time", "is_end").withColumn("outcome", outcome)
-
-
 def pair_markers(distinct_markers: DataFrame) -> DataFrame:
     """Completed sessions, and open ones with a null end and duration. A start's other columns are kept."""
-    others = [name for name in distinct_markers.columns if name not in ("user_id", "event_time", "is_end")]
+    others = [name for name in distinct_markers.columns if name not in MARKER_FIELDS]
     return (
-        link_markers(distinct_markers)
-        .where(~F.col("is_end") & F.coalesce("next.is_end", F.lit(True)))
+        with_neighbours(distinct_markers, *MARKER_FIELDS)
+        .where(~F.col("is_end") & F.coalesce("next_is_end", F.lit(True)))
         .select(
             "user_id",
             F.col("event_time").alias("session_start_time"),
-            F.col("next.event_time").alias("session_end_time"),
-            elapsed("event_time", "next.event_time").alias("session_duration_seconds"),
+            F.col("next_event_time").alias("session_end_time"),
+            elapsed("event_time", "next_event_time").alias("session_duration_seconds"),
             *others,
         )
     )
@@ -81,10 +71,16 @@ def sessionize(
 
 def marker_outcomes(events: DataFrame) -> DataFrame:
     """Count all markers, repeats included, by their own date and by what became of them."""
-    linked = link_markers(markers(events).groupBy("user_id", "event_time", "is_end").count())
+    linked = with_neighbours(markers(events).groupBy(*MARKER_FIELDS).count(), *MARKER_FIELDS)
+    unpaired = F.when(F.col("is_end"), "orphan_end").otherwise("overwritten_start")
+    outcome = (
+        F.when(F.col("is_end") & ~F.col("previous_is_end"), "paired_end")
+        .when(~F.col("is_end") & F.col("next_is_end"), "paired_start")
+        .when(~F.col("is_end") & ~has("next_is_end"), "open_start")
+        .otherwise(unpaired)
+    )
     # Of identical markers only one can take part in a session.
-    outcome_of_copies = F.when(F.col("is_end"), "orphan_end").otherwise("overwritten_start")
-    outcomes = F.stack(F.lit(2), "outcome", F.lit(1).cast("long"), outcome_of_copies, F.col("count") - 1)
+    outcomes = F.stack(F.lit(2), outcome, F.lit(1).cast("long"), unpaired, F.col("count") - 1)
     usable = linked.select("event_time", outcomes.alias("outcome", "count")).where(F.col("count") > 0)
     unusable = events.where(is_marker() & ~has("user_id", "event_time")).select(
         "event_time", F.lit("unusable").alias("outcome"), F.lit(1).alias("count")
@@ -100,13 +96,15 @@ def session_events(events: DataFrame, wanted: Column, history: Mapping[str, Runn
     """Label the markers and the `wanted` events with the `session_start_time` that they fall under.
 
     This is the range join of events to sessions, done as one sweep along each user's timeline, so its cost
-    is linear however many sessions a user has. Both ends of a session are inclusive. Repeated events become
-    one row with their number in `copies`. `history` adds totals over the user's earlier distinct events.
+    is linear however many sessions a user has. Both ends of a session are inclusive. Only views and starts
+    keep their URL, and repeats become one row with their number in `copies`. `history` adds totals over the
+    user's earlier rows.
 
     Starts that never get an end still have their rows here; `per_completed_session` leaves them out.
     """
     distinct = (
         events.where(has("user_id", "event_time") & (is_marker() | wanted))
+        .withColumn("page_url", F.when(is_view() | is_start(), F.col("page_url")))
         .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("copies"))
     )

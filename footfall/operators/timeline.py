@@ -2,8 +2,8 @@
 
 A window partitioned by user sorts all of a user's rows in one task, and the shared guest id or a robot
 can hold a third of the table. These operators cut every timeline into slices of time, work inside the
-slices, and connect them through one or two rows per slice. No task sees more of a key than one slice, or
-than its connecting rows, whose number depends on the calendar and not on the traffic.
+slices, and then connect them. No group holds more of a key than one slice, or than two rows per slice, a
+number that depends on the calendar and not on the traffic.
 
 The setting `spark.footfall.sliceSeconds` gives the slice width. Results do not depend on it.
 """
@@ -14,14 +14,17 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.times import bucket
+from footfall.functions.events import has
+from footfall.functions.times import bucket, shift
 
 SLICE_SETTING = "spark.footfall.sliceSeconds"
 _DEFAULT_SLICE_SECONDS = "900"
 _TIE_RANKS = 4
+# Slices are at least this many times as wide as what they borrow, which bounds the borrowed share.
+_WIDTH_PER_REACH = 4
 
 
 class Running(NamedTuple):
@@ -36,24 +39,42 @@ def slice_width(rows: DataFrame) -> timedelta:
 
 
 def with_neighbours(rows: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
-    """Add the structs `previous` and `next`: `time` and `tiebreak` of the key's adjacent rows, or null.
+    """Add `previous_<name>` and `next_<name>` for `time` and `tiebreak`, from the key's adjacent rows.
 
-    Rows must have a time and be unique in (`key`, `time`, `tiebreak`).
+    Rows must be unique in (`key`, `time`, `tiebreak`), and none of these may be null.
     """
-    position = F.struct(time, tiebreak)
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time, tiebreak)
-    is_inner = F.lag(time).over(in_slice).isNotNull() & F.lead(time).over(in_slice).isNotNull()
-    linked = rows.withColumn("_slice", bucket(time, slice_width(rows))).select(
-        *rows.columns,
-        F.lag(position).over(in_slice).alias("previous"),
-        F.lead(position).over(in_slice).alias("next"),
-        F.when(is_inner, F.col("_slice")).alias("_slice"),
+    in_slice = Window.partitionBy(key, "time_slice").orderBy(time, tiebreak)
+    neighbours = {
+        f"{side}_{name}": look(name).over(in_slice)
+        for side, look in (("previous", F.lag), ("next", F.lead))
+        for name in (time, tiebreak)
+    }
+    # The first and last row of each slice then give up their slice number, which makes them one group.
+    inner_slice = F.when(has(f"previous_{time}", f"next_{time}"), F.col("time_slice"))
+    return (
+        rows.withColumn("time_slice", bucket(time, slice_width(rows)))
+        .withColumns(neighbours)
+        .withColumn("time_slice", inner_slice)
+        .withColumns({name: F.coalesce(name, across) for name, across in neighbours.items()})
+        .drop("time_slice")
     )
-    # The first and last row of each slice have lost their slice number, so they now meet in one group.
-    return linked.select(
-        *rows.columns,
-        F.coalesce("previous", F.lag(position).over(in_slice)).alias("previous"),
-        F.coalesce("next", F.lead(position).over(in_slice)).alias("next"),
+
+
+def with_nearby(
+    rows: DataFrame, key: str, time: str, reach: timedelta, columns: Callable[[WindowSpec], dict[str, Column]]
+) -> DataFrame:
+    """Add window `columns` that look no further than `reach` ahead in time, or back if it is negative.
+
+    `columns` gets the window's partitioning and adds an order and a frame. Each slice borrows the rows
+    within reach from its neighbour, so one shuffle is enough. Rows beyond the reach may or may not be seen.
+    """
+    width = max(slice_width(rows), _WIDTH_PER_REACH * abs(reach))
+    own_slice = bucket(time, width)
+    return (
+        rows.withColumn("time_slice", F.explode(F.sequence(own_slice, bucket(shift(time, -reach), width))))
+        .withColumns(columns(Window.partitionBy(key, "time_slice")))
+        .where(F.col("time_slice") == own_slice)
+        .drop("time_slice")
     )
 
 
@@ -64,19 +85,17 @@ def with_running(
     totals: Mapping[str, Running],
     *,
     tie_rank: Column | int = 0,
-    backwards: bool = False,
     width: timedelta | None = None,
 ) -> DataFrame:
-    """Add each of `totals`, taken over the key's strictly earlier rows, or later ones if `backwards`.
+    """Add each of `totals`, taken over the key's strictly earlier rows.
 
     Rows must have a time. `tie_rank`, from 0 to 3, orders rows of the same instant. The result also has a
     column `time_slice` and is partitioned by the keys and it, so further work per slice needs no shuffle.
     """
-    direction = -1 if backwards else 1
     sliced = rows.withColumns(
         {
-            "time_slice": bucket(time, width or slice_width(rows)) * direction,
-            "_position": (F.unix_micros(time) * _TIE_RANKS + tie_rank) * direction,
+            "time_slice": bucket(time, width or slice_width(rows)),
+            "_position": F.unix_micros(time) * _TIE_RANKS + tie_rank,
             **{name: total.value for name, total in totals.items()},
         }
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.files import materialize
@@ -15,6 +15,7 @@ from footfall.model import ACTIVE_WINDOW, PAGE_VIEW_WINDOW
 from footfall.operators.audience import exact_active_users
 from footfall.operators.groups import top_per_group
 from footfall.operators.sessions import completed_sessions
+from footfall.operators.timeline import with_nearby
 
 
 def page_view_counts(
@@ -90,17 +91,15 @@ def spikes(
 ) -> DataFrame:
     """Minutes in which a page got `factor` times its mean views per minute of the `lookback` before."""
     minutes = lookback // MINUTE
-    # A page's history is cut into blocks. Minutes near the end of one are lent to the next as its past.
-    block_width = 24 * lookback
-    own_block = bucket("window_start", block_width)
-    blocks = F.sequence(own_block, bucket(shift("window_start", lookback), block_width))
-    past = Window.partitionBy("page_url", "block").orderBy("minute").rangeBetween(-minutes, -1)
     views, past_views = F.col("view_count"), F.col("past_views")
+
+    def past(page: WindowSpec) -> dict[str, Column]:
+        before = page.orderBy(bucket("window_start", MINUTE)).rangeBetween(-minutes, -1)
+        return {"past_views": F.coalesce(F.sum(views).over(before), F.lit(0))}
+
     return (
-        minute_counts.where(has("page_url"))
-        .select("*", bucket("window_start", MINUTE).alias("minute"), F.explode(blocks).alias("block"))
-        .withColumn("past_views", F.coalesce(F.sum(views).over(past), F.lit(0)))
-        .where((F.col("block") == own_block) & (views >= min_views) & (views * minutes >= past_views * factor))
+        with_nearby(minute_counts.where(has("page_url")), "page_url", "window_start", -lookback, past)
+        .where((views >= min_views) & (views * minutes >= past_views * factor))
         .select("page_url", "window_start", "view_count", (past_views / minutes).alias("baseline_views"))
     )
 

@@ -25,7 +25,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("Convergence needs a damping below 1 and a tolerance of at least 1e-12")
-    flows = materialize(flows, "page-flows")
+    # View counts are a good first guess.
     pages = flows.groupBy(F.col("from_page").alias("page")).agg(F.sum("move_count").alias("value"))
     moves = transitions(flows).select(
         F.col("from_page").alias("source"),
@@ -34,28 +34,27 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     )
     links, ranks = _prepare(pages, moves)
 
-    # View counts are a good first guess. What the jumps add is the same for every page, so it only sets
-    # the scale of the result and need not be measured again between two writes.
     value = F.col("value")
     while True:
         state = ranks.agg(
             F.count("*").alias("pages"),
             F.sum(value).alias("total"),
             sum_or_zero(F.when(F.col("degree") == 0, value)).alias("stranded"),
-            F.sum(F.abs(value - F.col("previous"))).alias("change"),
+            (F.sum(F.abs(value - F.col("previous"))) / F.sum(value)).alias("change"),
         ).first()
-        settled = state.change is not None and 2 * state.change * damping <= tolerance * (1 - damping) * state.total
-        if settled or not state.pages:
-            return ranks.select(F.col("page").alias("page_url"), (value / (state.total or 1)).alias("importance"))
+        # A step shrinks the error by the damping, so the last change bounds what is left of it.
+        if not state.pages or (state.change is not None and 2 * state.change * damping / (1 - damping) <= tolerance):
+            return ranks.select(F.col("page").alias("page_url"), (value / state.total).alias("importance"))
+        # Scaled so that jumps bring every page exactly 1, all steps are alike and need no global sum.
         jumps = ((1 - damping) * state.total + damping * state.stranded) / state.pages
+        ranks = ranks.withColumn("value", value / jumps)
         for _ in range(_STEPS_PER_WRITE):
-            ranks = _step(ranks, links, jumps)
+            ranks = _step(ranks, links, bonus=1.0)
         ranks = materialize(ranks, "page-ranks")
 
 
 def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 10) -> DataFrame:
     """For every viewed page, the chance that a walker who moves and leaves as users do reaches `goal`."""
-    flows = materialize(flows, "page-flows")
     at_goal = F.col("from_page") == goal
     pages = flows.select(F.col("from_page").alias("page"), at_goal.cast("int").alias("value")).distinct()
     # Chances travel against the moves. Whatever leaves the goal is bent back to it, so that it stays at 1.

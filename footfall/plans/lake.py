@@ -11,7 +11,7 @@ from footfall.operators import archive
 from footfall.operators.codec import decode_enriched, decode_events, encode_events
 from footfall.plans.shared_sql import ACTIVITY, ENRICHED, LAKE, compact_json, utc
 from footfall.plans.workspace import Workspace
-from footfall.sinks.lake import write_lake
+from footfall.sinks.lake import write_compact_lake, write_lake
 from footfall.sources.exports import Exports
 from footfall.sources.lake import read_lake
 from footfall.sources.topics import FolderTopic
@@ -86,7 +86,7 @@ FROM clicks GROUP BY event_date"""
 def lake_clean_and_compact(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Write a new lake of few large files, without repeats or blank rows. The old lake is not touched."""
     path = Workspace(spark, home).path("clean_lake")
-    write_lake(archive.clean(Exports(spark, data_dir).lake()), path)
+    write_compact_lake(archive.clean(Exports(spark, data_dir).lake()), path)
     return read_lake(spark, path)
 
 

@@ -13,10 +13,10 @@ from footfall.plans.shared_sql import ACTIVITY, ENRICHED, MARKERS, SESSIONS, wat
 from footfall.plans.workspace import RESTART_AT, Workspace
 from footfall.sources.exports import Exports
 from footfall.sources.topics import Topic
-from footfall.streaming.baskets import abandoned_baskets, waiting_baskets
+from footfall.streaming.baskets import abandoned_baskets, baskets_and_payments
 from footfall.streaming.runner import await_all
 from footfall.streaming.sessions import start_latest_sessions, track_sessions
-from footfall.streaming.visits import closed_visits, open_visits
+from footfall.streaming.visits import visit_totals, visits
 
 
 def _catch_up(spark: SparkSession, topic: Topic, workspace: Workspace) -> DataFrame:
@@ -82,24 +82,25 @@ def stream_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_and_pending(
-    workspace: Workspace, name: str, stream: DataFrame, pending_in: Callable[[DataFrame], DataFrame]
+    workspace: Workspace, name: str, totals: DataFrame, report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Drain an append stream into one table, snapshot what its state still holds into another, return both.
+    """Drain a streaming aggregation, and return the `report` on its finished and its unfinished groups.
 
-    The pending rows stay in the state, so a later run in the same workspace can still change them.
+    The first kind is appended to one table as the watermark passes it. The second is a snapshot in another
+    table: these groups stay in the state, so a later run in the same workspace can still change them.
     """
-    runner = workspace.runner()
-    final, pending = workspace.log(name, stream.schema), workspace.log(f"{name}_pending", stream.schema)
-    await_all([runner.each_batch(name, stream, final.append, "append")])
+    runner, columns = workspace.runner(), report(totals).schema
+    final, pending = workspace.log(name, columns), workspace.log(f"{name}_pending", columns)
+    await_all([runner.each_batch(name, totals, lambda rows, batch: final.append(report(rows), batch), "append")])
     if not final.is_new:
-        pending.replace(pending_in(runner.state(name)))
+        pending.replace(report(runner.unfinished(name, totals)))
     return final.read().union(pending.read())
 
 
 def stream_inactivity_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Group each user's events into visits that end after 15 minutes of silence, open ones included."""
     events = decode_events(Exports(spark, data_dir).activity_topic().stream(spark))
-    return _final_and_pending(Workspace(spark, home), "visits", closed_visits(events), open_visits)
+    return _final_and_pending(Workspace(spark, home), "visits", visit_totals(events), visits)
 
 
 VISITS_SQL = f"""WITH {ACTIVITY},
@@ -117,7 +118,7 @@ FROM numbered GROUP BY user_id, visit"""
 def stream_abandoned_baskets(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Report the enriched topic's basket views that no payment view has followed within 15 minutes."""
     events = decode_enriched(Exports(spark, data_dir).enriched_topic().stream(spark))
-    return _final_and_pending(Workspace(spark, home), "baskets", abandoned_baskets(events), waiting_baskets)
+    return _final_and_pending(Workspace(spark, home), "baskets", baskets_and_payments(events), abandoned_baskets)
 
 
 ABANDONED_BASKETS_SQL = f"""WITH {ENRICHED},

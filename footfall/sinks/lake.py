@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.files import Folder
-from footfall.model import LAKE_SCHEMA
+from footfall.model import EVENT_FIELDS, LAKE_SCHEMA
 from footfall.sinks.upsert import Batch
 
 MAX_ROWS_PER_FILE = 5_000_000
 
 
 def write_lake(events: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write a new lake with few, large, time-ordered files. An existing `path` is an error.
+    """Write a new lake without a shuffle: each task makes files for its dates. `path` must not exist."""
+    writer = events.select(*LAKE_SCHEMA.fieldNames()).write.option("maxRecordsPerFile", max_rows_per_file)
+    writer.partitionBy("event_date").parquet(path)
 
-    Rebalancing gathers each date but splits the busy ones, so no date is left to a single task.
+
+def write_compact_lake(events: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Write a new lake of few, large files that each hold one stretch of time.
+
+    Ranges of equal size give a quiet date a single file and spread a busy one over many tasks.
     """
-    (
-        events.select(*LAKE_SCHEMA.fieldNames())
-        .hint("rebalance", "event_date")
-        .sortWithinPartitions("event_date", "event_time")
-        .write.partitionBy("event_date")
-        .option("maxRecordsPerFile", max_rows_per_file)
-        .parquet(path)
-    )
+    order = ("event_date", *EVENT_FIELDS)
+    write_lake(events.repartitionByRange(*order).sortWithinPartitions(*order[:2]), path, max_rows_per_file)
 
 
 def append_to_lake(events: DataFrame, path: str, batch: Batch) -> None:

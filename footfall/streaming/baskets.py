@@ -1,81 +1,57 @@
 """Basket views that no payment view follows in time.
 
 Joining the two kinds of view would pair every basket of a busy user with every payment near it. Instead,
-state is kept per user and slice of time as long as the allowed wait. A basket is served by the last
-payment of its own slice or the first one of the next, so these two times are all that is kept of payments.
+time is cut into slices as long as the allowed wait. A basket is served by the last payment of its own slice
+or by the first one of the next, so these two times are all that needs to be kept of the payments.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from footfall.functions.events import has, is_view_of
-from footfall.functions.times import bucket, micros
-from footfall.model import BASKET_PAGE, LATENESS, PAYMENT_PAGE, TEXT, TIME, schema
-from footfall.streaming.distinct import thin_copies
+from footfall.functions.times import interval, shift
+from footfall.model import BASKET_PAGE, LATENESS, PAYMENT_PAGE
 from footfall.streaming.windows import allow_lateness
 
-BASKET_SCHEMA = schema(user_id=TEXT, basket_time=TIME)
 PAYMENT_WAIT = timedelta(minutes=15)
 
-_STATE = "waiting array<long>, last_payment long, next_payment long"
-_OUTPUT = "user_id string, waiting array<long>"
 
-
-def abandoned_baskets(
+def baskets_and_payments(
     events: DataFrame, wait: timedelta = PAYMENT_WAIT, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """An append stream of distinct basket views, each emitted once no timely payment view can serve it."""
-    width = micros(wait)
-
-    def follow(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, time_slice = key
-        if state.hasTimedOut:
-            waiting = state.get[0]
-            state.remove()
-            if waiting:
-                yield pd.DataFrame({"user_id": [user_id], "waiting": [waiting]})
-            return
-        slice_end = (int(time_slice) + 1) * width
-        waiting, last_payment, next_payment = state.getOption or ([], slice_end - width - 1, slice_end + width)
-        waiting = np.array(waiting, np.int64)
-        for chunk in chunks:
-            times, is_payment = chunk["instant"].to_numpy(), chunk["is_payment"].to_numpy()
-            last_payment = times[is_payment & (times < slice_end)].max(initial=last_payment)
-            next_payment = times[is_payment & (times >= slice_end)].min(initial=next_payment)
-            waiting = np.union1d(waiting, times[~is_payment])
-            waiting = waiting[(waiting > last_payment) & (waiting + width < next_payment)]
-        state.update((waiting.tolist(), int(last_payment), int(next_payment)))
-        state.setTimeoutTimestamp(max((slice_end + width) // 1000, state.getCurrentWatermarkMs(), 1))
+    """A streaming aggregation with, per user and slice, a row for each basket view and one for the payments.
 
-    is_payment = F.col("page_url") == PAYMENT_PAGE
-    own_slice = bucket("event_time", wait)
+    A window spans its slice and the next, so in append mode its rows come out together, as soon as no
+    timely payment can serve its baskets any more.
+    """
     views = events.where(is_view_of(BASKET_PAGE, PAYMENT_PAGE) & has("user_id", "event_time"))
-    sliced = allow_lateness(thin_copies(views, ["user_id", "event_time", "page_url"]), lateness).select(
-        "user_id",
-        "event_time",
-        F.unix_micros("event_time").alias("instant"),
-        is_payment.alias("is_payment"),
-        F.explode(F.sequence(own_slice - is_payment.cast("long"), own_slice)).alias("time_slice"),
+    time, is_payment = F.col("event_time"), F.col("page_url") == PAYMENT_PAGE
+    in_own_slice = time < shift("window.start", wait)
+    return (
+        allow_lateness(views, lateness)
+        .withColumn("window", F.window(time, interval(2 * wait), interval(wait)))
+        .where(is_payment | in_own_slice)
+        .withColumn("basket_time", F.when(~is_payment, time))
+        .groupBy("user_id", "window", "basket_time")
+        .agg(
+            F.max(F.when(is_payment & in_own_slice, time)).alias("last_payment"),
+            F.min(F.when(is_payment & ~in_own_slice, time)).alias("next_payment"),
+        )
     )
-    expired = sliced.groupBy("user_id", "time_slice").applyInPandasWithState(
-        follow, _OUTPUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _as_baskets(expired)
-
 
-def waiting_baskets(state: DataFrame) -> DataFrame:
-    """The basket views still waiting, from the `Runner.state` of an `abandoned_baskets` query."""
-    return _as_baskets(state.select("key.user_id", "value.groupState.waiting"))
 
-
-def _as_baskets(slices: DataFrame) -> DataFrame:
-    instants = slices.select("user_id", F.explode("waiting").alias("instant"))
-    return instants.select("user_id", F.timestamp_micros("instant").alias("basket_time"))
+def abandoned_baskets(totals: DataFrame, wait: timedelta = PAYMENT_WAIT) -> DataFrame:
+    """The basket views without a payment view among whole windows of `baskets_and_payments`."""
+    same_slice = Window.partitionBy("user_id", "window")
+    is_served = (F.max("last_payment").over(same_slice) >= F.col("basket_time")) | (
+        F.min("next_payment").over(same_slice) <= shift("basket_time", wait)
+    )
+    return (
+        totals.withColumn("is_served", F.coalesce(is_served, F.lit(False)))
+        .where(has("basket_time") & ~F.col("is_served"))
+        .select("user_id", "basket_time")
+    )

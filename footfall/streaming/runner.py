@@ -75,9 +75,15 @@ class Runner:
             raise ValueError(f"{path} was written under another checkpoint; restore it or use a new folder")
         return self.start(name, writer.option("path", path))
 
-    def state(self, name: str) -> DataFrame:
-        """What a query's stateful operator holds after its last completed batch, as `key` and `value`."""
-        return self.spark.read.format("statestore").load(self.checkpoint(name))
+    def unfinished(self, name: str, totals: DataFrame) -> DataFrame:
+        """The groups that the append-mode aggregation `totals` has not emitted yet, read from its checkpoint.
+
+        Its aggregates must be their own state, as `min`, `max` and `count` are.
+        """
+        state = self.spark.read.format("statestore").load(self.checkpoint(name))
+        keys, values = (state.select(f"{part}.*").columns for part in ("key", "value"))
+        grouping = [f"key.{column}" for column in keys if column in totals.columns and column not in values]
+        return state.select(*grouping, "value.*").toDF(*totals.columns)
 
     def _identity(self, name: str) -> str:
         """An id that lives exactly as long as the query's checkpoint."""

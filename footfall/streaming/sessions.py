@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.events import has
 from footfall.functions.times import watermark
 from footfall.model import LATENESS, SESSION_TIMEOUT, TIME, USER_SESSIONS, schema
-from footfall.operators.sessions import deadline, fill_timeouts, markers, pair_markers
+from footfall.operators.sessions import MARKER_FIELDS, deadline, fill_timeouts, markers, pair_markers
 from footfall.sinks.parquet import ParquetLog
 from footfall.sinks.upsert import Batch, KeyedTable
 from footfall.streaming.runner import Runner, cached
@@ -54,7 +54,7 @@ def track_sessions(
         deliver(fill_timeouts(finished, timeout), batch)
 
     # In update mode this emits each distinct marker of a batch once, unless it is behind the watermark.
-    timely = allow_lateness(markers(events), lateness).groupBy("user_id", "event_time", "is_end").count()
+    timely = allow_lateness(markers(events), lateness).groupBy(*MARKER_FIELDS).count()
     return runner.each_batch(name, timely.drop("count"), advance)
 
 

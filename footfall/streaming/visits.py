@@ -9,29 +9,27 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import has
 from footfall.functions.times import elapsed, interval
-from footfall.model import COUNT, LATENESS, TEXT, TIME, VISIT_GAP, schema
+from footfall.model import LATENESS, VISIT_GAP
 from footfall.streaming.windows import allow_lateness
 
-VISIT_SCHEMA = schema(user_id=TEXT, first_time=TIME, last_time=TIME, duration_seconds=COUNT, event_count=COUNT)
 
+def visit_totals(events: DataFrame, gap: timedelta = VISIT_GAP, lateness: timedelta = LATENESS) -> DataFrame:
+    """A streaming aggregation per visit. An event at most `gap` after the user's last one continues it.
 
-def closed_visits(events: DataFrame, gap: timedelta = VISIT_GAP, lateness: timedelta = LATENESS) -> DataFrame:
-    """An append stream of visits, each emitted once no timely event can extend it any more.
-
-    An event continues its user's visit if it is at most `gap` after the previous one.
+    In append mode a visit comes out once no timely event can extend it any more.
     """
-    visits = (
+    return (
         allow_lateness(events.where(has("user_id", "event_time")), lateness)
         .groupBy("user_id", F.session_window("event_time", interval(gap)))
-        .agg(F.min("event_time").alias("min"), F.max("event_time").alias("max"), F.count("*").alias("count"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("event_count"),
+        )
     )
-    return _as_visits(visits)
-
-
-def open_visits(state: DataFrame) -> DataFrame:
-    """The visits still under way, from the `Runner.state` of a `closed_visits` query."""
-    return _as_visits(state.select("value.*"))
 
 
-def _as_visits(totals: DataFrame) -> DataFrame:
-    return totals.select("user_id", "min", "max", elapsed("min", "max"), "count").toDF(*VISIT_SCHEMA.fieldNames())
+def visits(totals: DataFrame) -> DataFrame:
+    """Rows of `visit_totals` with their duration in whole seconds."""
+    duration = elapsed("first_time", "last_time").alias("duration_seconds")
+    return totals.select("user_id", "first_time", "last_time", duration, "event_count")
