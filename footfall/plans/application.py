@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +13,21 @@ from footfall.plans.live_sessions import BACKLOG_LATEST_SESSIONS_SQL, RESUMED_LA
 from footfall.plans.shared_sql import ACTIVITY, sliding, watermark
 from footfall.plans.workspace import RESTART_AT, Workspace
 from footfall.sources.exports import Exports
+from footfall.sources.topics import Topic
 from footfall.streaming.app import POLL_INTERVAL, ActivityApp, AppConfig
 
 
-def activity_stream_app(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Work off the activity backlog into the three serving tables, the lake and the enriched topic."""
-    app = ActivityApp(spark, AppConfig(Exports(spark, data_dir).activity_topic(), Workspace(spark, home).home))
+def _catch_up(workspace: Workspace, topic: Topic) -> DataFrame:
+    app = ActivityApp(workspace.spark, AppConfig(workspace.home, topic))
     app.run()
     return app.summary()
 
 
+def activity_stream_app(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Work off the activity backlog into the three serving tables, the lake and the enriched topic."""
+    return _catch_up(Workspace(spark, home), Exports(spark, data_dir).activity_topic())
+
+
 def _summary_sql(page_views: str, accepted_windows: str, sessions: str) -> str:
     return f"""WITH {ACTIVITY}
     SELECT 'page_view_counts' AS output_name, count(*) AS row_count,
@@ -45,12 +51,8 @@ OUTPUT_SUMMARY_SQL = _summary_sql(BACKLOG_PAGE_VIEWS_SQL, sliding("clicks"), BAC
 
 def activity_stream_app_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the application and start it anew on further messages; every output continues where it was."""
-    workspace = Workspace(spark)
-    replay = workspace.replay_around(Exports(spark, data_dir).activity_messages(), stop_at)
-    config = AppConfig(replay.topic, workspace.home)
-    for _ in replay.releases():
-        ActivityApp(spark, config).run()
-    return ActivityApp(spark, config).summary()
+    workspace, messages = Workspace(spark), Exports(spark, data_dir).activity_messages()
+    return workspace.with_restart(messages, stop_at, partial(_catch_up, workspace))
 
 
 _WINDOWS_AFTER_RESTART = f"""(

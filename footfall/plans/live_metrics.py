@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,10 @@ from footfall.streaming.runner import await_all
 Metric = Callable[[DataFrame], DataFrame]
 
 
-def _catch_up(spark: SparkSession, topic: Topic, home: str | None, metric: Metric, spec: TableSpec) -> DataFrame:
+def _catch_up(workspace: Workspace, metric: Metric, spec: TableSpec, topic: Topic) -> DataFrame:
     """Process what is waiting in `topic` as one batch, and stop."""
-    workspace = Workspace(spark, home)
     table = workspace.table(spec)
-    await_all([workspace.runner().upsert(metric(decode_events(topic.stream(spark))), table)])
+    await_all([workspace.runner().upsert(metric(decode_events(topic.stream(workspace.spark))), table)])
     return table.read()
 
 
@@ -39,7 +39,7 @@ def _replay_hourly(spark: SparkSession, data_dir: str, metric: Metric, spec: Tab
 def stream_page_views(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep a keyed table of page views per URL and minute."""
     topic = Exports(spark, data_dir).activity_topic()
-    return _catch_up(spark, topic, home, windows.page_views, PAGE_VIEW_COUNTS)
+    return _catch_up(Workspace(spark, home), windows.page_views, PAGE_VIEW_COUNTS, topic)
 
 
 BACKLOG_PAGE_VIEWS_SQL = f"WITH {ACTIVITY} {view_counts('clicks')}"
@@ -61,10 +61,8 @@ timely AS (SELECT * FROM {newest_seen("clicks", _HOUR, "event_type = 'page_view'
 def stream_page_views_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the page view stream and resume it: open minutes keep counting, and closed ones stay closed."""
     workspace = Workspace(spark)
-    replay = workspace.replay_around(Exports(spark, data_dir).activity_messages(), stop_at)
-    for _ in replay.releases():
-        _catch_up(spark, replay.topic, workspace.home, windows.page_views, PAGE_VIEW_COUNTS)
-    return workspace.table(PAGE_VIEW_COUNTS).read()
+    run = partial(_catch_up, workspace, windows.page_views, PAGE_VIEW_COUNTS)
+    return workspace.with_restart(Exports(spark, data_dir).activity_messages(), stop_at, run)
 
 
 RESUMED_PAGE_VIEWS_SQL = f"""WITH {ACTIVITY},
@@ -77,7 +75,7 @@ timely AS (
 def stream_active_users(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep a keyed table of estimated distinct users per five-minute window, sliding by one minute."""
     topic = Exports(spark, data_dir).activity_topic()
-    return _catch_up(spark, topic, home, windows.estimated_active_users, ACTIVE_USERS)
+    return _catch_up(Workspace(spark, home), windows.estimated_active_users, ACTIVE_USERS, topic)
 
 
 def stream_late_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +92,7 @@ WHERE (window_end > {watermark("newest")}) IS NOT FALSE GROUP BY ALL"""
 def stream_user_bursts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep an alert for every user and minute with 20 or more events, such as robots produce."""
     topic = Exports(spark, data_dir).activity_topic()
-    return _catch_up(spark, topic, home, windows.user_bursts, windows.USER_BURSTS)
+    return _catch_up(Workspace(spark, home), windows.user_bursts, windows.USER_BURSTS, topic)
 
 
 USER_BURSTS_SQL = f"""WITH {ACTIVITY}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,15 @@ from footfall.streaming.sessions import start_latest_sessions, track_sessions
 from footfall.streaming.visits import visit_totals, visits
 
 
-def _catch_up(spark: SparkSession, topic: Topic, workspace: Workspace) -> DataFrame:
+def _catch_up(workspace: Workspace, topic: Topic) -> DataFrame:
     table = workspace.table(USER_SESSIONS)
-    await_all([start_latest_sessions(workspace.runner(), decode_events(topic.stream(spark)), table)])
+    await_all([start_latest_sessions(workspace.runner(), decode_events(topic.stream(workspace.spark)), table)])
     return table.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Pair markers into sessions, time out the open ones, and keep each user's latest session."""
-    return _catch_up(spark, Exports(spark, data_dir).activity_topic(), Workspace(spark, home))
+    return _catch_up(Workspace(spark, home), Exports(spark, data_dir).activity_topic())
 
 
 BACKLOG_LATEST_SESSIONS_SQL = f"WITH {ACTIVITY}, {SESSIONS} SELECT * FROM latest_sessions"
@@ -35,11 +36,8 @@ BACKLOG_LATEST_SESSIONS_SQL = f"WITH {ACTIVITY}, {SESSIONS} SELECT * FROM latest
 
 def stream_user_sessions_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the session stream and resume it, so that sessions opened before can end or time out after."""
-    workspace = Workspace(spark)
-    replay = workspace.replay_around(Exports(spark, data_dir).activity_messages(), stop_at)
-    for _ in replay.releases():
-        _catch_up(spark, replay.topic, workspace)
-    return workspace.table(USER_SESSIONS).read()
+    workspace, messages = Workspace(spark), Exports(spark, data_dir).activity_messages()
+    return workspace.with_restart(messages, stop_at, partial(_catch_up, workspace))
 
 
 RESUMED_LATEST_SESSIONS_SQL = f"""WITH {ACTIVITY}, {MARKERS},

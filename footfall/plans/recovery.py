@@ -44,7 +44,8 @@ def stream_upsert_recovery(spark: SparkSession, data_dir: str, batches: int = 3,
         stream = replay.topic.stream(spark)
         await_all([workspace.runner().each_batch(USER_SESSIONS.name, stream, upsert_then_crash, "append")])
 
-    for _ in replay.releases():
+    for number in replay.waiting():
+        replay.release(number)
         try:
             run()
         except StreamingQueryException as error:

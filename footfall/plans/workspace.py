@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from footfall.files import work_folder
 from footfall.functions.times import HOUR, bucket
 from footfall.model import TableSpec
 from footfall.sinks.parquet import ParquetLog, ParquetTable
+from footfall.sources.topics import Topic
 from footfall.streaming.replay import Replay
 from footfall.streaming.runner import Runner
 
@@ -26,30 +28,34 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, home: str | None = None):
-        self._spark = spark
+        self.spark = spark
         self.home = home or work_folder(spark, "job")
 
     def path(self, name: str) -> str:
         return f"{self.home}/{name}"
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        return ParquetTable(self._spark, self.path(spec.name), spec)
+        return ParquetTable(self.spark, self.path(spec.name), spec)
 
     def log(self, name: str, schema: StructType) -> ParquetLog:
-        return ParquetLog(self._spark, self.path(name), schema)
+        return ParquetLog(self.spark, self.path(name), schema)
 
     def runner(self) -> Runner:
         """For queries that work off a backlog and end."""
-        return Runner(self._spark, self.path("checkpoints"))
+        return Runner(self.spark, self.path("checkpoints"))
 
     def replay_runner(self) -> Runner:
         """For a query that a `Replay` feeds. It runs no batches but those that it is given."""
-        return Runner(self._spark, self.path("checkpoints"), every=timedelta(0), idle_batches=False)
+        return Runner(self.spark, self.path("checkpoints"), every=timedelta(0), idle_batches=False)
 
     def replay_hourly(self, messages: DataFrame) -> Replay:
         """One batch per hour of arrival."""
         return Replay(messages, bucket("broker_time", HOUR), self.path("replay"))
 
-    def replay_around(self, messages: DataFrame, instant: datetime) -> Replay:
-        """Two batches: what arrived before `instant`, and the rest."""
-        return Replay(messages, F.col("broker_time") >= instant, self.path("replay"))
+    def with_restart(self, messages: DataFrame, instant: datetime, run: Callable[[Topic], DataFrame]) -> DataFrame:
+        """Call `run` on a topic of what arrived before `instant`, add the other messages, and call it again."""
+        replay = Replay(messages, F.col("broker_time") >= instant, self.path("replay"))
+        replay.release(0)
+        run(replay.topic)
+        replay.release(1)
+        return run(replay.topic)

@@ -1,4 +1,7 @@
-"""The data folder that jobs work on: one Parquet file or folder `<name>.parquet` per exported table."""
+"""The data folder that jobs work on: one Parquet file or folder `<name>.parquet` per exported table.
+
+The setting `spark.footfall.path.<name>` points a table elsewhere, such as `lake_events` at the live lake.
+"""
 
 from __future__ import annotations
 
@@ -53,4 +56,4 @@ class Exports:
         return self.spark.read.schema(columns).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
-        return f"{self.data_dir.rstrip('/')}/{name}.parquet"
+        return self.spark.conf.get(f"spark.footfall.path.{name}", f"{self.data_dir.rstrip('/')}/{name}.parquet")

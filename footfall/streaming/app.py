@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.model import ACTIVE_USERS, LATENESS, PAGE_VIEW_COUNTS, SESSION_TIMEOUT, USER_SESSIONS, TableSpec
+from footfall.operators.audience import active_users
 from footfall.operators.codec import decode_enriched, decode_events
+from footfall.operators.serving import preview
+from footfall.operators.sessions import sessionize
+from footfall.operators.traffic import page_view_counts
 from footfall.sinks.database import Database, DatabaseTable
 from footfall.sinks.parquet import ParquetTable
 from footfall.sinks.upsert import KeyedTable
@@ -31,8 +35,8 @@ POLL_INTERVAL = timedelta(seconds=10)
 class AppConfig:
     """Where the application reads and writes. Whatever is not named is kept as Parquet below `home`."""
 
-    source: Topic
     home: str
+    source: Topic | None = None
     database: Database | None = None
     enriched: Topic | None = None
     lake: str | None = None
@@ -45,17 +49,12 @@ class AppConfig:
 
         `source` is read if `KAFKA_BOOTSTRAP_SERVERS` names no broker.
         """
-        get, enriched, database = environment.get, None, None
+        get, enriched = environment.get, None
         if servers := get("KAFKA_BOOTSTRAP_SERVERS"):
             limit = {"maxOffsetsPerTrigger": get("MAX_BATCH_MESSAGES")} if get("MAX_BATCH_MESSAGES") else {}
             source = KafkaTopic(servers, get("ACTIVITY_TOPIC", "user_activity"), limit)
             enriched = KafkaTopic(servers, get("ENRICHED_TOPIC", ENRICHED_OUTPUT))
-        if source is None:
-            raise ValueError("Set KAFKA_BOOTSTRAP_SERVERS, or name a folder of messages to read instead")
-        if get("DB_URL") or get("DB_NAME"):
-            url = get("DB_URL") or f"jdbc:postgresql://{get('DB_HOST', 'localhost')}/{get('DB_NAME')}"
-            database = Database(url, get("DB_USER"), get("DB_PASSWORD"))
-        return cls(source, home, database, enriched, get("LAKE_PATH"))
+        return cls(home, source, Database.from_environment(environment), enriched, get("LAKE_PATH"))
 
 
 class ActivityApp:
@@ -79,6 +78,8 @@ class ActivityApp:
     def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start all five queries, or none of them."""
         config, lateness = self._config, self._config.lateness
+        if config.source is None:
+            raise ValueError("Set KAFKA_BOOTSTRAP_SERVERS, or name a folder of messages to read instead")
         runner = Runner(self._spark, f"{config.home}/checkpoints", every)
         events = decode_events(config.source.stream(self._spark))
         outputs = (
@@ -96,6 +97,20 @@ class ActivityApp:
             on_failure.pop_all()
         return queries
 
+    def backfill(self) -> None:
+        """Repair the serving tables from the lake, which also holds the events that came too late for them.
+
+        The application must not be running meanwhile.
+        """
+        events, config = read_lake(self._spark, self.lake), self._config
+        self.page_views.upsert(page_view_counts(events))
+        self.active_users.upsert(active_users(events))
+        self.sessions.upsert(sessionize(events, config.session_timeout, config.lateness), ["session_start_time"])
+
+    def preview(self) -> DataFrame:
+        """The first rows of the three serving tables."""
+        return preview((table.spec, table.read()) for table in (self.page_views, self.active_users, self.sessions))
+
     def summary(self) -> DataFrame:
         """One row per output as read back: its rows, a control total, and the span of its times."""
         users = F.count_if(F.col("active_user_count") > 0)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,16 +24,20 @@ class Replay:
         self._folder.create("topic")
         self.topic = FolderTopic(self._folder / "topic", rows.schema)
 
-    def releases(self) -> Iterator[int]:
-        """Move the batches that have rows into the topic, pausing after each to yield its number."""
-        for batch in sorted(int(name.partition("=")[2]) for name in self._folder.children("waiting")):
+    def waiting(self) -> list[int]:
+        """The batches that have rows and are not in the topic yet, in order."""
+        return sorted(int(name.partition("=")[2]) for name in self._folder.children("waiting"))
+
+    def release(self, batch: int) -> None:
+        """Move a batch into the topic, if it has rows."""
+        if self._folder.exists(f"waiting/replay_batch={batch}"):
             self._folder.move(f"waiting/replay_batch={batch}", f"topic/batch-{batch}")
-            yield batch
 
     def feed(self, query: StreamingQuery, then_empty_batch: bool = False) -> None:
         """Let a running query process each batch as one micro-batch, then stop it."""
         try:
-            for _ in self.releases():
+            for batch in self.waiting():
+                self.release(batch)
                 _catch_up(query)
             if then_empty_batch:
                 self.topic.publish(self._rows.limit(0))
