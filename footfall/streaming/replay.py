@@ -38,15 +38,16 @@ class Replay:
         try:
             for batch in self.waiting():
                 self.release(batch)
-                _catch_up(query)
+                catch_up(query)
             if then_empty_batch:
                 self.topic.publish(self._rows.limit(0))
-                _catch_up(query)
+                catch_up(query)
         finally:
             query.stop()
 
 
-def _catch_up(query: StreamingQuery) -> None:
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all files that are in its topic now."""
     # The first call can return on a look at the folder that began just before the new files were there.
     query.processAllAvailable()
     query.processAllAvailable()
