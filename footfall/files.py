@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(batch_rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for the length of a block, so that using it twice does not run the stream twice."""
+    batch_rows.persist()
+    try:
+        yield batch_rows
+    finally:
+        batch_rows.unpersist()
+
+
 class Folder:
     """Metadata operations below one path. Names are relative to it; the empty name is the path itself."""
 
@@ -51,6 +63,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    @property
+    def is_mounted_disk(self) -> bool:
+        """Whether the path is reached through the operating system, unlike HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

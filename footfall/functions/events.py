@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.model import CLICK, EVENT_FIELDS, PAGE_VIEW, SESSION_END, SESSION_START
+from footfall.model import CLICK, EVENT_FIELDS, MARKER_TYPES, PAGE_VIEW, SESSION_END, SESSION_START
 
 
 def has(*columns: str) -> Column:
@@ -42,4 +42,4 @@ def is_end() -> Column:
 
 
 def is_marker() -> Column:
-    return F.col("event_type").isin(SESSION_START, SESSION_END)
+    return F.col("event_type").isin(*MARKER_TYPES)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +36,14 @@ def json_fields(payload: Column, fields: Sequence[str]) -> Column:
     return _parse_object(_text(payload), f"struct<{members}>")
 
 
+def may_hold(payload: Column, texts: Sequence[str]) -> Column:
+    """False only if no JSON string in the payload can be one of `texts`. Far cheaper than parsing.
+
+    An escape could spell any of them, so a payload with a backslash always passes.
+    """
+    return reduce(or_, (payload.cast("string").contains(text) for text in (*texts, "\\")))
+
+
 def json_field_types(payload: Column) -> Column:
     """An array of (field_name, json_type) for the top-level keys in order, or null for a non-object."""
     # Read as text, the string "7" and the number 7 look alike, so string literals get a prefix first.

@@ -16,7 +16,8 @@ DAY = timedelta(days=1)
 # The ISO-8601 forms that count as a time. Spark's cast alone would also take "86400" for a year and
 # "10:00:05" for a time of today.
 _DATE = r"^\d{4}-\d\d-\d\d"
-_DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
+_TO_SECOND = _TO_MINUTE + r":\d\d(\.\d+)?"
 
 
 def micros(duration: timedelta) -> int:
@@ -28,6 +29,11 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def window_bounds() -> tuple[Column, Column]:
+    """The column `window` as `window_start`, inclusive, and `window_end`, exclusive."""
+    return F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
@@ -75,17 +81,14 @@ def date_key(time: Column | str) -> Column:
     return utc_date(time).cast("string")
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
 def utc_clock(time: Column | str) -> Column:
     """What a clock in UTC shows at `time`, as a timestamp without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), _epoch())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def from_utc_clock(clock: Column | str) -> Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), clock))
+def from_utc_clock(clock: str) -> Column:
+    """The inverse of `utc_clock`. A cast would go through the session's zone, where some clock times do not exist."""
+    return F.to_timestamp(F.concat(F.col(clock).cast("string"), F.lit("Z")))
 
 
 def time_text(time: Column | str) -> Column:
@@ -96,9 +99,10 @@ def time_text(time: Column | str) -> Column:
 def parse_time(text: Column) -> Column:
     """Read an ISO-8601 time. No zone means UTC and a bare date midnight; anything else gives null."""
     zoned = (
-        F.when(text.rlike(_DATE_TIME + " ?[Z+-]"), text)
-        .when(text.rlike(_DATE_TIME + "$"), F.concat(text, F.lit("Z")))
+        F.when(text.rlike(_TO_SECOND + " ?[Z+-]"), text)
+        .when(text.rlike(_TO_SECOND + "$"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_TO_MINUTE + " ?[Z+-]"), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
+        .when(text.rlike(_TO_MINUTE + "$"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(_DATE + "$"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(_DATE + r"[T ]\d\d:\d\d$"), F.concat(text, F.lit(":00Z")))
     )
     return F.try_to_timestamp(zoned)

@@ -7,12 +7,13 @@ from datetime import timedelta
 
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
-# The event types that clients send. The last two are the session markers.
+# The event types that clients send.
 PAGE_VIEW = "page_view"
 CLICK = "click"
 SESSION_START = "session_start"
 SESSION_END = "session_end"
 EVENT_TYPES = (PAGE_VIEW, CLICK, SESSION_START, SESSION_END)
+MARKER_TYPES = (SESSION_START, SESSION_END)
 
 # The JSON fields of the two topics, in the order in which they are written.
 EVENT_FIELDS = ("event_time", "user_id", "page_url", "event_type")
@@ -62,6 +63,9 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def columns_of(self, kind: DataType) -> list[str]:
+        return [column.name for column in self.schema if column.dataType == kind]
+
     @property
     def insert_only(self) -> list[str]:
         """The columns that keep the value with which their key was inserted."""

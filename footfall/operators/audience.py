@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has, is_view
-from footfall.functions.times import bucket, bucket_start, interval, shift, utc_date
+from footfall.functions.times import bucket, bucket_start, interval, shift, utc_date, window_bounds
 from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW
 
 # The relative standard deviation that estimated user counts aim at.
@@ -18,15 +18,12 @@ ESTIMATE_ERROR = 0.05
 _SUMMARY_LOG_SIZE = 12
 
 
-def active_users(
-    events: DataFrame, size: timedelta = ACTIVE_WINDOW, slide: timedelta = ACTIVE_SLIDE
-) -> DataFrame:
+def active_users(events: DataFrame, size: timedelta = ACTIVE_WINDOW, slide: timedelta = ACTIVE_SLIDE) -> DataFrame:
     """Estimated distinct users per sliding window, over all event types, for tables and streams."""
     return (
         events.groupBy(F.window("event_time", interval(size), interval(slide)))
         .agg(F.approx_count_distinct("user_id", ESTIMATE_ERROR).alias("active_user_count"))
-        .select("window.*", "active_user_count")
-        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+        .select(*window_bounds(), "active_user_count")
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.payloads import json_fields
+from footfall.functions.payloads import json_fields, may_hold
 from footfall.functions.times import date_key, parse_time, time_text
 from footfall.model import ENRICHED_FIELDS, EVENT_FIELDS
 
@@ -15,6 +15,14 @@ from footfall.model import ENRICHED_FIELDS, EVENT_FIELDS
 _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
 
 
+def mentioning(messages: DataFrame, *texts: str) -> DataFrame:
+    """Skip, without parsing them, messages in which no field can be one of `texts`.
+
+    Some others get through, so this goes before the decoder and the exact filter still comes after it.
+    """
+    return messages.where(may_hold(F.col("value"), texts))
+
+
 def _decode(messages: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     # Catalyst copies a projection's expressions into every filter that it pushes down, which would parse
     # a message once per condition. It does not push through generators, so each step ends in one.

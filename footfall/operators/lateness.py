@@ -104,6 +104,26 @@ def views_lost_by_delay(
     return minutes.agg(F.array(*outcomes).alias("outcomes")).select(F.inline_outer("outcomes"))
 
 
+def fast_clocks(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """The users, null included, with events that are dated after their own arrival.
+
+    One event more than `lateness` ahead pushes the watermark past the present, so that everybody else's
+    punctual events are dropped. `harmful_count` counts those.
+    """
+    return (
+        events.where(has("event_time"))
+        .withColumn("lead", elapsed("broker_time", "event_time", MILLISECOND))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("lead") > 0).alias("ahead_count"),
+            F.count_if(F.col("lead") > lateness // MILLISECOND).alias("harmful_count"),
+            F.max("lead").alias("max_lead_ms"),
+        )
+        .where(F.col("ahead_count") > 0)
+    )
+
+
 def hourly_processing_lag(enriched: DataFrame, limit: timedelta = LATENESS) -> DataFrame:
     """Per hour of processing: how long events had been under way, and how many exceeded `limit`."""
     return (

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from footfall.files import materialize
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import has, is_click, is_end, is_view
-from footfall.functions.times import SECOND, micros, shift
-from footfall.model import VISIT_GAP
+from footfall.functions.times import SECOND, elapsed, micros, shift
+from footfall.model import CHECKOUT_PATH, PAYMENT_PAGE, VISIT_GAP
 from footfall.operators.groups import with_group_total
-from footfall.operators.timeline import with_nearby
+from footfall.operators.timeline import Running, with_nearby, with_running
+
+# A view this much older than a payment gets no credit for it.
+ATTRIBUTION_WINDOW = timedelta(days=7)
+
+
+def _distinct_views(events: DataFrame) -> DataFrame:
+    fields = ("user_id", "event_time", "page_url")
+    return events.where(is_view() & has(*fields)).select(*fields).distinct()
 
 
 def page_flows(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -22,8 +30,6 @@ def page_flows(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     `to_page` is null where the user left: no view followed within `gap`. The result is far smaller than
     the events and is always used several times, so it is written out at once.
     """
-    fields = ("user_id", "event_time", "page_url")
-    views = events.where(is_view() & has(*fields)).select(*fields).distinct()
 
     def next_page(user: WindowSpec) -> dict[str, Column]:
         timeline = user.orderBy("event_time", "page_url")
@@ -31,7 +37,7 @@ def page_flows(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         return {"to_page": F.when(is_move, F.lead("page_url").over(timeline))}
 
     flows = (
-        with_nearby(views, "user_id", "event_time", gap, next_page)
+        with_nearby(_distinct_views(events), "user_id", "event_time", gap, next_page)
         .groupBy(F.col("page_url").alias("from_page"), "to_page")
         .agg(F.count("*").alias("move_count"))
     )
@@ -49,6 +55,47 @@ def transitions(flows: DataFrame) -> DataFrame:
     return with_shares(flows.where(has("to_page")))
 
 
+def common_paths(events: DataFrame, places: int = 100, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """The `places` most frequent runs of three views, each within `gap` of the last; lesser URLs win ties."""
+    pages = ("first_page", "second_page", "third_page")
+
+    def next_two(user: WindowSpec) -> dict[str, Column]:
+        timeline = user.orderBy("event_time", "page_url")
+        second, third = (F.lead("event_time", ahead).over(timeline) for ahead in (1, 2))
+        is_run = (second <= shift("event_time", gap)) & (third <= shift(second, gap))
+        return {"is_run": is_run} | {name: F.lead("page_url", ahead).over(timeline) for ahead, name in enumerate(pages)}
+
+    return (
+        with_nearby(_distinct_views(events), "user_id", "event_time", 2 * gap, next_two)
+        .where("is_run")
+        .groupBy(*pages)
+        .agg(F.count("*").alias("path_count"))
+        .orderBy(F.desc("path_count"), *pages)
+        .limit(places)
+    )
+
+
+def last_touch_payments(events: DataFrame, within: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
+    """Credit each distinct payment view to the user's last earlier view of a page outside the checkout.
+
+    The greater URL wins a tie. Payments without such a view `within` reach are counted under a null page.
+    """
+    page = F.col("page_url")
+    is_touch = ~page.isin(*CHECKOUT_PATH) & ~page.startswith(f"{PAYMENT_PAGE}/")
+    last_touch = {"touch": Running(F.max, F.when(is_touch, F.struct("event_time", "page_url")))}
+    views = _distinct_views(events.where(is_touch | (page == PAYMENT_PAGE)))
+    return (
+        with_running(views, ["user_id"], "event_time", last_touch)
+        .where(page == PAYMENT_PAGE)
+        .withColumn("touch", F.when(F.col("event_time") <= shift("touch.event_time", within), F.col("touch")))
+        .groupBy(F.col("touch.page_url").alias("source_page"))
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.avg(elapsed("touch.event_time", "event_time")).alias("mean_seconds_to_payment"),
+        )
+    )
+
+
 def engagement(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Per viewed page: views, clicks, and the mean time until the user's next view or session end.
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.files import materialize
+from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import is_start, is_view_of
 from footfall.model import BASKET_PAGE, PAYMENT_PAGE
 from footfall.operators.sessions import SESSION_KEY, per_completed_session, session_events
@@ -19,7 +20,7 @@ from footfall.operators.timeline import Running
 # The part of a URL that names the kind of page: "/item/" of "/item/lamp-3", "/find?" of "/find?q=lamp".
 _SECTION = r"^/?[^/?]*[/?]?"
 _FEATURES = ("section", "log_starts", "log_baskets", "log_payments", "payment_rate")
-_HASHED_FEATURES = 256
+_HASHED_FEATURES = 4096
 
 
 def session_features(events: DataFrame) -> DataFrame:
@@ -40,23 +41,29 @@ def session_features(events: DataFrame) -> DataFrame:
         "session_end_time",
         "reached_pay",
         F.regexp_extract("page_url", _SECTION, 0).alias("section"),
-        *(F.log1p(name).alias(f"log_{name}") for name in counted),
-        ((F.col("payments") + 0.5) / (F.greatest("starts", "payments") + 2)).alias("payment_rate"),
+        *(F.round(F.log1p(name), 1).alias(f"log_{name}") for name in counted),
+        F.round((F.col("payments") + 0.5) / (F.greatest("starts", "payments") + 2), 2).alias("payment_rate"),
     )
 
 
 def predict_checkout(events: DataFrame, split: datetime) -> DataFrame:
     """Fit a logistic model to the sessions that ended before `split`, and score those that began after."""
     sessions = materialize(session_features(events), "session-features")
-    past = sessions.where(F.col("session_end_time") < split).withColumn("label", F.col("reached_pay").cast("int"))
     upcoming = sessions.where(F.col("session_start_time") >= split)
+    # The features are rounded, so many sessions look alike and the fit's passes read one weighted row for them.
+    examples = materialize(
+        sessions.where(F.col("session_end_time") < split)
+        .groupBy(*_FEATURES, F.col("reached_pay").cast("int").alias("label"))
+        .agg(F.count("*").alias("sessions")),
+        "session-examples",
+    )
 
-    seen, paid = past.agg(F.count("*"), F.count_if("reached_pay")).first()
+    seen, paid = examples.agg(sum_or_zero("sessions"), sum_or_zero(F.col("sessions") * F.col("label"))).first()
     if 0 < paid < seen:
         hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, predictionCol="pay_probability")
-        scored = Pipeline(stages=[hasher, logistic]).fit(past).transform(upcoming)
+        model = LogisticRegression(regParam=1e-3, weightCol="sessions").fit(hasher.transform(examples))
+        upcoming, probability = model.transform(hasher.transform(upcoming)), vector_to_array(F.col("probability"))[1]
     else:
         # With only one outcome in the past there is nothing to tell apart, just a smoothed base rate.
-        scored = upcoming.withColumn("pay_probability", F.lit((paid + 1) / (seen + 2)))
-    return scored.select(*SESSION_KEY, "reached_pay", "pay_probability")
+        probability = F.lit((paid + 1) / (seen + 2))
+    return upcoming.select(*SESSION_KEY, "reached_pay", probability.alias("pay_probability"))

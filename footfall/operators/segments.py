@@ -15,7 +15,7 @@ MEASURES = ("view_count", "click_count", "start_count", "active_days")
 
 
 def segment_users(users: DataFrame, measures: Sequence[str] = MEASURES, segments: int = 4) -> DataFrame:
-    """Cluster users by ln(1 + x) of their `measures`, numbering `segment` by the rising first measure.
+    """Cluster users by ln(1 + x) of their `measures`, numbering `segment` by the rising mean of the first.
 
     Bisecting k-means starts each split from the middle of a cluster, so a few robots far out do not get a
     segment to themselves, as they can with seeding by distance.
@@ -26,10 +26,11 @@ def segment_users(users: DataFrame, measures: Sequence[str] = MEASURES, segments
     points = materialize(users.groupBy(*measures).agg(F.count("*").alias("users")), "user-points")
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    clustering = BisectingKMeans(k=segments, weightCol="users", maxIter=8, seed=1)
-    model = clustering.fit(points.withColumn("features", point))
+    points = points.withColumn("features", point)
+    model = BisectingKMeans(k=segments, weightCol="users", predictionCol="cluster", maxIter=8, seed=1).fit(points)
 
-    levels = [(centre[0], cluster) for cluster, centre in enumerate(model.clusterCenters())]
-    numbers = F.lit([sorted(levels).index(level) for level in levels])
+    mean = F.sum(F.log1p(measures[0]) * F.col("users")) / F.sum("users")
+    levels = model.transform(points).groupBy("cluster").agg(mean.alias("mean")).orderBy("mean").take(segments)
+    segment = F.array_position(F.lit([level.cluster for level in levels]), F.col("cluster")) - 1
     clustered = model.transform(users.withColumn("features", point))
-    return clustered.select(*users.columns, numbers[F.col("prediction")].alias("segment"))
+    return clustered.select(*users.columns, segment.cast("int").alias("segment"))

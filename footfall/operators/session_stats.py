@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.files import materialize
 from footfall.functions.aggregates import percentiles, sum_or_zero
-from footfall.functions.times import DAY, HOUR, SECOND, floor_time, utc_date, utc_hour
+from footfall.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, shift, utc_date, utc_hour
 from footfall.operators.timeline import Running, with_running
 
+CANDIDATE_TIMEOUTS = tuple(minutes * MINUTE for minutes in (1, 5, 10, 15, 30, 60, 240))
+
 
 def daily_stats(sessions: DataFrame) -> DataFrame:
     """Per start date: completed and timed-out sessions, their users, and completed sessions' durations.
@@ -61,6 +64,21 @@ def duration_quantiles(completed: DataFrame) -> DataFrame:
     )
 
 
+def sessions_cut_by_timeout(completed: DataFrame, timeouts: Sequence[timedelta] = CANDIDATE_TIMEOUTS) -> DataFrame:
+    """Per candidate timeout: the completed sessions that outlast it, which a busy stream would time out."""
+
+    def outcome(timeout: timedelta) -> Column:
+        cut = F.count_if(F.col("session_end_time") > shift("session_start_time", timeout))
+        return F.struct(
+            F.lit(timeout // SECOND).alias("timeout_seconds"),
+            F.count("*").alias("completed_sessions"),
+            cut.alias("cut_sessions"),
+            F.try_divide(cut, F.count("*")).alias("cut_share"),
+        )
+
+    return completed.agg(F.array(*map(outcome, timeouts)).alias("outcomes")).select(F.inline_outer("outcomes"))
+
+
 def hourly_peaks(completed: DataFrame) -> DataFrame:
     """Per hour in which a session starts: those sessions, and the most that were open at one instant.
 

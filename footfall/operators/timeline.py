@@ -5,7 +5,8 @@ can hold a third of the table. These operators cut every timeline into slices of
 slices, and then connect them. No group holds more of a key than one slice, or than two rows per slice, a
 number that depends on the calendar and not on the traffic.
 
-The setting `spark.footfall.sliceSeconds` gives the slice width. Results do not depend on it.
+Slices get narrower as `spark.sql.shuffle.partitions` grows, so that a busy key spreads over a cluster of any
+size. The setting `spark.footfall.sliceSeconds` overrides the width. Results never depend on it.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has
-from footfall.functions.times import bucket, shift
+from footfall.functions.times import DAY, SECOND, bucket, shift
 
 SLICE_SETTING = "spark.footfall.sliceSeconds"
-_DEFAULT_SLICE_SECONDS = "900"
+_WIDEST_SLICE = timedelta(minutes=15)
+# Where every slice costs extra rows, it is this much time and not a day that gets one slice per task.
+_LONG_SPAN = timedelta(weeks=4)
 _TIE_RANKS = 4
-# Slices are at least this many times as wide as what they borrow, which bounds the borrowed share.
-_WIDTH_PER_REACH = 4
 
 
 class Running(NamedTuple):
@@ -34,8 +35,11 @@ class Running(NamedTuple):
     value: Column
 
 
-def slice_width(rows: DataFrame) -> timedelta:
-    return timedelta(seconds=int(rows.sparkSession.conf.get(SLICE_SETTING, _DEFAULT_SLICE_SECONDS)))
+def slice_width(rows: DataFrame, span: timedelta, widest: timedelta = _WIDEST_SLICE) -> timedelta:
+    """The whole seconds that cut `span` into at least one slice per shuffle task."""
+    conf = rows.sparkSession.conf
+    per_task = min(span / int(conf.get("spark.sql.shuffle.partitions")), widest)
+    return max(int(conf.get(SLICE_SETTING, None) or per_task // SECOND), 1) * SECOND
 
 
 def with_neighbours(rows: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
@@ -52,7 +56,7 @@ def with_neighbours(rows: DataFrame, key: str, time: str, tiebreak: str) -> Data
     # The first and last row of each slice then give up their slice number, which makes them one group.
     inner_slice = F.when(has(f"previous_{time}", f"next_{time}"), F.col("time_slice"))
     return (
-        rows.withColumn("time_slice", bucket(time, slice_width(rows)))
+        rows.withColumn("time_slice", bucket(time, slice_width(rows, DAY)))
         .withColumns(neighbours)
         .withColumn("time_slice", inner_slice)
         .withColumns({name: F.coalesce(name, across) for name, across in neighbours.items()})
@@ -68,7 +72,7 @@ def with_nearby(
     `columns` gets the window's partitioning and adds an order and a frame. Each slice borrows the rows
     within reach from its neighbour, so one shuffle is enough. Rows beyond the reach may or may not be seen.
     """
-    width = max(slice_width(rows), _WIDTH_PER_REACH * abs(reach))
+    width = max(slice_width(rows, _LONG_SPAN, widest=8 * abs(reach)), abs(reach))
     own_slice = bucket(time, width)
     return (
         rows.withColumn("time_slice", F.explode(F.sequence(own_slice, bucket(shift(time, -reach), width))))
@@ -94,7 +98,7 @@ def with_running(
     """
     sliced = rows.withColumns(
         {
-            "time_slice": bucket(time, width or slice_width(rows)),
+            "time_slice": bucket(time, width or slice_width(rows, _LONG_SPAN)),
             "_position": F.unix_micros(time) * _TIE_RANKS + tie_rank,
             **{name: total.value for name, total in totals.items()},
         }

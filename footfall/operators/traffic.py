@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.files import materialize
 from footfall.functions.aggregates import most_frequent
 from footfall.functions.events import has, is_view
-from footfall.functions.times import DAY, HOUR, MINUTE, bucket, floor_time, interval, shift, utc_date
+from footfall.functions.times import DAY, HOUR, MINUTE, bucket, floor_time, interval, shift, utc_date, window_bounds
 from footfall.model import ACTIVE_WINDOW, PAGE_VIEW_WINDOW
 from footfall.operators.audience import exact_active_users
 from footfall.operators.groups import top_per_group
@@ -26,8 +26,7 @@ def page_view_counts(
         events.where(is_view())
         .groupBy(F.window("event_time", interval(size), interval(slide or size)), "page_url")
         .agg(F.count("*").alias("view_count"))
-        .select("window.*", "page_url", "view_count")
-        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+        .select(*window_bounds(), "page_url", "view_count")
     )
 
 

@@ -13,6 +13,9 @@ from footfall.functions.events import has, is_click, is_start, is_view
 from footfall.functions.times import MINUTE, interval, utc_date
 from footfall.operators.sessions import completed_sessions
 
+# Few people send this many events in a minute.
+BURST_EVENTS = 20
+
 
 def activity_counts(events: DataFrame) -> DataFrame:
     """Per user: when they were seen, on how many days, and their views, clicks and session starts."""
@@ -57,7 +60,7 @@ def profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def bursts(events: DataFrame, min_events: int = 20, size: timedelta = MINUTE) -> DataFrame:
+def bursts(events: DataFrame, min_events: int = BURST_EVENTS, size: timedelta = MINUTE) -> DataFrame:
     """Users and windows with at least `min_events` events, for tables and streams."""
     return (
         events.where(has("user_id"))

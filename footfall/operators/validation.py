@@ -1,12 +1,13 @@
-"""What the forgiving decoder hides: messages that miss the outputs, and fields outside the schema."""
+"""What the forgiving decoder hides: messages that miss the outputs, fields outside the schema, and resends."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.events import has
 from footfall.functions.payloads import json_field_types, json_fields
-from footfall.functions.times import parse_time
+from footfall.functions.times import HOUR, elapsed, floor_time, parse_time
 from footfall.model import EVENT_FIELDS, EVENT_TYPES
 
 
@@ -45,3 +46,23 @@ def field_inventory(messages: DataFrame) -> DataFrame:
             F.max("broker_time").alias("last_seen"),
         )
     )
+
+
+def hourly_resends(events: DataFrame) -> DataFrame:
+    """Per hour of first arrival: the timed events, those that came more than once, and how far apart.
+
+    Events have no id, so messages with the same four fields are taken for one event.
+    """
+    copies = F.col("copies")
+    return (
+        events.where(has("event_time"))
+        .groupBy(*EVENT_FIELDS)
+        .agg(F.count("*").alias("copies"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
+        .groupBy(floor_time("first", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(copies > 1).alias("resent_events"),
+            F.sum(copies - 1).alias("extra_messages"),
+            F.max(F.when(copies > 1, elapsed("first", "last"))).alias("max_resend_seconds"),
+        )
+    )

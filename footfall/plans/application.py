@@ -17,15 +17,15 @@ from footfall.sources.topics import Topic
 from footfall.streaming.app import POLL_INTERVAL, ActivityApp, AppConfig
 
 
-def _catch_up(workspace: Workspace, topic: Topic) -> DataFrame:
+def _catch_up(workspace: Workspace, topic: Topic) -> ActivityApp:
     app = ActivityApp(workspace.spark, AppConfig(workspace.home, topic))
     app.run()
-    return app.summary()
+    return app
 
 
 def activity_stream_app(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Work off the activity backlog into the three serving tables, the lake and the enriched topic."""
-    return _catch_up(Workspace(spark, home), Exports(spark, data_dir).activity_topic())
+    return _catch_up(Workspace(spark, home), Exports(spark, data_dir).activity_topic()).summary()
 
 
 def _summary_sql(page_views: str, accepted_windows: str, sessions: str) -> str:
@@ -52,7 +52,7 @@ OUTPUT_SUMMARY_SQL = _summary_sql(BACKLOG_PAGE_VIEWS_SQL, sliding("clicks"), BAC
 def activity_stream_app_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the application and start it anew on further messages; every output continues where it was."""
     workspace, messages = Workspace(spark), Exports(spark, data_dir).activity_messages()
-    return workspace.with_restart(messages, stop_at, partial(_catch_up, workspace))
+    return workspace.with_restart(messages, stop_at, partial(_catch_up, workspace)).summary()
 
 
 _WINDOWS_AFTER_RESTART = f"""(

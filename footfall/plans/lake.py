@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.files import Folder
 from footfall.model import EVENT_FIELDS
 from footfall.operators import archive
-from footfall.operators.codec import decode_enriched, decode_events, encode_events
+from footfall.operators.codec import decode_enriched, encode_events
 from footfall.plans.shared_sql import ACTIVITY, ENRICHED, LAKE, compact_json, utc
 from footfall.plans.workspace import Workspace
 from footfall.sinks.lake import write_compact_lake, write_lake
@@ -23,9 +23,8 @@ _UTC_DATE = "strftime(event_time, '%Y-%m-%d')"
 
 def stream_event_lake(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Archive every message of the activity stream, decoded, in the lake, and return the lake."""
-    workspace = Workspace(spark, home)
-    events = decode_events(Exports(spark, data_dir).activity_topic().stream(spark))
-    await_all([start_lake(workspace.runner(), events, workspace.path(LAKE_OUTPUT))])
+    workspace, messages = Workspace(spark, home), Exports(spark, data_dir).activity_topic().stream(spark)
+    await_all([start_lake(workspace.runner(), messages, workspace.path(LAKE_OUTPUT))])
     return read_lake(spark, workspace.path(LAKE_OUTPUT))
 
 

@@ -48,6 +48,20 @@ LEFT JOIN views ON window_end <= {watermark("newest_view", "to_seconds(delay_sec
 GROUP BY delay_seconds"""
 
 
+def fast_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users whose clocks run ahead, since they drag the watermark along and make others late."""
+    messages = Exports(spark, data_dir).activity_messages()
+    return lateness.fast_clocks(decode_events(messages, keep=["broker_time"]))
+
+
+FAST_CLOCKS_SQL = f"""WITH {ACTIVITY}
+SELECT user_id, count(*) AS event_count, count(*) FILTER (lead_ms > 0) AS ahead_count,
+       count(*) FILTER (lead_ms > 120000) AS harmful_count, max(lead_ms) AS max_lead_ms
+FROM (SELECT user_id, (epoch_us(event_time) - epoch_us(broker_time)) // 1000 AS lead_ms
+      FROM clicks WHERE event_time IS NOT NULL)
+GROUP BY user_id HAVING ahead_count > 0"""
+
+
 def processing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor per hour how long events took to be processed, from the enriched topic's two timestamps."""
     return lateness.hourly_processing_lag(decode_enriched(Exports(spark, data_dir).enriched_messages()))

@@ -2,44 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.model import ACTIVE_USERS, PAGE_VIEW_COUNTS, TableSpec
-from footfall.operators.codec import decode_events
 from footfall.plans.shared_sql import ACTIVITY, newest_seen, sliding, view_counts, watermark
-from footfall.plans.workspace import RESTART_AT, Workspace
+from footfall.plans.workspace import RESTART_AT, StartOutput, Workspace
 from footfall.sources.exports import Exports
-from footfall.sources.topics import Topic
 from footfall.streaming import windows
 from footfall.streaming.leaderboard import TOP_PAGES, start_leaderboard
-from footfall.streaming.runner import await_all
 
-Metric = Callable[[DataFrame], DataFrame]
 
-
-def _catch_up(workspace: Workspace, metric: Metric, spec: TableSpec, topic: Topic) -> DataFrame:
-    """Process what is waiting in `topic` as one batch, and stop."""
-    table = workspace.table(spec)
-    await_all([workspace.runner().upsert(metric(decode_events(topic.stream(workspace.spark))), table)])
-    return table.read()
-
-
-def _replay_hourly(spark: SparkSession, data_dir: str, metric: Metric, spec: TableSpec) -> DataFrame:
+def _replay_hourly(spark: SparkSession, data_dir: str, start: StartOutput, spec: TableSpec) -> DataFrame:
     """Process the recorded messages in one batch per hour of arrival, so that some of them are late."""
     workspace = Workspace(spark)
     table, replay = workspace.table(spec), workspace.replay_hourly(Exports(spark, data_dir).activity_messages())
-    replay.feed(workspace.replay_runner().upsert(metric(decode_events(replay.topic.stream(spark))), table))
+    replay.feed(start(workspace.replay_runner(), replay.topic.stream(spark), table))
     return table.read()
 
 
 def stream_page_views(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep a keyed table of page views per URL and minute."""
     topic = Exports(spark, data_dir).activity_topic()
-    return _catch_up(Workspace(spark, home), windows.page_views, PAGE_VIEW_COUNTS, topic)
+    return Workspace(spark, home).catch_up(windows.start_page_views, PAGE_VIEW_COUNTS, topic).read()
 
 
 BACKLOG_PAGE_VIEWS_SQL = f"WITH {ACTIVITY} {view_counts('clicks')}"
@@ -47,7 +34,7 @@ BACKLOG_PAGE_VIEWS_SQL = f"WITH {ACTIVITY} {view_counts('clicks')}"
 
 def stream_late_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count page views hour by hour, dropping those that arrive after their minute has closed."""
-    return _replay_hourly(spark, data_dir, windows.page_views, PAGE_VIEW_COUNTS)
+    return _replay_hourly(spark, data_dir, windows.start_page_views, PAGE_VIEW_COUNTS)
 
 
 _HOUR = "date_trunc('hour', broker_time)"
@@ -61,8 +48,8 @@ timely AS (SELECT * FROM {newest_seen("clicks", _HOUR, "event_type = 'page_view'
 def stream_page_views_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the page view stream and resume it: open minutes keep counting, and closed ones stay closed."""
     workspace = Workspace(spark)
-    run = partial(_catch_up, workspace, windows.page_views, PAGE_VIEW_COUNTS)
-    return workspace.with_restart(Exports(spark, data_dir).activity_messages(), stop_at, run)
+    run = partial(workspace.catch_up, windows.start_page_views, PAGE_VIEW_COUNTS)
+    return workspace.with_restart(Exports(spark, data_dir).activity_messages(), stop_at, run).read()
 
 
 RESUMED_PAGE_VIEWS_SQL = f"""WITH {ACTIVITY},
@@ -75,12 +62,12 @@ timely AS (
 def stream_active_users(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep a keyed table of estimated distinct users per five-minute window, sliding by one minute."""
     topic = Exports(spark, data_dir).activity_topic()
-    return _catch_up(Workspace(spark, home), windows.estimated_active_users, ACTIVE_USERS, topic)
+    return Workspace(spark, home).catch_up(windows.start_active_users, ACTIVE_USERS, topic).read()
 
 
 def stream_late_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count active users exactly hour by hour. A late event still counts in its windows that are open."""
-    return _replay_hourly(spark, data_dir, windows.exact_active_users, ACTIVE_USERS)
+    return _replay_hourly(spark, data_dir, windows.start_exact_active_users, ACTIVE_USERS)
 
 
 TIMELY_ACTIVE_USERS_SQL = f"""WITH {ACTIVITY}
@@ -92,7 +79,7 @@ WHERE (window_end > {watermark("newest")}) IS NOT FALSE GROUP BY ALL"""
 def stream_user_bursts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep an alert for every user and minute with 20 or more events, such as robots produce."""
     topic = Exports(spark, data_dir).activity_topic()
-    return _catch_up(Workspace(spark, home), windows.user_bursts, windows.USER_BURSTS, topic)
+    return Workspace(spark, home).catch_up(windows.start_user_bursts, windows.USER_BURSTS, topic).read()
 
 
 USER_BURSTS_SQL = f"""WITH {ACTIVITY}
@@ -103,11 +90,8 @@ FROM clicks WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL HA
 
 def stream_top_pages(spark: SparkSession, data_dir: str, places: int = 5, home: str | None = None) -> DataFrame:
     """Keep a leaderboard of the most viewed pages per sliding five-minute window."""
-    workspace = Workspace(spark, home)
-    table = workspace.table(TOP_PAGES)
-    events = decode_events(Exports(spark, data_dir).activity_topic().stream(spark))
-    await_all([start_leaderboard(workspace.runner(), events, table, places)])
-    return table.read()
+    topic = Exports(spark, data_dir).activity_topic()
+    return Workspace(spark, home).catch_up(partial(start_leaderboard, places=places), TOP_PAGES, topic).read()
 
 
 SLIDING_TOP_PAGES_SQL = f"""WITH {ACTIVITY}

@@ -8,27 +8,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.model import USER_SESSIONS
-from footfall.operators.codec import decode_enriched, decode_events
-from footfall.plans.shared_sql import ACTIVITY, ENRICHED, MARKERS, SESSIONS, watermark
+from footfall.model import BASKET_PAGE, PAYMENT_PAGE, USER_SESSIONS
+from footfall.operators.codec import decode_enriched, decode_events, mentioning
+from footfall.operators.visits import with_duration
+from footfall.plans.shared_sql import ACTIVITY, ENRICHED, MARKERS, SESSIONS, VISITS, watermark
 from footfall.plans.workspace import RESTART_AT, Workspace
 from footfall.sources.exports import Exports
-from footfall.sources.topics import Topic
 from footfall.streaming.baskets import abandoned_baskets, baskets_and_payments
 from footfall.streaming.runner import await_all
 from footfall.streaming.sessions import start_latest_sessions, track_sessions
-from footfall.streaming.visits import visit_totals, visits
-
-
-def _catch_up(workspace: Workspace, topic: Topic) -> DataFrame:
-    table = workspace.table(USER_SESSIONS)
-    await_all([start_latest_sessions(workspace.runner(), decode_events(topic.stream(workspace.spark)), table)])
-    return table.read()
+from footfall.streaming.visits import visit_totals
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Pair markers into sessions, time out the open ones, and keep each user's latest session."""
-    return _catch_up(Workspace(spark, home), Exports(spark, data_dir).activity_topic())
+    topic = Exports(spark, data_dir).activity_topic()
+    return Workspace(spark, home).catch_up(start_latest_sessions, USER_SESSIONS, topic).read()
 
 
 BACKLOG_LATEST_SESSIONS_SQL = f"WITH {ACTIVITY}, {SESSIONS} SELECT * FROM latest_sessions"
@@ -36,8 +31,9 @@ BACKLOG_LATEST_SESSIONS_SQL = f"WITH {ACTIVITY}, {SESSIONS} SELECT * FROM latest
 
 def stream_user_sessions_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the session stream and resume it, so that sessions opened before can end or time out after."""
-    workspace, messages = Workspace(spark), Exports(spark, data_dir).activity_messages()
-    return workspace.with_restart(messages, stop_at, partial(_catch_up, workspace))
+    workspace = Workspace(spark)
+    run = partial(workspace.catch_up, start_latest_sessions, USER_SESSIONS)
+    return workspace.with_restart(Exports(spark, data_dir).activity_messages(), stop_at, run).read()
 
 
 RESUMED_LATEST_SESSIONS_SQL = f"""WITH {ACTIVITY}, {MARKERS},
@@ -74,8 +70,8 @@ def stream_session_history(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, name = Workspace(spark), "session_history"
     history = workspace.log(name, USER_SESSIONS.schema)
     replay = workspace.replay_hourly(Exports(spark, data_dir).activity_messages())
-    events = decode_events(replay.topic.stream(spark))
-    replay.feed(track_sessions(workspace.replay_runner(), name, events, history.append), then_empty_batch=True)
+    query = track_sessions(workspace.replay_runner(), name, replay.topic.stream(spark), history.append)
+    replay.feed(query, then_empty_batch=True)
     return history.read()
 
 
@@ -98,24 +94,16 @@ def _final_and_pending(
 def stream_inactivity_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Group each user's events into visits that end after 15 minutes of silence, open ones included."""
     events = decode_events(Exports(spark, data_dir).activity_topic().stream(spark))
-    return _final_and_pending(Workspace(spark, home), "visits", visit_totals(events), visits)
+    return _final_and_pending(Workspace(spark, home), "visits", visit_totals(events), with_duration)
 
 
-VISITS_SQL = f"""WITH {ACTIVITY},
-gaps AS (
-    SELECT user_id, event_time, event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS gap
-    FROM clicks WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
-numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
-    FROM gaps)
-SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time,
-       (epoch_us(last_time) - epoch_us(first_time)) // 1000000 AS duration_seconds, count(*) AS event_count
-FROM numbered GROUP BY user_id, visit"""
+BACKLOG_VISITS_SQL = f"WITH {ACTIVITY}, {VISITS} SELECT * FROM visits"
 
 
 def stream_abandoned_baskets(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Report the enriched topic's basket views that no payment view has followed within 15 minutes."""
-    events = decode_enriched(Exports(spark, data_dir).enriched_topic().stream(spark))
+    messages = Exports(spark, data_dir).enriched_topic().stream(spark)
+    events = decode_enriched(mentioning(messages, BASKET_PAGE, PAYMENT_PAGE))
     return _final_and_pending(Workspace(spark, home), "baskets", baskets_and_payments(events), abandoned_baskets)
 
 

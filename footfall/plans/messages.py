@@ -68,6 +68,21 @@ SELECT field.key AS field_name,
 FROM clicks, json_each(body) AS field GROUP BY ALL"""
 
 
+def resent_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per hour how much resends inflate the counts, and how long repeats must be remembered."""
+    messages = Exports(spark, data_dir).activity_messages()
+    return validation.hourly_resends(codec.decode_events(messages, keep=["broker_time"]))
+
+
+HOURLY_RESENDS_SQL = f"""WITH {ACTIVITY}
+SELECT date_trunc('hour', first_arrival) AS hour_start, count(*) AS event_count,
+       count(*) FILTER (copies > 1) AS resent_events, sum(copies - 1)::BIGINT AS extra_messages,
+       max((epoch_us(last_arrival) - epoch_us(first_arrival)) // 1000000) FILTER (copies > 1) AS max_resend_seconds
+FROM (SELECT count(*) AS copies, min(broker_time) AS first_arrival, max(broker_time) AS last_arrival
+      FROM clicks WHERE event_time IS NOT NULL GROUP BY event_time, user_id, page_url, event_type)
+GROUP BY hour_start"""
+
+
 def enrich_events(spark: SparkSession, data_dir: str, processing_time: datetime = BACKLOG_END) -> DataFrame:
     """Write every message as the enriched topic would carry it, stamped with a given processing time."""
     return codec.enrich(decode_events(spark, data_dir), F.lit(processing_time), keep=["message_id"])
@@ -85,10 +100,9 @@ ENRICHED_MESSAGES_SQL = f"WITH {ACTIVITY} SELECT message_id, {_ENRICHED_JSON} AS
 
 def stream_enriched_topic(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Republish the activity stream with its processing time, and return the published fields as text."""
-    workspace = Workspace(spark, home)
-    events = codec.decode_events(Exports(spark, data_dir).activity_topic().stream(spark))
+    workspace, messages = Workspace(spark, home), Exports(spark, data_dir).activity_topic().stream(spark)
     topic = FolderTopic(workspace.path(ENRICHED_OUTPUT))
-    await_all([start_enriched_topic(workspace.runner(), events, topic)])
+    await_all([start_enriched_topic(workspace.runner(), messages, topic)])
     return topic.read(spark).select(json_fields(F.col("value"), ENRICHED_FIELDS).alias("sent")).select("sent.*")
 
 

@@ -15,13 +15,16 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.transitions(navigation.page_flows(Exports(spark, data_dir).lake()))
 
 
-_STEPS = """steps AS (
+_VIEWS = """views AS (
+    SELECT DISTINCT user_id, event_time, page_url FROM clicks
+    WHERE event_type = 'page_view' AND user_id IS NOT NULL AND event_time IS NOT NULL AND page_url IS NOT NULL)"""
+
+_STEPS = f"""{_VIEWS},
+steps AS (
     SELECT page_url AS from_page,
            CASE WHEN lead(event_time) OVER timeline <= event_time + INTERVAL 15 MINUTE
                 THEN lead(page_url) OVER timeline END AS to_page
-    FROM (SELECT DISTINCT user_id, event_time, page_url FROM clicks WHERE event_type = 'page_view')
-    WHERE user_id IS NOT NULL AND event_time IS NOT NULL AND page_url IS NOT NULL
-    WINDOW timeline AS (PARTITION BY user_id ORDER BY event_time, page_url))"""
+    FROM views WINDOW timeline AS (PARTITION BY user_id ORDER BY event_time, page_url))"""
 
 PAGE_FLOWS_SQL = f"WITH {LAKE}, {_STEPS} SELECT from_page, to_page, count(*) AS move_count FROM steps GROUP BY ALL"
 
@@ -30,6 +33,41 @@ SELECT *, move_count / sum(move_count) OVER (PARTITION BY from_page) AS move_sha
 FROM ({PAGE_FLOWS_SQL}) WHERE to_page IS NOT NULL"""
 
 
+def common_page_paths(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
+    """List the runs of three pages that users take most often."""
+    return navigation.common_paths(Exports(spark, data_dir).lake(), places)
+
+
+COMMON_PATHS_SQL = f"""WITH {LAKE}, {_VIEWS},
+runs AS (
+    SELECT lag(page_url) OVER timeline AS first_page, page_url AS second_page,
+           lead(page_url) OVER timeline AS third_page
+    FROM views WINDOW timeline AS (PARTITION BY user_id ORDER BY event_time, page_url)
+    QUALIFY lag(event_time) OVER timeline >= event_time - INTERVAL 15 MINUTE
+        AND lead(event_time) OVER timeline <= event_time + INTERVAL 15 MINUTE)
+SELECT *, count(*) AS path_count FROM runs GROUP BY ALL
+ORDER BY path_count DESC, first_page, second_page, third_page LIMIT 100"""
+
+
+def payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit every payment view to the item, search or offer page that the user saw last before it."""
+    return navigation.last_touch_payments(Exports(spark, data_dir).lake())
+
+
+LAST_TOUCH_PAYMENTS_SQL = f"""WITH {LAKE}, {_VIEWS},
+touches AS (
+    SELECT user_id, event_time AS touch_time, max(page_url) AS touch_page FROM views
+    WHERE page_url NOT IN ('/start', '/catalog', '/basket', '/pay') AND NOT starts_with(page_url, '/pay/')
+    GROUP BY ALL),
+payments AS (
+    SELECT *, event_time <= touch_time + INTERVAL 7 DAY AS is_credited
+    FROM (FROM views WHERE page_url = '/pay') paid
+    ASOF LEFT JOIN touches ON paid.user_id = touches.user_id AND event_time > touch_time)
+SELECT CASE WHEN is_credited THEN touch_page END AS source_page, count(*) AS payment_count,
+       avg((epoch_us(event_time) - epoch_us(touch_time)) // 1000000) FILTER (is_credited) AS mean_seconds_to_payment
+FROM payments GROUP BY source_page"""
+
+
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every page by how central it is in the users' own navigation, with PageRank."""
     return walks.page_rank(navigation.page_flows(Exports(spark, data_dir).lake()))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import journeys, session_stats
 from footfall.operators.groups import latest_per_key
 from footfall.operators.sessions import completed_sessions, marker_outcomes, sessionize
-from footfall.plans.shared_sql import LAKE, MARKERS, SESSIONS
+from footfall.operators.visits import visits
+from footfall.plans.shared_sql import LAKE, MARKERS, SESSIONS, VISITS
 from footfall.sources.exports import Exports
 
 
@@ -35,6 +36,14 @@ def latest_session_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_SESSIONS_SQL = f"WITH {LAKE}, {SESSIONS} SELECT * FROM latest_sessions"
 
 
+def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each user's archived events into visits that end after 15 minutes of silence, ignoring markers."""
+    return visits(Exports(spark, data_dir).lake())
+
+
+LAKE_VISITS_SQL = f"WITH {LAKE}, {VISITS} SELECT * FROM visits"
+
+
 def session_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every session marker per day: paired, overwritten, left open, orphaned or unusable."""
     return marker_outcomes(Exports(spark, data_dir).lake())
@@ -74,6 +83,19 @@ def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_stats.duration_quantiles(sessions_completed(spark, data_dir))
 
 
+def session_timeout_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many completed sessions each candidate timeout would cut short, to choose the timeout."""
+    return session_stats.sessions_cut_by_timeout(sessions_completed(spark, data_dir))
+
+
+SESSIONS_CUT_BY_TIMEOUT_SQL = f"""WITH {LAKE}, {SESSIONS}
+SELECT timeout_seconds, (SELECT count(*) FROM completed) AS completed_sessions, count(user_id) AS cut_sessions,
+       count(user_id) / (SELECT nullif(count(*), 0) FROM completed) AS cut_share
+FROM (SELECT unnest([60, 300, 600, 900, 1800, 3600, 14400]) AS timeout_seconds)
+LEFT JOIN completed ON session_end_time - session_start_time > to_seconds(timeout_seconds)
+GROUP BY timeout_seconds"""
+
+
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the greatest number of sessions open at once in each hour, to size the session state."""
     return session_stats.hourly_peaks(sessions_completed(spark, data_dir))

@@ -87,6 +87,17 @@ latest_sessions AS (
     SELECT * FROM sessions
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY session_start_time DESC) = 1)"""
 
+VISITS = """gaps AS (
+    SELECT user_id, event_time, event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS gap
+    FROM clicks WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
+    FROM gaps),
+visits AS (
+    SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time,
+           (epoch_us(last_time) - epoch_us(first_time)) // 1000000 AS duration_seconds, count(*) AS event_count
+    FROM numbered GROUP BY user_id, visit)"""
+
 
 def newest_seen(relation: str, batch: str, condition: str = "true", name: str = "newest") -> str:
     """`relation` with `name`: the greatest time that meets `condition`, at least two batches earlier."""

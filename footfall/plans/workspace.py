@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.files import work_folder
 from footfall.functions.times import HOUR, bucket
 from footfall.model import TableSpec
 from footfall.sinks.parquet import ParquetLog, ParquetTable
+from footfall.sinks.upsert import KeyedTable
 from footfall.sources.topics import Topic
 from footfall.streaming.replay import Replay
-from footfall.streaming.runner import Runner
+from footfall.streaming.runner import Runner, await_all
 
 # Where the restart jobs interrupt the recorded backlog, by arrival time.
 RESTART_AT = datetime(2025, 3, 4, tzinfo=UTC)
 
+# Starts the query that keeps a table current from a stream of messages, as `start_page_views` does.
+StartOutput = Callable[[Runner, DataFrame, KeyedTable], StreamingQuery]
+T = TypeVar("T")
+
 
 class Workspace:
     """A job's tables and checkpoints, below `home` or else in a new shared working folder.
@@ -52,7 +59,13 @@ class Workspace:
         """One batch per hour of arrival."""
         return Replay(messages, bucket("broker_time", HOUR), self.path("replay"))
 
-    def with_restart(self, messages: DataFrame, instant: datetime, run: Callable[[Topic], DataFrame]) -> DataFrame:
+    def catch_up(self, start: StartOutput, spec: TableSpec, topic: Topic) -> ParquetTable:
+        """Let a streaming output work off what is waiting in `topic` as one batch, and stop."""
+        table = self.table(spec)
+        await_all([start(self.runner(), topic.stream(self.spark), table)])
+        return table
+
+    def with_restart(self, messages: DataFrame, instant: datetime, run: Callable[[Topic], T]) -> T:
         """Call `run` on a topic of what arrived before `instant`, add the other messages, and call it again."""
         replay = Replay(messages, F.col("broker_time") >= instant, self.path("replay"))
         replay.release(0)

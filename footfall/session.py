@@ -11,12 +11,17 @@ _STARTUP = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The application's five queries use more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.scheduler.mode": "FAIR",
 }
 
 _SQL_DEFAULTS = {
     # Unlike the legacy encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With a class loader of its own, each streaming query would compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -52,6 +57,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give queries started in a block their own share of the cluster, unless the caller has chosen a pool."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    chosen = context.getLocalProperty(key)
+    context.setLocalProperty(key, chosen or name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, chosen)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process."""
     master = spark.conf.get("spark.master")

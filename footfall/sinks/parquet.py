@@ -11,9 +11,10 @@ import json
 import time
 from collections import deque
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,12 +26,14 @@ from footfall.sinks.upsert import Batch, KeyedTable
 # This many parts of similar size are merged into one.
 MERGE_WIDTH = 10
 # How long a part stays readable after it was merged or replaced, for queries that are still running on it.
-RETENTION_SECONDS = 6 * 3600
+RETENTION = timedelta(hours=6)
 _VERSIONS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
 class _Version:
+    """The table's parts with their row counts, oldest first, and the last batch taken from each stream."""
+
     number: int = -1
     parts: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -40,8 +43,8 @@ class _Version:
 class ParquetLog:
     """Rows that are appended or replaced batch by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, retention: timedelta = RETENTION):
+        self._spark, self._folder, self._schema, self._retention = spark, Folder(spark, path), schema, retention
         self._version: _Version | None = None
         self._retired: deque[tuple[float, str]] = deque()
 
@@ -102,9 +105,13 @@ class ParquetLog:
         return True
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = self._folder.reserve("part")
-        rows.select(*self._schema.fieldNames()).write.parquet(self._folder / name)
-        return {name: self._folder.size(name)}
+        name, written = self._folder.reserve("part"), Observation()
+        counted = rows.select(*self._schema.fieldNames()).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(self._folder / name)
+        if written.get["rows"] == 0:
+            self._folder.discard(name)
+            return {}
+        return {name: written.get["rows"]}
 
     def _commit(self, parts: dict[str, int], batch: Batch | None, note: int | None) -> None:
         before = self._version or self._current()
@@ -115,7 +122,7 @@ class ParquetLog:
 
         now = time.monotonic()
         self._retired.extend((now, name) for name in before.parts if name not in parts)
-        while self._retired and now - self._retired[0][0] >= RETENTION_SECONDS:
+        while self._retired and now - self._retired[0][0] >= self._retention.total_seconds():
             self._folder.discard(self._retired.popleft()[1])
 
     def _current(self) -> _Version:

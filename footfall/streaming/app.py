@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.model import ACTIVE_USERS, LATENESS, PAGE_VIEW_COUNTS, SESSION_TIMEOUT, USER_SESSIONS, TableSpec
 from footfall.operators.audience import active_users
-from footfall.operators.codec import decode_enriched, decode_events
+from footfall.operators.codec import decode_enriched
 from footfall.operators.serving import preview
 from footfall.operators.sessions import sessionize
 from footfall.operators.traffic import page_view_counts
@@ -23,10 +23,10 @@ from footfall.sinks.parquet import ParquetTable
 from footfall.sinks.upsert import KeyedTable
 from footfall.sources.lake import read_lake
 from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
-from footfall.streaming import windows
 from footfall.streaming.relay import ENRICHED_OUTPUT, LAKE_OUTPUT, start_enriched_topic, start_lake
 from footfall.streaming.runner import Runner, await_all
 from footfall.streaming.sessions import start_latest_sessions
+from footfall.streaming.windows import start_active_users, start_page_views
 
 POLL_INTERVAL = timedelta(seconds=10)
 
@@ -81,13 +81,13 @@ class ActivityApp:
         if config.source is None:
             raise ValueError("Set KAFKA_BOOTSTRAP_SERVERS, or name a folder of messages to read instead")
         runner = Runner(self._spark, f"{config.home}/checkpoints", every)
-        events = decode_events(config.source.stream(self._spark))
+        messages = config.source.stream(self._spark)
         outputs = (
-            lambda: start_latest_sessions(runner, events, self.sessions, config.session_timeout, lateness),
-            lambda: runner.upsert(windows.estimated_active_users(events, lateness), self.active_users),
-            lambda: runner.upsert(windows.page_views(events, lateness), self.page_views),
-            lambda: start_lake(runner, events, self.lake),
-            lambda: start_enriched_topic(runner, events, self.enriched),
+            lambda: start_latest_sessions(runner, messages, self.sessions, lateness, config.session_timeout),
+            lambda: start_active_users(runner, messages, self.active_users, lateness),
+            lambda: start_page_views(runner, messages, self.page_views, lateness),
+            lambda: start_lake(runner, messages, self.lake),
+            lambda: start_enriched_topic(runner, messages, self.enriched),
         )
         queries = []
         with ExitStack() as on_failure:

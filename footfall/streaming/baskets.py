@@ -28,7 +28,7 @@ def baskets_and_payments(
     A window spans its slice and the next, so in append mode its rows come out together, as soon as no
     timely payment can serve its baskets any more.
     """
-    views = events.where(is_view_of(BASKET_PAGE, PAYMENT_PAGE) & has("user_id", "event_time"))
+    views = events.where(is_view_of(BASKET_PAGE, PAYMENT_PAGE) & has("user_id"))
     time, is_payment = F.col("event_time"), F.col("page_url") == PAYMENT_PAGE
     in_own_slice = time < shift("window.start", wait)
     return (

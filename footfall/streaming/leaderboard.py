@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
+from footfall.files import cached
 from footfall.functions.events import has
 from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, COUNT, LATENESS, TEXT, TIME, TableSpec, schema
-from footfall.operators.traffic import rank_pages
+from footfall.operators.traffic import page_view_counts, rank_pages
 from footfall.sinks.upsert import Batch, KeyedTable
-from footfall.streaming.runner import Runner, cached
-from footfall.streaming.windows import page_views
+from footfall.streaming.runner import Runner
+from footfall.streaming.windows import timely_views
 
 TOP_PAGES = TableSpec(
     "top_pages",
@@ -25,7 +26,7 @@ TOP_PAGES = TableSpec(
 
 
 def start_leaderboard(
-    runner: Runner, events: DataFrame, table: KeyedTable, places: int = 5, lateness: timedelta = LATENESS
+    runner: Runner, messages: DataFrame, table: KeyedTable, lateness: timedelta = LATENESS, places: int = 5
 ) -> StreamingQuery:
     """Keep a `TOP_PAGES` table current. It is keyed by place, so a rising page overwrites a displaced one.
 
@@ -48,5 +49,5 @@ def start_leaderboard(
             )
             table.upsert(rank_pages(contenders, "window_start", places), batch=batch)
 
-    counts = page_views(events.where(has("page_url")), lateness, ACTIVE_WINDOW, ACTIVE_SLIDE)
+    counts = page_view_counts(timely_views(messages, lateness).where(has("page_url")), ACTIVE_WINDOW, ACTIVE_SLIDE)
     return runner.each_batch(table.spec.name, counts, rerank)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.files import Folder
-from footfall.model import LAKE_SCHEMA
-from footfall.operators.codec import enrich
+from footfall.operators.codec import decode_events, enrich
 from footfall.sinks.lake import append_to_lake
 from footfall.sources.topics import FolderTopic, Topic
 from footfall.streaming.runner import Runner
@@ -16,26 +15,26 @@ LAKE_OUTPUT = "event_lake"
 ENRICHED_OUTPUT = "enriched_activity"
 
 
-def start_lake(runner: Runner, events: DataFrame, path: str) -> StreamingQuery:
-    """Append every event to the lake at `path`, exactly once.
+def start_lake(runner: Runner, messages: DataFrame, path: str) -> StreamingQuery:
+    """Append every message, decoded, to the lake at `path`, exactly once.
 
     A new lake gets Spark's file sink, whose log hides unfinished batches from readers. That log would hide
     files that were there before it too, so a lake that has files but no log is appended to in place.
     """
-    lake = Folder(runner.spark, path)
+    lake, events = Folder(runner.spark, path), decode_events(messages)
     if lake.children() and not lake.exists("_spark_metadata"):
         return runner.each_batch(LAKE_OUTPUT, events, lambda rows, batch: append_to_lake(rows, path, batch), "append")
-    writer = events.select(*LAKE_SCHEMA.fieldNames()).writeStream.format("parquet").partitionBy("event_date")
-    return runner.start_files(LAKE_OUTPUT, writer, path)
+    return runner.start_files(LAKE_OUTPUT, events.writeStream.format("parquet").partitionBy("event_date"), path)
 
 
 def start_publishing(runner: Runner, name: str, messages: DataFrame, topic: Topic) -> StreamingQuery:
+    """Append a stream to a topic."""
     writer = topic.stream_writer(messages)
     if isinstance(topic, FolderTopic):
         return runner.start_files(name, writer, topic.path)
     return runner.start(name, writer)
 
 
-def start_enriched_topic(runner: Runner, events: DataFrame, topic: Topic) -> StreamingQuery:
-    """Republish every event, stamped with the time of its batch, at least once."""
-    return start_publishing(runner, ENRICHED_OUTPUT, enrich(events), topic)
+def start_enriched_topic(runner: Runner, messages: DataFrame, topic: Topic) -> StreamingQuery:
+    """Republish every message, decoded and stamped with the time of its batch, at least once."""
+    return start_publishing(runner, ENRICHED_OUTPUT, enrich(decode_events(messages)), topic)

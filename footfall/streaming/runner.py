@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.files import Folder
 from footfall.functions.times import interval
-from footfall.session import settings, where_unset
+from footfall.session import is_local, scheduler_pool, settings, where_unset
 from footfall.sinks.upsert import Batch, KeyedTable
 
 # A backlog can make more state than fits the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -25,6 +24,12 @@ _STATE_DEFAULTS = {
     # Merge a busy user's events into visits inside each task, before they are shuffled by user.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a mounted disk a plain rename is atomic, while the default manager starts several processes for each file.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 0.1
 
 
@@ -47,9 +52,8 @@ class Runner:
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower()}
         named = writer.queryName(f"{name}-{self._identity(name)[:8]}")
-        with settings(self.spark, {**where_unset(self.spark, _STATE_DEFAULTS), **idle}):
+        with settings(self.spark, self._settings()), scheduler_pool(self.spark, name):
             return named.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
 
     def each_batch(
@@ -85,6 +89,16 @@ class Runner:
         grouping = [f"key.{column}" for column in keys if column in totals.columns and column not in values]
         return state.select(*grouping, "value.*").toDF(*totals.columns)
 
+    def _settings(self) -> dict[str, str]:
+        defaults = dict(_STATE_DEFAULTS)
+        if Folder(self.spark, self.checkpoints).is_mounted_disk:
+            defaults |= _MOUNTED_DISK_DEFAULTS
+        if is_local(self.spark):
+            # Spark never merges state partitions, and one machine would open 200 stores in every batch.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower()}
+        return where_unset(self.spark, defaults) | idle
+
     def _identity(self, name: str) -> str:
         """An id that lives exactly as long as the query's checkpoint."""
         checkpoint = Folder(self.spark, self.checkpoint(name))
@@ -93,16 +107,6 @@ class Runner:
         return checkpoint.read_text("identity")
 
 
-@contextmanager
-def cached(batch_rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for the length of a block, so that using it twice does not run the stream twice."""
-    batch_rows.persist()
-    try:
-        yield batch_rows
-    finally:
-        batch_rows.unpersist()
-
-
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. As soon as one fails, stop the others and raise its error."""
     running = list(queries)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.files import cached
 from footfall.functions.events import has
 from footfall.functions.times import watermark
-from footfall.model import LATENESS, SESSION_TIMEOUT, TIME, USER_SESSIONS, schema
+from footfall.model import LATENESS, MARKER_TYPES, SESSION_TIMEOUT, TIME, USER_SESSIONS, schema
+from footfall.operators.codec import decode_events, mentioning
 from footfall.operators.sessions import MARKER_FIELDS, deadline, fill_timeouts, markers, pair_markers
 from footfall.sinks.parquet import ParquetLog
 from footfall.sinks.upsert import Batch, KeyedTable
-from footfall.streaming.runner import Runner, cached
+from footfall.streaming.runner import Runner
 from footfall.streaming.windows import allow_lateness
 
 # What a batch leaves behind: the sessions that it finished, and the open ones, which have an `open_until`.
@@ -31,17 +33,17 @@ _LEDGER = StructType([*USER_SESSIONS.schema, *schema(open_until=TIME)])
 def track_sessions(
     runner: Runner,
     name: str,
-    events: DataFrame,
+    messages: DataFrame,
     deliver: Callable[[DataFrame, Batch], object],
-    timeout: timedelta = SESSION_TIMEOUT,
     lateness: timedelta = LATENESS,
+    timeout: timedelta = SESSION_TIMEOUT,
 ) -> StreamingQuery:
     """Start a query that hands each batch's completed and timed-out sessions to `deliver`.
 
     Open starts are kept in the query's checkpoint, and nothing is kept for other users. After a failure
     the same batch is delivered again with the same sessions.
     """
-    ledger = ParquetLog(runner.spark, f"{runner.checkpoint(name)}/ledger", _LEDGER)
+    ledger = ParquetLog(runner.spark, f"{runner.checkpoint(name)}/ledger", _LEDGER, retention=timedelta(0))
 
     def advance(rows: DataFrame, batch: Batch) -> None:
         newest_before = F.timestamp_micros(F.lit(ledger.note).cast("long"))
@@ -53,6 +55,7 @@ def track_sessions(
         finished = ledger.read().where(~has("open_until")).drop("open_until")
         deliver(fill_timeouts(finished, timeout), batch)
 
+    events = decode_events(mentioning(messages, *MARKER_TYPES))
     # In update mode this emits each distinct marker of a batch once, unless it is behind the watermark.
     timely = allow_lateness(markers(events), lateness).groupBy(*MARKER_FIELDS).count()
     return runner.each_batch(name, timely.drop("count"), advance)
@@ -86,14 +89,14 @@ def apply_markers(still_open: DataFrame, arrived: DataFrame, now: Column, timeou
 
 def start_latest_sessions(
     runner: Runner,
-    events: DataFrame,
+    messages: DataFrame,
     table: KeyedTable,
-    timeout: timedelta = SESSION_TIMEOUT,
     lateness: timedelta = LATENESS,
+    timeout: timedelta = SESSION_TIMEOUT,
 ) -> StreamingQuery:
     """Keep each user's most recently finished session in `table`. A timeout's end is a real null."""
 
     def keep_latest(sessions: DataFrame, batch: Batch) -> None:
         table.upsert(sessions, ["session_start_time"], batch)
 
-    return track_sessions(runner, table.spec.name, events, keep_latest, timeout, lateness)
+    return track_sessions(runner, table.spec.name, messages, keep_latest, lateness, timeout)

@@ -1,4 +1,4 @@
-"""Visits that end with silence, for clients whose session markers cannot be trusted."""
+"""The live form of `footfall.operators.visits`."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has
-from footfall.functions.times import elapsed, interval
+from footfall.functions.times import interval
 from footfall.model import LATENESS, VISIT_GAP
 from footfall.streaming.windows import allow_lateness
 
@@ -19,7 +19,7 @@ def visit_totals(events: DataFrame, gap: timedelta = VISIT_GAP, lateness: timede
     In append mode a visit comes out once no timely event can extend it any more.
     """
     return (
-        allow_lateness(events.where(has("user_id", "event_time")), lateness)
+        allow_lateness(events.where(has("user_id")), lateness)
         .groupBy("user_id", F.session_window("event_time", interval(gap)))
         .agg(
             F.min("event_time").alias("first_time"),
@@ -27,9 +27,3 @@ def visit_totals(events: DataFrame, gap: timedelta = VISIT_GAP, lateness: timede
             F.count("*").alias("event_count"),
         )
     )
-
-
-def visits(totals: DataFrame) -> DataFrame:
-    """Rows of `visit_totals` with their duration in whole seconds."""
-    duration = elapsed("first_time", "last_time").alias("duration_seconds")
-    return totals.select("user_id", "first_time", "last_time", duration, "event_count")

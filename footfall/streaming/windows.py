@@ -1,6 +1,7 @@
-"""Windowed metrics of a live event stream. A window's state is released once the watermark passes its end.
+"""Keyed tables of windowed metrics, kept current from a stream of activity messages.
 
-Each metric picks its events before the watermark is declared, so only those events move it.
+Each batch upserts the totals that it changed, and a window's state is released once the watermark passes
+its end. A metric picks its events before the watermark is declared, so only those events move it.
 """
 
 from __future__ import annotations
@@ -9,13 +10,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import has, is_view
-from footfall.functions.times import bucket, interval
-from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, COUNT, LATENESS, PAGE_VIEW_WINDOW, TEXT, TIME
-from footfall.model import TableSpec, schema
-from footfall.operators import audience, traffic, users
+from footfall.functions.times import bucket, interval, window_bounds
+from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, COUNT, LATENESS, PAGE_VIEW, TEXT, TIME, TableSpec, schema
+from footfall.operators.audience import active_users
+from footfall.operators.codec import decode_events, mentioning
+from footfall.operators.traffic import page_view_counts
+from footfall.operators.users import BURST_EVENTS, bursts
+from footfall.sinks.upsert import KeyedTable
 from footfall.streaming.distinct import thin_copies
+from footfall.streaming.runner import Runner
 
 USER_BURSTS = TableSpec(
     "user_bursts",
@@ -26,55 +32,55 @@ USER_BURSTS = TableSpec(
 
 
 def allow_lateness(events: DataFrame, lateness: timedelta) -> DataFrame:
-    return events.withWatermark("event_time", interval(lateness))
+    """The events that have a time, under a watermark that trails the newest of them by `lateness`."""
+    return events.where(has("event_time")).withWatermark("event_time", interval(lateness))
 
 
-def page_views(
-    events: DataFrame,
-    lateness: timedelta = LATENESS,
-    size: timedelta = PAGE_VIEW_WINDOW,
-    slide: timedelta | None = None,
-) -> DataFrame:
-    """Running view totals per window and URL."""
-    views = events.where(is_view() & has("event_time"))
-    return traffic.page_view_counts(allow_lateness(views, lateness), size, slide)
+def timely_views(messages: DataFrame, lateness: timedelta) -> DataFrame:
+    return allow_lateness(decode_events(mentioning(messages, PAGE_VIEW)).where(is_view()), lateness)
 
 
-def estimated_active_users(
-    events: DataFrame,
-    lateness: timedelta = LATENESS,
-    size: timedelta = ACTIVE_WINDOW,
-    slide: timedelta = ACTIVE_SLIDE,
-) -> DataFrame:
-    """Running estimates of distinct users per sliding window, with a few hundred bytes of state each."""
-    return audience.active_users(allow_lateness(events.where(has("event_time")), lateness), size, slide)
+def start_page_views(
+    runner: Runner, messages: DataFrame, table: KeyedTable, lateness: timedelta = LATENESS
+) -> StreamingQuery:
+    """Keep the views per minute and URL in a `PAGE_VIEW_COUNTS` table."""
+    return runner.upsert(page_view_counts(timely_views(messages, lateness)), table)
 
 
-def exact_active_users(
-    events: DataFrame,
-    lateness: timedelta = LATENESS,
-    size: timedelta = ACTIVE_WINDOW,
-    slide: timedelta = ACTIVE_SLIDE,
-) -> DataFrame:
-    """Running exact counts of distinct users per sliding window.
+def start_active_users(
+    runner: Runner, messages: DataFrame, table: KeyedTable, lateness: timedelta = LATENESS
+) -> StreamingQuery:
+    """Keep estimated users per sliding window in an `ACTIVE_USERS` table, with a few hundred bytes of state each."""
+    return runner.upsert(active_users(allow_lateness(decode_events(messages), lateness)), table)
+
+
+def start_exact_active_users(
+    runner: Runner, messages: DataFrame, table: KeyedTable, lateness: timedelta = LATENESS
+) -> StreamingQuery:
+    """Keep the exact number of users per sliding window in an `ACTIVE_USERS` table.
 
     A window's users are not gathered in a set. Each pair of window and user is a state row of its own,
     spread over all executors, and the window counts the pairs as they first appear.
     """
-    if size % slide:
-        raise ValueError("The window size must be a multiple of the slide")
-    slid = events.where(has("event_time")).withColumn("slide", bucket("event_time", slide))
-    sightings = allow_lateness(thin_copies(slid, ["user_id", "slide"], greatest=["event_time"]), lateness)
-    return (
-        sightings.select(F.window("event_time", interval(size), interval(slide)), "user_id")
+    events = decode_events(messages).withColumn("slide", bucket("event_time", ACTIVE_SLIDE))
+    sightings = allow_lateness(thin_copies(events, ["user_id", "slide"], greatest=["event_time"]), lateness)
+    counts = (
+        sightings.select(F.window("event_time", interval(ACTIVE_WINDOW), interval(ACTIVE_SLIDE)), "user_id")
         .dropDuplicates()
         .groupBy("window")
         .agg(F.count("user_id").alias("active_user_count"))
-        .select("window.*", "active_user_count")
-        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+        .select(*window_bounds(), "active_user_count")
     )
+    return runner.upsert(counts, table)
 
 
-def user_bursts(events: DataFrame, lateness: timedelta = LATENESS, min_events: int = 20) -> DataFrame:
-    """Running totals of the users and minutes that have reached `min_events`."""
-    return users.bursts(allow_lateness(events.where(has("user_id", "event_time")), lateness), min_events)
+def start_user_bursts(
+    runner: Runner,
+    messages: DataFrame,
+    table: KeyedTable,
+    lateness: timedelta = LATENESS,
+    min_events: int = BURST_EVENTS,
+) -> StreamingQuery:
+    """Keep an alert for every user and minute with at least `min_events` events in a `USER_BURSTS` table."""
+    events = allow_lateness(decode_events(messages).where(has("user_id")), lateness)
+    return runner.upsert(bursts(events, min_events), table)

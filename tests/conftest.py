@@ -1,14 +1,24 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
+from pyspark.java_gateway import ensure_callback_server_started
 
 from footfall.session import build_session
 from tests import made_up_exports
 from tests.support import Feed
 
+# Every example is a Spark job, so properties get few examples of many rows each.
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,11 +34,13 @@ def spark():
     return session
 
 
-@pytest.fixture(autouse=True)
-def no_outside_services(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def no_outside_services():
     """Keep jobs away from any broker, database or lake that the developer's shell names."""
-    for name in ("KAFKA_BOOTSTRAP_SERVERS", "DB_URL", "DB_NAME", "LAKE_PATH"):
-        monkeypatch.delenv(name, raising=False)
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("KAFKA_BOOTSTRAP_SERVERS", "DB_URL", "DB_NAME", "LAKE_PATH"):
+            patch.delenv(name, raising=False)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +48,11 @@ def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     return made_up_exports.write(tmp_path_factory.mktemp("odd"), made_up_exports.odd_tables())
@@ -51,6 +68,27 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run_job(spark, sample_data, odd_data, empty_data):
+    """Gives a job's result on one of the three data folders as an Arrow table.
+
+    On data this small a job mostly waits for Spark's scheduler, so it is run on all three at once.
+    """
+    sessions = {folder: spark.newSession() for folder in (sample_data, odd_data, empty_data)}
+    # PySpark sets up its `foreachBatch` callbacks on first use, and not in a thread-safe way.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+
+    def run(job, folder):
+        return job(sessions[folder], folder).toArrow()
+
+    @cache
+    def outcomes(job):
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(run, job, folder) for folder in sessions}
+
+    return lambda job, folder: outcomes(job)[folder].result()
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     yield Feed(spark, tmp_path)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.model import EVENT_FIELDS, LAKE_SCHEMA
-from footfall.operators.codec import decode_events
 from footfall.plans.workspace import Workspace
 from footfall.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from footfall.streaming.replay import catch_up
@@ -45,6 +46,15 @@ def end(clock: str, user: str | None = "u") -> Event:
     return at(clock), user, None, "session_end"
 
 
+def tick(clock: str) -> Event:
+    """Somebody else's marker, which only moves the watermark."""
+    return end(clock, "bystander")
+
+
+def session(first: str, last: str | None, seconds: int) -> tuple:
+    return "u", at(first), last and at(last), seconds
+
+
 def payload(event: Event) -> bytes:
     return json.dumps(dict(zip(EVENT_FIELDS, event)), default=datetime.isoformat).encode()
 
@@ -90,6 +100,16 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence], tole
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def exported(data_dir: str, name: str) -> list[tuple]:
+    return rows_of(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's exports as views."""
     with duckdb.connect() as database:
@@ -101,16 +121,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 class Feed(Workspace):
-    """A workspace with an activity topic that a test fills batch by batch."""
+    """A workspace with a topic that a test fills batch by batch. `data_dir` offers it to jobs as both topics."""
 
     def __init__(self, spark: SparkSession, folder: Path):
         super().__init__(spark, str(folder / "home"))
         self._folder, self._sent = folder / "topic", 0
         self._folder.mkdir()
-        self.topic = FolderTopic(str(self._folder))
+        for name in ("activity_messages", "enriched_messages"):
+            (folder / f"{name}.parquet").symlink_to(self._folder)
+        self.topic, self.data_dir = FolderTopic(str(self._folder)), str(folder)
 
-    def events(self) -> DataFrame:
-        return decode_events(self.topic.stream(self.spark))
+    def stream(self) -> DataFrame:
+        return self.topic.stream(self.spark)
 
     def send(self, *sent: Event | bytes | None) -> None:
         """Add one file of messages to the topic."""
