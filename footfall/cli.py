@@ -15,6 +15,7 @@ from footfall.plans.catalog import Job, all_jobs
 from footfall.session import build_session
 from footfall.sources.topics import FolderTopic
 from footfall.streaming.app import POLL_INTERVAL, ActivityApp, AppConfig
+from footfall.streaming.progress import progress_logged
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,7 +31,8 @@ def _app(spark: SparkSession, home: str, source: FolderTopic | None = None) -> A
 
 def _run(spark: SparkSession, home: str, source: FolderTopic | None, every: timedelta | None) -> None:
     """Maintain the serving tables, the lake and the enriched topic."""
-    _app(spark, home, source).run(every)
+    with progress_logged(spark):
+        _app(spark, home, source).run(every)
 
 
 def _status(spark: SparkSession, home: str) -> None:

@@ -16,36 +16,48 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, which every executor sees and which outlives them."""
+def shared_folder(spark: SparkSession) -> str:
+    """This library's part of `spark.checkpoint.dir`, which every executor sees and which outlives them."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/footfall/{unique_name(label)}"
+    return f"{shared.rstrip('/')}/footfall"
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into the working folder and read them from there.
+    """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size of the
     rows, so it broadcasts them in a join only if they really are small.
     """
-    path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(batch_rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for the length of a block, so that using it twice does not run the stream twice."""
-    batch_rows.persist()
+def staged(batch_rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that using a micro-batch twice does not run its stream twice.
+
+    Caching is not enough: Spark misses a cached micro-batch that occurs more than once in the same plan.
+    """
+    shared = Folder(batch_rows.sparkSession, shared_folder(batch_rows.sparkSession))
+    name = shared.reserve("batch")
     try:
-        yield batch_rows
+        yield _write_and_read(batch_rows, shared / name)
     finally:
-        batch_rows.unpersist()
+        shared.discard(name)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Folder:

@@ -24,6 +24,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def instant(epoch_micros: int | None) -> Column:
+    """A constant time. Unlike a `datetime`, microseconds pass through Python without a zone or a range limit."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
+
+
 def interval(duration: timedelta) -> str:
     """A duration in the text form that `window` and `withWatermark` take."""
     return f"{micros(duration)} microseconds"
@@ -49,8 +54,8 @@ def bucket_start(number: Column, width: timedelta) -> Column:
 
 
 def floor_time(time: Column | str, width: timedelta) -> Column:
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(width))))
+    since_epoch = F.unix_micros(time)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(width))))
 
 
 def shift(time: Column | str, by: timedelta) -> Column:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.files import materialize
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import has, is_blank
-from footfall.functions.times import SECOND, bucket, date_key
+from footfall.functions.times import SECOND, bucket, date_key, instant
 from footfall.model import EVENT_FIELDS
 
 
@@ -53,11 +53,10 @@ def reconcile(lake: DataFrame, enriched: DataFrame) -> DataFrame:
 
     Events from before the topic's oldest `broker_time` have expired there and are not reported as missing.
     """
-    topic = materialize(enriched.select("broker_time", *EVENT_FIELDS), "decoded-topic")
-    retained_since = topic.agg(F.min(F.unix_micros("broker_time"))).first()[0]
-    is_old = F.lit(False)
-    if retained_since is not None:
-        is_old = F.col("event_time") < F.timestamp_micros(F.lit(retained_since))
+    seen, oldest = Observation(), F.unix_micros(F.min("broker_time")).alias("oldest")
+    topic = materialize(enriched.observe(seen, oldest).select(*EVENT_FIELDS), "decoded-topic")
+    retained_since = seen.get["oldest"]
+    is_old = F.lit(True) if retained_since is None else F.col("event_time") < instant(retained_since)
 
     # The lake reaches back years and the topic days. Old rows of the lake matter only if they arrived late
     # enough to be in the topic too, so only those from the same second as such a straggler are shuffled.

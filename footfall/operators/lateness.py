@@ -96,7 +96,7 @@ def views_lost_by_delay(
             F.lit(delay // SECOND).alias("delay_seconds"),
             sum_or_zero("views").alias("total_views"),
             sum_or_zero(name).alias("dropped_views"),
-            (sum_or_zero(name) / F.sum("views")).alias("dropped_share"),
+            F.try_divide(sum_or_zero(name), F.sum("views")).alias("dropped_share"),
             F.count(name).alias("affected_minutes"),
         )
         for delay, name in zip(delays, dropped)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.files import materialize
+from footfall.files import materialize, work_folder
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import is_start, is_view_of
 from footfall.model import BASKET_PAGE, PAYMENT_PAGE
@@ -60,10 +61,17 @@ def predict_checkout(events: DataFrame, split: datetime) -> DataFrame:
 
     seen, paid = examples.agg(sum_or_zero("sessions"), sum_or_zero(F.col("sessions") * F.col("label"))).first()
     if 0 < paid < seen:
-        hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-        model = LogisticRegression(regParam=1e-3, weightCol="sessions").fit(hasher.transform(examples))
-        upcoming, probability = model.transform(hasher.transform(upcoming)), vector_to_array(F.col("probability"))[1]
+        upcoming, probability = _fit(examples).transform(upcoming), vector_to_array(F.col("probability"))[1]
     else:
         # With only one outcome in the past there is nothing to tell apart, just a smoothed base rate.
         probability = F.lit((paid + 1) / (seen + 2))
     return upcoming.select(*SESSION_KEY, "reached_pay", probability.alias("pay_probability"))
+
+
+def _fit(examples: DataFrame) -> PipelineModel:
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    logistic = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="sessions")
+    # A freshly fitted model holds on to the Spark session, which cannot be sent to tasks; a stored one does not.
+    path = work_folder(examples.sparkSession, "checkout-model")
+    Pipeline(stages=[hasher, logistic]).fit(examples).save(path)
+    return PipelineModel.load(path)

@@ -29,15 +29,16 @@ def validate(messages: DataFrame) -> DataFrame:
 
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON type that clients send: how often, since when and until when."""
-    fields = F.col("fields")
+    fields, names = F.col("fields"), F.col("fields.field_name")
 
     def is_last_of_its_name(field: Column, index: Column) -> Column:
-        later = F.slice(fields["field_name"], index + 2, F.size(fields))
-        return ~F.array_contains(later, field["field_name"])
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), field["field_name"])
 
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    effective = F.when(has_repeats, F.filter(fields, is_last_of_its_name)).otherwise(fields)
     return (
         messages.select("broker_time", json_field_types(F.col("value")).alias("fields"))
-        .select("broker_time", F.inline(F.filter(fields, is_last_of_its_name)))
+        .select("broker_time", F.inline(effective))
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(*EVENT_FIELDS).alias("in_schema"),

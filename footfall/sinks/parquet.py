@@ -157,5 +157,14 @@ class ParquetTable(ParquetLog, KeyedTable):
         self.append(rows, batch)
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
+        if self.spec.insert_only:
+            return self._latest(parts)
+        # The oldest part is usually far the largest, and this way it is not shuffled while the others are small.
+        changes = self._latest(parts[1:])
+        return changes.unionByName(parts[0].join(changes, list(self.spec.key), "left_anti"))
+
+    def _latest(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
         aged = super()._combine([part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts)])
         return latest_per_key(aged, self.spec.key, ["_part"], self.spec.insert_only).drop("_part")

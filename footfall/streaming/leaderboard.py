@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from footfall.files import cached
+from footfall.files import staged
 from footfall.functions.events import has
+from footfall.functions.times import instant
 from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, COUNT, LATENESS, TEXT, TIME, TableSpec, schema
 from footfall.operators.traffic import page_view_counts, rank_pages
 from footfall.sinks.upsert import Batch, KeyedTable
@@ -35,13 +36,10 @@ def start_leaderboard(
     """
 
     def rerank(changed: DataFrame, batch: Batch) -> None:
-        with cached(rank_pages(changed, "window_start", places)) as risers:
-            oldest = risers.agg(F.min(F.unix_micros("window_start"))).first()[0]
-            leaders = (
-                table.read()
-                .where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-                .join(risers, "window_start", "left_semi")
-            )
+        seen, oldest = Observation(), F.unix_micros(F.min("window_start")).alias("oldest")
+        with staged(rank_pages(changed, "window_start", places).observe(seen, oldest)) as risers:
+            recent = table.read().where(F.col("window_start") >= instant(seen.get["oldest"]))
+            leaders = recent.join(risers, "window_start", "left_semi")
             contenders = (
                 risers.unionByName(leaders)
                 .groupBy("window_start", "window_end", "page_url")

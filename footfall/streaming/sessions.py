@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.files import cached
+from footfall.files import staged
 from footfall.functions.events import has
-from footfall.functions.times import watermark
+from footfall.functions.times import instant, watermark
 from footfall.model import LATENESS, MARKER_TYPES, SESSION_TIMEOUT, TIME, USER_SESSIONS, schema
 from footfall.operators.codec import decode_events, mentioning
 from footfall.operators.sessions import MARKER_FIELDS, deadline, fill_timeouts, markers, pair_markers
@@ -46,12 +46,13 @@ def track_sessions(
     ledger = ParquetLog(runner.spark, f"{runner.checkpoint(name)}/ledger", _LEDGER, retention=timedelta(0))
 
     def advance(rows: DataFrame, batch: Batch) -> None:
-        newest_before = F.timestamp_micros(F.lit(ledger.note).cast("long"))
-        with cached(rows) as arrived:
-            newest = arrived.agg(F.unix_micros(F.greatest(F.max("event_time"), newest_before))).first()[0]
+        # The ledger's note is the newest marker time so far, since Spark does not tell a sink its watermark.
+        newest_before, seen = instant(ledger.note), Observation()
+        newest = F.unix_micros(F.greatest(F.max("event_time"), newest_before))
+        with staged(rows.observe(seen, newest.alias("newest"))) as arrived:
             still_open = ledger.read().where(has("open_until"))
             sessions = apply_markers(still_open, arrived, watermark(newest_before, lateness), timeout)
-            ledger.replace(sessions, batch, note=newest)
+            ledger.replace(sessions, batch, note=seen.get["newest"])
         finished = ledger.read().where(~has("open_until")).drop("open_until")
         deliver(fill_timeouts(finished, timeout), batch)
 

@@ -63,18 +63,23 @@ def empty_data(tmp_path_factory) -> str:
     return made_up_exports.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="session")
+def unusable_data(tmp_path_factory) -> str:
+    return made_up_exports.write(tmp_path_factory.mktemp("unusable"), made_up_exports.unusable_tables())
+
+
+@pytest.fixture(params=["sample_data", "odd_data", "empty_data", "unusable_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def run_job(spark, sample_data, odd_data, empty_data):
-    """Gives a job's result on one of the three data folders as an Arrow table.
+def run_job(spark, sample_data, odd_data, empty_data, unusable_data):
+    """Gives a job's result on one of the four data folders as an Arrow table.
 
-    On data this small a job mostly waits for Spark's scheduler, so it is run on all three at once.
+    On data this small a job mostly waits for Spark's scheduler, so it is run on all four at once.
     """
-    sessions = {folder: spark.newSession() for folder in (sample_data, odd_data, empty_data)}
+    sessions = {folder: spark.newSession() for folder in (sample_data, odd_data, empty_data, unusable_data)}
     # PySpark sets up its `foreachBatch` callbacks on first use, and not in a thread-safe way.
     ensure_callback_server_started(spark.sparkContext._gateway)
 

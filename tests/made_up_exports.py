@@ -85,6 +85,18 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def unusable_tables() -> dict[str, list[tuple]]:
+    """Tables that have rows, but hardly one that a job can use."""
+    now = at("10:00", "2025-03-03")
+    return {
+        "lake_events": [(None,) * 5, (now, None, None, None, None), (None, "ann", "/pay", "page_view", None)],
+        "activity_messages": [(1, now, None), (2, now + timedelta(days=1), b"not json")],
+        "stored_sessions": [("ann", None, None, None)],
+        "page_view_updates": [(1, 0, now, now, None, 1)],
+        "session_updates": [(1, 0, None, now, None, 900)],
+    }
+
+
 def _near(random: Random, origin: datetime, minutes: int) -> datetime:
     """A time on or next to a whole minute, so that ties and exact limits are common."""
     microseconds = random.choice([0, 0, 0, 1, -1, 999, 1000, 30_500_000])

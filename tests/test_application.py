@@ -107,11 +107,12 @@ def test_the_application_needs_a_source(spark, tmp_path):
         main(["run", str(tmp_path)])
 
 
-def test_the_command_line_runs_the_application_and_shows_its_tables(feed, capsys):
+def test_the_command_line_runs_the_application_and_shows_its_tables(feed, capsys, caplog):
     feed.send(view("10:00", "/from-the-command-line"))
     main(["run", feed.home, "--source", feed.topic.path, "--once"])
     main(["status", feed.home])
     assert "/from-the-command-line" in capsys.readouterr().out
+    assert "batch 0: 1 messages" in caplog.text
 
 
 def test_the_command_line_passes_options_to_a_job(spark, odd_data, tmp_path):

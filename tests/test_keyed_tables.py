@@ -1,5 +1,6 @@
 """Upserts into Parquet and into an embedded database. All credentials and outages are made up."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from footfall.model import ACTIVE_USERS, COUNT, TEXT, USER_SESSIONS, TableSpec,
 from footfall.sinks.database import Database, DatabaseTable, PostgreSQL
 from footfall.sinks.parquet import MERGE_WIDTH, ParquetLog, ParquetTable
 from footfall.sinks.upsert import Batch
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, plan_of
 
 PAGES = TableSpec("pages", schema(url=TEXT, views=COUNT, source=TEXT), key=("url",), update=("views",))
 
@@ -97,6 +98,14 @@ def test_many_batches_are_merged_into_few_parts(spark, tmp_path, pages):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_small_upserts_do_not_make_readers_shuffle_the_table(spark, tmp_path, pages):
+    table = ParquetTable(spark, str(tmp_path), replace(PAGES, update=("views", "source")))
+    table.upsert(pages(("/a", 1), ("/b", 1)))
+    table.upsert(pages(("/a", 2)))
+    assert_rows(table.read(), [("/a", 2, None), ("/b", 1, None)])
+    assert "hashpartitioning" not in plan_of(table.read())
+
+
 def test_a_log_takes_a_batch_only_once(spark, tmp_path, pages):
     for number in (0, 0, 1):
         ParquetLog(spark, str(tmp_path), PAGES.schema).append(pages(("/a", 1)), Batch("stream", number))

@@ -32,6 +32,12 @@ def test_only_views_move_the_page_view_watermark(feed):
     assert_rows(views_in(table), [(at("10:00"), 1)])
 
 
+def test_the_watermark_starts_at_1970_so_older_views_are_always_late(feed):
+    feed.send(*((at("10:00", day), "u", "/a", "page_view") for day in ("1969-12-31", "1970-01-01")))
+    table = feed.catch_up(windows.start_page_views, PAGE_VIEW_COUNTS, feed.topic)
+    assert_rows(views_in(table), [(at("10:00", "1970-01-01"), 1)])
+
+
 def test_a_batch_writes_only_changed_totals_and_closed_minutes_leave_the_state(feed, caplog):
     table = feed.table(PAGE_VIEW_COUNTS)
     query = windows.start_page_views(feed.replay_runner(), feed.stream(), table)

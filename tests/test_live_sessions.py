@@ -108,9 +108,16 @@ def test_a_batch_that_failed_is_delivered_again_with_the_same_sessions(feed):
     assert_rows(history.read(), [TIMED_OUT, ("v", at("10:00"), at("10:05"), 300)])
 
 
+def test_each_batch_passes_through_the_state_store_once(feed):
+    query = start_latest_sessions(feed.replay_runner(), feed.stream(), feed.table(USER_SESSIONS))
+    feed.process(query, [start("10:00")], [end("10:01"), start("10:02")])
+    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows] == [1, 2]
+
+
 def test_the_table_keeps_the_last_session_and_a_timeout_clears_its_end(feed):
     feed.send(start("09:50"), end("09:51"), start("09:52"), end("09:54"))
-    assert_rows(feed.catch_up(start_latest_sessions, USER_SESSIONS, feed.topic).read(), [session("09:52", "09:54", 120)])
+    table = feed.catch_up(start_latest_sessions, USER_SESSIONS, feed.topic)
+    assert_rows(table.read(), [session("09:52", "09:54", 120)])
     feed.send(start("10:00"), tick("10:30"))
     assert_rows(feed.catch_up(start_latest_sessions, USER_SESSIONS, feed.topic).read(), [TIMED_OUT])
 
