@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import atexit
 import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from footfall.plans.catalog import Job, all_jobs
 from footfall.session import build_session
-from footfall.sources.topics import FolderTopic
+from footfall.sources.topics import FolderTopic, LogFolder, Source
 from footfall.streaming.app import POLL_INTERVAL, ActivityApp, AppConfig
 from footfall.streaming.progress import progress_logged
 
@@ -22,14 +23,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options)
+    command, spark = options.pop("command"), build_session(conf=dict(options.pop("conf")))
+    # Spark may still be calling back with progress, so it has to stop before Python does.
+    atexit.register(spark.stop)
+    command(spark, **options)
 
 
-def _app(spark: SparkSession, home: str, source: FolderTopic | None = None) -> ActivityApp:
+def _app(spark: SparkSession, home: str, source: Source | None = None) -> ActivityApp:
     return ActivityApp(spark, AppConfig.from_environment(os.environ, home, source))
 
 
-def _run(spark: SparkSession, home: str, source: FolderTopic | None, every: timedelta | None) -> None:
+def _run(spark: SparkSession, home: str, source: Source | None, every: timedelta | None) -> None:
     """Maintain the serving tables, the lake and the enriched topic."""
     with progress_logged(spark):
         _app(spark, home, source).run(every)
@@ -42,9 +46,9 @@ def _status(spark: SparkSession, home: str) -> None:
     app.preview().show(100, truncate=60)
 
 
-def _backfill(spark: SparkSession, home: str) -> None:
+def _backfill(spark: SparkSession, home: str, since: date) -> None:
     """Repair the serving tables from the lake. Stop the application first."""
-    _app(spark, home).backfill()
+    _app(spark, home).backfill(since)
 
 
 def _job(spark: SparkSession, job: Job, output: str | None, **arguments: object) -> None:
@@ -58,6 +62,7 @@ def _job(spark: SparkSession, job: Job, output: str | None, **arguments: object)
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("footfall", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in (("run", _run), ("status", _status), ("backfill", _backfill)):
         on_app = commands.add_parser(name, help=command.__doc__)
@@ -66,8 +71,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.choices["run"]
     run.add_argument("--source", type=FolderTopic, help="Parquet messages to read if no broker is configured")
+    run.add_argument("--logs", dest="source", type=LogFolder, help="the same for text files of JSON lines")
     run.add_argument("--every", type=_seconds, default=POLL_INTERVAL, help="seconds between batches")
     run.add_argument("--once", dest="every", action="store_const", const=None, help="work off the backlog and end")
+    backfill = commands.choices["backfill"]
+    backfill.add_argument("--since", type=date.fromisoformat, default=date.min, help="the first date to repair")
 
     jobs = commands.add_parser("job", help=_job.__doc__).add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -86,6 +94,11 @@ def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(f"--{name.replace('_', '-')}", type=read, default=default, help="default: %(default)s")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 

@@ -11,6 +11,9 @@ from footfall.functions.events import has, is_blank
 from footfall.functions.times import SECOND, bucket, date_key, instant
 from footfall.model import EVENT_FIELDS
 
+# The most seconds that are sent to every executor as a filter: 16 MB of numbers.
+MAX_BROADCAST_SECONDS = 2_000_000
+
 
 def partition_summary(lake: DataFrame) -> DataFrame:
     """Per stored `event_date`: its rows and time range, and how many rows are misfiled or blank."""
@@ -59,13 +62,9 @@ def reconcile(lake: DataFrame, enriched: DataFrame) -> DataFrame:
     is_old = F.lit(True) if retained_since is None else F.col("event_time") < instant(retained_since)
 
     # The lake reaches back years and the topic days. Old rows of the lake matter only if they arrived late
-    # enough to be in the topic too, so only those from the same second as such a straggler are shuffled.
-    second = bucket("event_time", SECOND).alias("second")
-    stragglers = materialize(topic.where(is_old).select(second).distinct(), "straggler-seconds")
-    old = lake.where(is_old).select(*EVENT_FIELDS, second).join(stragglers, "second", "left_semi")
-    recent = lake.where(has("event_time") & ~is_old).select(*EVENT_FIELDS)
-
-    in_lake = recent.unionByName(old.drop("second")).withColumn("in_lake", F.lit(1))
+    # enough to be in the topic too, so most of them need not be shuffled.
+    old = _from_the_seconds_of(topic.where(is_old), lake.where(is_old & has("event_time")))
+    in_lake = lake.where(~is_old).unionByName(old).select(*EVENT_FIELDS, F.lit(1).alias("in_lake"))
     in_topic = topic.where(has("event_time")).select(*EVENT_FIELDS, F.lit(1).alias("in_topic"))
     lake_count, topic_count = F.col("lake_count"), F.col("topic_count")
     status = (
@@ -80,3 +79,12 @@ def reconcile(lake: DataFrame, enriched: DataFrame) -> DataFrame:
         .where((lake_count != topic_count) & ~(is_old & (topic_count == 0)))
         .withColumn("status", status)
     )
+
+
+def _from_the_seconds_of(stragglers: DataFrame, events: DataFrame) -> DataFrame:
+    """The events that share a second with a straggler, or all events if there are too many such seconds."""
+    second = bucket("event_time", SECOND)
+    seconds = materialize(stragglers.select(second.alias("second")).distinct(), "straggler-seconds")
+    if seconds.count() > MAX_BROADCAST_SECONDS:
+        return events
+    return events.join(F.broadcast(seconds), second == F.col("second"), "left_semi")

@@ -7,7 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 256
+# A group that may be huge is spread over this many tasks.
+SALTS = 256
 
 
 def latest_per_key(
@@ -41,7 +42,7 @@ def with_group_total(rows: DataFrame, group: str, value: str, spread_by: str) ->
 
     A group is salted by `spread_by`. Only its subtotals meet, and each salt gets its own copy of the total.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     totals = (
         salted.groupBy(group, "_salt")
         .agg(F.sum(value).alias("group_total"))

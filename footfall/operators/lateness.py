@@ -18,6 +18,7 @@ from footfall.functions.aggregates import percentiles, sum_or_zero
 from footfall.functions.events import has, is_marker, is_view
 from footfall.functions.times import DAY, HOUR, MILLISECOND, SECOND, bucket, elapsed, floor_time, shift, watermark
 from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, LATENESS, PAGE_VIEW_WINDOW
+from footfall.operators.groups import SALTS
 from footfall.operators.timeline import Running, with_running
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
@@ -29,28 +30,29 @@ def _view_window_end(time: Column) -> Column:
 
 
 def _with_newest_seen(rows: DataFrame, times: Mapping[str, Column]) -> DataFrame:
-    """Add each of `times`' greatest value in the batches at least two before the row's `batch`."""
-    batches = rows.groupBy("batch").agg(*(F.max(time).alias(name) for name, time in times.items()))
+    """Add each of `times`' greatest value in the batches at least two before the row's `batch`.
+
+    Rows are salted by the task that they come from. So a huge batch is joined by many tasks, while an
+    ordinary one, which lies in a task or two, does not blow up the other side.
+    """
+    salted = materialize(rows.withColumn("salt", F.spark_partition_id() % SALTS), "arrivals")
+    batches = salted.groupBy("batch", "salt").agg(*(F.max(time).alias(name) for name, time in times.items()))
     earlier = {name: Running(F.max, F.col(name)) for name in times}
     one_behind = with_running(batches, [], "batch", earlier, width=DAY)
     two_behind = with_running(one_behind, [], "batch", earlier, width=DAY)
-    return rows.join(materialize(two_behind.drop("time_slice"), "newest-seen"), "batch")
+    return salted.join(materialize(two_behind.drop("time_slice"), "newest-seen"), ["batch", "salt"])
 
 
 def late_events(
     events: DataFrame, lateness: timedelta = LATENESS, trigger: timedelta = TRIGGER_INTERVAL
 ) -> DataFrame:
     """The messages that page views, sessions or any active-user window would lose for being late."""
-    # Written out so that the messages are decoded once, although both sides of the join need them.
-    arrivals = materialize(
-        events.select(
-            "message_id",
-            "event_time",
-            floor_time("broker_time", trigger).alias("batch"),
-            is_view().alias("is_view"),
-            (is_marker() & has("user_id")).alias("is_marker"),
-        ),
-        "arrivals",
+    arrivals = events.select(
+        "message_id",
+        "event_time",
+        floor_time("broker_time", trigger).alias("batch"),
+        is_view().alias("is_view"),
+        (is_marker() & has("user_id")).alias("is_marker"),
     )
     time, view, marker = F.col("event_time"), F.col("is_view"), F.col("is_marker")
     newest = {"newest_view": F.when(view, time), "newest_marker": F.when(marker, time), "newest": time}
@@ -75,12 +77,9 @@ def views_lost_by_delay(
 ) -> DataFrame:
     """Per candidate lateness limit: the page views it would drop and the minutes it would undercount."""
     view_time = F.when(is_view(), F.col("event_time"))
-    cells = materialize(
-        events.groupBy(
-            floor_time("broker_time", trigger).alias("batch"), _view_window_end(view_time).alias("window_end")
-        ).agg(F.count(view_time).alias("views"), F.max(view_time).alias("latest")),
-        "views-per-batch",
-    )
+    cells = events.groupBy(
+        floor_time("broker_time", trigger).alias("batch"), _view_window_end(view_time).alias("window_end")
+    ).agg(F.count(view_time).alias("views"), F.max(view_time).alias("latest"))
     dropped = {
         f"dropped_{index}": F.when(F.col("window_end") <= watermark("newest", delay), F.col("views"))
         for index, delay in enumerate(delays)

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.files import materialize, work_folder
+from footfall.files import materialize
 from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import is_start, is_view_of
 from footfall.model import BASKET_PAGE, PAYMENT_PAGE
@@ -20,8 +18,9 @@ from footfall.operators.timeline import Running
 
 # The part of a URL that names the kind of page: "/item/" of "/item/lamp-3", "/find?" of "/find?q=lamp".
 _SECTION = r"^/?[^/?]*[/?]?"
-_FEATURES = ("section", "log_starts", "log_baskets", "log_payments", "payment_rate")
-_HASHED_FEATURES = 4096
+# Sections are hashed to this many numbers, so the model has the same size however many there are.
+_SECTIONS = 512
+_HISTORY = ("log_starts", "log_baskets", "log_payments", "payment_rate")
 
 
 def session_features(events: DataFrame) -> DataFrame:
@@ -32,16 +31,18 @@ def session_features(events: DataFrame) -> DataFrame:
     """
     counted = {"starts": is_start(), "baskets": is_view_of(BASKET_PAGE), "payments": is_view_of(PAYMENT_PAGE)}
     history = {name: Running(F.sum, F.when(condition, 1)) for name, condition in counted.items()}
+    section = F.pmod(F.hash(F.regexp_extract("page_url", _SECTION, 0)), F.lit(_SECTIONS))
     sessions = per_completed_session(
         session_events(events, is_view_of(BASKET_PAGE, PAYMENT_PAGE), history),
         (F.count_if(is_view_of(PAYMENT_PAGE)) > 0).alias("reached_pay"),
-        *(F.min(F.when(is_start(), F.col(name))).alias(name) for name in ("page_url", *counted)),
+        F.min(F.when(is_start(), section)).alias("section"),
+        *(F.min(F.when(is_start(), F.col(name))).alias(name) for name in counted),
     ).fillna(0, list(counted))
     return sessions.select(
         *SESSION_KEY,
         "session_end_time",
         "reached_pay",
-        F.regexp_extract("page_url", _SECTION, 0).alias("section"),
+        "section",
         *(F.round(F.log1p(name), 1).alias(f"log_{name}") for name in counted),
         F.round((F.col("payments") + 0.5) / (F.greatest("starts", "payments") + 2), 2).alias("payment_rate"),
     )
@@ -50,28 +51,28 @@ def session_features(events: DataFrame) -> DataFrame:
 def predict_checkout(events: DataFrame, split: datetime) -> DataFrame:
     """Fit a logistic model to the sessions that ended before `split`, and score those that began after."""
     sessions = materialize(session_features(events), "session-features")
+    probability = fit_pay_probability(sessions.where(F.col("session_end_time") < split))
     upcoming = sessions.where(F.col("session_start_time") >= split)
-    # The features are rounded, so many sessions look alike and the fit's passes read one weighted row for them.
-    examples = materialize(
-        sessions.where(F.col("session_end_time") < split)
-        .groupBy(*_FEATURES, F.col("reached_pay").cast("int").alias("label"))
-        .agg(F.count("*").alias("sessions")),
-        "session-examples",
-    )
+    return upcoming.select(*SESSION_KEY, "reached_pay", probability.alias("pay_probability"))
 
-    seen, paid = examples.agg(sum_or_zero("sessions"), sum_or_zero(F.col("sessions") * F.col("label"))).first()
-    if 0 < paid < seen:
-        upcoming, probability = _fit(examples).transform(upcoming), vector_to_array(F.col("probability"))[1]
-    else:
+
+def fit_pay_probability(sessions: DataFrame) -> Column:
+    """Learn from rows of `session_features`, and return the model as an expression over such rows."""
+    # The features are rounded, so many sessions look alike and the fit's passes read one weighted row for them.
+    label = F.col("reached_pay").cast("int").alias("label")
+    examples = materialize(sessions.groupBy("section", *_HISTORY, label).count(), "session-examples")
+    seen, paid = examples.agg(sum_or_zero("count"), sum_or_zero(F.col("count") * F.col("label"))).first()
+    if paid in (0, seen):
         # With only one outcome in the past there is nothing to tell apart, just a smoothed base rate.
-        probability = F.lit((paid + 1) / (seen + 2))
-    return upcoming.select(*SESSION_KEY, "reached_pay", probability.alias("pay_probability"))
+        return F.lit((paid + 1) / (seen + 2))
 
+    section = F.col("section")
+    one_hot = F.array_insert(F.array_repeat(F.lit(0.0), _SECTIONS - 1), section + 1, F.lit(1.0))
+    features = array_to_vector(F.concat(F.array(*_HISTORY), one_hot))
+    regression = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count")
+    model = regression.fit(examples.withColumn("features", features))
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    logistic = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="sessions")
-    # A freshly fitted model holds on to the Spark session, which cannot be sent to tasks; a stored one does not.
-    path = work_folder(examples.sparkSession, "checkout-model")
-    Pipeline(stages=[hasher, logistic]).fit(examples).save(path)
-    return PipelineModel.load(path)
+    weights = model.coefficients.toArray().tolist()
+    by_history = sum(F.col(name) * weight for name, weight in zip(_HISTORY, weights))
+    by_section = F.lit(weights[len(_HISTORY) :])[section]
+    return 1 / (1 + F.exp(-(model.intercept + by_history + by_section)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     )
     links, ranks = _prepare(pages, moves)
 
-    value = F.col("value")
+    step, value = _stepper(links, bonus=1.0), F.col("value")
     while True:
         state = ranks.agg(
             F.count("*").alias("pages"),
@@ -49,7 +51,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         jumps = ((1 - damping) * state.total + damping * state.stranded) / state.pages
         ranks = ranks.withColumn("value", value / jumps)
         for _ in range(_STEPS_PER_WRITE):
-            ranks = _step(ranks, links, bonus=1.0)
+            ranks = step(ranks)
         ranks = materialize(ranks, "page-ranks")
 
 
@@ -70,10 +72,11 @@ def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 1
         )
     )
     links, chances = _prepare(pages, backwards)
+    step = _stepper(links)
     for done in range(moves):
         if done and done % _STEPS_PER_WRITE == 0:
             chances = materialize(chances, "reach-chances")
-        chances = _step(chances, links)
+        chances = step(chances)
     return chances.select(F.col("page").alias("page_url"), F.col("value").alias("reach_probability"))
 
 
@@ -83,6 +86,7 @@ def _prepare(pages: DataFrame, weighted: DataFrame) -> tuple[DataFrame, DataFram
     Every page gets one more link, to itself and without weight. It keeps the page in the vector when
     nothing points to it, and hands the page's degree and last value from one step to the next.
     """
+    weighted = materialize(weighted, "page-weights")
     counted = with_group_total(weighted.withColumn("one", F.lit(1)), "source", "one", spread_by="target")
     shard = F.pmod(F.xxhash64("target"), _last_shard("group_total") + 1)
     own = (
@@ -107,16 +111,14 @@ def _last_shard(degree: str) -> Column:
     return floor_div(F.col(degree), LINKS_PER_SHARD)
 
 
-def _step(vector: DataFrame, links: DataFrame, bonus: float = 0.0) -> DataFrame:
-    """Give each page the weighted sum of the values that link to it, plus `bonus`."""
+def _stepper(links: DataFrame, bonus: float = 0.0) -> Callable[[DataFrame], DataFrame]:
+    """A step of the walk: it gives each page the weighted sum of the values that link to it, plus `bonus`."""
     shards = F.explode(F.sequence(F.lit(0), _last_shard("degree")))
-    offered = vector.select(F.col("page").alias("source"), "value", shards.alias("shard"))
-    return (
-        offered.join(links, ["source", "shard"])
-        .groupBy(F.col("target").alias("page"))
-        .agg(
-            (F.sum(F.col("weight") * F.col("value")) + bonus).alias("value"),
-            F.max("degree").alias("degree"),
-            F.max(F.when(has("degree"), F.col("value"))).alias("previous"),
-        )
+    offers = (F.col("page").alias("source"), F.col("value"), shards.alias("shard"))
+    page = F.col("target").alias("page")
+    totals = (
+        (F.sum(F.col("weight") * F.col("value")) + bonus).alias("value"),
+        F.max("degree").alias("degree"),
+        F.max(F.when(has("degree"), F.col("value"))).alias("previous"),
     )
+    return lambda vector: vector.select(*offers).join(links, ["source", "shard"]).groupBy(page).agg(*totals)

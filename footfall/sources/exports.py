@@ -1,6 +1,7 @@
 """The data folder that jobs work on: one Parquet file or folder `<name>.parquet` per exported table.
 
 The setting `spark.footfall.path.<name>` points a table elsewhere, such as `lake_events` at the live lake.
+`spark.footfall.firstDate` and `spark.footfall.lastDate` confine jobs to a range of the lake's date folders.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ class Exports:
         return self.enriched_topic().read(self.spark)
 
     def lake(self) -> DataFrame:
-        return read_lake(self.spark, self._path("lake_events"))
+        first, last = (self.spark.conf.get(f"spark.footfall.{bound}", None) for bound in ("firstDate", "lastDate"))
+        return read_lake(self.spark, self._path("lake_events"), first, last)
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """A serving table as it stands."""

@@ -1,6 +1,7 @@
 """Message topics: a Kafka topic, or a Parquet folder standing in for one.
 
 Both give rows of (message_id, broker_time, value) and take rows with a `value`, so every job runs on either.
+The application needs only the `value`, so it can also be fed from plain log files.
 """
 
 from __future__ import annotations
@@ -94,4 +95,15 @@ class FolderTopic:
         return messages
 
 
+@dataclass(frozen=True)
+class LogFolder:
+    """Text files, compressed or not, with one JSON message per line. Files must be complete when they appear."""
+
+    path: str
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.text(self.path, recursiveFileLookup=True)
+
+
 Topic = KafkaTopic | FolderTopic
+Source = Topic | LogFolder

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.times import date_key
 from footfall.model import ACTIVE_USERS, LATENESS, PAGE_VIEW_COUNTS, SESSION_TIMEOUT, USER_SESSIONS, TableSpec
 from footfall.operators.audience import active_users
 from footfall.operators.codec import decode_enriched
@@ -22,7 +23,7 @@ from footfall.sinks.database import Database, DatabaseTable
 from footfall.sinks.parquet import ParquetTable
 from footfall.sinks.upsert import KeyedTable
 from footfall.sources.lake import read_lake
-from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
+from footfall.sources.topics import FolderTopic, KafkaTopic, Source, Topic
 from footfall.streaming.relay import ENRICHED_OUTPUT, LAKE_OUTPUT, start_enriched_topic, start_lake
 from footfall.streaming.runner import Runner, await_all
 from footfall.streaming.sessions import start_latest_sessions
@@ -36,7 +37,7 @@ class AppConfig:
     """Where the application reads and writes. Whatever is not named is kept as Parquet below `home`."""
 
     home: str
-    source: Topic | None = None
+    source: Source | None = None
     database: Database | None = None
     enriched: Topic | None = None
     lake: str | None = None
@@ -44,7 +45,7 @@ class AppConfig:
     session_timeout: timedelta = SESSION_TIMEOUT
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str], home: str, source: Topic | None = None) -> AppConfig:
+    def from_environment(cls, environment: Mapping[str, str], home: str, source: Source | None = None) -> AppConfig:
         """Take connections and credentials from environment variables; the README lists them.
 
         `source` is read if `KAFKA_BOOTSTRAP_SERVERS` names no broker.
@@ -97,14 +98,16 @@ class ActivityApp:
             on_failure.pop_all()
         return queries
 
-    def backfill(self) -> None:
+    def backfill(self, since: date = date.min) -> None:
         """Repair the serving tables from the lake, which also holds the events that came too late for them.
 
+        Only windows and sessions that start on `since` or later are repaired, and earlier dates are not read.
         The application must not be running meanwhile.
         """
-        events, config = read_lake(self._spark, self.lake), self._config
+        first_date, config = since.isoformat(), self._config
+        events = read_lake(self._spark, self.lake, first_date).where(date_key("event_time") >= first_date)
         self.page_views.upsert(page_view_counts(events))
-        self.active_users.upsert(active_users(events))
+        self.active_users.upsert(active_users(events).where(date_key("window_start") >= first_date))
         self.sessions.upsert(sessionize(events, config.session_timeout, config.lateness), ["session_start_time"])
 
     def preview(self) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The application with all five outputs, and its command line. Hosts, credentials and outages are made up."""
+"""The application with all five outputs, and its command line. Hosts, credentials and faults are made up."""
 
+import gzip
 from datetime import UTC, datetime, timedelta
 from unittest.mock import Mock
 
@@ -12,9 +13,10 @@ from footfall.operators.codec import decode_enriched
 from footfall.plans.catalog import all_jobs
 from footfall.plans.messages import DECODED_EVENTS_SQL, stream_enriched_topic
 from footfall.sinks.database import Database
+from footfall.sinks.lake import write_lake
 from footfall.sources.topics import KafkaTopic
 from footfall.streaming.app import ActivityApp, AppConfig
-from tests.support import assert_rows, at, end, frame, rows_of, run_sql, session, start, view
+from tests.support import assert_rows, at, end, events, frame, payload, rows_of, run_sql, session, start, view
 
 
 def test_outputs_resume_after_a_stop_and_a_backfill_adds_what_came_too_late(spark, feed):
@@ -41,6 +43,15 @@ def test_outputs_resume_after_a_stop_and_a_backfill_adds_what_came_too_late(spar
     assert_rows(app.page_views.read().select("window_start", "view_count"), [(at("09:00"), 2), (at("10:00"), 2)])
 
 
+def test_a_backfill_since_a_date_leaves_the_windows_that_began_before_it(spark, tmp_path):
+    app = ActivityApp(spark, AppConfig(str(tmp_path)))
+    misfiled = (at("23:59", "2023-12-31"), "v", "/a", "page_view", "2024-01-01")
+    write_lake(events(spark, misfiled, (*view("00:01"), "2024-01-01")), app.lake)
+    main(["backfill", str(tmp_path), "--since", "2024-01-01"])
+    assert_rows(app.page_views.read(), [(at("00:01"), at("00:02"), "/a", 1)])
+    assert_rows(app.active_users.read().drop("window_end"), [(at("00:00"), 1), (at("00:01"), 1)])
+
+
 def test_one_failing_output_ends_the_whole_application(spark, feed, monkeypatch):
     app = ActivityApp(spark, AppConfig(feed.home, feed.topic))
     monkeypatch.setattr(app.active_users, "upsert", Mock(side_effect=OSError("made-up outage")))
@@ -115,6 +126,14 @@ def test_the_command_line_runs_the_application_and_shows_its_tables(feed, capsys
     assert "batch 0: 1 messages" in caplog.text
 
 
+def test_the_application_reads_compressed_log_files(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/0.json.gz").write_bytes(gzip.compress(payload(view("10:00")) + b"\n\xff corrupt\n"))
+    main(["run", str(tmp_path / "home"), "--logs", str(tmp_path / "logs"), "--once"])
+    summary = ActivityApp(spark, AppConfig(str(tmp_path / "home"))).summary()
+    assert [rows for _, rows, *_ in rows_of(summary)] == [5, 2, 2, 1, 0]
+
+
 def test_the_command_line_passes_options_to_a_job(spark, odd_data, tmp_path):
     main(["job", "top_pages_per_day", odd_data, "--places", "2", "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).agg(F.max("place")).first()[0] == 2

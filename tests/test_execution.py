@@ -10,7 +10,7 @@ from footfall.plans import audience, messages, navigation, serving, sessions, tr
 from footfall.session import settings
 from footfall.sinks.database import Database
 from footfall.sources.exports import Exports
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 REPORTS = [
     audience.active_users_exact,
@@ -53,6 +53,12 @@ def test_a_setting_points_a_table_elsewhere(spark, odd_data, empty_data):
     assert Exports(spark, empty_data).lake().isEmpty()
 
 
+def test_settings_confine_jobs_to_a_range_of_dates(spark, odd_data):
+    with settings(spark, {"spark.footfall.firstDate": "2025-02-12", "spark.footfall.lastDate": "2025-02-13"}):
+        dates = Exports(spark, odd_data).lake().select("event_date").distinct()
+    assert_rows(dates, [("2025-02-12",), ("2025-02-13",)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from footfall.files import Folder
 from footfall.operators.archive import clean
-from footfall.plans.lake import lake_append_backlog, stream_event_lake
+from footfall.plans.lake import (
+    LAKE_TOPIC_DIFFERENCES_SQL,
+    lake_append_backlog,
+    reconcile_lake_with_enriched,
+    stream_event_lake,
+)
 from footfall.sinks.lake import append_to_lake, write_compact_lake, write_lake
 from footfall.sinks.upsert import Batch
 from footfall.sources.exports import Exports
 from footfall.sources.lake import read_lake
 from footfall.streaming.relay import LAKE_OUTPUT, start_lake
 from footfall.streaming.runner import Runner
-from tests.support import assert_rows, at, events, rows_of, view
+from tests.support import assert_rows, at, events, plan_of, rows_of, run_sql, view
 
 
 def filed(day: str) -> tuple:
@@ -87,3 +92,10 @@ def test_a_new_lake_never_overwrites_an_old_one(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_compact_lake(rows.withColumn("user_id", F.lit("other")), str(tmp_path / "lake"))
     assert_rows(read_lake(spark, str(tmp_path / "lake")), [filed("2024-01-01")])
+
+
+def test_reconciling_does_without_the_broadcast_once_that_would_be_too_large(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("footfall.operators.archive.MAX_BROADCAST_SECONDS", 1)
+    differences = reconcile_lake_with_enriched(spark, odd_data)
+    assert "Broadcast" not in plan_of(differences)
+    assert_rows(differences, rows_of(run_sql(odd_data, LAKE_TOPIC_DIFFERENCES_SQL)))
