@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import is_local
 
+STREAM_LOG = "_spark_metadata"
+
 
 def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
@@ -80,6 +82,11 @@ class Folder:
         """Whether the path is reached through the operating system, unlike HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def has_stream_log(self) -> bool:
+        """Whether Spark's streaming file sink writes here. Readers then see only the files in its log."""
+        return self.exists(STREAM_LOG)
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

@@ -40,6 +40,7 @@ def window_bounds() -> tuple[Column, Column]:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down, also before 1970, where `div` alone would round up."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
@@ -54,6 +55,7 @@ def bucket_start(number: Column, width: timedelta) -> Column:
 
 
 def floor_time(time: Column | str, width: timedelta) -> Column:
+    """The start of the epoch-aligned interval of `width` that holds `time`."""
     since_epoch = F.unix_micros(time)
     return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(width))))
 

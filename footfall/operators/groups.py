@@ -19,9 +19,7 @@ def latest_per_key(
     return rows.groupBy(*key).agg(*latest_values(values, order, keep_first)).select(*rows.columns)
 
 
-def latest_values(
-    columns: Sequence[str], order: Sequence[str], keep_first: Collection[str] = ()
-) -> list[Column]:
+def latest_values(columns: Sequence[str], order: Sequence[str], keep_first: Collection[str] = ()) -> list[Column]:
     """The aggregates behind `latest_per_key`."""
     # A single fixed-width order column lets Spark aggregate by hashing instead of sorting.
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])

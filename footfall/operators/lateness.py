@@ -43,9 +43,7 @@ def _with_newest_seen(rows: DataFrame, times: Mapping[str, Column]) -> DataFrame
     return salted.join(materialize(two_behind.drop("time_slice"), "newest-seen"), ["batch", "salt"])
 
 
-def late_events(
-    events: DataFrame, lateness: timedelta = LATENESS, trigger: timedelta = TRIGGER_INTERVAL
-) -> DataFrame:
+def late_events(events: DataFrame, lateness: timedelta = LATENESS, trigger: timedelta = TRIGGER_INTERVAL) -> DataFrame:
     """The messages that page views, sessions or any active-user window would lose for being late."""
     arrivals = events.select(
         "message_id",

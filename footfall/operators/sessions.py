@@ -59,9 +59,7 @@ def completed_sessions(events: DataFrame) -> DataFrame:
     return pair_markers(markers(events).distinct()).where(has("session_end_time"))
 
 
-def sessionize(
-    events: DataFrame, timeout: timedelta = SESSION_TIMEOUT, lateness: timedelta = LATENESS
-) -> DataFrame:
+def sessionize(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT, lateness: timedelta = LATENESS) -> DataFrame:
     """Completed and timed-out sessions: what the live job emits if it gets all events as one batch."""
     final_watermark = markers(events).agg(watermark(F.max("event_time"), lateness)).scalar()
     sessions = pair_markers(markers(events).distinct())

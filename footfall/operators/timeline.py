@@ -19,12 +19,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has
-from footfall.functions.times import DAY, SECOND, bucket, shift
+from footfall.functions.times import SECOND, bucket, shift
 
 SLICE_SETTING = "spark.footfall.sliceSeconds"
 _WIDEST_SLICE = timedelta(minutes=15)
-# Where every slice costs extra rows, it is this much time and not a day that gets one slice per task.
-_LONG_SPAN = timedelta(weeks=4)
+# The stretch of time that is cut into one slice per task. Finding neighbours gets its slices for free. The
+# other operators pay for every slice with extra rows, so they cut more coarsely.
+_FINE_SPAN = timedelta(days=1)
+_COARSE_SPAN = timedelta(weeks=4)
+# Where the cluster is small enough, slices are this many times as wide as the stretch that they borrow.
+_WIDTH_PER_REACH = 8
 _TIE_RANKS = 4
 
 
@@ -56,7 +60,7 @@ def with_neighbours(rows: DataFrame, key: str, time: str, tiebreak: str) -> Data
     # The first and last row of each slice then give up their slice number, which makes them one group.
     inner_slice = F.when(has(f"previous_{time}", f"next_{time}"), F.col("time_slice"))
     return (
-        rows.withColumn("time_slice", bucket(time, slice_width(rows, DAY)))
+        rows.withColumn("time_slice", bucket(time, slice_width(rows, _FINE_SPAN)))
         .withColumns(neighbours)
         .withColumn("time_slice", inner_slice)
         .withColumns({name: F.coalesce(name, across) for name, across in neighbours.items()})
@@ -72,7 +76,7 @@ def with_nearby(
     `columns` gets the window's partitioning and adds an order and a frame. Each slice borrows the rows
     within reach from its neighbour, so one shuffle is enough. Rows beyond the reach may or may not be seen.
     """
-    width = max(slice_width(rows, _LONG_SPAN, widest=8 * abs(reach)), abs(reach))
+    width = max(slice_width(rows, _COARSE_SPAN, _WIDTH_PER_REACH * abs(reach)), abs(reach))
     own_slice = bucket(time, width)
     return (
         rows.withColumn("time_slice", F.explode(F.sequence(own_slice, bucket(shift(time, -reach), width))))
@@ -98,7 +102,7 @@ def with_running(
     """
     sliced = rows.withColumns(
         {
-            "time_slice": bucket(time, width or slice_width(rows, _LONG_SPAN)),
+            "time_slice": bucket(time, width or slice_width(rows, _COARSE_SPAN)),
             "_position": F.unix_micros(time) * _TIE_RANKS + tie_rank,
             **{name: total.value for name, total in totals.items()},
         }

@@ -85,9 +85,7 @@ def daily_top_pages(events: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def spikes(
-    minute_counts: DataFrame, lookback: timedelta = HOUR, factor: int = 5, min_views: int = 3
-) -> DataFrame:
+def spikes(minute_counts: DataFrame, lookback: timedelta = HOUR, factor: int = 5, min_views: int = 3) -> DataFrame:
     """Minutes in which a page got `factor` times its mean views per minute of the `lookback` before."""
     minutes = lookback // MINUTE
     views, past_views = F.col("view_count"), F.col("past_views")

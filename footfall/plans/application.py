@@ -59,9 +59,7 @@ _WINDOWS_AFTER_RESTART = f"""(
     SELECT *, max(event_time) FILTER (broker_time < '2025-03-04') OVER () AS newest FROM {sliding("clicks")}
     QUALIFY broker_time < '2025-03-04' OR (window_end > {watermark("newest")}) IS NOT FALSE)"""
 
-RESUMED_OUTPUT_SUMMARY_SQL = _summary_sql(
-    RESUMED_PAGE_VIEWS_SQL, _WINDOWS_AFTER_RESTART, RESUMED_LATEST_SESSIONS_SQL
-)
+RESUMED_OUTPUT_SUMMARY_SQL = _summary_sql(RESUMED_PAGE_VIEWS_SQL, _WINDOWS_AFTER_RESTART, RESUMED_LATEST_SESSIONS_SQL)
 
 
 def activity_stream_app_live(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.model import USER_SESSIONS
@@ -23,36 +25,41 @@ class PlannedCrash(RuntimeError):
 def stream_upsert_recovery(spark: SparkSession, data_dir: str, batches: int = 3, crash_in: int = 1) -> DataFrame:
     """Stream the session updates into a new table, crash once in between, restart, and return the table.
 
-    The recorded `batch_id` range is cut evenly into `batches` micro-batches, counted from 0.
+    The recorded `batch_id` range is cut evenly into `batches` micro-batches. The crash comes in number
+    `crash_in`, counted from 0, or in the last one if there are fewer.
     """
     workspace, updates = Workspace(spark), Exports(spark, data_dir).updates(USER_SESSIONS)
     table = workspace.table(USER_SESSIONS)
-    first, last = updates.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if first is None:
-        return table.read()
-    share = (F.col("batch_id") - first) / max(last - first, 1)
-    replay = Replay(updates, F.least(F.floor(share * batches), F.lit(batches - 1)), workspace.path("replay"))
-    crash_in, crashes = min(crash_in, last - first), []
+    replay = Replay(updates, _micro_batch(updates, batches), workspace.path("replay"))
 
-    def upsert_then_crash(rows: DataFrame, batch: Batch) -> None:
+    def upsert(rows: DataFrame, batch: Batch) -> None:
         table.upsert(rows, UPDATE_ORDER, batch)
-        if batch.number == crash_in and not crashes:
-            crashes.append(batch)
-            raise PlannedCrash(f"batch {batch.number} is written but not recorded")
 
-    def run() -> None:
-        stream = replay.topic.stream(spark)
-        await_all([workspace.runner().each_batch(USER_SESSIONS.name, stream, upsert_then_crash, "append")])
+    def upsert_then_crash(rows: DataFrame, batch: Batch) -> None:
+        upsert(rows, batch)
+        raise PlannedCrash(f"batch {batch.number} is written but not recorded")
+
+    def run(handle: Callable[[DataFrame, Batch], None]) -> None:
+        await_all([workspace.runner().each_batch(USER_SESSIONS.name, replay.topic.stream(spark), handle, "append")])
 
-    for number in replay.waiting():
+    waiting = replay.waiting()
+    for position, number in enumerate(waiting):
         replay.release(number)
-        try:
-            run()
-        except StreamingQueryException as error:
-            if PlannedCrash.__name__ not in str(error):
-                raise
-            run()
+        if position == min(crash_in, len(waiting) - 1):
+            try:
+                run(upsert_then_crash)
+            except StreamingQueryException as error:
+                if PlannedCrash.__name__ not in str(error):
+                    raise
+        run(upsert)
     return table.read()
 
 
+def _micro_batch(updates: DataFrame, batches: int) -> Column:
+    first, last = updates.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first == last:
+        return F.lit(0)
+    return F.least(F.floor((F.col("batch_id") - first) / (last - first) * batches), F.lit(batches - 1))
+
+
 LAST_SESSION_UPDATES_SQL = last_updates_sql(USER_SESSIONS, "session_updates")

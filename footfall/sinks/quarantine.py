@@ -11,6 +11,8 @@ from footfall.model import EVENT_FIELDS
 
 
 class Triage(NamedTuple):
+    """Valid messages as events, and the others with their bytes and their reason."""
+
     accepted: DataFrame
     quarantined: DataFrame
 

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.files import Folder
 from footfall.model import LAKE_SCHEMA
 
+_DATE_FOLDER = "event_date="
+
 
-def read_lake(
-    spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None
-) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
     """The lake's events. With dates, both inclusive, only the folders between them are read.
 
     The declared schema keeps `event_date` as text, which partition discovery would turn into a date.
     """
-    events = spark.read.schema(LAKE_SCHEMA).parquet(path)
-    if first_date is not None:
-        events = events.where(F.col("event_date") >= first_date)
-    if last_date is not None:
-        events = events.where(F.col("event_date") <= last_date)
-    return events
+    reader = spark.read.schema(LAKE_SCHEMA)
+    if first_date is None and last_date is None:
+        return reader.parquet(path)
+    first_date, last_date = first_date or "0000-01-01", last_date or "9999-12-31"
+    folders = _folders_between(Folder(spark, path), first_date, last_date)
+    events = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
+    return events.where(F.col("event_date").between(first_date, last_date))
+
+
+def _folders_between(lake: Folder, first_date: str, last_date: str) -> list[str]:
+    """Naming the folders spares Spark from listing all files before it prunes. A stream's log needs no listing."""
+    if lake.has_stream_log:
+        return []
+    names = (name for name in lake.children() if name.startswith(_DATE_FOLDER))
+    return [lake / name for name in names if first_date <= unquote(name.removeprefix(_DATE_FOLDER)) <= last_date]

@@ -37,6 +37,7 @@ class KafkaTopic:
         return self._load(spark.readStream)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the broker still holds."""
         return self._load(spark.read)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -44,6 +45,7 @@ class KafkaTopic:
         return self._connect(messages.select("value").writeStream, topic=self.name)
 
     def publish(self, messages: DataFrame) -> None:
+        """Publish a table of unkeyed messages, at least once."""
         self._connect(messages.select("value").write, topic=self.name).save()
 
     def _connect(self, builder, **options: str):
@@ -81,7 +83,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append messages. They are written out of sight, so a running stream never meets half a file."""
         folder, name = Folder(messages.sparkSession, self.path), unique_name("messages")
-        if folder.exists("_spark_metadata"):
+        if folder.has_stream_log:
             raise ValueError(f"{self.path} belongs to a streaming query; readers would miss other files")
         messages.write.parquet(folder / f"_{name}")
         folder.move(f"_{name}", name)

@@ -31,6 +31,13 @@ from footfall.streaming.windows import start_active_users, start_page_views
 
 POLL_INTERVAL = timedelta(seconds=10)
 
+# Environment variables, and the options of Spark's Kafka connector that they set.
+_BROKER_OPTIONS = {
+    "KAFKA_SECURITY_PROTOCOL": "kafka.security.protocol",
+    "KAFKA_SASL_MECHANISM": "kafka.sasl.mechanism",
+    "KAFKA_SASL_JAAS_CONFIG": "kafka.sasl.jaas.config",
+}
+
 
 @dataclass(frozen=True)
 class AppConfig:
@@ -53,8 +60,9 @@ class AppConfig:
         get, enriched = environment.get, None
         if servers := get("KAFKA_BOOTSTRAP_SERVERS"):
             limit = {"maxOffsetsPerTrigger": get("MAX_BATCH_MESSAGES")} if get("MAX_BATCH_MESSAGES") else {}
-            source = KafkaTopic(servers, get("ACTIVITY_TOPIC", "user_activity"), limit)
-            enriched = KafkaTopic(servers, get("ENRICHED_TOPIC", ENRICHED_OUTPUT))
+            options = {option: get(variable) for variable, option in _BROKER_OPTIONS.items() if get(variable)}
+            source = KafkaTopic(servers, get("ACTIVITY_TOPIC", "user_activity"), options | limit)
+            enriched = KafkaTopic(servers, get("ENRICHED_TOPIC", ENRICHED_OUTPUT), options)
         return cls(home, source, Database.from_environment(environment), enriched, get("LAKE_PATH"))
 
 

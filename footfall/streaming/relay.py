@@ -22,7 +22,7 @@ def start_lake(runner: Runner, messages: DataFrame, path: str) -> StreamingQuery
     files that were there before it too, so a lake that has files but no log is appended to in place.
     """
     lake, events = Folder(runner.spark, path), decode_events(messages)
-    if lake.children() and not lake.exists("_spark_metadata"):
+    if lake.children() and not lake.has_stream_log:
         return runner.each_batch(LAKE_OUTPUT, events, lambda rows, batch: append_to_lake(rows, path, batch), "append")
     return runner.start_files(LAKE_OUTPUT, events.writeStream.format("parquet").partitionBy("event_date"), path)
 

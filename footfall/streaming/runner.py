@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.files import Folder
+from footfall.files import STREAM_LOG, Folder
 from footfall.functions.times import interval
 from footfall.session import is_local, scheduler_pool, settings, where_unset
 from footfall.sinks.upsert import Batch, KeyedTable
@@ -30,6 +31,8 @@ _MOUNTED_DISK_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# A query copies the session's settings as it starts, so two with different ones must not start at once.
+_STARTING = threading.Lock()
 _POLL_SECONDS = 0.1
 
 
@@ -51,9 +54,10 @@ class Runner:
         return f"{self.checkpoints}/{name}"
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """Start `writer` under the checkpoint of that name."""
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
         named = writer.queryName(f"{name}-{self._identity(name)[:8]}")
-        with settings(self.spark, self._settings()), scheduler_pool(self.spark, name):
+        with _STARTING, settings(self.spark, self._settings()), scheduler_pool(self.spark, name):
             return named.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
 
     def each_batch(
@@ -74,7 +78,7 @@ class Runner:
     def start_files(self, name: str, writer: DataStreamWriter, path: str) -> StreamingQuery:
         """Start a query on Spark's file sink, whose log in `path` shows readers only completed batches."""
         is_new = not Folder(self.spark, self.checkpoint(name)).children("offsets")
-        if is_new and Folder(self.spark, path).children("_spark_metadata"):
+        if is_new and Folder(self.spark, path).children(STREAM_LOG):
             # The sink would take the new batches for repeats of the logged ones, and drop them silently.
             raise ValueError(f"{path} was written under another checkpoint; restore it or use a new folder")
         return self.start(name, writer.option("path", path))

@@ -37,6 +37,7 @@ def allow_lateness(events: DataFrame, lateness: timedelta) -> DataFrame:
 
 
 def timely_views(messages: DataFrame, lateness: timedelta) -> DataFrame:
+    """The decoded page views, under a watermark that only they move."""
     return allow_lateness(decode_events(mentioning(messages, PAGE_VIEW)).where(is_view()), lateness)
 
 

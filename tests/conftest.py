@@ -28,6 +28,9 @@ def spark():
         # A zone with a half-hour offset and daylight saving exposes anything that is not worked out in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs run faster with small memory pages and the throughput collector.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("footfall-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

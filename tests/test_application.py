@@ -81,15 +81,16 @@ def test_every_message_is_republished_with_the_time_of_its_batch(spark, data_dir
 def test_connections_come_from_the_environment():
     environment = {
         "KAFKA_BOOTSTRAP_SERVERS": "broker.example:9092",
+        "KAFKA_SASL_JAAS_CONFIG": "made-up-secret",
         "MAX_BATCH_MESSAGES": "1000",
         "DB_HOST": "db.example",
         "DB_NAME": "clicks",
         "DB_USER": "writer",
         "DB_PASSWORD": "made-up-secret",
     }
-    config = AppConfig.from_environment(environment, "/home")
-    assert config.source == KafkaTopic("broker.example:9092", "user_activity", {"maxOffsetsPerTrigger": "1000"})
-    assert config.enriched == KafkaTopic("broker.example:9092", "enriched_activity")
+    config, login = AppConfig.from_environment(environment, "/home"), {"kafka.sasl.jaas.config": "made-up-secret"}
+    assert config.source == KafkaTopic("broker.example:9092", "user_activity", login | {"maxOffsetsPerTrigger": "1000"})
+    assert config.enriched == KafkaTopic("broker.example:9092", "enriched_activity", login)
     assert config.database == Database("jdbc:postgresql://db.example/clicks", "writer", "made-up-secret")
     assert "made-up-secret" not in repr(config)
     assert AppConfig.from_environment({}, "/home") == AppConfig("/home")

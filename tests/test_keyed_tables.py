@@ -1,5 +1,6 @@
 """Upserts into Parquet and into an embedded database. All credentials and outages are made up."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.model import ACTIVE_USERS, COUNT, TEXT, USER_SESSIONS, TableSpec, schema
-from footfall.sinks.database import Database, DatabaseTable, PostgreSQL
+from footfall.plans.recovery import LAST_SESSION_UPDATES_SQL, stream_upsert_recovery
+from footfall.sinks.database import Database, DatabaseTable
+from footfall.sinks.dialects import PostgreSQL
 from footfall.sinks.parquet import MERGE_WIDTH, ParquetLog, ParquetTable
 from footfall.sinks.upsert import Batch
-from tests.support import assert_rows, at, frame, plan_of
+from tests.support import assert_rows, at, frame, plan_of, rows_of, run_sql
 
 PAGES = TableSpec("pages", schema(url=TEXT, views=COUNT, source=TEXT), key=("url",), update=("views",))
 
@@ -81,6 +84,14 @@ def test_a_failed_write_raises_and_leaves_no_trace(open_table, pages):
     assert table.read().count() == 20
 
 
+@pytest.mark.parametrize(("crash_in", "delivered"), [(0, "001"), (1, "011")])
+def test_a_restart_repeats_the_unfinished_batch_and_no_other(spark, odd_data, caplog, crash_in, delivered):
+    with caplog.at_level("INFO", "footfall"):
+        table = stream_upsert_recovery(spark, odd_data, batches=2, crash_in=crash_in)
+    assert re.findall(r"user_sessions, batch (\d)", caplog.text) == list(delivered)
+    assert_rows(table, rows_of(run_sql(odd_data, LAST_SESSION_UPDATES_SQL)))
+
+
 def test_odd_keys_microseconds_and_nulls_survive(spark, open_table):
     users = ["", " ", "ann", "ann ", "Ann", "é", "é", "'; --\"\\\n\U0001f600", "x" * 9000]
     rows = [(user, at("02:30:00.000001", "2024-03-10"), None, -30) for user in users]
@@ -157,7 +168,7 @@ def test_the_postgresql_statement_upserts(update, views):
     with duckdb.connect() as database:
         database.execute("CREATE TABLE pages (url TEXT PRIMARY KEY, views BIGINT); INSERT INTO pages VALUES ('/a', 1)")
         database.execute("CREATE TABLE staged AS FROM (VALUES ('/a', 2), ('/b', 3), ('/b', 3)) AS t(url, views)")
-        for statement in PostgreSQL.merge("pages", "staged", {"url": "TEXT", "views": "BIGINT"}, ["url"], update):
+        for statement in PostgreSQL().merge("pages", "staged", {"url": "TEXT", "views": "BIGINT"}, ["url"], update):
             database.execute(statement)
         assert database.sql("FROM pages ORDER BY url").fetchall() == [("/a", views), ("/b", 3)]
 

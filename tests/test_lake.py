@@ -50,7 +50,19 @@ def test_a_date_range_opens_no_file_of_another_date(spark, tmp_path):
     write_lake(events(spark, *rows), str(tmp_path / "lake"))
     for file in tmp_path.glob("lake/event_date=2024-01-0[14]/*.parquet"):
         file.write_bytes(b"corrupted on purpose")
-    assert_rows(read_lake(spark, str(tmp_path / "lake"), "2024-01-02", "2024-01-03"), rows[1:3])
+    wanted = read_lake(spark, str(tmp_path / "lake"), "2024-01-02", "2024-01-03")
+    assert_rows(wanted, rows[1:3])
+    assert len(wanted.inputFiles()) == 2
+    assert_rows(read_lake(spark, str(tmp_path / "lake"), first_date="2024-01-05"), [])
+
+
+def test_readers_do_not_see_the_files_of_an_unfinished_batch(spark, feed):
+    feed.send(view("10:00"))
+    stream_event_lake(spark, feed.data_dir, feed.home)
+    (committed,) = Path(feed.path(LAKE_OUTPUT)).glob("event_date=*/*.parquet")
+    committed.with_name("unfinished.parquet").write_bytes(committed.read_bytes())
+    for last_date in (None, "2024-01-01"):
+        assert_rows(read_lake(spark, feed.path(LAKE_OUTPUT), last_date=last_date), [filed("2024-01-01")])
 
 
 def test_an_append_that_broke_off_is_completed_without_repeats(spark, tmp_path, monkeypatch):
