@@ -44,21 +44,25 @@ def may_hold(payload: Column, texts: Sequence[str]) -> Column:
     return reduce(or_, (payload.cast("string").contains(text) for text in (*texts, "\\")))
 
 
-def json_field_types(payload: Column) -> Column:
-    """An array of (field_name, json_type) for the top-level keys in order, or null for a non-object."""
+def json_entries(payload: Column) -> Column:
+    """An array of the top-level entries in order, for `entry_name` and `entry_type`; null for a non-object."""
     # Read as text, the string "7" and the number 7 look alike, so string literals get a prefix first.
     tagged = F.regexp_replace(_text(payload), _STRING_LITERAL, '"s$1')
+    return F.map_entries(_parse_object(tagged, "map<string, string>"))
 
-    def describe(entry: Column) -> Column:
-        initial = F.left(entry["value"], F.lit(1))
-        json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
-            .when(initial == "{", "object")
-            .when(initial == "[", "array")
-            .when(initial.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-
-    return F.transform(F.map_entries(_parse_object(tagged, "map<string, string>")), describe)
+
+def entry_name(entry: Column) -> Column:
+    return F.substr(entry["key"], F.lit(2))
+
+
+def entry_type(entry: Column) -> Column:
+    """The JSON type of an entry's value: null, string, object, array, boolean or number."""
+    initial = F.left(entry["value"], F.lit(1))
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == "s", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has
-from footfall.functions.payloads import json_field_types, json_fields
+from footfall.functions.payloads import entry_name, entry_type, json_entries, json_fields
 from footfall.functions.times import HOUR, elapsed, floor_time, parse_time
 from footfall.model import EVENT_FIELDS, EVENT_TYPES
 
@@ -29,16 +29,17 @@ def validate(messages: DataFrame) -> DataFrame:
 
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON type that clients send: how often, since when and until when."""
-    fields, names = F.col("fields"), F.col("fields.field_name")
+    entries, keys = F.col("entries"), F.col("entries.key")
 
-    def is_last_of_its_name(field: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), field["field_name"])
+    def is_last_of_its_key(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    effective = F.when(has_repeats, F.filter(fields, is_last_of_its_name)).otherwise(fields)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    effective = F.when(has_repeats, F.filter(entries, is_last_of_its_key)).otherwise(entries)
     return (
-        messages.select("broker_time", json_field_types(F.col("value")).alias("fields"))
-        .select("broker_time", F.inline(effective))
+        messages.select("broker_time", json_entries(F.col("value")).alias("entries"))
+        .select("broker_time", F.explode(effective).alias("entry"))
+        .withColumns({"field_name": entry_name(F.col("entry")), "json_type": entry_type(F.col("entry"))})
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(*EVENT_FIELDS).alias("in_schema"),

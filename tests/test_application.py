@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -144,3 +145,8 @@ def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["job", "--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
