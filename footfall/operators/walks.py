@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +28,15 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("Convergence needs a damping below 1 and a tolerance of at least 1e-12")
     # View counts are a good first guess.
-    pages = flows.groupBy(F.col("from_page").alias("page")).agg(F.sum("move_count").alias("value"))
+    pages = flows.groupBy(F.col("from_page").alias("page_url")).agg(F.sum("move_count").alias("value"))
     moves = transitions(flows).select(
         F.col("from_page").alias("source"),
         F.col("to_page").alias("target"),
         (F.col("move_share") * damping).alias("weight"),
     )
-    links, ranks = _prepare(pages, moves)
+    graph = _Graph(pages, moves)
 
-    step, value = _stepper(links, bonus=1.0), F.col("value")
+    ranks, value = graph.start, F.col("value")
     while True:
         state = ranks.agg(
             F.count("*").alias("pages"),
@@ -46,19 +46,16 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         ).first()
         # A step shrinks the error by the damping, so the last change bounds what is left of it.
         if not state.pages or (state.change is not None and 2 * state.change * damping / (1 - damping) <= tolerance):
-            return ranks.select(F.col("page").alias("page_url"), (value / state.total).alias("importance"))
+            return graph.with_urls(ranks).select("page_url", (value / state.total).alias("importance"))
         # Scaled so that jumps bring every page exactly 1, all steps are alike and need no global sum.
         jumps = ((1 - damping) * state.total + damping * state.stranded) / state.pages
-        ranks = ranks.withColumn("value", value / jumps)
-        for _ in range(_STEPS_PER_WRITE):
-            ranks = step(ranks)
-        ranks = materialize(ranks, "page-ranks")
+        ranks = graph.walk(ranks.withColumn("value", value / jumps), _STEPS_PER_WRITE, bonus=1.0)
 
 
 def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 10) -> DataFrame:
     """For every viewed page, the chance that a walker who moves and leaves as users do reaches `goal`."""
     at_goal = F.col("from_page") == goal
-    pages = flows.select(F.col("from_page").alias("page"), at_goal.cast("int").alias("value")).distinct()
+    pages = flows.select(F.col("from_page").alias("page_url"), at_goal.cast("int").alias("value")).distinct()
     # Chances travel against the moves. Whatever leaves the goal is bent back to it, so that it stays at 1.
     bent = flows.withColumn("to_page", F.when(at_goal, goal).otherwise(F.col("to_page")))
     merged = bent.groupBy("from_page", "to_page").agg(F.sum("move_count").alias("move_count"))
@@ -71,54 +68,71 @@ def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 1
             F.col("move_share").alias("weight"),
         )
     )
-    links, chances = _prepare(pages, backwards)
-    step = _stepper(links)
-    for done in range(moves):
-        if done and done % _STEPS_PER_WRITE == 0:
-            chances = materialize(chances, "reach-chances")
-        chances = step(chances)
-    return chances.select(F.col("page").alias("page_url"), F.col("value").alias("reach_probability"))
+    graph = _Graph(pages, backwards)
+    chances = graph.with_urls(graph.walk(graph.start, moves))
+    return chances.select("page_url", F.col("value").alias("reach_probability"))
 
 
-def _prepare(pages: DataFrame, weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the sharded links, and return them with the starting vector.
+class _Graph:
+    """Links (source, target, weight) between pages (page_url, value), written out for many steps.
 
-    Every page gets one more link, to itself and without weight. It keeps the page in the vector when
+    Steps work on vectors of (page, value, degree, previous), where `page` is a number and not the far longer
+    URL. Every page gets one more link, to itself and without weight. It keeps the page in the vector when
     nothing points to it, and hands the page's degree and last value from one step to the next.
     """
-    weighted = materialize(weighted, "page-weights")
-    counted = with_group_total(weighted.withColumn("one", F.lit(1)), "source", "one", spread_by="target")
-    shard = F.pmod(F.xxhash64("target"), _last_shard("group_total") + 1)
-    own = (
-        pages.withColumnRenamed("page", "source")
-        .unionByName(weighted.select("source", "target"), allowMissingColumns=True)
-        .groupBy("source")
-        .agg(F.count("target").alias("degree"), F.max("value").cast("double").alias("start"))
-        .withColumns({"target": F.col("source"), "weight": F.lit(0.0), "shard": F.lit(0)})
-    )
-    sharded = counted.select("source", "target", "weight", shard.alias("shard"))
-    links = materialize(sharded.unionByName(own, allowMissingColumns=True), "page-links")
-    vector = links.where(has("degree")).select(
-        F.col("source").alias("page"),
-        F.col("start").alias("value"),
-        "degree",
-        F.lit(None).cast("double").alias("previous"),
-    )
-    return links.drop("start"), vector
 
+    def __init__(self, pages: DataFrame, links: DataFrame):
+        # A hash numbers the links without a join. In the rare case that two pages collide, the next seed is tried.
+        seed = next(seed for seed in itertools.count() if _is_unique(pages, _number("page_url", seed)))
+        self._pages = pages.withColumn("page", _number("page_url", seed))
+        links = materialize(links.withColumns({end: _number(end, seed) for end in ("source", "target")}), "page-links")
+
+        counted = with_group_total(links.withColumn("one", F.lit(1)), "source", "one", spread_by="target")
+        shard = F.pmod(F.xxhash64("target"), _last_shard("group_total") + 1)
+        own = (
+            self._pages.select(F.col("page").alias("source"), "value")
+            .unionByName(links.select("source", "target"), allowMissingColumns=True)
+            .groupBy("source")
+            .agg(F.count("target").alias("degree"), F.max("value").cast("double").alias("start"))
+            .withColumns({"target": F.col("source"), "weight": F.lit(0.0), "shard": F.lit(0)})
+        )
+        sharded = counted.select("source", "target", "weight", shard.alias("shard"))
+        written = materialize(sharded.unionByName(own, allowMissingColumns=True), "sharded-page-links")
+        self._links = written.drop("start")
+        self.start = written.where(has("degree")).select(
+            F.col("source").alias("page"),
+            F.col("start").alias("value"),
+            "degree",
+            F.lit(None).cast("double").alias("previous"),
+        )
 
-def _last_shard(degree: str) -> Column:
-    return floor_div(F.col(degree), LINKS_PER_SHARD)
+    def walk(self, vector: DataFrame, steps: int, bonus: float = 0.0) -> DataFrame:
+        """In every step, give each page the weighted sum of the values that link to it, plus `bonus`."""
+        shards = F.explode(F.sequence(F.lit(0), _last_shard("degree")))
+        offers = (F.col("page").alias("source"), F.col("value"), shards.alias("shard"))
+        page = F.col("target").alias("page")
+        totals = (
+            (F.sum(F.col("weight") * F.col("value")) + bonus).alias("value"),
+            F.max("degree").alias("degree"),
+            F.max(F.when(has("degree"), F.col("value"))).alias("previous"),
+        )
+        for step in range(1, steps + 1):
+            vector = vector.select(*offers).join(self._links, ["source", "shard"]).groupBy(page).agg(*totals)
+            if step % _STEPS_PER_WRITE == 0:
+                vector = materialize(vector, "page-values")
+        return vector
 
+    def with_urls(self, vector: DataFrame) -> DataFrame:
+        return vector.join(self._pages.select("page", "page_url"), "page")
 
-def _stepper(links: DataFrame, bonus: float = 0.0) -> Callable[[DataFrame], DataFrame]:
-    """A step of the walk: it gives each page the weighted sum of the values that link to it, plus `bonus`."""
-    shards = F.explode(F.sequence(F.lit(0), _last_shard("degree")))
-    offers = (F.col("page").alias("source"), F.col("value"), shards.alias("shard"))
-    page = F.col("target").alias("page")
-    totals = (
-        (F.sum(F.col("weight") * F.col("value")) + bonus).alias("value"),
-        F.max("degree").alias("degree"),
-        F.max(F.when(has("degree"), F.col("value"))).alias("previous"),
-    )
-    return lambda vector: vector.select(*offers).join(links, ["source", "shard"]).groupBy(page).agg(*totals)
+
+def _number(url: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), url)
+
+
+def _is_unique(rows: DataFrame, value: Column) -> bool:
+    return rows.groupBy(value).count().where(F.col("count") > 1).isEmpty()
+
+
+def _last_shard(degree: str) -> Column:
+    return floor_div(F.col(degree), LINKS_PER_SHARD)

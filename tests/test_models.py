@@ -16,6 +16,8 @@ from footfall.plans.models import TRAINING_END
 from footfall.sources.exports import Exports
 from tests.support import assert_rows, exported, frame, rows_of, run_sql
 
+FLOW_COLUMNS = "from_page string, to_page string, move_count long"
+
 
 def views_per_hour(data_dir):
     views = (time for time, _, _, kind, _ in exported(data_dir, "lake_events") if kind == "page_view" and time)
@@ -112,5 +114,13 @@ def test_a_hub_cut_into_shards_gives_the_same_chances(spark, monkeypatch):
     spokes = [f"/{number}" for number in range(20)]
     flows = [(spoke, target, 1) for spoke in spokes for target in ("/hub", None)]
     flows += [("/hub", "/pay", 1), ("/hub", "/dead-end", 3), ("/pay", "/hub", 1), ("/dead-end", None, 3)]
-    chances = walks.reach_probability(frame(spark, flows, "from_page string, to_page string, move_count long"), moves=2)
+    chances = walks.reach_probability(frame(spark, flows, FLOW_COLUMNS), moves=2)
     assert_rows(chances, [("/pay", 1.0), ("/hub", 0.25), ("/dead-end", 0.0), *((spoke, 0.125) for spoke in spokes)])
+
+
+def test_pages_whose_numbers_collide_are_numbered_anew(spark, monkeypatch):
+    number = walks._number
+    monkeypatch.setattr(walks, "_number", lambda url, seed: number(url, seed) if seed else F.length(url))
+    flows = [("/buy", "/pay", 1), ("/buy", None, 3), ("/pay", None, 1)]
+    chances = walks.reach_probability(frame(spark, flows, FLOW_COLUMNS), moves=1)
+    assert_rows(chances, [("/buy", 0.25), ("/pay", 1.0)])
