@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,15 @@ def unique_name(label: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of `spark.checkpoint.dir`, which every executor sees and which outlives them."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/footfall"
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{(shared or _local_folder()).rstrip('/')}/footfall"
+
+
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder when all tasks run in this process."""
+    return f"file:{tempfile.mkdtemp(prefix='footfall-')}"
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -77,6 +81,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def uri(self, name: str = "") -> str:
+        """The full address, with its file system."""
+        return self._fs.makeQualified(self._at(name)).toUri().toString()
+
     @property
     def is_mounted_disk(self) -> bool:
         """Whether the path is reached through the operating system, unlike HDFS or an object store."""
@@ -134,11 +142,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. Fails if it exists."""
         draft = unique_name("_draft")
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
