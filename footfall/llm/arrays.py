@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
+ASCII_SPACE = " \t\n\v\f\r"
+COUNTED = np.dtype([("key", np.int64), ("count", np.int64)])
+
 _LONG_WORD_BYTES = 48
 _SMALLEST_COMPRESSED_PACKET = 256
 
@@ -48,17 +51,34 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sum of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
+def counted(keys: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Records of `key` and `count`."""
+    records = np.empty(len(keys), COUNTED)
+    records["key"], records["count"] = keys, counts
+    return records
+
+
+def tally(keys: np.ndarray) -> np.ndarray:
+    """Records of the sorted distinct keys and how often each occurs."""
+    ordered = np.sort(keys)
+    starts = run_starts(ordered)
+    return counted(ordered[starts], np.diff(starts, append=len(keys)))
+
+
+def sum_by_key(records: np.ndarray) -> np.ndarray:
+    """Records of the sorted distinct keys and the sum of their counts."""
+    order = np.argsort(np.ascontiguousarray(records["key"]))
+    keys = records["key"][order]
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    return counted(keys[starts], np.add.reduceat(records["count"][order], starts))
 
 
 def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has keys, and their ascending positions. A key's shard is Spark's `pmod(key, n_shards)`."""
-    shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+    """Each shard that has keys, or records with a `key`, and their ascending positions.
+
+    A key's shard is Spark's `pmod(key, n_shards)`.
+    """
+    shards = ((keys["key"] if keys.dtype.names else keys) % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts = run_starts(shards[order])
     return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
@@ -82,6 +102,23 @@ def unpack(packet: bytes, dtype: np.dtype | type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
+def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with a space after each, and the offsets at which they begin and the last ends."""
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
+    offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1)
+    return np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), offsets
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def lines_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lines of all texts laid end to end, and the text that each is from. A null text has one empty line."""
+    lines = pc.split_pattern(texts.cast(pa.string()).fill_null(""), "\n")
+    return lines.flatten(), pc.list_parent_indices(lines).to_numpy()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts as 64-bit hashes, laid end to end, and how many each text has."""
@@ -92,12 +129,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split at ASCII white space. A null text has no words."""
-        spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-        offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1)
-        data = np.zeros(offsets[-1] + 8, np.uint8)
-        data[:-8] = np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1])
-        in_word = (data[:-8] != 0x20) & (data[:-8] - np.uint8(0x09) > 0x0D - 0x09)
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        data, offsets = spaced_bytes(texts)
+        edges = np.flatnonzero(np.diff(~is_space(data), prepend=False))
         starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
         return cls(_hash_spans(data, starts, lengths), np.diff(np.searchsorted(starts, offsets)))
 
@@ -114,8 +147,8 @@ class Words:
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash short spans all together, eight bytes at a time, and long ones singly. `data` ends in 8 spare bytes."""
-    eight_bytes = np.ndarray(len(data) - 7, "<i8", data, strides=1)
+    """Hash short spans all together, eight bytes at a time, and long ones singly."""
+    eight_bytes = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=1)
     masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).view(np.int64)
     hashes = mix(mix(lengths) ^ eight_bytes[starts] & masks[np.minimum(lengths, 8)])
     pending = np.flatnonzero(lengths > 8)

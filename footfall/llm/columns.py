@@ -53,6 +53,13 @@ def term_frequencies(rows: DataFrame, terms: Column, *keep: str) -> DataFrame:
     )
 
 
+def left_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """A left join in which null keys match."""
+    renamed = {key: f"other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
+
+
 def repeated(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive column `times` says, without that column. No array grows beyond 65,536."""
     step, count = 1 << 16, F.col(times)

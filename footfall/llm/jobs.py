@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from footfall.files import work_folder
 from footfall.llm import bpe, mixing, sharding
 from footfall.llm.columns import text_or_empty
+from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.licenses import scan_licenses
+from footfall.llm.line_dedup import drop_common_lines
+from footfall.llm.lm_scoring import score_documents
+from footfall.llm.quality import rate_quality
 from footfall.llm.tasks import blockwise
 from footfall.llm.token_counts import count_tokens
 
@@ -23,6 +27,24 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def near_duplicate_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Group the documents that are linked by nearly equal sets of word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), shingle_words, threshold)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its length, its repetitions, and its perplexity within its language."""
+    return rate_quality(read_documents(spark, data_dir))
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove long lines that many documents share, and report what each document lost and a digest of the rest."""
+    cleaned = drop_common_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16, map_folder: str | None = None) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes. `slot` is a document's position in its shard.
 
@@ -75,6 +97,14 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
 
 
+def held_out_scores(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
+    """Score all documents with a language model that has learnt from all but one fold of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held_out_fold)
+    scores = score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def token_count_report(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Count every document's bytes and tokens, and mark those that do not fit into a context of `limit` tokens."""
     return count_tokens(read_documents(spark, data_dir)).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import Carried, text_or_empty, word_count
+from footfall.llm.columns import Carried, left_join, text_or_empty, word_count
 from footfall.llm.scratch import stored
 
 BUDGET = 1.5
@@ -77,10 +77,10 @@ def _planned(carried: Carried, schedules: DataFrame, budget: float, max_epochs:
     stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("size"))
     stretches = stored(stretches.withColumn("start", _words_before(["source"], "stretch")), "stretches")
     sizes = stretches.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _with_targets(stored(_join(sizes, _integrated(schedules), "source"), "demand"), budget, max_epochs)
+    sources = _with_targets(stored(left_join(sizes, _integrated(schedules), "source"), "demand"), budget, max_epochs)
 
     rows = rows.withColumn("middle", _words_before(["source", "stretch"], "draw") + F.col("size") / 2)
-    rows = _join(rows, _join(stretches.drop("size"), sources, "source"), "source", "stretch")
+    rows = left_join(rows, left_join(stretches.drop("size"), sources, "source"), "source", "stretch")
     due = F.transform(
         F.sequence(F.lit(0), F.lit(max_epochs - 1)),
         lambda epoch: epoch * F.col("source_size") + F.col("start") + F.col("middle"),
@@ -95,13 +95,6 @@ def _words_before(group: list[str], order: str) -> Column:
     return F.sum("size").over(earlier) - F.col("size")
 
 
-def _join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """A left join in which null keys match."""
-    renamed = {key: f"other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
-
-
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Each source's `weights`, their running integral `demand` at the same times, and the whole integral `weight`."""
     given, weights = F.first(F.col("weights").cast("array<double>")), F.col("weights")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.files import Folder, shared_folder, unique_name
@@ -23,6 +23,7 @@ from footfall.llm.arrays import run_starts
 BLOCK_BYTES = 4 << 20
 KEYS_PER_SHARD = 2_000_000
 
+_BYTES_PER_WORD = 6
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -44,6 +45,11 @@ def supply_code(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def estimated_words(docs: DataFrame) -> int:
+    """About how many words all texts have, judged by their bytes. It only serves to size shards."""
+    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+
+
 def shard_count(spark: SparkSession, n_keys: int) -> int:
     """How many shards let each fit in a task and keep all cores busy. It is prime, so remainders spread evenly.
 
