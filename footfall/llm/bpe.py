@@ -9,7 +9,7 @@ window grows until one of two proofs shows that no token beyond its edge can cha
   tokens is the encoding of its bytes exactly if each pair of neighbours is, and every pair then occurs in a valid
   encoding: either the old one or the window's.
 
-So the merge loop sees only leaves and windows, and a megabyte without a space costs no more than one of prose.
+So the merge loop sees only leaves and windows, and windows stay small even in text without spaces.
 """
 
 from __future__ import annotations

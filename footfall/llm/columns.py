@@ -39,10 +39,11 @@ def term_frequencies(rows: DataFrame, terms: Column, *keep: str) -> DataFrame:
     from 0. A row without terms gives one row with index 0, a null term and frequency 0.
     """
     hashes, ends, index = F.col("hashes"), F.col("ends"), F.coalesce("term_index", F.lit(0))
-    run_ends = F.transform(hashes, lambda term, at: F.when(~term.eqNullSafe(F.get(hashes, at + 1)), at + 1))
+    places = F.sequence(F.lit(1), F.size(hashes))
+    run_ends = F.filter(places, lambda end: ~F.get(hashes, end - 1).eqNullSafe(F.get(hashes, end)))
     return (
         rows.select(*keep, F.sort_array(F.transform(terms, lambda term: F.xxhash64(term))).alias("hashes"))
-        .withColumn("ends", F.array_compact(run_ends))
+        .withColumn("ends", run_ends)
         .select("*", F.posexplode_outer(ends).alias("term_index", "end"))
         .select(
             *keep,

@@ -35,16 +35,10 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), samples: int
         *(quoted(name).alias(alias) for alias, name in kept.items()),
         F.xxhash64("text").alias("text_hash"),
         words(text_or_empty()).alias("words"),
-    ).withColumn("n_words", F.size("words"))
-    terms = term_frequencies(bags, F.col("words"), *kept, "text_hash", "n_words").withColumns(
-        {
-            "term": F.coalesce("term", F.lit(0)),
-            "log_weight": F.coalesce(F.log("frequency"), F.lit(0.0)),
-            "reach": F.coalesce(F.try_divide(_LAST_RANK * F.col("frequency"), "n_words"), F.lit(0.0)),
-        }
-    )
+    ).withColumn("last_rank", F.coalesce(F.try_divide(F.lit(_LAST_RANK), F.size("words")), F.lit(0.0)))
+    terms = term_frequencies(bags, F.col("words"), *kept, "text_hash", "last_rank").fillna({"term": 0})
     # A rank is a function of the sampled word and level alone, so the least rank identifies the sample.
-    winners = [F.min(_log_rank(seed, sample)).alias(f"sample_{sample}") for sample in range(samples)]
+    winners = [F.min(_rank(seed, sample)).alias(f"sample_{sample}") for sample in range(samples)]
     sampled = terms.groupBy(*kept, "text_hash").agg(F.count_if(F.col("term_index") == 0).alias("copies"), *winners)
     digits = F.transform(
         F.array(*(f"sample_{sample}" for sample in range(samples))),
@@ -62,24 +56,27 @@ def likeness(first: Column, second: Column) -> Column:
     return F.when(first.isNotNull() & second.isNotNull(), F.size(agreeing) / F.size(starts))
 
 
-def _log_rank(seed: int, sample: int) -> Column:
-    """The logarithm of a word's rank in one sample; the least rank wins. Null for a word that cannot win.
-
-    The random numbers come from hashes of the word, so that all documents draw the same ones. Minus the logarithm
-    of a product of two uniform numbers has the gamma distribution of shape 2.
-    """
-    step_bits, scale_bits, offset_bits = (F.xxhash64("term", F.lit((seed << 32) + 3 * sample + i)) for i in range(3))
-    step_product, scale_product = (_high_half(bits) * _low_half(bits) for bits in (step_bits, scale_bits))
-    step, scale, offset = -F.log(step_product), -F.log(scale_product), _high_half(offset_bits)
-    level = F.when(F.col("log_weight") > 0, F.floor(F.col("log_weight") / step + offset)).otherwise(0)
-    # This is a lower bound of rank times weight that needs no logarithm, and it rules out most words.
-    can_win = (1.0 - scale_product) * step_product < F.col("reach")
-    return F.when(can_win, F.log(scale) - step * (level - offset + 1.0))
-
-
-def _high_half(bits: Column) -> Column:
-    return (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32
+def _rank(seed: int, sample: int) -> Column:
+    """A word's rank in one sample; the least rank wins. Null for a word that cannot win.
 
+    The method cuts the logarithm of the weight into levels of a gamma-distributed step, at a uniform offset, and
+    divides a second gamma variable by the weight at which the word's level ends. A gamma variable of shape 2 is the
+    sum of two exponential ones, `-log(below * above)`, and the first one's share of it is the uniform offset. So
+    level 0 spans the weights from `below` to `1 / above`, and each further level is `1 / (below * above)` as high.
 
-def _low_half(bits: Column) -> Column:
-    return (bits.bitwiseAND(0xFFFFFFFF) + 0.5) * 2.0**-32
+    Logarithms are slow, so they are taken only where a lower bound of the rank leaves the word a chance.
+    """
+    below, above = _uniform_pair(f"{seed}/{sample}/step")
+    first, second = _uniform_pair(f"{seed}/{sample}/scale")
+    weight, last_rank, ratio = F.col("frequency"), F.col("last_rank"), below * above
+    step, scale, least_scale = -F.log(ratio), -F.log(first * second), 1.0 - first * second
+    level = F.floor(F.log(weight / below) / step)
+    on_lowest_level = F.when(least_scale * above < last_rank, scale * above)
+    higher_up = F.when(least_scale * ratio < last_rank * weight, scale * above * F.pow(ratio, level))
+    return F.when(weight * above < 1.0, on_lowest_level).otherwise(higher_up)
+
+
+def _uniform_pair(purpose: str) -> tuple[Column, Column]:
+    """Two numbers between 0 and 1 from a hash of the word, so that all documents draw the same ones for it."""
+    bits = F.xxhash64(F.col("term").bitwiseXOR(F.xxhash64(F.lit(purpose))))
+    return (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32, (bits.bitwiseAND(0xFFFFFFFF) + 0.5) * 2.0**-32

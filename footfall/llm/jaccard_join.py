@@ -45,7 +45,9 @@ def near_duplicate_groups(
     return _components(docs, shingle_words, threshold, boundary).drop("row_key", "leader_key")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep the row with the smallest id of each group of `near_duplicate_groups`, with all its columns.
 
     Of rows that agree in both id and text, one stays.
@@ -64,8 +66,8 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, boundary:
         keyed = docs.select("doc_id", digest("doc_id", "text").alias("row_key"), "text")
         rows = shingle_sets(keyed, shingle_words, exact, scratch)
         linkable = rows.where(F.col("set_key").isNotNull())
-        different = linkable.drop("doc_id", "row_key").dropDuplicates(["set_key"]).withColumnRenamed("n_shingles", "size")
-        sets = scratch.table(different.withColumn("set", F.monotonically_increasing_id()), "sets")
+        unique = linkable.drop("doc_id", "row_key").dropDuplicates(["set_key"]).withColumnRenamed("n_shingles", "size")
+        sets = scratch.table(unique.withColumn("set", F.monotonically_increasing_id()), "sets")
 
         crowds = component_roots(_similar(_pairs_in_crowds(sets, scratch), sets, exact), scratch)
         prefixes = sets.select("set_key", "set", F.col("set").alias("group"), "size", "n_shared", "prefix")
@@ -100,6 +102,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
 def _with_leaders(members: DataFrame, scratch: Scratch) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     leaders = members.groupBy("group").agg(
-        first["doc_id"].alias("component_id"), F.count("*").alias("component_size"), first["row_key"].alias("leader_key")
+        first["doc_id"].alias("component_id"),
+        F.count("*").alias("component_size"),
+        first["row_key"].alias("leader_key"),
     )
     return members.join(scratch.table(leaders, "leaders"), "group").drop("group", "set_key")

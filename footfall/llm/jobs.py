@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from footfall.files import work_folder
 from footfall.llm import bpe, mixing, sharding
-from footfall.llm.columns import text_or_empty
+from footfall.llm.columns import WORD, text_or_empty
+from footfall.llm.fingerprints import fingerprint
 from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.licenses import scan_licenses
 from footfall.llm.line_dedup import drop_common_lines
@@ -22,6 +24,8 @@ from footfall.llm.token_counts import count_tokens
 # Weights at the start, middle and end of training. They average 3, 1 and 2: one fades, one grows and one is steady.
 CURRICULUM = ((3.75, 3.0, 2.25), (0.25, 1.0, 1.75), (2.0, 2.0, 2.0))
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
@@ -34,6 +38,27 @@ def near_duplicate_components(
     return near_duplicate_groups(read_documents(spark, data_dir), shingle_words, threshold)
 
 
+SHINGLE_COMPONENTS_SQL = f"""
+WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{WORD}') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 2] FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+pairs AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+),
+links AS (
+    SELECT a, b FROM pairs JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * overlap >= 90 * (x.n_shingles + y.n_shingles - overlap)
+),
+reached AS (SELECT doc_id, doc_id AS other FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetitions, and its perplexity within its language."""
     return rate_quality(read_documents(spark, data_dir))
@@ -45,6 +70,22 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
 
 
+DROPPED_LINES_SQL = f"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place,
+           trim(unnest(string_split({_LOWER_TEXT}, chr(10))), ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS key
+    FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+common AS (
+    SELECT key, max(doc_id) AS owner FROM lines WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id < owner) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (owner IS NULL OR doc_id = owner), ''))
+           AS kept_sha256
+FROM lines LEFT JOIN common USING (key) GROUP BY doc_id
+"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16, map_folder: str | None = None) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes. `slot` is a document's position in its shard.
 
@@ -97,6 +138,11 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint from which its likeness to any other can be estimated."""
+    return fingerprint(read_documents(spark, data_dir))
+
+
 def held_out_scores(spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """Score all documents with a language model that has learnt from all but one fold of them."""
     docs = read_documents(spark, data_dir)

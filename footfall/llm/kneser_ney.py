@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ from footfall.llm.top_keys import most_frequent
 # Base-10 logarithms. Every stored `log_prob` is negative, so zeros mean that an n-gram is absent.
 NGRAM = np.dtype([("log_prob", np.float32), ("backoff", np.float32)])
 
+# The longest n-grams are nearly all distinct, so their shuffle is the largest. Taking their shards in turn, and
+# freeing each pass's shuffle files before the next, costs another scan and saves half of that disk space.
+_WORDS_PER_PASS, _MAX_PASSES = 50_000_000, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _IMPOSSIBLE = -99.0
 _LEVEL = pa.schema({"role": "string", "key": "int64", "count": "int64", "shard": "int64", "packet": "binary"}.items())
@@ -67,18 +70,21 @@ def train(docs: DataFrame, scratch: Scratch, order: int, min_count: int, ignore_
         raise ValueError("The order must be at least 2, keys hold 4 symbols at most, and min_count must be positive")
     spark, bits = docs.sparkSession, 63 // window
     n_shards = shard_count(spark, estimated_words(docs))
-    words = scratch.table(counts_as_rows(count_packets(docs, lambda texts: model_words(texts).hashes, n_shards)), "words")
+    word_packets = count_packets(docs, lambda texts: model_words(texts).hashes, n_shards)
+    words = scratch.table(counts_as_rows(word_packets), "words")
     n_words, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     named = most_frequent(words.where(F.col("count") >= min_count), "count", (1 << bits) - FIRST_WORD).toArrow()
     named = named.sort_by([("count", "descending"), ("key", "ascending")])
     alphabet = spark.sparkContext.broadcast(Alphabet(named["key"].to_numpy(), bits))
+    n_passes = min(_MAX_PASSES, 1 + n_words // _WORDS_PER_PASS)
 
-    def windows(texts: pa.Array) -> np.ndarray:
-        return alphabet.value.ngrams(alphabet.value.spell(model_words(texts)), window)[-1]
+    def windows(number: int, texts: pa.Array) -> np.ndarray:
+        keys = alphabet.value.ngrams(alphabet.value.spell(model_words(texts)), window)[-1]
+        return keys[keys % n_shards % n_passes == number]
 
     with Scratch(spark) as own:
-        counter = _LevelCounter(own, bits, order, min_count, n_shards)
-        shares = counter.shares(count_packets(docs, windows, n_shards), window)
+        passes = [count_packets(docs, partial(windows, number), n_shards) for number in range(n_passes)]
+        shares = _LevelCounter(own, bits, order, min_count, n_shards).shares(passes, window)
         entries = _interpolated(shares, FIRST_WORD + len(named), bits, own)
         ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch)
     n_rare = n_words - int(named["count"].to_numpy().sum())
@@ -103,15 +109,19 @@ class _LevelCounter:
     min_count: int
     n_shards: int
 
-    def shares(self, packets: DataFrame, window: int) -> list[DataFrame]:
-        """For each order from 1: the `key` of each n-gram to keep, and its discounted `share` of its context."""
-        shares, level = [], self._counted(packets, window)
+    def shares(self, passes: list[DataFrame], window: int) -> list[DataFrame]:
+        """For each order from 1: the `key` of each n-gram to keep, and its discounted `share` of its context.
+
+        `passes` are packets of the n-grams of length `window`, each of other shards.
+        """
+        shares, higher = [], []
         for length in range(window, 0, -1):
+            parts = [self._counted(packets, length) for packets in passes]
+            self.scratch.release(*higher)
+            level, higher = reduce(DataFrame.union, parts), parts
+            passes = [level.where("role = 'suffixes'")]
             if length <= self.order:
                 shares.insert(0, self.scratch.table(self._discounted(level, length), "shares"))
-            lower = self._counted(level.where("role = 'suffixes'"), length - 1) if length > 1 else None
-            self.scratch.release(level)
-            level = lower
         return shares
 
     def _least_count(self, length: int) -> int:
@@ -119,7 +129,8 @@ class _LevelCounter:
 
     def _counted(self, packets: DataFrame, length: int) -> DataFrame:
         """Add up one order, and derive all that is needed of it while its n-grams are at hand."""
-        bits, n_shards, least_count, is_modelled = self.bits, self.n_shards, self._least_count(length), length <= self.order
+        bits, n_shards = self.bits, self.n_shards
+        least_count, is_modelled = self._least_count(length), length <= self.order
 
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             records, shorter = add_up(batches), last_symbols(bits, length - 1)

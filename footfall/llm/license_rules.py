@@ -19,7 +19,8 @@ class Rule:
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
 _GRANT = (
-    "(?<!not )(?<!never )(?<!longer )(?<!n t )(?<!not be )(?:licensed|released|distributed|published|available)"
+    "(?<!not )(?<!never )(?<!longer )(?<!n t )(?<!not be )"
+    "(?:licensed|released|distributed|published|available|redistribute it and or modify it)"
     " under (?:the terms of )?(?:the |an? )?"
 )
 _VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"

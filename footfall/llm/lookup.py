@@ -222,6 +222,6 @@ def _result_schema(docs: DataFrame, results: str) -> StructType:
     return StructType([*docs.drop("text").schema, *StructType.fromDDL(results)])
 
 
-def _finished(block: pa.RecordBatch, question: Question, values: list[np.ndarray], schema: StructType) -> pa.RecordBatch:
+def _finished(block: pa.RecordBatch, question: Question, values: list, schema: StructType) -> pa.RecordBatch:
     columns = dict(zip(block.column_names, block.columns)) | dict(question.finish(*values))
     return pa.RecordBatch.from_pydict(columns, to_arrow_schema(schema))

@@ -107,7 +107,8 @@ def _measured(docs: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFra
             log_probs = backoff_log_probabilities(levels, keys, entries, alphabet.value.bits)
             surprises, n_tokens = rare_word_surprise * (levels[0] == RARE) - log_probs, words.counts + 1
             mean, mean_square = (np.bincount(owners(n_tokens), surprises**power) / n_tokens for power in (1, 2))
-            return {**text_statistics(block["text"]), "surprise": mean, "variance": np.maximum(mean_square - mean**2, 0)}
+            variance = np.maximum(mean_square - mean**2, 0)
+            return {**text_statistics(block["text"]), "surprise": mean, "variance": variance}
 
         return Question([keys], finish)
 

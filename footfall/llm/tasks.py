@@ -76,7 +76,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def blockwise(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """Apply a function of Arrow arrays to a column of texts or lists, one block at a time."""
 
-    def apply(batches):
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(batch[rows]) for batch in batches for rows in block_slices(batch))
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER)(values)
+    return F.arrow_udf(apply, result_type)(values)

@@ -95,7 +95,8 @@ def _pre_tokens(text: Column, special_strings: list[str]) -> Column:
     special = "|".join(map(re.escape, special_strings))
     ordinary = F.flatten(F.transform(F.split(text, special), _split))
     with_specials = F.concat(ordinary, F.regexp_extract_all(text, F.lit(special), 0))
-    return F.when(text.rlike(special), with_specials).otherwise(_split(text))
+    has_specials = F.exists(F.lit(special_strings), lambda string: text.contains(string))
+    return F.when(has_specials, with_specials).otherwise(_split(text))
 
 
 def _split(text: Column) -> Column:
