@@ -70,7 +70,7 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, boundary:
         sets = scratch.table(unique.withColumn("set", F.monotonically_increasing_id()), "sets")
 
         crowds = component_roots(_similar(_pairs_in_crowds(sets, scratch), sets, exact), scratch)
-        prefixes = sets.select("set_key", "set", F.col("set").alias("group"), "size", "n_shared", "prefix")
+        prefixes = sets.drop("shingles", "sketches").withColumn("group", F.col("set"))
         grouped = scratch.table(relabelled(prefixes, "group", crowds), "grouped")
         links = _similar(candidate_pairs(grouped, exact, scratch, boundary), sets, exact)
         roots = component_roots(relabelled(relabelled(links, "a", crowds), "b", crowds), scratch)

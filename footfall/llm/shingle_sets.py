@@ -19,6 +19,7 @@ from footfall.llm.tasks import estimated_words, shard_count
 
 # Similar sets are certain to share this many elements of their prefixes.
 PREFIX_OVERLAP = 2
+PARITIES = tuple(f"parity_{word}" for word in range(4))
 
 _SKETCHES = 16
 _SKETCH_STARTS = np.arange(-_SKETCHES // 2, _SKETCHES // 2) * (2**64 // _SKETCHES)
@@ -30,6 +31,7 @@ _SET_COLUMNS = {
     "prefix": "array<long>",
     "sketches": "array<long>",
     "commonness": "double",
+    **dict.fromkeys(PARITIES, "long"),
 }
 
 
@@ -37,8 +39,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, scratch: Scra
     """Replace `text` by `n_shingles` and, unless its shingles are too unique for any link, a description of its set.
 
     `set_key` is equal for equal sets, and `shingles` are their 64-bit hashes. `n_shared` of them occur in another
-    document too, and `prefix` holds the rarest of those. Near copies tend to agree in some of their `sketches`, and
-    `commonness` is highest for the one that the others vary.
+    document too; `prefix` holds the rarest of those, and each flips one bit of the `PARITIES`. Near copies tend to
+    agree in some of their `sketches`, and `commonness` is highest for the one that the others vary.
 
     Each block of documents sends its distinct shingles to their shards, which add up the exact document frequencies
     and send them back. So a shingle that every document holds is one entry per block.
@@ -88,6 +90,7 @@ def _describe_set(shingles: np.ndarray, frequencies: np.ndarray, threshold: Frac
     least_overlap = math.ceil(threshold * size)
     # Two sets that need only one common shingle both reach the padding, and so have a second.
     by_rarity = np.append(shingles[np.argsort(frequencies, kind="stable")], _PADDING)
+    flips = np.bincount(shingles[frequencies > 1] % (64 * len(PARITIES)), minlength=64 * len(PARITIES))
     return {
         "set_key": xxhash.xxh3_128_digest(shingles),
         "shingles": shingles,
@@ -95,6 +98,7 @@ def _describe_set(shingles: np.ndarray, frequencies: np.ndarray, threshold: Frac
         "prefix": by_rarity[size - n_shared : size - least_overlap + PREFIX_OVERLAP],
         "sketches": _sketches(shingles, threshold),
         "commonness": float(np.log(frequencies).mean()),
+        **dict(zip(PARITIES, np.packbits(flips & 1).view(np.int64).tolist())),
     }
 
 

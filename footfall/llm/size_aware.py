@@ -11,37 +11,37 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.scratch import Scratch
-from footfall.llm.shingle_sets import PREFIX_OVERLAP
+from footfall.llm.shingle_sets import PARITIES, PREFIX_OVERLAP
 
 # A long list is cut into tiles of about this many entries, which different tasks scan.
 _TILE = 512
 # An enumerated subset is counted and joined, which takes about as long as scanning this many list entries.
 _SUBSET_COST = 8
-_SET = ("set", "group", "size")
+_SET = ("set", "group", "size", "n_shared", *PARITIES)
 
 
 def candidate_pairs(sets: DataFrame, threshold: Fraction, scratch: Scratch, boundary: int | None = None) -> DataFrame:
     """Pairs `a`, `b` of sets from different groups, among them all such pairs whose similarity reaches `threshold`.
 
-    `sets` have an id `set`, a `group`, their `size`, and `n_shared` and `prefix` as `shingle_sets` gives them.
+    `sets` have an id `set`, a `group`, their `size`, and the description that `shingle_sets` gives.
     Prefixes of up to `boundary` elements count as small; it changes the work, but not the similar pairs found.
     """
-    postings = sets.select(*_SET, "n_shared", F.posexplode("prefix").alias("at", "key")).select(
+    postings = sets.select(*_SET, F.posexplode("prefix").alias("at", "key")).select(
         *_SET, "key", (F.col("n_shared") - F.col("at") - 1).alias("rest")
     )
     listed = _in_mixed_lists(postings, scratch)
     entries = F.collect_list(F.struct(*(name for name in listed.columns if name not in _SET))).alias("entries")
-    prefixes = listed.groupBy(*_SET).agg(entries, F.count("*").alias("length"), F.sum("to_scan").alias("scan_cost"))
+    scanned = F.sum(F.col("to_scan").cast("double")).alias("scanned")
+    prefixes = listed.groupBy(*_SET).agg(entries, F.count("*").alias("length"), scanned)
     prefixes = scratch.table(prefixes.where(F.col("length") >= PREFIX_OVERLAP), "prefixes")
     if boundary is None:
-        length_class = F.ceil(F.log2("length") * 16)
-        costs = prefixes.groupBy(length_class).agg(F.max("length"), F.count("*"), F.sum("scan_cost"))
-        boundary = cheapest_boundary(row[1:] for row in costs.collect())
+        boundary = cheapest_boundary(_measured_work(prefixes))
 
     is_large = F.col("length") > boundary
     lists = prefixes.select(*_SET, is_large.alias("probes"), F.inline("entries"))
@@ -54,22 +54,45 @@ def candidate_pairs(sets: DataFrame, threshold: Fraction, scratch: Scratch, boun
     return shared.where(F.col("elements") >= PREFIX_OVERLAP).select("a", "b")
 
 
-def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:
-    """The longest prefix to enumerate, given each length with its number of sets and the entries they would scan."""
+class Work(NamedTuple):
+    """For the sets with prefixes of one `length`: the entries in all their lists, and in one subset's list each."""
+
+    length: int
+    n_sets: int
+    scanned: int
+    met_per_subset: int
+
+
+def cheapest_boundary(classes: Iterable[Work]) -> int:
+    """The longest prefix to enumerate, so that enumerating up to it and scanning beyond is the least work."""
     best, least, extra_work = 0, 0, 0
-    for length, n_sets, scan_cost in sorted(costs):
-        extra_work += _SUBSET_COST * n_sets * math.comb(length, PREFIX_OVERLAP) - scan_cost
+    for length, n_sets, scanned, met_per_subset in sorted(classes):
+        extra_work += math.comb(length, PREFIX_OVERLAP) * (_SUBSET_COST * n_sets + met_per_subset) - scanned
         if extra_work < least:
             best, least = length, extra_work
     return best
 
 
+def _measured_work(prefixes: DataFrame) -> list[Work]:
+    """A few hundred classes of lengths at most. Each set's subset of its two least keys stands for its others."""
+    sample, n_sets = F.xxhash64(F.slice(F.sort_array("entries.key"), 1, PREFIX_OVERLAP)), F.col("n_sets")
+    classes = (
+        prefixes.groupBy(F.ceil(F.log2("length") * 16).alias("length_class"), sample.alias("sample"))
+        .agg(F.max("length").alias("length"), F.count("*").alias("n_sets"), F.sum("scanned").alias("scanned"))
+        .withColumn("met", n_sets * (F.sum(n_sets).over(Window.partitionBy("sample")) - 1.0))
+        .groupBy("length_class")
+        .agg(F.max("length"), F.sum(n_sets), F.sum("scanned"), F.sum("met"))
+    )
+    return [Work(*map(int, row[1:])) for row in classes.collect()]
+
+
 def _subsets(prefixes: DataFrame) -> DataFrame:
     """Every two elements of each prefix as one key, with the `rest` after the later one."""
+    in_order = F.sort_array(F.arrays_zip("entries.rest", "entries.key"), asc=False)
     return (
-        prefixes.select(*_SET, "entries", F.explode("entries").alias("earlier"))
-        .select(*_SET, "earlier", F.explode("entries").alias("later"))
-        .where("earlier.rest > later.rest")
+        prefixes.select(*_SET, in_order.alias("entries"))
+        .select("*", F.posexplode("entries").alias("at", "earlier"))
+        .select(*_SET, "earlier", F.explode(F.slice("entries", F.col("at") + 2, F.size("entries"))).alias("later"))
         .select(*_SET, F.xxhash64("earlier.key", "later.key").alias("key"), "later.rest")
     )
 
@@ -102,12 +125,15 @@ def _in_mixed_lists(entries: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _meetings(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each time that an entry which `probes` meets one of another group early enough in both sets.
+    """A row for each time that an entry which `probes` meets one of another group, unless a bound rules them out.
 
-    If a common element is one of the first two, the overlap is at most two and the shorter `rest` after it.
+    If a common element is one of the first two, the overlap is at most two and the shorter `rest` after it. And each
+    bit in which the parities differ proves a shingle that only one set has, which stops crowds of near misses.
     """
     probes = entries.where("probes").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    most_overlap = PREFIX_OVERLAP + F.least("x.rest", "y.rest")
+    unmatched = sum(F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in PARITIES)
+    matched = F.shiftright(F.col("x.n_shared") + F.col("y.n_shared") - unmatched, 1)
+    most_overlap = F.least(PREFIX_OVERLAP + F.least("x.rest", "y.rest"), matched)
     sizes = F.col("x.size") + F.col("y.size")
     conditions = [
         F.expr("x.key = y.key AND x.tile = y.tile AND x.elements = y.elements"),

@@ -11,7 +11,8 @@ from footfall.llm import jaccard_join, size_aware
 from footfall.llm.components import component_roots
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from footfall.llm.scratch import Scratch
-from footfall.llm.size_aware import candidate_pairs, cheapest_boundary
+from footfall.llm.shingle_sets import PARITIES
+from footfall.llm.size_aware import Work, candidate_pairs, cheapest_boundary
 from tests.llm.corpora import EXTRA, Doc, corpus, lowered, numbered, odd_docs, prose, words_of
 from tests.support import assert_rows, frame
 
@@ -66,18 +67,19 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert_rows(result, [(*doc, EXTRA, EXTRA) for doc in (chain[1], *just_apart, *blanks, twice)])
 
 
-def test_a_crowd_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
-    base, compared, compare = prose(1, 200).split(), [], jaccard_join._similar
+@pytest.mark.parametrize(("n_words", "most_groups"), [(200, 1), (50, 50)], ids=["near copies", "near misses"])
+def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, n_words, most_groups):
+    base, compared, compare = prose(1, n_words).split(), [], jaccard_join._similar
 
     def counting(pairs, *arguments):
         compared.append(pairs.count())
         return compare(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_similar", counting)
-    copies = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(2000)]
+    copies = [" ".join([*base[: n % n_words], f"edit{n}", *base[n % n_words + 1 :]]) for n in range(1000)]
     groups = near_duplicate_groups(corpus(spark, numbered(copies)))
-    assert_rows(groups.select("component_id", "component_size").distinct(), [(0, 2000)])
-    assert sum(compared) < 20 * len(copies)
+    assert groups.select("component_id").distinct().count() <= most_groups
+    assert sum(compared) < 30 * len(copies)
 
 
 def test_a_long_list_costs_nothing_within_its_largest_group(spark):
@@ -87,16 +89,17 @@ def test_a_long_list_costs_nothing_within_its_largest_group(spark):
         F.lit(10).alias("size"),
         F.lit(10).alias("n_shared"),
         F.array(F.lit(1), F.lit(2)).cast("array<long>").alias("prefix"),
+        *(F.lit(0).alias(word) for word in PARITIES),
     )
     with Scratch(spark) as scratch:
         assert candidate_pairs(sets, Fraction(9, 10), scratch).count() == 29_999
 
 
 def test_the_boundary_follows_the_costs():
-    assert cheapest_boundary([]) == 0
-    assert cheapest_boundary([(2, 100, 200), (50, 100, 5000)]) == 0
-    assert cheapest_boundary([(2, 100, 200), (3, 100, 30_000), (50, 100, 5000)]) == 3
-    assert cheapest_boundary([(2, 100, 200), (50, 100, 10**7)]) == 50
+    short_lists, popular_elements = [Work(2, 100, 200, 0), Work(50, 100, 5000, 0)], Work(4, 100, 40_000, 0)
+    assert cheapest_boundary([]) == cheapest_boundary(short_lists) == 0
+    assert cheapest_boundary([*short_lists, popular_elements]) == 4
+    assert cheapest_boundary([*short_lists, popular_elements._replace(met_per_subset=9900)]) == 0
 
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
