@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.llm.arrays import COUNTED, by_shard, pack, sum_by_key, tally, unpack
-from footfall.llm.tasks import KEYS_PER_SHARD, supply_code, text_blocks
+from footfall.llm.tasks import keys_per_task, supply_code, text_blocks
 
 
 def count_packets(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards: int) -> DataFrame:
@@ -24,7 +24,7 @@ def count_packets(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_
         pending = []
         for block in text_blocks(batches):
             pending.append(keys_of(block["text"]))
-            if sum(map(len, pending)) >= KEYS_PER_SHARD:
+            if sum(map(len, pending)) >= keys_per_task():
                 yield to_packets(tally(np.concatenate(pending)), n_shards)
                 pending.clear()
         if pending:
@@ -45,7 +45,7 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     for packet in (packet for batch in batches for packet in batch["packet"]):
         parts.append(unpack(packet.as_py(), COUNTED))
         n_pending += len(parts[-1])
-        if n_pending > max(KEYS_PER_SHARD, len(parts[0])):
+        if n_pending > max(keys_per_task(), len(parts[0])):
             parts, n_pending = [sum_by_key(np.concatenate(parts))], 0
     return sum_by_key(np.concatenate(parts)) if n_pending else parts[0]
 

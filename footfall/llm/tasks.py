@@ -13,16 +13,18 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.files import Folder, shared_folder, unique_name
 from footfall.llm.arrays import run_starts
 
-BLOCK_BYTES = 4 << 20
-KEYS_PER_SHARD = 2_000_000
+# The keys of a shard. A task needs about 100 bytes for each, and more of them make fewer, larger packets.
+KEYS_PER_TASK = 2_000_000
+KEYS_PER_TASK_SETTING = "spark.footfall.keysPerTask"
 
+_BLOCK_BYTES_PER_KEY = 2
 _BYTES_PER_WORD = 6
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -50,26 +52,29 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
 
-def shard_count(spark: SparkSession, n_keys: int) -> int:
-    """How many shards let each fit in a task and keep all cores busy. It is prime, so remainders spread evenly.
+def keys_per_task() -> int:
+    """Inside a task: the session's setting, which Spark hands to it as a local property."""
+    context = TaskContext.get()
+    return int((context and context.getLocalProperty(KEYS_PER_TASK_SETTING)) or KEYS_PER_TASK)
+
 
-    The setting `spark.footfall.keysPerShard` trades task memory, about 60 bytes a key, for fewer, larger packets.
-    """
-    keys_per_shard = int(spark.conf.get("spark.footfall.keysPerShard", str(KEYS_PER_SHARD)))
+def shard_count(spark: SparkSession, n_keys: int) -> int:
+    """How many shards let each fit in a task and keep all cores busy. It is prime, so remainders spread evenly."""
+    keys_per_shard = int(spark.conf.get(KEYS_PER_TASK_SETTING, str(KEYS_PER_TASK)))
     least = max(3, spark.sparkContext.defaultParallelism, math.ceil(n_keys / keys_per_shard))
     return next(n for n in count(least) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
 
 
 def block_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists of integers into runs of about `BLOCK_BYTES`. No value is ever cut."""
+    """Cut texts or lists of integers into blocks, of about 4 MB by default. No value is ever cut."""
     is_list = pa.types.is_list(values.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    starts = run_starts(np.cumsum(sizes) * (4 if is_list else 1) // BLOCK_BYTES)
+    starts = run_starts(np.cumsum(sizes) * (4 if is_list else 1) // (_BLOCK_BYTES_PER_KEY * keys_per_task()))
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(values)]))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `BLOCK_BYTES` of `text`."""
+    """The same rows, in batches that each hold a block of `text`."""
     return (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
 
 

@@ -48,14 +48,14 @@ def test_packets_round_trip(n):
 
 
 def test_packets_add_up_in_several_merges(monkeypatch):
-    monkeypatch.setattr(key_counts, "KEYS_PER_SHARD", 10)
+    monkeypatch.setattr(tasks, "KEYS_PER_TASK", 10)
     parts = [random_keys(300, seed) % 200 - 100 for seed in range(9)]
     totals = key_counts.add_up(key_counts.to_packets(tally(part), 3) for part in parts)
     assert dict(totals.tolist()) == Counter(np.concatenate(parts).tolist())
 
 
 def test_blocks_are_bounded_and_never_cut_a_text(monkeypatch):
-    monkeypatch.setattr(tasks, "BLOCK_BYTES", 10)
+    monkeypatch.setattr(tasks, "KEYS_PER_TASK", 5)
     texts = ["aaaa", None, "bbbb", "cccc", "d" * 50, "", "eeeeeeeee"]
     blocks = [texts[rows] for rows in tasks.block_slices(pa.array(texts))]
     assert blocks == [["aaaa", None, "bbbb"], ["cccc"], ["d" * 50, ""], ["eeeeeeeee"]]

@@ -10,8 +10,7 @@ import pytest
 
 from footfall.llm import jobs
 from tests.llm.corpora import sample_docs, words_of
-from tests.llm.test_bpe import WHOLE
-from tests.llm.test_token_counts import library_counts
+from tests.llm.libraries import library_counts, library_ids
 from tests.support import assert_rows, rows_of, run_sql
 
 JOBS = [
@@ -45,7 +44,7 @@ def test_the_sample_matches_plain_sql(spark, sample_data, job, sql):
 
 def test_the_digests_are_those_of_the_librarys_ids_and_of_the_texts(spark, sample_data):
     def digests(text: str) -> tuple:
-        ids = WHOLE(text)
+        ids = library_ids(text)
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import EXTRA, Doc, corpus, odd_docs, prose
-from tests.llm.test_bpe import WHOLE
+from tests.llm.libraries import library_ids
 from tests.support import assert_rows
 
 FOOTER = "w1 w20 w3 w40 w5 w60 w7 w80 w9 w10 w11 w12 w13"
@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, docs):
     assert good_ids - unique_ids == {100: 1, 101: 1, -7: 1}
     assert set(mixed_ids) <= set(unique_ids) and max(Counter(row.text for row in mixed).values()) == 2
     assert {row[name] for row in mixed for name in clashing} == {EXTRA}
-    expected = [(row.doc_id, WHOLE(row.text), len(WHOLE(row.text))) for row in mixed]
+    expected = [(row.doc_id, library_ids(row.text), len(library_ids(row.text))) for row in mixed]
     assert sorted(row.token_ids for row in encoded) == sorted(ids for _, ids, _ in expected)
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids", "n_tokens"), expected)
 
