@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.files import materialize
@@ -12,25 +12,25 @@ from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import is_view
 from footfall.functions.times import DAY, HOUR, bucket, bucket_start, floor_time, shift, utc_date, utc_hour
 
-# A day with less than this part of the mean day's views is an outage or a few stray clocks, not a pattern.
-_MIN_DAY_SHARE = 0.1
+# A day of this age counts a quarter as much as yesterday. No day is ever too old to count.
+_FADING_DAYS = 56
+_WEIGHT_STEPS = 10**6
+# A weekday with less than about this part of all weight, such as one known only from stray clocks, follows the others.
+_SHRINKAGE = 0.01
 
 
-def forecast_views(
-    events: DataFrame,
-    start: datetime,
-    horizon: timedelta = timedelta(weeks=1),
-    history: timedelta = timedelta(weeks=8),
-) -> DataFrame:
+def forecast_views(events: DataFrame, start: datetime, horizon: timedelta = timedelta(weeks=1)) -> DataFrame:
     """For every hour of the `horizon` from `start`: the views recorded and the views forecast.
 
-    The forecast is the weekday's typical total times the hour's typical share of a day, learned from the
-    whole days of `history` before `start`. Typical means median, so a single rush does not repeat itself.
+    The forecast is the weekday's typical total times the hour's typical share of a day, learned from all
+    whole days before `start`. Typical means a weighted median, so a single rush does not repeat itself. A
+    day's weight fades with its age, and grows with its views up to those of the median day: an outage
+    counts for little, and a flood for no more than an ordinary day.
     """
     origin, time, hour_start = F.lit(start), F.col("event_time"), F.col("hour_start")
     first_day = floor_time(origin, DAY)
     hourly = materialize(
-        events.where(is_view() & (time >= shift(first_day, -history)) & (time < shift(origin, horizon)))
+        events.where(is_view() & (time < shift(origin, horizon)))
         .groupBy(floor_time(time, HOUR).alias("hour_start"))
         .agg(F.count("*").alias("views")),
         "hourly-views",
@@ -42,14 +42,28 @@ def forecast_views(
         .groupBy(utc_date(hour_start).alias("day"))
         .agg(F.sum("views").alias("total"), F.array(*by_hour).alias("by_hour"))
     )
-    days = days.where(F.col("total") >= days.agg(F.avg("total") * _MIN_DAY_SHARE).scalar())
-    weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(F.median("total").alias("weekday_total"))
+    recency = (1 + F.datediff(utc_date(first_day), "day") / _FADING_DAYS) ** -2
+    fullness = F.least(F.col("total") / days.agg(F.median("total")).scalar(), F.lit(1.0))
+    days = days.withColumn("weight", F.ceil(_WEIGHT_STEPS * recency * fullness))
+
+    def typical(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("weight"))
+
+    total, own, common = F.col("total"), F.col("weekday_weight"), F.col("day_weight") * _SHRINKAGE
+    weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(
+        typical(total).alias("weekday_total"), F.sum("weight").alias("weekday_weight")
+    )
     profile = (
-        days.select("total", F.posexplode("by_hour").alias("hour", "views"))
+        days.select("total", "weight", F.posexplode("by_hour").alias("hour", "views"))
         .groupBy("hour")
-        .agg(F.median(F.col("views") / F.col("total")).alias("share"), F.median("total").alias("day_total"))
+        .agg(
+            typical(F.col("views") / total).alias("share"),
+            typical(total).alias("day_total"),
+            F.sum("weight").alias("day_weight"),
+        )
     )
-    forecast = F.coalesce("weekday_total", "day_total") * F.col("share")
+    blended = (own * F.col("weekday_total") + common * F.col("day_total")) / (own + common)
+    forecast = F.coalesce(blended, "day_total") * F.col("share")
     return (
         events.sparkSession.range(0, horizon // HOUR, numPartitions=1)
         .select(bucket_start(bucket(origin, HOUR) + F.col("id"), HOUR).alias("hour_start"))

@@ -21,7 +21,6 @@ from footfall.model import COUNT, TIME, schema
 MESSAGE_SCHEMA = schema(message_id=COUNT, broker_time=TIME, value=BinaryType())
 
 _OFFSET_BITS = 48
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -71,10 +70,10 @@ class FolderTopic:
         reader = spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **self.options)
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         is_file = Folder(spark, self.path).is_file()
-        return self._spread(reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self.path) if is_file else self.path))
+        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self.path) if is_file else self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
+        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append exactly once. The folder then belongs to that one query."""
@@ -88,14 +87,6 @@ class FolderTopic:
         messages.write.parquet(folder / f"_{name}")
         folder.move(f"_{name}", name)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out a lone file that is too small for Spark to split: parsing costs far more than moving."""
-        spark = messages.sparkSession
-        source, cores = Folder(spark, self.path), spark.sparkContext.defaultParallelism
-        if source.is_file() and source.size() < cores * _SMALLEST_SPLIT_BYTES:
-            return messages.repartition(cores, *messages.columns)
-        return messages
-
 
 @dataclass(frozen=True)
 class LogFolder:

@@ -2,9 +2,11 @@
 
 import math
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, HOUR
@@ -45,6 +47,27 @@ def test_the_forecast_does_not_look_ahead(spark, run_job, sample_data):
     assert_rows(forecast_views(past, TRAINING_END).drop("actual_views"), rows_of(informed))
 
 
+def steady_views(spark, first_day: int, n_days: int, per_hour: int):
+    """Views at an even rate, on days counted back from the end of training."""
+    first = int((TRAINING_END - first_day * DAY).timestamp())
+    return spark.range(n_days * 24 * per_hour).selectExpr(
+        f"timestamp_seconds({first} + id div {per_hour} * 3600) AS event_time", "'page_view' AS event_type"
+    )
+
+
+@pytest.mark.parametrize(
+    "periods",
+    [
+        pytest.param([(84, 21, 10)], id="only old history"),
+        pytest.param([(28, 28, 10), (3, 1, 20_000)], id="one flood"),
+        pytest.param([(3, 3, 10), (8800, 40, 1)], id="three days and clocks reset to 2001"),
+    ],
+)
+def test_the_ordinary_rate_shapes_the_forecast(spark, periods):
+    views = reduce(DataFrame.union, (steady_views(spark, *period) for period in periods))
+    assert_rows(forecast_views(views, TRAINING_END).select("forecast_views"), [(10.0,)] * 168, tolerance=0.02)
+
+
 def test_every_later_session_gets_its_label_and_a_probability(run_job, data_dir):
     lake = exported(data_dir, "lake_events")
     payments = [(user, time) for time, user, page, kind, _ in lake if (page, kind) == ("/pay", "page_view") and time]
