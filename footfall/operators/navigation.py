@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.files import materialize
@@ -13,15 +13,17 @@ from footfall.functions.events import has, is_click, is_end, is_view
 from footfall.functions.times import SECOND, elapsed, micros, shift
 from footfall.model import CHECKOUT_PATH, PAYMENT_PAGE, VISIT_GAP
 from footfall.operators.groups import with_group_total
-from footfall.operators.timeline import Running, with_nearby, with_running
+from footfall.operators.timeline import Running, with_following, with_running
 
 # A view this much older than a payment gets no credit for it.
 ATTRIBUTION_WINDOW = timedelta(days=7)
 
+_VIEW_ORDER = ("event_time", "page_url")
 
-def _distinct_views(events: DataFrame) -> DataFrame:
-    fields = ("user_id", "event_time", "page_url")
-    return events.where(is_view() & has(*fields)).select(*fields).distinct()
+
+def _views(events: DataFrame) -> DataFrame:
+    fields = ("user_id", *_VIEW_ORDER)
+    return events.where(is_view() & has(*fields)).select(*fields)
 
 
 def page_flows(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -30,15 +32,10 @@ def page_flows(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     `to_page` is null where the user left: no view followed within `gap`. The result is far smaller than
     the events and is always used several times, so it is written out at once.
     """
-
-    def next_page(user: WindowSpec) -> dict[str, Column]:
-        timeline = user.orderBy("event_time", "page_url")
-        is_move = F.lead("event_time").over(timeline) <= shift("event_time", gap)
-        return {"to_page": F.when(is_move, F.lead("page_url").over(timeline))}
-
+    to_page = F.when(F.col("next_1.event_time") <= shift("event_time", gap), F.col("next_1.page_url"))
     flows = (
-        with_nearby(_distinct_views(events), "user_id", "event_time", gap, next_page)
-        .groupBy(F.col("page_url").alias("from_page"), "to_page")
+        with_following(_views(events).distinct(), "user_id", _VIEW_ORDER, gap)
+        .groupBy(F.col("page_url").alias("from_page"), to_page.alias("to_page"))
         .agg(F.count("*").alias("move_count"))
     )
     return materialize(flows, "page-flows")
@@ -57,17 +54,13 @@ def transitions(flows: DataFrame) -> DataFrame:
 
 def common_paths(events: DataFrame, places: int = 100, gap: timedelta = VISIT_GAP) -> DataFrame:
     """The `places` most frequent runs of three views, each within `gap` of the last; lesser URLs win ties."""
-    pages = ("first_page", "second_page", "third_page")
-
-    def next_two(user: WindowSpec) -> dict[str, Column]:
-        timeline = user.orderBy("event_time", "page_url")
-        second, third = (F.lead("event_time", ahead).over(timeline) for ahead in (1, 2))
-        is_run = (second <= shift("event_time", gap)) & (third <= shift(second, gap))
-        return {"is_run": is_run} | {name: F.lead("page_url", ahead).over(timeline) for ahead, name in enumerate(pages)}
-
+    pages = {"first_page": "page_url", "second_page": "next_1.page_url", "third_page": "next_2.page_url"}
+    second, third = F.col("next_1.event_time"), F.col("next_2.event_time")
     return (
-        with_nearby(_distinct_views(events), "user_id", "event_time", 2 * gap, next_two)
-        .where("is_run")
+        with_following(_views(events).distinct(), "user_id", _VIEW_ORDER, 2 * gap, steps=2)
+        .where((second <= shift("event_time", gap)) & (third <= shift(second, gap)))
+        .select(*pages.values())
+        .toDF(*pages)
         .groupBy(*pages)
         .agg(F.count("*").alias("path_count"))
         .orderBy(F.desc("path_count"), *pages)
@@ -83,9 +76,9 @@ def last_touch_payments(events: DataFrame, within: timedelta = ATTRIBUTION_WINDO
     page = F.col("page_url")
     is_touch = ~page.isin(*CHECKOUT_PATH) & ~page.startswith(f"{PAYMENT_PAGE}/")
     last_touch = {"touch": Running(F.max, F.when(is_touch, F.struct("event_time", "page_url")))}
-    views = _distinct_views(events.where(is_touch | (page == PAYMENT_PAGE)))
+    views = _views(events.where(is_touch | (page == PAYMENT_PAGE)))
     return (
-        with_running(views, ["user_id"], "event_time", last_touch)
+        with_running(views.distinct(), ["user_id"], "event_time", last_touch, carry_from=views)
         .where(page == PAYMENT_PAGE)
         .withColumn("touch", F.when(F.col("event_time") <= shift("touch.event_time", within), F.col("touch")))
         .groupBy(F.col("touch.page_url").alias("source_page"))
@@ -101,20 +94,19 @@ def engagement(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
     A view is timed only if that next event is strictly later and comes within `gap`.
     """
-    instants = (
-        events.where((is_view() | is_end()) & has("user_id", "event_time"))
-        .groupBy("user_id", "event_time", "page_url")
-        .agg(F.count_if(is_view()).alias("views"))
+    instant = ["user_id", "event_time"]
+    instants = events.where((is_view() | is_end()) & has(*instant)).select(*instant).distinct()
+    dwells = (
+        with_following(instants, "user_id", ["event_time"], gap)
+        .select(*instant, (F.unix_micros("next_1.event_time") - F.unix_micros("event_time")).alias("dwell"))
+        .where(F.col("dwell") <= micros(gap))
     )
-
-    def dwell(user: WindowSpec) -> dict[str, Column]:
-        later = user.orderBy(F.unix_micros("event_time").desc()).rangeBetween(Window.unboundedPreceding, -1)
-        return {"dwell": F.unix_micros(F.min("event_time").over(later)) - F.unix_micros("event_time")}
-
     timed = (
-        with_nearby(instants, "user_id", "event_time", gap, dwell)
-        .where((F.col("views") > 0) & (F.col("dwell") <= micros(gap)))
-        .select("page_url", F.col("views").alias("timed"), (F.col("dwell") / micros(SECOND)).alias("dwell"))
+        _views(events)
+        .groupBy(*instant, "page_url")
+        .agg(F.count("*").alias("timed"))
+        .join(dwells, instant)
+        .select("page_url", "timed", (F.col("dwell") / micros(SECOND)).alias("dwell"))
     )
     counted = events.where((is_view() | is_click()) & has("event_time")).select("page_url", "event_type")
     views, clicks = F.count_if(is_view()), F.count_if(is_click())

@@ -100,9 +100,9 @@ def session_events(events: DataFrame, wanted: Column, history: Mapping[str, Runn
 
     Starts that never get an end still have their rows here; `per_completed_session` leaves them out.
     """
+    relevant = events.where(has("user_id", "event_time") & (is_marker() | wanted))
     distinct = (
-        events.where(has("user_id", "event_time") & (is_marker() | wanted))
-        .withColumn("page_url", F.when(is_view() | is_start(), F.col("page_url")))
+        relevant.withColumn("page_url", F.when(is_view() | is_start(), F.col("page_url")))
         .groupBy(*EVENT_FIELDS)
         .agg(F.count("*").alias("copies"))
     )
@@ -114,8 +114,10 @@ def session_events(events: DataFrame, wanted: Column, history: Mapping[str, Runn
     tie_rank = F.when(is_start(), 0).when(is_end(), 2).otherwise(1)
     is_open = F.col("last_end").isNull() | (F.col("last_end") < F.col("last_start"))
     start = F.when(is_start(), F.col("event_time")).when(is_open, F.col("last_start"))
+    # The latest markers are the same with or without repeats; other totals may not be.
+    carry_from = distinct if history else relevant.where(is_marker())
     return (
-        with_running(distinct, ["user_id"], "event_time", totals, tie_rank=tie_rank)
+        with_running(distinct, ["user_id"], "event_time", totals, tie_rank=tie_rank, carry_from=carry_from)
         .withColumn("session_start_time", start)
         .withColumn("session_end_time", F.when(is_end(), F.col("event_time")))
         .where(has("session_start_time"))

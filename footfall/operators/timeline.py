@@ -23,11 +23,11 @@ from footfall.functions.times import SECOND, bucket, shift
 
 SLICE_SETTING = "spark.footfall.sliceSeconds"
 _WIDEST_SLICE = timedelta(minutes=15)
-# The stretch of time that is cut into one slice per task. Finding neighbours gets its slices for free. The
-# other operators pay for every slice with extra rows, so they cut more coarsely.
+# The stretch of time that is cut into one slice per task. Finding neighbours gets its slices for free.
+# Running totals pay for every slice with an extra row, so they cut more coarsely.
 _FINE_SPAN = timedelta(days=1)
 _COARSE_SPAN = timedelta(weeks=4)
-# Where the cluster is small enough, slices are this many times as wide as the stretch that they borrow.
+# Slices that borrow rows are this many times as wide as the stretch that they borrow.
 _WIDTH_PER_REACH = 8
 _TIE_RANKS = 4
 
@@ -68,19 +68,47 @@ def with_neighbours(rows: DataFrame, key: str, time: str, tiebreak: str) -> Data
     )
 
 
+def with_following(rows: DataFrame, key: str, order: Sequence[str], reach: timedelta, steps: int = 1) -> DataFrame:
+    """Add `next_1` to `next_<steps>`: the key's following rows, as structs of the `order` columns.
+
+    The first of those is the time, and rows must be unique in them. A row further than `reach` ahead may be
+    given as null. Rows are linked within each second first, and only the first and last `steps` of a second
+    go on to meet others. So even a burst of a few minutes spreads over all tasks.
+    """
+    time, second = order[0], F.col("second")
+
+    def following(group: WindowSpec) -> dict[str, Column]:
+        return {f"next_{n}": F.lead(F.struct(*order), n).over(group.orderBy(*order)) for n in range(1, steps + 1)}
+
+    def filled_in(edges: WindowSpec) -> dict[str, Column]:
+        return {name: F.coalesce(name, across) for name, across in following(edges).items()}
+
+    in_second = Window.partitionBy(key, second)
+    earlier, later = (look(time, steps).over(in_second.orderBy(*order)) for look in (F.lag, F.lead))
+    linked = rows.withColumn("second", bucket(time, SECOND)).withColumns(
+        {**following(in_second), "inner_second": F.when(earlier.isNotNull() & later.isNotNull(), second)}
+    )
+    return with_nearby(linked, [key, "inner_second"], time, reach, filled_in).drop("second", "inner_second")
+
+
 def with_nearby(
-    rows: DataFrame, key: str, time: str, reach: timedelta, columns: Callable[[WindowSpec], dict[str, Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reach: timedelta,
+    columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
     """Add window `columns` that look no further than `reach` ahead in time, or back if it is negative.
 
     `columns` gets the window's partitioning and adds an order and a frame. Each slice borrows the rows
     within reach from its neighbour, so one shuffle is enough. Rows beyond the reach may or may not be seen.
+    Slices are wider than the reach, so this is for keys with a bounded number of rows per second.
     """
-    width = max(slice_width(rows, _COARSE_SPAN, _WIDTH_PER_REACH * abs(reach)), abs(reach))
+    width = _WIDTH_PER_REACH * abs(reach)
     own_slice = bucket(time, width)
     return (
         rows.withColumn("time_slice", F.explode(F.sequence(own_slice, bucket(shift(time, -reach), width))))
-        .withColumns(columns(Window.partitionBy(key, "time_slice")))
+        .withColumns(columns(Window.partitionBy(*keys, "time_slice")))
         .where(F.col("time_slice") == own_slice)
         .drop("time_slice")
     )
@@ -94,26 +122,28 @@ def with_running(
     *,
     tie_rank: Column | int = 0,
     width: timedelta | None = None,
+    carry_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each of `totals`, taken over the key's strictly earlier rows.
 
     Rows must have a time. `tie_rank`, from 0 to 3, orders rows of the same instant. The result also has a
     column `time_slice` and is partitioned by the keys and it, so further work per slice needs no shuffle.
+
+    The totals of whole slices take a second pass. It reads `carry_from`, if that gives the same totals more
+    cheaply than `rows`, as rows whose repeats have not been merged yet do for a maximum.
     """
-    sliced = rows.withColumns(
-        {
-            "time_slice": bucket(time, width or slice_width(rows, _COARSE_SPAN)),
-            "_position": F.unix_micros(time) * _TIE_RANKS + tie_rank,
-            **{name: total.value for name, total in totals.items()},
-        }
-    )
+    values = {name: total.value for name, total in totals.items()}
+    values["time_slice"] = bucket(time, width or slice_width(rows, _COARSE_SPAN))
+    sliced = rows.withColumns({**values, "_position": F.unix_micros(time) * _TIE_RANKS + tie_rank})
     combined = {name: total.combine(name) for name, total in totals.items()}
 
     # Each slice gets one extra row, ahead of its own, that carries the totals of the slices before it.
     ahead_of_all = -(2**62)
     earlier_slices = Window.partitionBy(*keys).orderBy("time_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*keys, "time_slice")
+        (rows if carry_from is None else carry_from)
+        .withColumns(values)
+        .groupBy(*keys, "time_slice")
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
         .dropna("all", subset=list(totals))

@@ -95,7 +95,7 @@ def spikes(minute_counts: DataFrame, lookback: timedelta = HOUR, factor: int = 5
         return {"past_views": F.coalesce(F.sum(views).over(before), F.lit(0))}
 
     return (
-        with_nearby(minute_counts.where(has("page_url")), "page_url", "window_start", -lookback, past)
+        with_nearby(minute_counts.where(has("page_url")), ["page_url"], "window_start", -lookback, past)
         .where((views >= min_views) & (views * minutes >= past_views * factor))
         .select("page_url", "window_start", "view_count", (past_views / minutes).alias("baseline_views"))
     )

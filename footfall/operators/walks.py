@@ -82,6 +82,7 @@ class _Graph:
     """
 
     def __init__(self, pages: DataFrame, links: DataFrame):
+        pages = materialize(pages, "pages")
         # A hash numbers the links without a join. In the rare case that two pages collide, the next seed is tried.
         seed = next(seed for seed in itertools.count() if _is_unique(pages, _number("page_url", seed)))
         self._pages = pages.withColumn("page", _number("page_url", seed))

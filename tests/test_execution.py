@@ -10,6 +10,7 @@ from footfall.plans import audience, messages, navigation, serving, sessions, tr
 from footfall.session import settings
 from footfall.sinks.database import Database
 from footfall.sources.exports import Exports
+from footfall.sources.topics import FolderTopic
 from tests.support import assert_rows, plan_of
 
 REPORTS = [
@@ -42,6 +43,12 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data):
     assert re.search(r"PushedFilters: .*In\(event_type", markers) and "page_url" not in markers
 
 
+@pytest.mark.parametrize("job", [sessions.session_activity, sessions.checkout_funnel, navigation.payment_attribution])
+def test_repeated_events_are_merged_in_one_shuffle(spark, sample_data, job):
+    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(job(spark, sample_data)))
+    assert sum("event_time" in keys and "page_url" in keys for keys in shuffles) == 1
+
+
 def test_a_message_is_parsed_in_one_step_however_it_is_filtered(spark, sample_data):
     events = messages.decode_events(spark, sample_data).where("event_type = 'click' AND event_date > user_id")
     assert sum("from_json" in step for step in plan_of(events).split("\n\n")) == 1
@@ -59,10 +66,25 @@ def test_settings_confine_jobs_to_a_range_of_dates(spark, odd_data):
     assert_rows(dates, [("2025-02-12",), ("2025-02-13",)])
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+def test_a_file_and_a_folder_of_messages_are_read_by_the_same_plan(spark, feed):
+    feed.send(b"{}")
+    topics = feed.topic, FolderTopic(f"{feed.topic.path}/1.parquet")
+    of_folder, of_file = (plan_of(topic.read(spark)).split("\n\n")[0] for topic in topics)
+    assert of_folder == of_file and "Exchange" not in of_file
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    files = materialize(session.range(3), "numbers").inputFiles()
+    assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_but_is_not_changed():
+    local = Mock(conf={"spark.master": "local[2]"}, **{"sparkContext.getCheckpointDir.return_value": None})
+    assert work_folder(local, "numbers").startswith("file:/")
+    local.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_cluster_gets_no_machine_local_folder_or_database():

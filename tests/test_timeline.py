@@ -7,8 +7,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, MINUTE, SECOND
-from footfall.operators.timeline import SLICE_SETTING, Running, slice_width, with_nearby, with_neighbours, with_running
+from footfall.functions.times import DAY, MINUTE, SECOND, shift
+from footfall.operators.timeline import (
+    SLICE_SETTING,
+    Running,
+    slice_width,
+    with_following,
+    with_nearby,
+    with_neighbours,
+    with_running,
+)
 from footfall.plans import navigation, sessions
 from footfall.session import settings
 from tests.support import assert_rows, at, frame, rows_of, run_sql
@@ -41,8 +49,23 @@ def test_running_totals_cross_slices(spark, rows, width):
     assert_rows(found.drop("time_slice"), expected)
 
 
-@given(timelines, widths, st.sampled_from([-9, -1, 1, 9]))
-def test_rows_within_reach_are_borrowed(spark, rows, width, reach):
+@given(timelines, st.sampled_from([1, 8, 40]), st.sampled_from([1, 2, 3]))
+def test_following_rows_cross_seconds_and_slices(spark, rows, squeeze, steps):
+    rows = [(key, EPOCH + (time - EPOCH) / squeeze, rank) for key, time, rank in rows]
+
+    def ahead(index, step):
+        row, others = rows[index], rows[index + step : index + step + 1]
+        return next((other[1:] for other in others if other[0] == row[0] and other[1] <= row[1] + SECOND), (None, None))
+
+    found = with_following(frame(spark, rows, COLUMNS), "key", ["time", "rank"], SECOND, steps)
+    following = (F.col(f"next_{step + 1}") for step in range(steps))
+    near = (F.when(row["time"] <= shift("time", SECOND), row[name]) for row in following for name in ("time", "rank"))
+    expected = [sum((ahead(index, step + 1) for step in range(steps)), row) for index, row in enumerate(rows)]
+    assert_rows(found.select("key", "time", "rank", *near), expected)
+
+
+@given(timelines, st.sampled_from([-9, -1, 1, 9]))
+def test_rows_within_reach_are_borrowed(spark, rows, reach):
     low, high = sorted((0, reach))
 
     def near(row, other):
@@ -51,8 +74,7 @@ def test_rows_within_reach_are_borrowed(spark, rows, width, reach):
     def count(key):
         return {"near": F.count("*").over(key.orderBy(F.unix_seconds("time")).rangeBetween(low, high))}
 
-    with settings(spark, {SLICE_SETTING: width}):
-        found = with_nearby(frame(spark, rows, COLUMNS), "key", "time", reach * SECOND, count)
+    found = with_nearby(frame(spark, rows, COLUMNS), ["key"], "time", reach * SECOND, count)
     assert_rows(found, [(*row, sum(near(row, other) for other in rows)) for row in rows])
 
 
@@ -83,7 +105,7 @@ def _next_time(key):
 OPERATORS = {
     "neighbours": lambda rows: with_neighbours(rows, "key", "time", "id"),
     "running": lambda rows: with_running(rows, ["key"], "time", {"total": Running(F.sum, F.col("id"))}),
-    "nearby": lambda rows: with_nearby(rows, "key", "time", 15 * MINUTE, _next_time),
+    "nearby": lambda rows: with_nearby(rows, ["key"], "time", 15 * MINUTE, _next_time),
 }
 
 
@@ -97,3 +119,14 @@ def test_one_key_with_all_rows_is_spread_evenly_over_the_tasks(spark, operator):
         tasks = operator(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     # Besides its share of the rows, one task may get the two rows at the edges of each slice.
     assert tasks.to_pandas().value_counts().max() < 1.2 * count / 8 + 2 * slices
+
+
+def test_a_ten_minute_burst_of_one_user_is_spread_over_the_tasks(spark):
+    count, seconds = 120_000, 600
+    rows = spark.range(count).select(
+        F.when(F.col("id") >= 0, "robot").alias("key"), F.timestamp_millis(3_600_000 + F.col("id") * 5).alias("time")
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_following(rows, "key", ["time"], 15 * MINUTE).withColumn("task", F.spark_partition_id()).toArrow()
+    assert found["next_1"].null_count == 1
+    assert found["task"].to_pandas().value_counts().max() < 1.4 * count / 8 + 2 * seconds
