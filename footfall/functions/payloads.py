@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -11,20 +12,22 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+_END_TOKEN = secrets.token_urlsafe(8)
 
 
 def _text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parse_object(text: Column, object_type: str) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
+def _parse_object(text: Column, object_type: str, field: str) -> Column:
+    """Parse text that is exactly one JSON object; anything else gives null. The type must have a text `field`.
 
     `from_json` stops reading after the first value, so it accepts trailing garbage. Here the text becomes
-    the first element of a two-element array, which parses to that length only if nothing trails it.
+    the first element of an array, and the second has to be one that no sender can guess.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{object_type}>", _STRICT)
-    return F.get(pair, F.when(F.size(pair) == 2, 0))
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{field}":"{_END_TOKEN}"}}]'))
+    parsed = F.from_json(pair, f"array<{object_type}>", _STRICT)
+    return F.get(parsed, F.when(F.get(parsed, 1)[field] == _END_TOKEN, 0))
 
 
 def json_fields(payload: Column, fields: Sequence[str]) -> Column:
@@ -33,7 +36,7 @@ def json_fields(payload: Column, fields: Sequence[str]) -> Column:
     Names are case-sensitive, the last of repeated keys counts, and non-strings give their JSON text.
     """
     members = ", ".join(f"`{name}` string" for name in fields)
-    return _parse_object(_text(payload), f"struct<{members}>")
+    return _parse_object(_text(payload), f"struct<{members}>", fields[0])
 
 
 def may_hold(payload: Column, texts: Sequence[str]) -> Column:
@@ -48,7 +51,7 @@ def json_entries(payload: Column) -> Column:
     """An array of the top-level entries in order, for `entry_name` and `entry_type`; null for a non-object."""
     # Read as text, the string "7" and the number 7 look alike, so string literals get a prefix first.
     tagged = F.regexp_replace(_text(payload), _STRING_LITERAL, '"s$1')
-    return F.map_entries(_parse_object(tagged, "map<string, string>"))
+    return F.map_entries(_parse_object(tagged, "map<string, string>", "end"))
 
 
 def entry_name(entry: Column) -> Column:

@@ -29,16 +29,18 @@ def validate(messages: DataFrame) -> DataFrame:
 
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON type that clients send: how often, since when and until when."""
-    entries, keys = F.col("entries"), F.col("entries.key")
+    entries = F.col("entries")
+
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), index.alias("index"), entry["value"].alias("value"))
 
     def is_last_of_its_key(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+        return ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"])
 
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    effective = F.when(has_repeats, F.filter(entries, is_last_of_its_key)).otherwise(entries)
+    by_key = F.sort_array(F.transform(json_entries(F.col("value")), numbered))
     return (
-        messages.select("broker_time", json_entries(F.col("value")).alias("entries"))
-        .select("broker_time", F.explode(effective).alias("entry"))
+        messages.select("broker_time", by_key.alias("entries"))
+        .select("broker_time", F.explode(F.filter(entries, is_last_of_its_key)).alias("entry"))
         .withColumns({"field_name": entry_name(F.col("entry")), "json_type": entry_type(F.col("entry"))})
         .groupBy("field_name", "json_type")
         .agg(

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from time import monotonic
 
 import pytest
 from hypothesis import given
@@ -52,6 +53,14 @@ def test_anything_but_one_json_object_gives_a_blank_row(spark):
     assert_rows(decode_events(messages(spark, *sent)), [NOTHING] * len(sent))
 
 
+def test_a_tail_that_would_close_an_array_is_not_json_either(spark):
+    tails = [b",{}]", b",null] junk", b"]", b',{"event_time":""}]', b',{"end":null}]']
+    sent = messages(spark, *(payload(view("10:00")) + tail for tail in tails))
+    assert_rows(decode_events(sent), [NOTHING] * len(tails))
+    assert_rows(validate(sent).select("reason"), [("not_object",)] * len(tails))
+    assert_rows(field_inventory(sent), [])
+
+
 @pytest.mark.parametrize(
     ("sent", "user"),
     [
@@ -116,3 +125,10 @@ def test_the_inventory_tells_json_types_apart_and_takes_the_last_of_repeated_key
         found.drop("first_seen", "last_seen"),
         [("user_id", "boolean", True, 1)] + [(name, kind, False, 1) for name in expected for kind in expected[name]],
     )
+
+
+def test_a_message_with_very_many_keys_and_a_repeat_does_not_stall_the_inventory(spark):
+    members = ",".join(f'"k{number}":1' for number in range(50_000))
+    found, began = field_inventory(messages(spark, f'{{{members},"k0":"last"}}'.encode())), monotonic()
+    assert_rows(found.groupBy("json_type").count(), [("number", 49_999), ("string", 1)])
+    assert monotonic() - began < 30
