@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has, is_view
-from footfall.functions.times import bucket, bucket_start, interval, shift, utc_date, window_bounds
+from footfall.functions.times import bucket, bucket_start, floor_time, interval, micros, shift, utc_date, window_bounds
 from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW
 
-# The relative standard deviation that estimated user counts aim at.
-ESTIMATE_ERROR = 0.05
+# An estimate keeps the 2**9 least user hashes. It is exact up to that many users, and beyond has an error of 4.4%.
+_ESTIMATE_LOG_SIZE = 9
 
 # A day's summary keeps the 2**12 least user hashes: at most 32 KB, with a standard error of 1.6%.
 _SUMMARY_LOG_SIZE = 12
 
 
+def _user_sketch() -> Column:
+    """Users are hashed beforehand, because the sketch would skip the empty string."""
+    return F.theta_sketch_agg(F.when(has("user_id"), F.xxhash64("user_id")), _ESTIMATE_LOG_SIZE)
+
+
 def active_users(events: DataFrame, size: timedelta = ACTIVE_WINDOW, slide: timedelta = ACTIVE_SLIDE) -> DataFrame:
-    """Estimated distinct users per sliding window, over all event types, for tables and streams."""
+    """Estimated distinct users per sliding window, over all event types, for tables and streams.
+
+    A table's events are sketched once per step of the windows, and those sketches are united. A stream
+    sketches each window, since only a single aggregation can update its results.
+    """
+    users = _user_sketch()
+    if not events.isStreaming:
+        step = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
+        events = events.groupBy(floor_time("event_time", step).alias("event_time")).agg(users.alias("users"))
+        users = F.theta_union_agg("users", _ESTIMATE_LOG_SIZE)
     return (
         events.groupBy(F.window("event_time", interval(size), interval(slide)))
-        .agg(F.approx_count_distinct("user_id", ESTIMATE_ERROR).alias("active_user_count"))
+        .agg(F.theta_sketch_estimate(users).alias("active_user_count"))
         .select(*window_bounds(), "active_user_count")
     )
 
@@ -72,7 +87,7 @@ def page_visitors(events: DataFrame) -> DataFrame:
         .groupBy(utc_date("event_time").alias("activity_date"), "page_url")
         .agg(
             F.count("*").alias("view_count"),
-            F.approx_count_distinct("user_id", ESTIMATE_ERROR).alias("visitor_count"),
+            F.theta_sketch_estimate(_user_sketch()).alias("visitor_count"),
         )
     )
 
