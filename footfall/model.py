@@ -47,12 +47,16 @@ LAKE_SCHEMA = schema(event_time=TIME, user_id=TEXT, page_url=TEXT, event_type=TE
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table. An upsert of an existing key replaces the `update` columns and keeps the others."""
+    """A keyed table. An upsert of an existing key replaces the `update` columns and keeps the others.
+
+    A database refuses nulls in the key and in the `required` columns.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     update: tuple[str, ...]
+    required: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         named = [*self.key, *self.update]
@@ -77,12 +81,14 @@ PAGE_VIEW_COUNTS = TableSpec(
     schema(window_start=TIME, window_end=TIME, page_url=TEXT, view_count=COUNT),
     key=("window_start", "page_url"),
     update=("window_end", "view_count"),
+    required=("window_end",),
 )
 ACTIVE_USERS = TableSpec(
     "active_users",
     schema(window_start=TIME, window_end=TIME, active_user_count=COUNT),
     key=("window_start",),
     update=("window_end", "active_user_count"),
+    required=("window_end",),
 )
 USER_SESSIONS = TableSpec(
     "user_sessions",
