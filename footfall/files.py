@@ -101,9 +101,6 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
-    def size(self, name: str = "") -> int:
-        return self._fs.getContentSummary(self._at(name)).getLength()
-
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
@@ -114,12 +111,23 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that a pattern such as `*/part-*` matches."""
+        found, depth = self._fs.globStatus(self._at(pattern)) or [], pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def reserve(self, label: str) -> str:
         """A new name that nobody else has used, to write to and perhaps to `discard` later."""
         name = unique_name(label)
         self._reserved.add(name)
         return name
 
+    def create_reserved(self, name: str) -> None:
+        """Create a folder that can be discarded later. One that exists already cannot."""
+        if not self.exists(name):
+            self.create(name)
+            self._reserved.add(name)
+
     def discard(self, name: str) -> None:
         """Remove what was written under a name that this very object reserved. Other names are left alone."""
         if name in self._reserved:

@@ -7,7 +7,6 @@ as its own rows and not as much as the table. A table has one writer at a time a
 
 from __future__ import annotations
 
-import json
 import time
 from collections import deque
 from dataclasses import asdict, dataclass, field
@@ -22,22 +21,27 @@ from footfall.files import Folder
 from footfall.model import TableSpec
 from footfall.operators.groups import latest_per_key
 from footfall.sinks.upsert import Batch, KeyedTable
+from footfall.versions import Versions
 
 # This many parts of similar size are merged into one.
 MERGE_WIDTH = 10
 # How long a part stays readable after it was merged or replaced, for queries that are still running on it.
 RETENTION = timedelta(hours=6)
-_VERSIONS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The table's parts with their row counts, oldest first, and the last batch taken from each stream."""
+    """The table's parts with their row counts, oldest first, and the last batch taken from each stream.
+
+    `retired` are the parts that left the table with this version, at `written_at` seconds since 1970.
+    """
 
     number: int = -1
     parts: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     note: int | None = None
+    retired: list[str] = field(default_factory=list)
+    written_at: float = 0.0
 
 
 class ParquetLog:
@@ -45,8 +49,9 @@ class ParquetLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, retention: timedelta = RETENTION):
         self._spark, self._folder, self._schema, self._retention = spark, Folder(spark, path), schema, retention
-        self._version: _Version | None = None
-        self._retired: deque[tuple[float, str]] = deque()
+        self._versions, self._version = Versions(self._folder, "_versions"), _Version()
+        self._unexpired: deque[_Version] = deque()
+        self._groups_with_leftovers: set[str] = set()
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
@@ -62,6 +67,9 @@ class ParquetLog:
         """The number that the last `replace` stored along with its rows."""
         return self._current().note
 
+    def has_taken(self, batch: Batch) -> bool:
+        return batch.number <= self._current().last_batches.get(batch.stream, -1)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless `batch` has been taken before."""
         if self._is_repeat(rows, batch):
@@ -87,6 +95,20 @@ class ParquetLog:
             merged = self._write(self._scan([name for name, _ in parts[keep:]]))
             self._commit({**dict(parts[:keep]), **merged}, None, self.note)
 
+    def expired(self) -> list[str]:
+        """The paths of parts and of folders of versions that no reader has needed for the time of retention.
+
+        A writer removes such files only if it wrote them itself. These are what earlier writers have left.
+        """
+        names, newest_group = {}, self._versions.group_of(self._current().number)
+        for number in self._versions.numbers():
+            version, group = _Version(**self._versions.read(number)), self._versions.group_of(number)
+            if not self._has_expired(version):
+                names.pop(group, None)
+                break
+            names |= dict.fromkeys([*version.retired, group])
+        return [self._folder / name for name in names if name != newest_group and self._folder.exists(name)]
+
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.union, parts)
 
@@ -98,7 +120,7 @@ class ParquetLog:
         return parts[0] if len(parts) == 1 else self._combine(parts)
 
     def _is_repeat(self, rows: DataFrame, batch: Batch | None) -> bool:
-        if batch is None or batch.number > self._current().last_batches.get(batch.stream, -1):
+        if batch is None or not self.has_taken(batch):
             return False
         # The stream saves its state as a side effect of computing the batch, so that must still happen.
         rows.write.format("noop").mode("append").save()
@@ -114,36 +136,33 @@ class ParquetLog:
         return {name: written.get["rows"]}
 
     def _commit(self, parts: dict[str, int], batch: Batch | None, note: int | None) -> None:
-        before = self._version or self._current()
+        before = self._version if self._version.number >= 0 else self._current()
         last_batches = {**before.last_batches, **dict([batch] if batch else [])}
-        version = _Version(before.number + 1, parts, last_batches, note)
-        self._folder.write_text(_version_file(version.number), json.dumps(asdict(version)))
+        retired = [name for name in before.parts if name not in parts]
+        version = _Version(before.number + 1, parts, last_batches, note, retired, time.time())
+        self._versions.write(version.number, asdict(version))
         self._version = version
-
-        now = time.monotonic()
-        self._retired.extend((now, name) for name in before.parts if name not in parts)
-        while self._retired and now - self._retired[0][0] >= self._retention.total_seconds():
-            self._folder.discard(self._retired.popleft()[1])
+        self._unexpired.append(version)
+        while self._unexpired and self._has_expired(self._unexpired[0]):
+            self._expire(self._unexpired.popleft())
+
+    def _has_expired(self, version: _Version) -> bool:
+        return time.time() - version.written_at >= self._retention.total_seconds()
+
+    def _expire(self, version: _Version) -> None:
+        """Remove this writer's parts that a version retired, and its group of versions that it came after."""
+        group, previous_group = (self._versions.group_of(version.number - back) for back in (0, 1))
+        for part in version.retired:
+            self._folder.discard(part)
+            if self._folder.exists(part):
+                self._groups_with_leftovers.add(group)
+        if previous_group != group and previous_group not in self._groups_with_leftovers:
+            self._folder.discard(previous_group)
 
     def _current(self) -> _Version:
-        known = self._version or _Version()
-        number = known.number if self._version else self._last_listed()
-        while self._folder.exists(_version_file(number + 1)):
-            number += 1
-        if number != known.number:
-            known = _Version(**json.loads(self._folder.read_text(_version_file(number))))
-        self._version = known
-        return known
-
-    def _last_listed(self) -> int:
-        for group in reversed(self._folder.children("_versions")):
-            if files := self._folder.children(f"_versions/{group}"):
-                return int(files[-1].removesuffix(".json"))
-        return -1
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number // _VERSIONS_PER_FOLDER:09d}/{number:012d}.json"
+        if (number := self._versions.newest()) != self._version.number:
+            self._version = _Version(**self._versions.read(number))
+        return self._version
 
 
 class ParquetTable(ParquetLog, KeyedTable):

@@ -93,7 +93,7 @@ def test_a_restart_repeats_the_unfinished_batch_and_no_other(spark, odd_data, ca
 
 
 def test_odd_keys_microseconds_and_nulls_survive(spark, open_table):
-    users = ["", " ", "ann", "ann ", "Ann", "é", "é", "'; --\"\\\n\U0001f600", "x" * 9000]
+    users = ["", " ", "ann", "ann ", "Ann", "é", "é", "'; --\"\\\n\U0001f600", "x" * 90_000]
     rows = [(user, at("02:30:00.000001", "2024-03-10"), None, -30) for user in users]
     table = open_table(USER_SESSIONS)
     table.upsert(frame(spark, [("ann", at("09:00"), at("09:01"), 60)], USER_SESSIONS.schema))
@@ -131,6 +131,30 @@ def test_a_writer_removes_only_the_parts_that_it_wrote(spark, tmp_path, pages):
     assert_rows(spark.read.parquet(str(tmp_path / "part-*")).select("url"), [("/earlier",), ("/current",)])
 
 
+def test_what_earlier_writers_left_is_listed_once_it_has_expired(spark, tmp_path, pages):
+    for url in ("/first", "/second", "/current"):
+        ParquetLog(spark, str(tmp_path), PAGES.schema).replace(pages((url, 1)))
+    assert ParquetLog(spark, str(tmp_path), PAGES.schema).expired() == []
+    expired = ParquetLog(spark, str(tmp_path), PAGES.schema, retention=timedelta(0)).expired()
+    assert_rows(spark.read.parquet(*expired).select("url"), [("/first",), ("/second",)])
+
+
+def test_a_writer_prunes_its_old_versions_and_readers_keep_up(spark, tmp_path, pages, monkeypatch):
+    monkeypatch.setattr("footfall.versions.VERSIONS_PER_GROUP", 2)
+    earlier, later = (ParquetLog(spark, str(tmp_path), PAGES.schema, retention=timedelta(0)) for _ in range(2))
+    for number, writer in enumerate([earlier] * 2 + [later] * 7):
+        writer.replace(pages(("/a", number)))
+    assert sorted(int(file.stem) for file in tmp_path.glob("_versions/*/*.json")) == [0, 1, 2, 3, 8]
+    assert sorted(Path(path).name[:5] for path in later.expired()) == ["00000", "00000", "part-"]
+    assert_rows(earlier.read(), [("/a", 8, None)])
+
+
+def test_the_database_refuses_a_window_without_an_end(spark, database):
+    table = DatabaseTable(spark, database, ACTIVE_USERS)
+    with pytest.raises(Exception, match="window_end.*NULL"):
+        table.upsert(frame(spark, [(at("10:00"), None, 1)], ACTIVE_USERS.schema))
+
+
 def test_an_existing_table_keyed_by_its_text_is_used_as_it_is(spark, database, pages):
     columns = '"url" VARCHAR(99) PRIMARY KEY, "views" BIGINT CHECK ("views" >= 0), "source" VARCHAR(99)'
     database.execute(spark, f'CREATE TABLE "pages" ({columns})', "INSERT INTO \"pages\" VALUES ('/a', 1, 'old')")
