@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from footfall.files import Folder
 from footfall.model import EVENT_FIELDS, LAKE_SCHEMA
 from footfall.sinks.upsert import Batch
+from footfall.sources.lake import APPENDED_FILE, DATE_FOLDER, Appends
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -26,19 +27,23 @@ def write_compact_lake(events: DataFrame, path: str, max_rows_per_file: int = MA
     write_lake(events.repartitionByRange(*order).sortWithinPartitions(*order[:2]), path, max_rows_per_file)
 
 
-def append_to_lake(events: DataFrame, path: str, batch: Batch) -> None:
-    """Add a batch's files to the date folders of a plain lake, exactly once, leaving its other files alone.
+def append_to_lake(rows: DataFrame, path: str, batch: Batch) -> None:
+    """Add a batch to the date folders of a plain lake, exactly once, leaving its other files alone.
 
-    The batch is staged out of sight, a receipt records where, and the files are moved in. A repeat finds
-    the receipt and only moves what is still staged.
+    The rows are rebalanced by date first, so a quiet date gets one file and a busy one as many as its size
+    needs. Tasks write them in place, under names by which `read_lake` hides them until all are there.
     """
-    lake, receipt = Folder(events.sparkSession, path), f"_appended/{batch.stream}/{batch.number}"
-    if not lake.exists(receipt):
-        staged = lake.reserve("_staged")
-        write_lake(events, lake / staged)
-        lake.write_text(receipt, staged)
-    staged = lake.read_text(receipt)
-    for date in lake.children(staged):
-        for file in lake.children(f"{staged}/{date}"):
-            lake.move(f"{staged}/{date}/{file}", f"{date}/{file}")
-    lake.discard(staged)
+    lake = Folder(rows.sparkSession, path)
+    before = Appends.of(lake)
+    if batch.number <= before.last_batches.get(batch.stream, -1):
+        return
+    abandoned = [*before.abandoned, before.number] if before.is_open else before.abandoned
+    begun = before.advance(lake, is_open=True, abandoned=abandoned)
+    options = {"mapreduce.output.basename": f"{APPENDED_FILE}-{begun.number}", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
+    rows.hint("rebalance", "event_date").write.options(**options).parquet(path, "append", "event_date")
+    if before.is_open:
+        # What a failed attempt left is set aside for the sake of readers who go by the folders alone.
+        for number in abandoned:
+            for file in lake.matching(f"{DATE_FOLDER}*/{APPENDED_FILE}-{number}-*"):
+                lake.move(file, f"_abandoned/{file}")
+    begun.advance(lake, is_open=False, last_batches={**begun.last_batches, batch.stream: batch.number})

@@ -2,34 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.files import Folder
 from footfall.model import LAKE_SCHEMA
+from footfall.versions import Versions
 
-_DATE_FOLDER = "event_date="
+DATE_FOLDER = "event_date="
+APPENDED_FILE = "appended"
 
+_APPEND_LOG = "_appends"
 
-def read_lake(spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
-    """The lake's events. With dates, both inclusive, only the folders between them are read.
 
-    The declared schema keeps `event_date` as text, which partition discovery would turn into a date.
+@dataclass(frozen=True)
+class Appends:
+    """How far the appends to a lake have come. Each takes one version to begin and one to finish.
+
+    Its files carry the number of the first in their names. `abandoned` appends never finished.
     """
-    reader = spark.read.schema(LAKE_SCHEMA)
+
+    number: int = -1
+    is_open: bool = False
+    abandoned: list[int] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, lake: Folder) -> Appends:
+        versions = Versions(lake, _APPEND_LOG)
+        return cls(**versions.read(number)) if (number := versions.newest()) >= 0 else cls()
+
+    def advance(self, lake: Folder, **changes: object) -> Appends:
+        """Record the next version."""
+        following = replace(self, number=self.number + 1, **changes)
+        Versions(lake, _APPEND_LOG).write(following.number, asdict(following))
+        return following
+
+    def is_finished_file(self) -> Column:
+        """Spark applies this to the listed files, before it opens any."""
+        begun = F.regexp_extract("_metadata.file_name", rf"^{APPENDED_FILE}-(\d+)-", 1).try_cast("long")
+        return begun.isNull() | ((begun < self.number) & ~begun.isin(self.abandoned))
+
+
+def read_lake(spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
+    """The lake's events. With dates, both inclusive, only the folders between them are read."""
     if first_date is None and last_date is None:
-        return reader.parquet(path)
+        return read_by_date(spark, path, LAKE_SCHEMA)
     first_date, last_date = first_date or "0000-01-01", last_date or "9999-12-31"
-    folders = _folders_between(Folder(spark, path), first_date, last_date)
-    events = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
+    events = _scan(spark, path, LAKE_SCHEMA, lambda date: first_date <= date <= last_date)
     return events.where(F.col("event_date").between(first_date, last_date))
 
 
-def _folders_between(lake: Folder, first_date: str, last_date: str) -> list[str]:
-    """Naming the folders spares Spark from listing all files before it prunes. A stream's log needs no listing."""
-    if lake.has_stream_log:
-        return []
-    names = (name for name in lake.children() if name.startswith(_DATE_FOLDER))
-    return [lake / name for name in names if first_date <= unquote(name.removeprefix(_DATE_FOLDER)) <= last_date]
+def read_by_date(spark: SparkSession, path: str, schema: StructType, dates: Collection[str] | None = None) -> DataFrame:
+    """Any table that is laid out as the lake is: all of it, or only the folders of some `dates`."""
+    if dates is None:
+        return _scan(spark, path, schema)
+    return _scan(spark, path, schema, dates.__contains__).where(F.col("event_date").isin(list(dates)))
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    """The finished batches' rows of the `wanted` dates, and perhaps of others.
+
+    Naming the folders spares Spark from listing all files before it prunes; a stream's log needs no listing.
+    The declared schema keeps `event_date` as text, which partition discovery would turn into a date.
+    """
+    lake, reader = Folder(spark, path), spark.read.schema(schema)
+    appends = Appends.of(lake)
+    names = lake.children() if wanted and not lake.has_stream_log else []
+    dated = (name for name in names if name.startswith(DATE_FOLDER))
+    folders = [lake / name for name in dated if wanted(unquote(name.removeprefix(DATE_FOLDER)))]
+    rows = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
+    return rows.where(appends.is_finished_file()) if appends.number >= 0 else rows

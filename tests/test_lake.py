@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.files import Folder
 from footfall.operators.archive import clean
 from footfall.plans.lake import (
     LAKE_TOPIC_DIFFERENCES_SQL,
@@ -17,7 +16,7 @@ from footfall.plans.lake import (
 from footfall.sinks.lake import append_to_lake, write_compact_lake, write_lake
 from footfall.sinks.upsert import Batch
 from footfall.sources.exports import Exports
-from footfall.sources.lake import read_lake
+from footfall.sources.lake import Appends, read_lake
 from footfall.streaming.relay import LAKE_OUTPUT, start_lake
 from footfall.streaming.runner import Runner
 from tests.support import assert_rows, at, events, plan_of, rows_of, run_sql, view
@@ -65,22 +64,32 @@ def test_readers_do_not_see_the_files_of_an_unfinished_batch(spark, feed):
         assert_rows(read_lake(spark, feed.path(LAKE_OUTPUT), last_date=last_date), [filed("2024-01-01")])
 
 
-def test_an_append_that_broke_off_is_completed_without_repeats(spark, tmp_path, monkeypatch):
+def test_an_append_that_broke_off_is_hidden_and_then_completed_without_repeats(spark, tmp_path, monkeypatch):
     path, old, new = str(tmp_path / "lake"), filed("2024-01-01"), [filed("2024-01-01"), filed("2024-01-02")]
     write_lake(events(spark, old), path)
-    move = Folder.move
+    advance = Appends.advance
 
-    def fail_on_second_date(folder, source, target):
-        if target.startswith("event_date=2024-01-02"):
+    def fail_to_finish(appends, lake, **changes):
+        if not changes["is_open"]:
             raise OSError("made-up outage")
-        move(folder, source, target)
+        return advance(appends, lake, **changes)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "move", fail_on_second_date)
-        append_to_lake(events(spark, *new), path, Batch("stream", 0))
+        patch.setattr(Appends, "advance", fail_to_finish)
+        append_to_lake(events(spark, new[0]), path, Batch("stream", 0))
+    assert spark.read.parquet(path).count() == 2
+    for last_date in (None, "2024-01-01"):
+        assert_rows(read_lake(spark, path, last_date=last_date), [old])
     for _ in range(2):
         append_to_lake(events(spark, *new), path, Batch("stream", 0))
         assert_rows(read_lake(spark, path), [old, *new])
+        assert spark.read.parquet(path).count() == 3
+
+
+def test_a_small_batch_from_many_tasks_adds_one_file_per_date(spark, tmp_path):
+    rows = events(spark, *(filed(f"2024-01-0{1 + number % 3}") for number in range(300)))
+    append_to_lake(rows.repartition(20), str(tmp_path), Batch("stream", 0))
+    assert len(list(tmp_path.glob("event_date=*/*.parquet"))) == 3
 
 
 def test_catching_up_again_adds_nothing(spark, odd_data, tmp_path):
