@@ -15,7 +15,7 @@ from footfall.plans.workspace import Workspace
 from footfall.sinks.quarantine import write_triage
 from footfall.sources.exports import Exports
 from footfall.sources.topics import FolderTopic
-from footfall.streaming.distinct import first_deliveries
+from footfall.streaming.distinct import read_deliveries, start_first_deliveries
 from footfall.streaming.relay import ENRICHED_OUTPUT, start_enriched_topic, start_publishing
 from footfall.streaming.runner import await_all
 
@@ -119,7 +119,9 @@ SELECT message_id, event_time, user_id, page_url, event_type, processing_time FR
 def stream_dedupe_enriched(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Consume the at-least-once enriched topic into a table that holds each event exactly once."""
     events = codec.decode_enriched(Exports(spark, data_dir).enriched_topic().stream(spark))
-    return _drain(first_deliveries(events), Workspace(spark, home), "distinct_events")
+    workspace, name = Workspace(spark, home), "distinct_events"
+    await_all([start_first_deliveries(workspace.runner(), name, events, workspace.path(name))])
+    return read_deliveries(spark, workspace.path(name))
 
 
 def _drain(stream: DataFrame, workspace: Workspace, name: str) -> DataFrame:

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from footfall.files import Folder, staged
 from footfall.functions.events import has
-from footfall.functions.times import interval
-from footfall.model import EVENT_FIELDS
+from footfall.functions.times import date_key
+from footfall.model import EVENT_FIELDS, LAKE_SCHEMA, TIME, schema
+from footfall.sinks.lake import append_to_lake
+from footfall.sinks.upsert import Batch
+from footfall.sources.lake import read_by_date
+from footfall.streaming.runner import Runner
+
+_DELIVERED = StructType([*LAKE_SCHEMA, *schema(processing_time=TIME)])
 
 
 def thin_copies(stream: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
@@ -33,13 +42,32 @@ def thin_copies(stream: DataFrame, key: Sequence[str], greatest: Sequence[str] =
     return selected.mapInArrow(merge, selected.schema)
 
 
-def first_deliveries(enriched: DataFrame, remember_for: timedelta | None = None) -> DataFrame:
-    """Each timed event of the decoded enriched stream once, with the `processing_time` of one of its copies.
+def start_first_deliveries(runner: Runner, name: str, enriched: DataFrame, path: str) -> StreamingQuery:
+    """Write each timed event of the decoded enriched stream once, into a folder per date below `path`.
 
-    By default every event is remembered for good, so copies are recognised however late they come. With
-    `remember_for`, state is bounded, and events further than that behind the newest one are dropped.
+    The output itself is the memory, so copies are recognised however late they come and the stream has no state.
     """
-    events = thin_copies(enriched.where(has("event_time")), EVENT_FIELDS, greatest=["processing_time"])
-    if remember_for is not None:
-        events = events.withWatermark("event_time", interval(remember_for))
-    return events.dropDuplicates(list(EVENT_FIELDS))
+    Folder(runner.spark, path).create()
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        with staged(rows) as arrived:
+            append_to_lake(unseen_events(arrived, path), path, batch)
+
+    return runner.each_batch(name, enriched, deliver, "append")
+
+
+def unseen_events(enriched: DataFrame, path: str) -> DataFrame:
+    """The distinct timed events that are not at `path` yet, each with its latest `processing_time` and its date.
+
+    Only the folders of their own dates are read. Those dates are collected; the calendar bounds their number.
+    """
+    dated = enriched.where(has("event_time")).withColumn("event_date", date_key("event_time"))
+    dates = {date for (date,) in dated.select("event_date").distinct().collect()}
+    delivered = read_by_date(enriched.sparkSession, path, _DELIVERED, dates)
+    events = dated.groupBy(*EVENT_FIELDS, "event_date").agg(F.max("processing_time").alias("processing_time"))
+    return events.join(delivered, [events[field].eqNullSafe(delivered[field]) for field in EVENT_FIELDS], "anti")
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The events that `start_first_deliveries` has written."""
+    return read_by_date(spark, path, _DELIVERED).drop("event_date")
