@@ -8,16 +8,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.files import staged
 from footfall.model import BASKET_PAGE, PAYMENT_PAGE, USER_SESSIONS
 from footfall.operators.codec import decode_enriched, decode_events, mentioning
-from footfall.operators.visits import with_duration
 from footfall.plans.shared_sql import ACTIVITY, ENRICHED, MARKERS, SESSIONS, VISITS, watermark
 from footfall.plans.workspace import RESTART_AT, Workspace
+from footfall.sinks.upsert import Batch
 from footfall.sources.exports import Exports
 from footfall.streaming.baskets import abandoned_baskets, baskets_and_payments
 from footfall.streaming.runner import await_all
 from footfall.streaming.sessions import start_latest_sessions, track_sessions
-from footfall.streaming.visits import visit_totals
+from footfall.streaming.visits import visit_report, visit_totals
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -85,7 +86,12 @@ def _final_and_pending(
     """
     runner, columns = workspace.runner(), report(totals).schema
     final, pending = workspace.log(name, columns), workspace.log(f"{name}_pending", columns)
-    await_all([runner.each_batch(name, totals, lambda rows, batch: final.append(report(rows), batch), "append")])
+
+    def keep_final(rows: DataFrame, batch: Batch) -> None:
+        with staged(rows) as finished:
+            final.append(report(finished), batch)
+
+    await_all([runner.each_batch(name, totals, keep_final, "append")])
     if not final.is_new:
         pending.replace(report(runner.unfinished(name, totals)))
     return final.read().union(pending.read())
@@ -94,7 +100,7 @@ def _final_and_pending(
 def stream_inactivity_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Group each user's events into visits that end after 15 minutes of silence, open ones included."""
     events = decode_events(Exports(spark, data_dir).activity_topic().stream(spark))
-    return _final_and_pending(Workspace(spark, home), "visits", visit_totals(events), with_duration)
+    return _final_and_pending(Workspace(spark, home), "visits", visit_totals(events), visit_report)
 
 
 BACKLOG_VISITS_SQL = f"WITH {ACTIVITY}, {VISITS} SELECT * FROM visits"

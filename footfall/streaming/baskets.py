@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import has, is_view_of
 from footfall.functions.times import interval, shift
 from footfall.model import BASKET_PAGE, LATENESS, PAYMENT_PAGE
-from footfall.streaming.windows import allow_lateness
+from footfall.streaming.windows import allow_lateness, true_times
 
 PAYMENT_WAIT = timedelta(minutes=15)
 
+_SALTS = 16
+
 
 def baskets_and_payments(
     events: DataFrame, wait: timedelta = PAYMENT_WAIT, lateness: timedelta = LATENESS
@@ -45,13 +47,16 @@ def baskets_and_payments(
 
 
 def abandoned_baskets(totals: DataFrame, wait: timedelta = PAYMENT_WAIT) -> DataFrame:
-    """The basket views without a payment view among whole windows of `baskets_and_payments`."""
-    same_slice = Window.partitionBy("user_id", "window")
-    is_served = (F.max("last_payment").over(same_slice) >= F.col("basket_time")) | (
-        F.min("next_payment").over(same_slice) <= shift("basket_time", wait)
-    )
-    return (
-        totals.withColumn("is_served", F.coalesce(is_served, F.lit(False)))
-        .where(has("basket_time") & ~F.col("is_served"))
-        .select("user_id", "basket_time")
+    """The basket views without a payment view among whole windows of `baskets_and_payments`.
+
+    A slice has a single row of payments. It is offered to its baskets under several salts, so that the
+    baskets of one busy user are joined by many tasks. `totals` is read twice.
+    """
+    baskets = totals.where(has("basket_time")).select(
+        "user_id", "window", "basket_time", F.pmod(F.hash("basket_time"), F.lit(_SALTS)).alias("salt")
     )
+    payments = totals.where(~has("basket_time")).drop("basket_time")
+    offers = payments.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    is_served = (F.col("last_payment") >= F.col("basket_time")) | (F.col("next_payment") <= shift("basket_time", wait))
+    abandoned = baskets.join(offers, ["user_id", "window", "salt"], "left").where(~is_served.eqNullSafe(True))
+    return true_times(abandoned.select("user_id", "basket_time"))

@@ -16,7 +16,7 @@ from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, COUNT, LATENESS, TEXT, T
 from footfall.operators.traffic import page_view_counts, rank_pages
 from footfall.sinks.upsert import Batch, KeyedTable
 from footfall.streaming.runner import Runner
-from footfall.streaming.windows import timely_views
+from footfall.streaming.windows import timely_views, true_times
 
 TOP_PAGES = TableSpec(
     "top_pages",
@@ -48,4 +48,4 @@ def start_leaderboard(
             table.upsert(rank_pages(contenders, "window_start", places), batch=batch)
 
     counts = page_view_counts(timely_views(messages, lateness).where(has("page_url")), ACTIVE_WINDOW, ACTIVE_SLIDE)
-    return runner.each_batch(table.spec.name, counts, rerank)
+    return runner.each_batch(table.spec.name, true_times(counts), rerank)

@@ -24,12 +24,17 @@ from footfall.operators.sessions import MARKER_FIELDS, deadline, fill_timeouts,
 from footfall.sinks.parquet import ParquetLog
 from footfall.sinks.upsert import Batch, KeyedTable
 from footfall.streaming.runner import Runner
-from footfall.streaming.windows import allow_lateness
+from footfall.streaming.windows import allow_lateness, true_times
 
 # What a batch leaves behind: the sessions that it finished, and the open ones, which have an `open_until`.
 _LEDGER = StructType([*USER_SESSIONS.schema, *schema(open_until=TIME)])
 
 
+def session_ledger(runner: Runner, name: str) -> ParquetLog:
+    """The sessions that the last batch of a query left. Only that query reads them, so none are retained."""
+    return ParquetLog(runner.spark, f"{runner.checkpoint(name)}/ledger", _LEDGER, retention=timedelta(0))
+
+
 def track_sessions(
     runner: Runner,
     name: str,
@@ -43,49 +48,51 @@ def track_sessions(
     Open starts are kept in the query's checkpoint, and nothing is kept for other users. After a failure
     the same batch is delivered again with the same sessions.
     """
-    ledger = ParquetLog(runner.spark, f"{runner.checkpoint(name)}/ledger", _LEDGER, retention=timedelta(0))
+    ledger = session_ledger(runner, name)
 
     def advance(rows: DataFrame, batch: Batch) -> None:
         # The ledger's note is the newest marker time so far, since Spark does not tell a sink its watermark.
         newest_before, seen = instant(ledger.note), Observation()
         newest = F.unix_micros(F.greatest(F.max("event_time"), newest_before))
-        with staged(rows.observe(seen, newest.alias("newest"))) as arrived:
-            still_open = ledger.read().where(has("open_until"))
-            sessions = apply_markers(still_open, arrived, watermark(newest_before, lateness), timeout)
-            ledger.replace(sessions, batch, note=seen.get["newest"])
+        still_open, now = ledger.read().where(has("open_until")), watermark(newest_before, lateness)
+        with staged(rows.observe(seen, newest.alias("newest"), F.count("*").alias("markers"))) as arrived:
+            if seen.get["markers"]:
+                still_open = apply_markers(still_open, arrived, now, timeout)
+            elif not ledger.has_taken(batch) and still_open.where(_is_due(now)).isEmpty():
+                return
+            open_until = F.when(_is_due(now), None).otherwise(F.col("open_until"))
+            ledger.replace(still_open.withColumn("open_until", open_until), batch, note=seen.get["newest"])
         finished = ledger.read().where(~has("open_until")).drop("open_until")
         deliver(fill_timeouts(finished, timeout), batch)
 
     events = decode_events(mentioning(messages, *MARKER_TYPES))
     # In update mode this emits each distinct marker of a batch once, unless it is behind the watermark.
     timely = allow_lateness(markers(events), lateness).groupBy(*MARKER_FIELDS).count()
-    return runner.each_batch(name, timely.drop("count"), advance)
+    return runner.each_batch(name, true_times(timely.drop("count")), advance)
+
+
+def _is_due(now: Column) -> Column:
+    return now > F.col("open_until")
 
 
 def apply_markers(still_open: DataFrame, arrived: DataFrame, now: Column, timeout: timedelta) -> DataFrame:
-    """The ledger after a batch of distinct markers, given the open sessions before it and the watermark."""
-    senders = arrived.groupBy("user_id").agg(
-        F.lit(True).alias("has_markers"),
-        F.min(F.when(~F.col("is_end"), F.col("event_time"))).alias("first_start"),
-    )
+    """The ledger after a batch of distinct markers, given the open sessions before it and the watermark.
+
+    Only users who sent a marker have their timeline sorted. The open sessions of all others pass by.
+    """
+    senders = arrived.groupBy("user_id").agg(F.min(F.when(~F.col("is_end"), F.col("event_time"))).alias("first_start"))
     # A new start replaces the open one even if its time is earlier. Otherwise the open start takes its
     # place among the new markers, where it pairs with the first end that is not older than itself.
     is_replaced = F.coalesce(F.col("first_start") <= F.col("session_start_time"), F.lit(False))
     carried = (
-        still_open.join(senders, "user_id", "left")
+        still_open.join(senders, "user_id")
         .where(~is_replaced)
-        .select(
-            "user_id",
-            F.col("session_start_time").alias("event_time"),
-            F.lit(False).alias("is_end"),
-            F.when(~has("has_markers"), F.col("open_until")).alias("open_until"),
-        )
+        .select("user_id", F.col("session_start_time").alias("event_time"), F.lit(False).alias("is_end"))
     )
     # Any marker of a user sets the timer anew, and never behind the watermark, so it outlives this batch.
-    open_until = F.coalesce("open_until", F.greatest(deadline(timeout), now))
-    is_over = has("session_end_time") | (now > open_until)
-    sessions = pair_markers(arrived.unionByName(carried, allowMissingColumns=True))
-    return sessions.withColumn("open_until", F.when(is_over, None).otherwise(open_until))
+    open_until = F.when(~has("session_end_time"), F.greatest(deadline(timeout), now))
+    touched = pair_markers(arrived.unionByName(carried)).withColumn("open_until", open_until)
+    return touched.unionByName(still_open.join(senders, "user_id", "anti"))
 
 
 def start_latest_sessions(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from footfall.functions.events import has
 from footfall.functions.times import interval
 from footfall.model import LATENESS, VISIT_GAP
-from footfall.streaming.windows import allow_lateness
+from footfall.operators.visits import with_duration
+from footfall.streaming.windows import allow_lateness, true_times
 
 
 def visit_totals(events: DataFrame, gap: timedelta = VISIT_GAP, lateness: timedelta = LATENESS) -> DataFrame:
@@ -27,3 +28,8 @@ def visit_totals(events: DataFrame, gap: timedelta = VISIT_GAP, lateness: timede
             F.count("*").alias("event_count"),
         )
     )
+
+
+def visit_report(totals: DataFrame) -> DataFrame:
+    """The visits that rows of `visit_totals` stand for."""
+    return with_duration(true_times(totals))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import has, is_view
-from footfall.functions.times import bucket, interval, window_bounds
+from footfall.functions.times import bucket, interval, shift, window_bounds
 from footfall.model import ACTIVE_SLIDE, ACTIVE_WINDOW, COUNT, LATENESS, PAGE_VIEW, TEXT, TIME, TableSpec, schema
 from footfall.operators.audience import active_users
 from footfall.operators.codec import decode_events, mentioning
@@ -30,10 +30,23 @@ USER_BURSTS = TableSpec(
     update=("event_count", "view_count"),
 )
 
+# Spark's watermark starts at 1970, which would make older events late from the first batch on. This lifts even
+# the year 0 above it, and whole days leave the windows aligned.
+_HEAD_START = timedelta(days=800_000)
+
 
 def allow_lateness(events: DataFrame, lateness: timedelta) -> DataFrame:
-    """The events that have a time, under a watermark that trails the newest of them by `lateness`."""
-    return events.where(has("event_time")).withWatermark("event_time", interval(lateness))
+    """The events that have a time, under a watermark that trails the newest of them by `lateness`.
+
+    Their `event_time` is moved far ahead, so whatever is derived from it has to go through `true_times`.
+    """
+    moved = events.where(has("event_time")).withColumn("event_time", shift("event_time", _HEAD_START))
+    return moved.withWatermark("event_time", interval(lateness))
+
+
+def true_times(results: DataFrame) -> DataFrame:
+    """Undo in every time column what `allow_lateness` did."""
+    return results.withColumns({f.name: shift(f.name, -_HEAD_START) for f in results.schema if f.dataType == TIME})
 
 
 def timely_views(messages: DataFrame, lateness: timedelta) -> DataFrame:
@@ -45,14 +58,14 @@ def start_page_views(
     runner: Runner, messages: DataFrame, table: KeyedTable, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Keep the views per minute and URL in a `PAGE_VIEW_COUNTS` table."""
-    return runner.upsert(page_view_counts(timely_views(messages, lateness)), table)
+    return runner.upsert(true_times(page_view_counts(timely_views(messages, lateness))), table)
 
 
 def start_active_users(
     runner: Runner, messages: DataFrame, table: KeyedTable, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
-    """Keep estimated users per sliding window in an `ACTIVE_USERS` table, with a few hundred bytes of state each."""
-    return runner.upsert(active_users(allow_lateness(decode_events(messages), lateness)), table)
+    """Keep estimated users per sliding window in an `ACTIVE_USERS` table, with a few kilobytes of state each."""
+    return runner.upsert(true_times(active_users(allow_lateness(decode_events(messages), lateness))), table)
 
 
 def start_exact_active_users(
@@ -72,7 +85,7 @@ def start_exact_active_users(
         .agg(F.count("user_id").alias("active_user_count"))
         .select(*window_bounds(), "active_user_count")
     )
-    return runner.upsert(counts, table)
+    return runner.upsert(true_times(counts), table)
 
 
 def start_user_bursts(
@@ -84,4 +97,4 @@ def start_user_bursts(
 ) -> StreamingQuery:
     """Keep an alert for every user and minute with at least `min_events` events in a `USER_BURSTS` table."""
     events = allow_lateness(decode_events(messages).where(has("user_id")), lateness)
-    return runner.upsert(bursts(events, min_events), table)
+    return runner.upsert(true_times(bursts(events, min_events)), table)

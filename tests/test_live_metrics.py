@@ -6,11 +6,14 @@ import pytest
 
 from footfall.functions.times import MINUTE
 from footfall.model import ACTIVE_USERS, PAGE_VIEW_COUNTS
+from footfall.operators.codec import decode_enriched
 from footfall.plans.messages import DECODED_ENRICHED_SQL, stream_dedupe_enriched
+from footfall.sinks.lake import append_to_lake
+from footfall.sinks.upsert import Batch
 from footfall.streaming import windows
-from footfall.streaming.distinct import thin_copies
+from footfall.streaming.distinct import read_deliveries, start_first_deliveries, thin_copies, unseen_events
 from footfall.streaming.leaderboard import TOP_PAGES, start_leaderboard
-from tests.support import assert_rows, at, click, rows_of, run_sql, view
+from tests.support import assert_rows, at, click, messages, payload, plan_of, rows_of, run_sql, view
 
 
 def views_in(table):
@@ -32,10 +35,11 @@ def test_only_views_move_the_page_view_watermark(feed):
     assert_rows(views_in(table), [(at("10:00"), 1)])
 
 
-def test_the_watermark_starts_at_1970_so_older_views_are_always_late(feed):
-    feed.send(*((at("10:00", day), "u", "/a", "page_view") for day in ("1969-12-31", "1970-01-01")))
+def test_no_view_of_the_first_batch_is_late_however_old(feed):
+    times = [at("10:00", day) for day in ("0001-01-02", "1969-12-31", "1970-01-01", "9999-12-30")]
+    feed.send(*((time, "u", "/a", "page_view") for time in times))
     table = feed.catch_up(windows.start_page_views, PAGE_VIEW_COUNTS, feed.topic)
-    assert_rows(views_in(table), [(at("10:00", "1970-01-01"), 1)])
+    assert_rows(views_in(table), [(time, 1) for time in times])
 
 
 def test_a_batch_writes_only_changed_totals_and_closed_minutes_leave_the_state(feed, caplog):
@@ -84,6 +88,21 @@ def test_copies_are_recognised_after_a_restart_however_late(spark, feed):
     assert_rows(delivered.drop("processing_time"), [first, second, view("23:00")])
 
 
+def test_deduplication_keeps_no_state_and_reads_only_the_dates_of_its_batch(spark, feed):
+    path, earlier = feed.path("distinct"), (at("10:00", "2023-05-05"), "u", "/a", "click")
+    query = start_first_deliveries(feed.replay_runner(), "distinct", decode_enriched(feed.stream()), path)
+    feed.process(query, [earlier, view("10:00")], [view("10:00"), view("10:01")])
+    assert not query.lastProgress.stateOperators
+    batch = decode_enriched(messages(spark, payload(view("10:01")), payload(view("10:02"))))
+    new = unseen_events(batch, path)
+    assert_rows(new.select("event_time"), [(at("10:02"),)])
+    assert all("2024-01-01" in file for file in new.inputFiles()) and "Arrow" not in plan_of(new)
+    for _ in range(2):
+        append_to_lake(new, path, Batch("other stream", 0))
+    delivered = read_deliveries(spark, path).drop("processing_time")
+    assert_rows(delivered, [earlier, view("10:00"), view("10:01"), view("10:02")])
+
+
 def test_each_enriched_event_is_delivered_once_as_one_of_its_copies(run_job, data_dir):
     copies = {row[1:] for row in rows_of(run_sql(data_dir, DECODED_ENRICHED_SQL)) if row[1]}
     delivered = run_job(stream_dedupe_enriched, data_dir)

@@ -6,11 +6,14 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, SECOND
 from footfall.model import USER_SESSIONS
 from footfall.plans.live_sessions import stream_abandoned_baskets, stream_inactivity_sessions, stream_session_history
 from footfall.plans.messages import DECODED_EVENTS_SQL
+from footfall.session import settings
+from footfall.streaming.baskets import abandoned_baskets, baskets_and_payments
 from footfall.streaming.runner import await_all
 from footfall.streaming.sessions import start_latest_sessions, track_sessions
 from tests.support import assert_rows, at, end, exported, rows_of, run_sql, session, start, tick, view
@@ -138,3 +141,21 @@ def test_a_payment_after_a_restart_serves_a_waiting_basket(spark, feed):
     feed.send(view("10:15", "/pay"))
     abandoned = stream_abandoned_baskets(spark, feed.data_dir, feed.home)
     assert_rows(abandoned, [("u", at("09:00")), ("u", at("09:59:59.999999"))])
+
+
+def test_a_session_that_starts_at_the_epoch_is_stored(feed):
+    first, last = at("00:00", "1970-01-01"), at("00:01", "1970-01-01")
+    feed.send((first, "u", None, "session_start"), (last, "u", None, "session_end"))
+    assert_rows(feed.catch_up(start_latest_sessions, USER_SESSIONS, feed.topic).read(), [("u", first, last, 60)])
+
+
+def test_ten_minutes_of_one_users_baskets_are_spread_over_the_tasks(spark):
+    views = spark.range(30_000).selectExpr(
+        "timestamp_millis(id * 20) AS event_time",
+        "if(id >= 0, 'robot', NULL) AS user_id",
+        "if(id = 9999, '/pay', '/basket') AS page_url",
+        "'page_view' AS event_type",
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = abandoned_baskets(baskets_and_payments(views)).select(F.spark_partition_id()).toArrow()[0]
+    assert len(tasks) == 20_000 and tasks.to_pandas().value_counts().max() < len(tasks) / 3
