@@ -51,6 +51,12 @@ def _backfill(spark: SparkSession, home: str, since: date) -> None:
     _app(spark, home).backfill(since)
 
 
+def _expired(spark: SparkSession, home: str) -> None:
+    """List the folders that earlier launches have left behind and that can be deleted."""
+    for path in _app(spark, home).expired():
+        print(path)
+
+
 def _job(spark: SparkSession, job: Job, output: str | None, **arguments: object) -> None:
     """Run a ready-made job on a folder of exported tables."""
     result = job(spark, **arguments)
@@ -64,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("footfall", description=__doc__)
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in (("run", _run), ("status", _status), ("backfill", _backfill)):
+    for name, command in (("run", _run), ("status", _status), ("backfill", _backfill), ("expired", _expired)):
         on_app = commands.add_parser(name, help=command.__doc__)
         on_app.add_argument("home", help="shared folder for checkpoints and for outputs without another target")
         on_app.set_defaults(command=command)

@@ -67,9 +67,14 @@ def activity_stream_app_live(spark: SparkSession, data_dir: str, home: str | Non
 
     Where it names no broker, the recorded backlog is read instead and the job ends when that is done.
     Where it names no database, the serving tables are kept as Parquet.
+
+    Progress is saved in `home`, or else in the folder that `FOOTFALL_HOME` names, and every launch resumes
+    from it. With a broker, a database or a lake, which outlast the launch, one of the two is required.
     """
-    recorded = Exports(spark, data_dir).activity_topic()
+    recorded, home = Exports(spark, data_dir).activity_topic(), home or os.environ.get("FOOTFALL_HOME")
     config = AppConfig.from_environment(os.environ, Workspace(spark, home).home, recorded)
+    if not home and (config.source is not recorded or config.database or config.lake):
+        raise ValueError("Set FOOTFALL_HOME to a lasting folder, or every launch would process all messages again")
     app = ActivityApp(spark, config)
     app.run(every=None if config.source is recorded else POLL_INTERVAL)
     return app.summary()

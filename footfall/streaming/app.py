@@ -26,7 +26,7 @@ from footfall.sources.lake import read_lake
 from footfall.sources.topics import FolderTopic, KafkaTopic, Source, Topic
 from footfall.streaming.relay import ENRICHED_OUTPUT, LAKE_OUTPUT, start_enriched_topic, start_lake
 from footfall.streaming.runner import Runner, await_all
-from footfall.streaming.sessions import start_latest_sessions
+from footfall.streaming.sessions import session_ledger, start_latest_sessions
 from footfall.streaming.windows import start_active_users, start_page_views
 
 POLL_INTERVAL = timedelta(seconds=10)
@@ -89,8 +89,7 @@ class ActivityApp:
         config, lateness = self._config, self._config.lateness
         if config.source is None:
             raise ValueError("Set KAFKA_BOOTSTRAP_SERVERS, or name a folder of messages to read instead")
-        runner = Runner(self._spark, f"{config.home}/checkpoints", every)
-        messages = config.source.stream(self._spark)
+        runner, messages = self._runner(every), config.source.stream(self._spark)
         outputs = (
             lambda: start_latest_sessions(runner, messages, self.sessions, lateness, config.session_timeout),
             lambda: start_active_users(runner, messages, self.active_users, lateness),
@@ -145,6 +144,14 @@ class ActivityApp:
         ]
         return reduce(DataFrame.union, summaries)
 
+    def expired(self) -> list[str]:
+        """The paths that earlier launches wrote and that nothing needs any more."""
+        tables = () if self._config.database else (self.page_views, self.active_users, self.sessions)
+        return [path for log in (*tables, session_ledger(self._runner(), USER_SESSIONS.name)) for path in log.expired()]
+
+    def _runner(self, every: timedelta | None = None) -> Runner:
+        return Runner(self._spark, f"{self._config.home}/checkpoints", every)
+
     def _table(self, spec: TableSpec) -> KeyedTable:
         if self._config.database:
             return DatabaseTable(self._spark, self._config.database, spec)

@@ -41,19 +41,25 @@ def spark():
 def no_outside_services():
     """Keep jobs away from any broker, database or lake that the developer's shell names."""
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("KAFKA_BOOTSTRAP_SERVERS", "DB_URL", "DB_NAME", "LAKE_PATH"):
+        for name in ("KAFKA_BOOTSTRAP_SERVERS", "DB_URL", "DB_NAME", "LAKE_PATH", "FOOTFALL_HOME"):
             patch.delenv(name, raising=False)
         yield
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.cli import main
 from footfall.operators.codec import decode_enriched
+from footfall.plans.application import activity_stream_app_live
 from footfall.plans.catalog import all_jobs
 from footfall.plans.messages import DECODED_EVENTS_SQL, stream_enriched_topic
 from footfall.sinks.database import Database
@@ -44,6 +45,27 @@ def test_outputs_resume_after_a_stop_and_a_backfill_adds_what_came_too_late(spar
     assert_rows(app.page_views.read().select("window_start", "view_count"), [(at("09:00"), 2), (at("10:00"), 2)])
 
 
+def test_the_live_job_resumes_from_the_home_in_its_environment(spark, feed, monkeypatch):
+    feed.send(view("10:00"), start("10:00"), end("10:01"))
+    monkeypatch.setenv("LAKE_PATH", feed.path("elsewhere"))
+    with pytest.raises(ValueError, match="FOOTFALL_HOME"):
+        activity_stream_app_live(spark, feed.data_dir)
+    monkeypatch.setenv("FOOTFALL_HOME", feed.home)
+    first = rows_of(activity_stream_app_live(spark, feed.data_dir))
+    assert [rows for _, rows, *_ in first] == [6, 3, 3, 1, 1]
+    assert_rows(activity_stream_app_live(spark, feed.data_dir), first)
+
+
+def test_the_command_line_lists_expired_parts(spark, tmp_path, monkeypatch, capsys):
+    table = ActivityApp(spark, AppConfig(str(tmp_path))).sessions
+    with monkeypatch.context() as long_ago:
+        long_ago.setattr("footfall.sinks.parquet.time", Mock(time=lambda: 0.0))
+        for seconds in (1, 2):
+            table.replace(frame(spark, [session("10:00", None, seconds)], table.spec.schema))
+    main(["expired", str(tmp_path)])
+    assert_rows(spark.read.parquet(*capsys.readouterr().out.split()), [session("10:00", None, 1)])
+
+
 def test_a_backfill_since_a_date_leaves_the_windows_that_began_before_it(spark, tmp_path):
     app = ActivityApp(spark, AppConfig(str(tmp_path)))
     misfiled = (at("23:59", "2023-12-31"), "v", "/a", "page_view", "2024-01-01")
