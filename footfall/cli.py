@@ -7,7 +7,7 @@ import atexit
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -20,7 +20,18 @@ from footfall.streaming.progress import progress_logged
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    _execute(_parser(), arguments)
+
+
+def run_one_of(jobs: Mapping[str, Job], description: str, arguments: Sequence[str] | None = None) -> None:
+    """A command line that offers nothing but `jobs`."""
+    parser = _with_settings(argparse.ArgumentParser(description=description))
+    _offer(parser, jobs)
+    _execute(parser, arguments)
+
+
+def _execute(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     command, spark = options.pop("command"), build_session(conf=dict(options.pop("conf")))
@@ -67,8 +78,7 @@ def _job(spark: SparkSession, job: Job, output: str | None, **arguments: object)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("footfall", description=__doc__)
-    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser = _with_settings(argparse.ArgumentParser("footfall", description=__doc__))
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in (("run", _run), ("status", _status), ("backfill", _backfill), ("expired", _expired)):
         on_app = commands.add_parser(name, help=command.__doc__)
@@ -83,12 +93,22 @@ def _parser() -> argparse.ArgumentParser:
     backfill = commands.choices["backfill"]
     backfill.add_argument("--since", type=date.fromisoformat, default=date.min, help="the first date to repair")
 
-    jobs = commands.add_parser("job", help=_job.__doc__).add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        _describe(jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__), job)
+    _offer(commands.add_parser("job", help=_job.__doc__), all_jobs())
     return parser
 
 
+def _with_settings(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    return parser
+
+
+def _offer(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        _describe(choices.add_parser(name, help=summary, description=job.__doc__), job)
+
+
 def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of a job's keyword parameters as an option of its default's type."""
     parser.set_defaults(command=_job, job=job)
