@@ -65,11 +65,12 @@ def decode(docs: DataFrame, ranks_file: str = RANKS_FILE) -> DataFrame:
     """
     ranks = _shared_ranks(docs, ranks_file)
 
-    def decode_block(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("binary")
+    def decode_lists(lists: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
         return pa.array([_decoded_or_none(codec, ids.values) for ids in lists], pa.binary())
 
-    return docs.withColumn("decoded", blockwise(decode_block, F.col("token_ids"), "binary"))
+    return docs.withColumn("decoded", decode_lists("token_ids"))
 
 
 class Encoded(NamedTuple):

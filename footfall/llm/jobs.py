@@ -18,7 +18,6 @@ from footfall.llm.licenses import scan_licenses
 from footfall.llm.line_dedup import drop_common_lines
 from footfall.llm.lm_scoring import score_documents
 from footfall.llm.quality import rate_quality
-from footfall.llm.tasks import blockwise
 from footfall.llm.token_counts import count_tokens
 
 # Weights at the start, middle and end of training. They average 3, 1 and 2: one fades, one grows and one is steady.
@@ -27,8 +26,8 @@ CURRICULUM = ((3.75, 3.0, 2.25), (0.25, 1.0, 1.75), (2.0, 2.0, 2.0))
 _LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
 def near_duplicate_components(
@@ -115,7 +114,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str = bpe.RAN
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        blockwise(_sha256_of_ids, F.col("token_ids"), "string").alias("ids_sha256"),
+        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

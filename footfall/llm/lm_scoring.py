@@ -7,6 +7,7 @@ reach, and runs through that part of the automaton once, from left to right.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +52,13 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
             words = model_words(block["text"])
             symbols = alphabet.value.spell(words)
             keys = distinct(np.concatenate([[START], *alphabet.value.ngrams(symbols, order)]))
-            word_keys, word_index = np.unique(words.hashes, return_inverse=True)
+            word_keys = distinct(words.hashes)
 
             def finish(entries: np.ndarray, word_entries: np.ndarray) -> dict:
                 present, n_tokens = entries["log_prob"] < 0, words.counts + 1
                 automaton = BackoffAutomaton(keys[present], entries[present], order, alphabet.value.bits)
                 counts = np.full(len(symbols), n_texts)
-                counts[symbols != END] = word_entries["count"][word_index]
+                counts[symbols != END] = word_entries["count"][pd.Index(word_keys).get_indexer(words.hashes)]
                 log_counts, rows = np.log10(counts + 1), owners(n_tokens)
                 weights = automaton.log_probabilities(symbols) + np.where(symbols == RARE, log_counts - log_rare, 0)
                 return {

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from footfall.session import settings
@@ -10,3 +13,14 @@ def any_table_size(request, spark):
     """Run a test once with tables that count as small, and once as if they were too large to broadcast."""
     with settings(spark, {"spark.footfall.maxBroadcastBytes": "0"} if request.param == "routed" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Runs a function of a session and a case for all cases at once, as each mostly waits for Spark's scheduler."""
+
+    def run(function: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+        with ThreadPoolExecutor() as pool:
+            return {case: pool.submit(function, spark.newSession(), case) for case in cases}
+
+    return run

@@ -16,6 +16,8 @@ from footfall.llm.size_aware import Work, candidate_pairs, cheapest_boundary
 from tests.llm.corpora import EXTRA, Doc, corpus, lowered, numbered, odd_docs, prose, words_of
 from tests.support import assert_rows, frame
 
+SETTINGS = [(3, 90, None), (5, 80, 0), (5, 80, 1000), (2, 70, 5), (1, 30, None)]
+
 
 def brute_force(docs: list[Doc], width: int, percent: int) -> list[tuple]:
     texts = [words_of(lowered(doc.text)) for doc in docs]
@@ -48,14 +50,25 @@ def run_of(first: int, last: int) -> str:
     return " ".join(f"n{number}" for number in range(first, last))
 
 
-@pytest.mark.parametrize(
-    ("width", "percent", "boundary"), [(3, 90, None), (5, 80, 0), (5, 80, 1000), (2, 70, 5), (1, 30, None)]
-)
-def test_components_are_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, boundary):
-    monkeypatch.setattr(size_aware, "_TILE", 4)
-    docs = [*numbered(variations(width, 350)), *odd_docs()]
-    rows = corpus(spark, docs, "set", "row_key", "n_shingles", "component_id")
-    assert_rows(near_duplicate_groups(rows, width, percent / 100, boundary), brute_force(docs, width, percent))
+def varied_docs(seed: int) -> list[Doc]:
+    return [*numbered(variations(seed, 350)), *odd_docs()]
+
+
+@pytest.fixture(scope="module")
+def joined(side_by_side):
+    def join(session, setting):
+        width, percent, boundary = setting
+        rows = corpus(session, varied_docs(width), "set", "row_key", "n_shingles", "component_id")
+        return near_duplicate_groups(rows, width, percent / 100, boundary).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(size_aware, "_TILE", 4)
+        return side_by_side(join, SETTINGS)
+
+
+@pytest.mark.parametrize(("width", "percent", "boundary"), SETTINGS)
+def test_components_are_those_of_comparing_all_pairs(joined, width, percent, boundary):
+    assert_rows(joined[width, percent, boundary].result(), brute_force(varied_docs(width), width, percent))
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):

@@ -8,29 +8,38 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.files import materialize
 from footfall.llm import jobs
+from footfall.llm.__main__ import main
+from footfall.plans.catalog import jobs_in
 from tests.llm.corpora import sample_docs, words_of
 from tests.llm.libraries import library_counts, library_ids
 from tests.support import assert_rows, rows_of, run_sql
 
-JOBS = [
-    jobs.near_duplicate_components,
-    jobs.quality_report,
-    jobs.line_dedup_report,
-    jobs.balanced_shards,
-    jobs.bpe_round_trip,
-    jobs.curriculum_mix,
-    jobs.license_report,
-    jobs.document_fingerprints,
-    jobs.held_out_scores,
-    jobs.token_count_report,
-]
+JOBS = list(jobs_in(jobs).values())
+
+
+@pytest.fixture(scope="module")
+def on_sample(side_by_side, sample_data):
+    results = side_by_side(lambda session, job: materialize(job(session, sample_data), "result"), JOBS)
+    return lambda job: results[job].result()
+
+
+@pytest.fixture(scope="module")
+def on_empty_table(side_by_side, sample_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("no_documents")
+    pq.write_table(pq.read_schema(f"{sample_data}/documents.parquet").empty_table(), folder / "documents.parquet")
+    return side_by_side(lambda session, job: job(session, str(folder)).collect(), JOBS)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_an_empty_table_gives_no_rows(spark, sample_data, tmp_path, job):
-    pq.write_table(pq.read_schema(f"{sample_data}/documents.parquet").empty_table(), tmp_path / "documents.parquet")
-    assert job(spark, str(tmp_path)).collect() == []
+def test_an_empty_table_gives_no_rows(on_empty_table, job):
+    assert on_empty_table[job].result() == []
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_document_gives_one_row(on_sample, sample_data, job):
+    assert_rows(on_sample(job).select("doc_id"), [(doc.doc_id,) for doc in sample_docs(sample_data)])
 
 
 @pytest.mark.parametrize(
@@ -38,34 +47,34 @@ def test_an_empty_table_gives_no_rows(spark, sample_data, tmp_path, job):
     [(jobs.near_duplicate_components, jobs.SHINGLE_COMPONENTS_SQL), (jobs.line_dedup_report, jobs.DROPPED_LINES_SQL)],
     ids=["components", "lines"],
 )
-def test_the_sample_matches_plain_sql(spark, sample_data, job, sql):
-    assert_rows(job(spark, sample_data), rows_of(run_sql(sample_data, sql)))
+def test_the_sample_matches_plain_sql(on_sample, sample_data, job, sql):
+    assert_rows(on_sample(job), rows_of(run_sql(sample_data, sql)))
 
 
-def test_the_digests_are_those_of_the_librarys_ids_and_of_the_texts(spark, sample_data):
+def test_the_digests_are_those_of_the_librarys_ids_and_of_the_texts(on_sample, sample_data):
     def digests(text: str) -> tuple:
         ids = library_ids(text)
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     expected = [(doc.doc_id, *digests(doc.text)) for doc in sample_docs(sample_data)]
-    assert_rows(jobs.bpe_round_trip(spark, sample_data), expected)
+    assert_rows(on_sample(jobs.bpe_round_trip), expected)
 
 
-def test_the_sample_has_the_librarys_token_counts(spark, sample_data):
+def test_the_sample_has_the_librarys_token_counts(on_sample, sample_data):
     expected = [(*row, row[-1] > 1024) for row in library_counts(sample_docs(sample_data))]
-    assert_rows(jobs.token_count_report(spark, sample_data), expected)
+    assert_rows(on_sample(jobs.token_count_report), expected)
 
 
-def test_the_sample_fills_sixteen_even_shards(spark, sample_data):
-    result, texts = jobs.balanced_shards(spark, sample_data), (doc[:2] for doc in sample_docs(sample_data))
+def test_the_sample_fills_sixteen_even_shards(on_sample, sample_data):
+    result, texts = on_sample(jobs.balanced_shards), (doc[:2] for doc in sample_docs(sample_data))
     expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts]
     assert_rows(result.select("doc_id", "size", "text_crc32"), expected)
     sizes = dict(rows_of(result.groupBy("shard").sum("size")))
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) < 1.01 * min(sizes.values())
 
 
-def test_the_sample_is_mixed_three_to_one_to_two(spark, sample_data):
+def test_the_sample_is_mixed_three_to_one_to_two(on_sample, sample_data):
     sizes, targets = Counter(), {}
     for doc in sample_docs(sample_data):
         sizes[doc.source] += len(words_of(doc.text))
@@ -74,19 +83,27 @@ def test_the_sample_is_mixed_three_to_one_to_two(spark, sample_data):
         open_weight = sum(weight for name, weight in weights.items() if name not in targets)
         left = 1.5 * sizes.total() - sum(targets.values())
         targets[source] = min(2.0 * sizes[source], left * weights[source] / open_weight)
-    result = jobs.curriculum_mix(spark, sample_data).select("source", "source_size", "target").distinct()
+    result = on_sample(jobs.curriculum_mix).select("source", "source_size", "target").distinct()
     assert_rows(result, [(source, sizes[source], target) for source, target in targets.items()])
 
 
-def test_the_model_beats_word_frequencies_on_the_held_out_fold(spark, sample_data):
-    rows = jobs.held_out_scores(spark, sample_data).collect()
+def test_the_model_beats_word_frequencies_on_the_held_out_fold(on_sample, sample_data):
+    rows = on_sample(jobs.held_out_scores).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-def test_the_bands_keep_what_is_labelled_good_and_reject_more_of_the_rest(spark, sample_data):
-    labels = spark.read.parquet(f"{sample_data}/labels.parquet")
-    labelled = jobs.quality_report(spark, sample_data).where("NOT base_failed").join(labels, "doc_id")
+def test_the_bands_keep_what_is_labelled_good_and_reject_more_of_the_rest(on_sample, sample_data):
+    rated = on_sample(jobs.quality_report).where("NOT base_failed")
+    labelled = rated.join(rated.sparkSession.read.parquet(f"{sample_data}/labels.parquet"), "doc_id")
     kept = dict(rows_of(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
     assert kept[1] > 0.99 and kept[0] < 0.7
+
+
+def test_the_command_line_lists_the_jobs_and_passes_options(sample_data, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert {job.__name__ for job in JOBS} <= set(capsys.readouterr().out.split())
+    main(["balanced_shards", sample_data, "--n-shards", "3", "--output", str(tmp_path / "shards")])
+    assert set(pq.read_table(tmp_path / "shards")["shard"].to_pylist()) == {0, 1, 2}

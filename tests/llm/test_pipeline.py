@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,19 +23,23 @@ def docs() -> list[Doc]:
     return [*with_footer, *clean[6:], *copies, Doc(200, "w1 w2 w3 w4 w5 " * 20), *odd_docs()]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, docs):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch, docs):
     clashing = "row_key", "size", "position", "n_lines", "kept", "n_tokens"
     rows = corpus(spark, docs, *clashing).withColumn("n_chars", F.length("text").cast("long"))
     rows.write.parquet(str(tmp_path / "documents.parquet"))
-    columns, outputs = rows.dtypes, []
-    for name, stage in corpus_pipeline.STAGES:
-        assert rows.dtypes == columns
-        stage(spark, rows, str(tmp_path)).write.parquet(str(tmp_path / name))
-        rows = spark.read.parquet(str(tmp_path / name))
-        outputs.append(rows.collect())
-
-    good, trimmed, unique, mixed, encoded = outputs
-    good_ids, trimmed_ids, unique_ids, mixed_ids, _ = (Counter(row.doc_id for row in output) for output in outputs)
+    inputs = []
+
+    def watched(stage, session, given, folder):
+        assert given.dtypes == rows.dtypes and given.inputFiles()
+        inputs.append(given.collect())
+        return stage(session, given, folder)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    encoded, outputs = corpus_pipeline.run(spark, str(tmp_path)), inputs[1:]
+
+    _, trimmed, _, mixed = outputs
+    good_ids, trimmed_ids, unique_ids, mixed_ids = (Counter(row.doc_id for row in output) for output in outputs)
     assert set(good_ids) >= {*range(60), 100, 101} and not set(good_ids) & {200, -1, -2, -3, -6}
     assert trimmed_ids == good_ids and [row.doc_id for row in trimmed if FOOTER in row.text] == [5]
     assert all(row.n_chars == len(row.text) for row in trimmed)
@@ -41,12 +47,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, docs):
     assert set(mixed_ids) <= set(unique_ids) and max(Counter(row.text for row in mixed).values()) == 2
     assert {row[name] for row in mixed for name in clashing} == {EXTRA}
     expected = [(row.doc_id, library_ids(row.text), len(library_ids(row.text))) for row in mixed]
-    assert sorted(row.token_ids for row in encoded) == sorted(ids for _, ids, _ in expected)
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids", "n_tokens"), expected)
+    assert_rows(encoded.select("doc_id", "token_ids", "n_tokens"), expected)
+
 
+def test_every_stage_takes_an_empty_table_and_rows_of_nulls(side_by_side):
+    def rows_left(session, case):
+        n_rows, (_, stage) = case
+        rows = corpus(session, [Doc(None, None, None, None)] * n_rows).withColumn("n_chars", F.lit(None).cast("long"))
+        return len(stage(session, rows, "").collect())
 
-@pytest.mark.parametrize("n_rows", [0, 2])
-def test_every_stage_takes_an_empty_table_and_rows_of_nulls(spark, n_rows):
-    rows = corpus(spark, [Doc(None, None, None, None)] * n_rows).withColumn("n_chars", F.lit(None).cast("long"))
-    counts = [len(stage(spark, rows, "").collect()) for _, stage in corpus_pipeline.STAGES]
-    assert counts == [0, n_rows, min(n_rows, 1), 0, n_rows]
+    counts = side_by_side(rows_left, product([0, 2], corpus_pipeline.STAGES))
+    assert [count.result() for count in counts.values()] == [0, 0, 0, 0, 0, 0, 2, 1, 0, 2]
