@@ -115,7 +115,7 @@ def session_events(events: DataFrame, wanted: Column, history: Mapping[str, Runn
     is_open = F.col("last_end").isNull() | (F.col("last_end") < F.col("last_start"))
     start = F.when(is_start(), F.col("event_time")).when(is_open, F.col("last_start"))
     # The latest markers are the same with or without repeats; other totals may not be.
-    carry_from = distinct if history else relevant.where(is_marker())
+    carry_from = distinct if history else relevant
     return (
         with_running(distinct, ["user_id"], "event_time", totals, tie_rank=tie_rank, carry_from=carry_from)
         .withColumn("session_start_time", start)

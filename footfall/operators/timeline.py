@@ -129,8 +129,8 @@ def with_running(
     Rows must have a time. `tie_rank`, from 0 to 3, orders rows of the same instant. The result also has a
     column `time_slice` and is partitioned by the keys and it, so further work per slice needs no shuffle.
 
-    The totals of whole slices take a second pass. It reads `carry_from`, if that gives the same totals more
-    cheaply than `rows`, as rows whose repeats have not been merged yet do for a maximum.
+    The totals of whole slices take a second pass. It reads `carry_from`, if that gives the same slices and
+    totals more cheaply than `rows`, as rows whose repeats have not been merged yet do for a maximum.
     """
     values = {name: total.value for name, total in totals.items()}
     values["time_slice"] = bucket(time, width or slice_width(rows, _COARSE_SPAN))
