@@ -175,11 +175,13 @@ def route(
     packet_schema, parts = to_arrow_schema(StructType.fromDDL(_PACKETS)), []
     with Scratch(docs.sparkSession) as own:
         numbered = docs.mapInArrow(_write_blocks, "content binary").withColumn("block", F.monotonically_increasing_id())
-        blocks = own.table(numbered, "blocks")
+        laned = numbered.withColumn("lane", F.pmod(F.hash("block"), F.lit(_MAX_WAVES)))
+        blocks = own.table(laned, "blocks", partition_by="lane")
         n_blocks = blocks.count()
-        n_waves = min(_MAX_WAVES, 1 + n_blocks // _BLOCKS_PER_WAVE)
+        full_waves = n_blocks // max(_BLOCKS_PER_WAVE, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+        n_waves = min(_MAX_WAVES, 1 << full_waves.bit_length())
         for number in range(n_waves):
-            wave = blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_waves)) == number)
+            wave = blocks.where(F.col("lane") % n_waves == number)
             answers = serve(wave.mapInArrow(request, _PACKETS), math.ceil(n_blocks / n_waves))
             answered = wave.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
             parts.append(scratch.table(answered, "answered"))

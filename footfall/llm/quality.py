@@ -58,18 +58,18 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     null `lang` is a language of its own. A null or empty text has no words. Every row is judged, and counts towards
     the median, whatever its id. Other columns are ignored.
     """
-    return _rated(docs.select("doc_id", "lang", "text"), rules)
+    return _rated(docs.select("doc_id", "lang", "text"), "doc_id", rules)
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `rate_quality` keeps, with all their columns."""
     key, carried = digest("doc_id", "lang", "text"), Carried(docs)
-    rejected = _rated(docs.select(key.alias("row_key"), "lang", "text"), rules).where("NOT kept").select("row_key")
-    rows = carried.alongside(row_key=key)
-    return carried.restored(rows.join(stored(rejected.distinct(), "rejected"), "row_key", "anti"))
+    rated = _rated(docs.select(key.alias("row_key"), "lang", "text"), "row_key", rules)
+    rejected = stored(rated.where("NOT kept").select("row_key").distinct(), "rejected")
+    return carried.restored(carried.alongside(row_key=key).join(rejected, "row_key", "anti"))
 
 
-def _rated(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _rated(docs: DataFrame, identity: str, rules: QualityRules) -> DataFrame:
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     with Scratch(docs.sparkSession) as scratch:
@@ -83,7 +83,7 @@ def _rated(docs: DataFrame, rules: QualityRules) -> DataFrame:
     perplexity = F.pow(10.0, "surprise")
     lowest, highest = limit(rules.lowest_ratio, -1), limit(rules.highest_ratio, 1)
     return left_join(measured, languages, "lang").select(
-        docs.columns[0],
+        identity,
         *STATISTICS,
         "base_failed",
         (~F.col("base_failed") & perplexity.between(lowest, highest)).alias("kept"),

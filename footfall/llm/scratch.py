@@ -27,11 +27,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release(*self._names)
 
-    def table(self, rows: DataFrame, label: str) -> DataFrame:
+    def table(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back, which cuts their lineage and tells Spark their true size."""
         name = self._folder.reserve(label)
         with settings(self._spark, _FREE_SHUFFLES):
-            rows.write.options(**_WRITER_OPTIONS).parquet(self._folder / name)
+            rows.write.options(**_WRITER_OPTIONS).parquet(self._folder / name, partitionBy=partition_by)
         table = self._spark.read.schema(rows.schema).parquet(self._folder / name)
         self._names[table] = name
         return table
