@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), samples: int
     ).withColumn("last_rank", F.coalesce(F.try_divide(F.lit(_LAST_RANK), F.size("words")), F.lit(0.0)))
     terms = term_frequencies(bags, F.col("words"), *kept, "text_hash", "last_rank").fillna({"term": 0})
     # A rank is a function of the sampled word and level alone, so the least rank identifies the sample.
-    winners = [F.min(_rank(seed, sample)).alias(f"sample_{sample}") for sample in range(samples)]
+    # The ranks are SQL text, because building their thousands of parts as columns would take many seconds.
+    winners = [F.expr(f"min({_rank(seed, sample)}) AS sample_{sample}") for sample in range(samples)]
     sampled = terms.groupBy(*kept, "text_hash").agg(F.count_if(F.col("term_index") == 0).alias("copies"), *winners)
     digits = F.transform(
         F.array(*(f"sample_{sample}" for sample in range(samples))),
@@ -50,14 +52,13 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), samples: int
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of samples in which two fingerprints agree, from 0 to 1. Null if either is null."""
-    starts = F.sequence(F.lit(1), F.length(first), F.lit(_SAMPLE_DIGITS))
-    width, one, other = F.lit(_SAMPLE_DIGITS), first.cast("binary"), second.cast("binary")
-    agreeing = F.filter(starts, lambda start: one.substr(start, width) == other.substr(start, width))
-    return F.when(first.isNotNull() & second.isNotNull(), F.size(agreeing) / F.size(starts))
+    samples = [F.regexp_extract_all(digits, F.lit("." * _SAMPLE_DIGITS), 0) for digits in (first, second)]
+    agreeing = F.array_remove(F.zip_with(*samples, lambda one, other: one == other), False)
+    return F.array_size(agreeing) * _SAMPLE_DIGITS / F.length(first)
 
 
-def _rank(seed: int, sample: int) -> Column:
-    """A word's rank in one sample; the least rank wins. Null for a word that cannot win.
+def _rank(seed: int, sample: int) -> str:
+    """The SQL for a word's rank in one sample; the least rank wins. Null for a word that cannot win.
 
     The method cuts the logarithm of the weight into levels of a gamma-distributed step, at a uniform offset, and
     divides a second gamma variable by the weight at which the word's level ends. A gamma variable of shape 2 is the
@@ -68,15 +69,16 @@ def _rank(seed: int, sample: int) -> Column:
     """
     below, above = _uniform_pair(f"{seed}/{sample}/step")
     first, second = _uniform_pair(f"{seed}/{sample}/scale")
-    weight, last_rank, ratio = F.col("frequency"), F.col("last_rank"), below * above
-    step, scale, least_scale = -F.log(ratio), -F.log(first * second), 1.0 - first * second
-    level = F.floor(F.log(weight / below) / step)
-    on_lowest_level = F.when(least_scale * above < last_rank, scale * above)
-    higher_up = F.when(least_scale * ratio < last_rank * weight, scale * above * F.pow(ratio, level))
-    return F.when(weight * above < 1.0, on_lowest_level).otherwise(higher_up)
+    ratio, least_scale = f"({below} * {above})", f"(1D - {first} * {second})"
+    step, scale = f"-ln{ratio}", f"-ln({first} * {second})"
+    level = f"floor(ln(frequency / {below}) / {step})"
+    on_lowest_level = f"if({least_scale} * {above} < last_rank, {scale} * {above}, NULL)"
+    higher_up = f"if({least_scale} * {ratio} < last_rank * frequency, {scale} * {above} * pow({ratio}, {level}), NULL)"
+    return f"if(frequency * {above} < 1D, {on_lowest_level}, {higher_up})"
 
 
-def _uniform_pair(purpose: str) -> tuple[Column, Column]:
+def _uniform_pair(purpose: str) -> tuple[str, str]:
     """Two numbers between 0 and 1 from a hash of the word, so that all documents draw the same ones for it."""
-    bits = F.xxhash64(F.col("term").bitwiseXOR(F.xxhash64(F.lit(purpose))))
-    return (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32, (bits.bitwiseAND(0xFFFFFFFF) + 0.5) * 2.0**-32
+    bits = f"xxhash64(term ^ {xxhash.xxh64_intdigest(purpose.encode()) >> 1}L)"
+    high, low = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1}L)"
+    return f"(({high} + 0.5D) * {2.0**-32}D)", f"(({low} + 0.5D) * {2.0**-32}D)"
