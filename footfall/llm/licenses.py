@@ -47,17 +47,13 @@ def scan_licenses(
     found = _matches(sequence, rules)
     if fallback:
         found = F.when(F.size(found) > 0, found).otherwise(_matches(sequence, [fallback]))
-    strictness = F.create_map(
-        *(F.lit(item) for pair in {r.license: CATEGORIES.index(r.category) for r in all_rules}.items() for item in pair)
-    )
-    strictest = F.array_max(F.transform("licenses", lambda name: strictness[name]))
     nothing = F.array().cast("array<string>")
     scanned = (
         carried.alongside(text=F.lower(text_or_empty()))
         .withColumn("sequence", F.when(_has_cue(text, cues), identifiers).otherwise(nothing))
         .withColumn("license_sentences", F.array_remove(sequence, _UNKNOWN))
         .withColumn("licenses", F.when(F.size("license_sentences") > 0, found).otherwise(nothing))
-        .withColumn("license_category", F.get(F.lit(list(CATEGORIES)), strictest))
+        .withColumn("license_category", _strictest_category(F.col("licenses"), all_rules))
     )
     return carried.restored(scanned, "licenses", "license_category", "license_sentences")
 
@@ -93,3 +89,9 @@ def _matches(sequence: Column, rules: Sequence[Rule]) -> Column:
     written = F.concat(F.lit("<"), F.array_join(sequence, "><"), F.lit(">"))
     rewritten = F.aggregate(steps, written, lambda text, step: F.regexp_replace(text, step[0], step[1]))
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\{([^}]*)\}"), 1))
+
+
+def _strictest_category(licenses: Column, rules: Sequence[Rule]) -> Column:
+    ranks = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
+    rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
+    return F.get(F.lit(list(CATEGORIES)), F.array_max(F.transform(licenses, lambda name: rank_of[name])))
