@@ -29,7 +29,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _PACKETS = "table int, shard int, block long, packet binary"
 # Blocks are routed in a few waves, and each frees its shuffle files before the next begins.
-_BLOCKS_PER_WAVE, _MAX_WAVES = 64, 4
+_BLOCKS_PER_WAVE, _MAX_WAVES = 64, 8
 # A shard is copied until each copy answers about as many keys as this many blocks ask in all.
 _BLOCKS_PER_COPY = 8
 
