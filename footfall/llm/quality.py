@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import kneser_ney
@@ -133,13 +133,15 @@ def _languages(measured: DataFrame) -> DataFrame:
     bins = measured.groupBy("lang", F.round(F.col("surprise") * _BINS_PER_DECADE).alias("bin")).agg(
         F.count("*").alias("n_docs"), F.sum("variance").alias("variance")
     )
-    language = Window.partitionBy("lang")
-    is_upper_half = 2 * F.sum("n_docs").over(language.orderBy("bin")) >= F.sum("n_docs").over(language)
-    return (
-        bins.withColumn("upper_bin", F.when(is_upper_half, F.col("bin")))
-        .groupBy("lang")
-        .agg(
-            (F.min("upper_bin") / _BINS_PER_DECADE).alias("median"),
-            F.round(F.sqrt(F.sum("variance") / F.sum("n_docs")), 4).alias("deviation"),
-        )
+    histograms = bins.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("bin", "n_docs"))).alias("bins"),
+        F.sum("n_docs").alias("all_docs"),
+        F.round(F.sqrt(F.sum("variance") / F.sum("n_docs")), 4).alias("deviation"),
     )
+
+    def up_to_half(so_far: Column, following: Column) -> Column:
+        extended = following.withField("n_docs", so_far["n_docs"] + following["n_docs"])
+        return F.when(2 * so_far["n_docs"] < F.col("all_docs"), extended).otherwise(so_far)
+
+    lower_half = F.aggregate(F.slice("bins", 2, F.size("bins")), F.col("bins")[0], up_to_half)
+    return histograms.select("lang", (lower_half["bin"] / _BINS_PER_DECADE).alias("median"), "deviation")
