@@ -72,10 +72,12 @@ def train(docs: DataFrame, scratch: Scratch, order: int, min_count: int, ignore_
     n_shards = shard_count(spark, estimated_words(docs))
     word_packets = count_packets(docs, lambda texts: model_words(texts).hashes, n_shards)
     words = scratch.table(counts_as_rows(word_packets), "words")
-    n_words, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    named = most_frequent(words.where(F.col("count") >= min_count), "count", (1 << bits) - FIRST_WORD).toArrow()
-    named = named.sort_by([("count", "descending"), ("key", "ascending")])
-    alphabet = spark.sparkContext.broadcast(Alphabet(named["key"].to_numpy(), bits))
+    named = most_frequent(words.where(F.col("count") >= min_count), "count", (1 << bits) - FIRST_WORD)
+    (n_words, n_distinct), (n_named, n_distinct_named) = (
+        table.agg(F.zeroifnull(F.sum("count")), F.count("*")).first() for table in (words, named)
+    )
+    by_frequency = named.orderBy(F.desc("count"), "key").select("key")
+    alphabet = spark.sparkContext.broadcast(Alphabet(by_frequency.toArrow()["key"].to_numpy(), bits))
     n_passes = min(_MAX_PASSES, 1 + n_words // _WORDS_PER_PASS)
 
     def windows(number: int, texts: pa.Array) -> np.ndarray:
@@ -85,10 +87,10 @@ def train(docs: DataFrame, scratch: Scratch, order: int, min_count: int, ignore_
     with Scratch(spark) as own:
         passes = [count_packets(docs, partial(windows, number), n_shards) for number in range(n_passes)]
         shares = _LevelCounter(own, bits, order, min_count, n_shards).shares(passes, window)
-        entries = _interpolated(shares, FIRST_WORD + len(named), bits, own)
+        entries = _interpolated(shares, FIRST_WORD + n_distinct_named, bits, own)
         ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch)
-    n_rare = n_words - int(named["count"].to_numpy().sum())
-    return NgramModel(order, alphabet, ngrams, words, n_words, n_distinct, n_rare, n_distinct - len(named))
+    rare = n_words - n_named, n_distinct - n_distinct_named
+    return NgramModel(order, alphabet, ngrams, words, n_words, n_distinct, *rare)
 
 
 def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:

@@ -32,6 +32,8 @@ _PACKETS = "table int, shard int, block long, packet binary"
 _BLOCKS_PER_WAVE, _MAX_WAVES = 64, 8
 # A shard is copied until each copy answers about as many keys as this many blocks ask in all.
 _BLOCKS_PER_COPY = 8
+# A stored shard is one row, which Spark copies several times on its way, so it is kept well below a task's memory.
+_SHARDS_PER_TASK = 8
 
 
 class Question(NamedTuple):
@@ -93,7 +95,7 @@ class ShardedTable:
         """Shard rows that have a unique `key` and a column for each field of `value_type`."""
         spark = rows.sparkSession
         supply_code(spark)
-        n_shards = shard_count(spark, rows.count())
+        n_shards = shard_count(spark, _SHARDS_PER_TASK * rows.count(), least=1)
 
         def build_shard(number: pa.Table, entries: pa.Table) -> pa.Table:
             values = np.empty(len(entries), value_type)
@@ -120,17 +122,19 @@ def probe(docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: st
     if sum(table.n_bytes for table in tables) > limit:
         return route(docs, [table.layout for table in tables], partial(_look_up, tables), ask, results, scratch)
 
-    contents = [{row.shard: pickle.loads(row.content) for row in table.shards.collect()} for table in tables]
-    shared, value_types = spark.sparkContext.broadcast(contents), [table.layout.value_type for table in tables]
+    # Shards pass through this process one at a time, so that it never holds a table.
+    broadcast = spark.sparkContext.broadcast
+    shared = [{row.shard: broadcast(pickle.loads(row.content)) for row in t.shards.toLocalIterator()} for t in tables]
+    value_types = [table.layout.value_type for table in tables]
     schema = _result_schema(docs, results)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             question = ask(block)
             values = [np.empty(len(keys), value_type) for keys, value_type in zip(question.keys, value_types)]
-            for keys, found, shards in zip(question.keys, values, shared.value):
+            for keys, found, shards in zip(question.keys, values, shared):
                 for shard, at in by_shard(keys, len(shards)):
-                    found[at] = shards[shard].get(keys[at])
+                    found[at] = shards[shard].value.get(keys[at])
             yield _finished(block, question, values, schema)
 
     return docs.mapInArrow(answer, schema)

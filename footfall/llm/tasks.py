@@ -58,19 +58,18 @@ def keys_per_task() -> int:
     return int((context and context.getLocalProperty(KEYS_PER_TASK_SETTING)) or KEYS_PER_TASK)
 
 
-def shard_count(spark: SparkSession, n_keys: int) -> int:
-    """How many shards let each fit in a task and keep all cores busy. It is prime, so remainders spread evenly."""
+def shard_count(spark: SparkSession, n_keys: int, least: int | None = None) -> int:
+    """How many shards let each fit in a task; by default no fewer than cores. A prime spreads remainders evenly."""
     keys_per_shard = int(spark.conf.get(KEYS_PER_TASK_SETTING, str(KEYS_PER_TASK)))
-    least = max(3, spark.sparkContext.defaultParallelism, math.ceil(n_keys / keys_per_shard))
+    least = max(3, least or spark.sparkContext.defaultParallelism, math.ceil(n_keys / keys_per_shard))
     return next(n for n in count(least) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
 
 
-def block_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists of integers into blocks, of about 4 MB by default. No value is ever cut."""
-    is_list = pa.types.is_list(values.type)
-    sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    starts = run_starts(np.cumsum(sizes) * (4 if is_list else 1) // (_BLOCK_BYTES_PER_KEY * keys_per_task()))
-    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(values)]))
+def block_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut texts into blocks, of about 4 MB by default. No text is ever cut."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    starts = run_starts(ends // (_BLOCK_BYTES_PER_KEY * keys_per_task()))
+    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +77,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
 
 
-def blockwise(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
-    """Apply a function of Arrow arrays to a column of texts or lists, one block at a time."""
+def blockwise(function: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
+    """Apply a function of Arrow arrays to a column of texts, one block at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(batch[rows]) for batch in batches for rows in block_slices(batch))
 
-    return F.arrow_udf(apply, result_type)(values)
+    return F.arrow_udf(apply, result_type)(texts)
