@@ -33,7 +33,7 @@ _BLOCKS_PER_WAVE, _MAX_WAVES = 64, 8
 # A shard is copied until each copy answers about as many keys as this many blocks ask in all.
 _BLOCKS_PER_COPY = 8
 # A stored shard is one row, which Spark copies several times on its way, so it is kept well below a task's memory.
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 4
 
 
 class Question(NamedTuple):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import Folder, shared_folder
+from footfall.llm.tasks import batch_limits
 from footfall.session import settings
 
 # Once a table is written nothing reads the shuffles behind it again, so their disk space can go at once.
@@ -30,7 +31,7 @@ class Scratch:
     def table(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once and read them back, which cuts their lineage and tells Spark their true size."""
         name = self._folder.reserve(label)
-        with settings(self._spark, _FREE_SHUFFLES):
+        with settings(self._spark, _FREE_SHUFFLES | batch_limits(self._spark)):
             rows.write.options(**_WRITER_OPTIONS).parquet(self._folder / name, partitionBy=partition_by)
         table = self._spark.read.schema(rows.schema).parquet(self._folder / name)
         self._names[table] = name

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from footfall.files import Folder, shared_folder, unique_name
 from footfall.llm.arrays import run_starts
 
-# The keys of a shard. A task needs about 100 bytes for each, and more of them make fewer, larger packets.
-KEYS_PER_TASK = 2_000_000
+# The keys of a shard. A task needs about 150 bytes for each, and more of them make fewer, larger packets.
+KEYS_PER_TASK = 1_000_000
 KEYS_PER_TASK_SETTING = "spark.footfall.keysPerTask"
 
-_BLOCK_BYTES_PER_KEY = 2
+_BLOCK_BYTES_PER_KEY = 4
 _BYTES_PER_WORD = 6
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -52,23 +52,34 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
 
-def keys_per_task() -> int:
-    """Inside a task: the session's setting, which Spark hands to it as a local property."""
+def keys_per_task(spark: SparkSession | None = None) -> int:
+    """The session's setting. Inside a task, which has no session, Spark hands it over as a local property."""
+    if spark:
+        return int(spark.conf.get(KEYS_PER_TASK_SETTING, str(KEYS_PER_TASK)))
     context = TaskContext.get()
     return int((context and context.getLocalProperty(KEYS_PER_TASK_SETTING)) or KEYS_PER_TASK)
 
 
+def batch_limits(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Python gets its rows a block at a time, and so never holds many blocks at once."""
+    return {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES_PER_KEY * keys_per_task(spark)),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(1 + keys_per_task(spark) // 10),
+    }
+
+
 def shard_count(spark: SparkSession, n_keys: int, least: int | None = None) -> int:
     """How many shards let each fit in a task; by default no fewer than cores. A prime spreads remainders evenly."""
-    keys_per_shard = int(spark.conf.get(KEYS_PER_TASK_SETTING, str(KEYS_PER_TASK)))
-    least = max(3, least or spark.sparkContext.defaultParallelism, math.ceil(n_keys / keys_per_shard))
+    least = max(3, least or spark.sparkContext.defaultParallelism, math.ceil(n_keys / keys_per_task(spark)))
     return next(n for n in count(least) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
 
 
 def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into blocks, of about 4 MB by default. No text is ever cut."""
+    """Cut texts into even blocks, of about 4 MB by default. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    starts = run_starts(ends // (_BLOCK_BYTES_PER_KEY * keys_per_task()))
+    total = int(ends.max(initial=0))
+    n_blocks = max(1, round(total / (_BLOCK_BYTES_PER_KEY * keys_per_task())))
+    starts = run_starts(ends * n_blocks // (total + 1))
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
 
 

@@ -56,9 +56,9 @@ def test_packets_add_up_in_several_merges(monkeypatch):
 
 def test_blocks_are_bounded_and_never_cut_a_text(monkeypatch):
     monkeypatch.setattr(tasks, "KEYS_PER_TASK", 5)
-    texts = ["aaaa", None, "bbbb", "cccc", "d" * 50, "", "eeeeeeeee"]
-    blocks = [texts[rows] for rows in tasks.block_slices(pa.array(texts))]
-    assert blocks == [["aaaa", None, "bbbb"], ["cccc"], ["d" * 50, ""], ["eeeeeeeee"]]
+    blocks = [["a" * 8, None, "b" * 8], ["c" * 8], ["d" * 95, ""], ["e" * 21]]
+    texts = [text for block in blocks for text in block]
+    assert [texts[rows] for rows in tasks.block_slices(pa.array(texts))] == blocks
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 63, 100_000])
