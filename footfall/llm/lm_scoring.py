@@ -1,7 +1,7 @@
 """Log-probabilities of whole documents under an n-gram model, by traversing its backoff automaton.
 
-The model grows with the corpus and stays in shards. Each block of documents fetches the states and arcs that it can
-reach, and runs through that part of the automaton once, from left to right.
+The model grows with the corpus and stays in shards at every size. Each block of documents fetches the states and
+arcs that it can reach, and runs through that part of the automaton once, from left to right.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.llm import kneser_ney
 from footfall.llm.arrays import distinct, owners
 from footfall.llm.automaton import BackoffAutomaton
-from footfall.llm.lookup import Question, ShardedTable, probe
+from footfall.llm.lookup import Question, ShardedTable, probe_in_place
 from footfall.llm.scratch import Scratch
 from footfall.llm.symbols import END, RARE, START, model_words
 
@@ -72,5 +72,5 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
             return Question([keys, word_keys], finish)
 
         tables = [model.ngrams, ShardedTable.build(model.word_counts, _WORD, scratch)]
-        scored = probe(docs.select("doc_id", "text"), tables, ask, _RESULTS, Scratch(spark))
+        scored = probe_in_place(docs.select("doc_id", "text"), tables, ask, _RESULTS, Scratch(spark))
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

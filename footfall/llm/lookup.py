@@ -120,7 +120,7 @@ def probe(docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: st
     spark = docs.sparkSession
     limit = int(spark.conf.get("spark.footfall.maxBroadcastBytes", str(MAX_BROADCAST_BYTES)))
     if sum(table.n_bytes for table in tables) > limit:
-        return route(docs, [table.layout for table in tables], partial(_look_up, tables), ask, results, scratch)
+        return probe_in_place(docs, tables, ask, results, scratch)
 
     # Shards pass through this process one at a time, so that it never holds a table.
     broadcast = spark.sparkContext.broadcast
@@ -140,6 +140,13 @@ def probe(docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: st
     return docs.mapInArrow(answer, schema)
 
 
+def probe_in_place(
+    docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: str, scratch: Scratch
+) -> DataFrame:
+    """`probe` without any broadcast: however small the tables are, the keys travel to them."""
+    return route(docs, [table.layout for table in tables], partial(_look_up, tables), ask, results, scratch)
+
+
 def route(
     docs: DataFrame,
     layouts: Sequence[Layout],
