@@ -128,16 +128,15 @@ def probe(docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: st
     value_types = [table.layout.value_type for table in tables]
     schema = _result_schema(docs, results)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            question = ask(block)
-            values = [np.empty(len(keys), value_type) for keys, value_type in zip(question.keys, value_types)]
-            for keys, found, shards in zip(question.keys, values, shared):
-                for shard, at in by_shard(keys, len(shards)):
-                    found[at] = shards[shard].value.get(keys[at])
-            yield _finished(block, question, values, schema)
-
-    return docs.mapInArrow(answer, schema)
+    def answer(block: pa.RecordBatch) -> pa.RecordBatch:
+        question = ask(block)
+        values = [np.empty(len(keys), value_type) for keys, value_type in zip(question.keys, value_types)]
+        for keys, found, shards in zip(question.keys, values, shared):
+            for shard, at in by_shard(keys, len(shards)):
+                found[at] = shards[shard].value.get(keys[at])
+        return _finished(block, question, values, schema)
+
+    return docs.mapInArrow(lambda batches: map(answer, text_blocks(batches)), schema)
 
 
 def probe_in_place(
