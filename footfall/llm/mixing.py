@@ -71,16 +71,20 @@ def cycled_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataF
 def _planned(carried: Carried, schedules: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and max_epochs must be at least 1")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    place = F.shiftright(draw, 64 - _STRETCH_BITS)
+    # This name of a stretch is never null, so the window and the join below can share one shuffle of the documents.
+    stretch = F.concat_ws("/", place, "source")
     rows = carried.alongside(
-        source=F.col("source"), size=word_count(text_or_empty()), draw=F.xxhash64(F.lit(seed), "doc_id", "text")
-    ).withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
-    stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("size"))
-    stretches = stored(stretches.withColumn("start", _words_before(["source"], "stretch")), "stretches")
+        source=F.col("source"), size=word_count(text_or_empty()), draw=draw, place=place, stretch=stretch
+    )
+    stretches = rows.groupBy("source", "place", "stretch").agg(F.sum("size").alias("size"))
+    stretches = stored(stretches.withColumn("start", _words_before("source", "place")), "stretches")
     sizes = stretches.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(stored(left_join(sizes, _integrated(schedules), "source"), "demand"), budget, max_epochs)
 
-    rows = rows.withColumn("middle", _words_before(["source", "stretch"], "draw") + F.col("size") / 2)
-    rows = left_join(rows, left_join(stretches.drop("size"), sources, "source"), "source", "stretch")
+    rows = rows.withColumn("middle", _words_before("stretch", "draw") + F.col("size") / 2)
+    rows = rows.join(left_join(stretches, sources, "source").drop("source", "place", "size"), "stretch", "left")
     due = F.transform(
         F.sequence(F.lit(0), F.lit(max_epochs - 1)),
         lambda epoch: epoch * F.col("source_size") + F.col("start") + F.col("middle"),
@@ -90,8 +94,8 @@ def _planned(carried: Carried, schedules: DataFrame, budget: float, max_epochs:
     return rows.withColumns({"positions": positions, "taken": F.size(used) * F.col("size")})
 
 
-def _words_before(group: list[str], order: str) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _words_before(group: str, order: str) -> Column:
+    earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(earlier) - F.col("size")
 
 

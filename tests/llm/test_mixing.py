@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from footfall.llm.mixing import cycled_schedules, mix, plan_mix
 from footfall.session import settings
-from tests.llm.corpora import EXTRA, Doc, corpus, odd_docs, uses_python, words_of
+from tests.llm.corpora import EXTRA, SCHEMA, Doc, corpus, odd_docs, uses_python, words_of
 from tests.support import assert_rows, frame, plan_of, rows_of
 
 
@@ -29,6 +29,12 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_above_its_limi
     assert not uses_python(plan_of(planned))
 
 
+def test_planning_shuffles_the_documents_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan_of(plan_mix(frame(spark, of_ten_words(a=9), SCHEMA), schedules(spark, {"a": [1]}))).split("\n\n")
+    assert sum(") Exchange" in step and "_carried" in step for step in steps) == 1
+
+
 def test_the_stream_follows_each_schedule_and_repeats_nothing_early(spark):
     weights = {"rising": [0, 2], "falling": [2, 0], "paused": [3, 0, 0, 3]}
     docs = corpus(spark, of_ten_words(rising=400, falling=400, paused=400))
