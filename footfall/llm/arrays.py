@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ COUNTED = np.dtype([("key", np.int64), ("count", np.int64)])
 
 _LONG_WORD_BYTES = 48
 _SMALLEST_COMPRESSED_PACKET = 256
+# The first byte of a packet tells its form.
+_PLAIN, _COMPRESSED, _SPARSE = b"\0", b"\1", b"\2"
+_SPARSE_HEADER = struct.Struct("<cI")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -87,21 +91,36 @@ def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]
 def pack(records: np.ndarray) -> bytes:
     """An array as bytes. Each byte position of its records is compressed by itself, as most vary little."""
     if len(records) < _SMALLEST_COMPRESSED_PACKET:
-        return b"\0" + records.tobytes()
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes), [b"\1"]
+        return _PLAIN + records.tobytes()
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes), [_COMPRESSED]
     for plane in np.ascontiguousarray(records).view(np.uint8).reshape(len(records), -1).T:
         parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join((*parts, stream.flush()))
 
 
+def pack_sparse(records: np.ndarray) -> bytes:
+    """`pack` for an array of mostly zeros: a bit for each record, followed by those that are not zero."""
+    is_set = records != np.zeros(1, records.dtype)
+    return _SPARSE_HEADER.pack(_SPARSE, len(records)) + np.packbits(is_set).tobytes() + pack(records.compress(is_set))
+
+
 def unpack(packet: bytes, dtype: np.dtype | type) -> np.ndarray:
-    """The inverse of `pack`."""
-    if not packet[0]:
+    """The inverse of `pack` and of `pack_sparse`."""
+    if packet.startswith(_PLAIN):
         return np.frombuffer(packet[1:], dtype)
+    if packet.startswith(_SPARSE):
+        return _unpack_sparse(packet, dtype)
     planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
+def _unpack_sparse(packet: bytes, dtype: np.dtype | type) -> np.ndarray:
+    (_, n_records), body = _SPARSE_HEADER.unpack_from(packet), packet[_SPARSE_HEADER.size :]
+    records, bits = np.zeros(n_records, dtype), np.frombuffer(body, np.uint8, -(-n_records // 8))
+    records.put(np.flatnonzero(np.unpackbits(bits).view(bool)), unpack(body[len(bits) :], dtype))
+    return records
+
+
 def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts with a space after each, and the offsets at which they begin and the last ends."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 
+from footfall.llm.key_index import KeyIndex
 from footfall.llm.symbols import END, START, last_symbols
 
 _ROOT = 0
@@ -22,11 +22,11 @@ class BackoffAutomaton:
         """`keys` and their `entries` may be any part of a model that has the context and suffix of each key."""
         is_state = keys <= last_symbols(bits, order - 1)
         histories = np.append(_ROOT, keys[is_state])
-        state_of, labels = pd.Index(histories).get_indexer, keys & last_symbols(bits, 1)
+        state_of, labels = KeyIndex(histories).find, keys & last_symbols(bits, 1)
         masks = np.array([last_symbols(bits, length) for length in range(order)])
         self._failure_target = state_of(histories & masks[np.searchsorted(masks, histories) - 1])
         self._failure_weight = np.append(0.0, entries["backoff"][is_state])
-        self._bits, self._arcs = bits, pd.Index(state_of(keys >> bits) << bits | labels)
+        self._bits, self._arcs = bits, KeyIndex(state_of(keys >> bits) << bits | labels)
         self._arc_target = state_of(np.where(labels == END, START, keys & masks[-1]))
         self._arc_weight = entries["log_prob"].astype(np.float64)
 
@@ -44,14 +44,13 @@ class BackoffAutomaton:
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Move `states` on by a symbol each, and give the weights of the arcs taken."""
-        weights, lanes = np.zeros(len(states)), np.arange(len(states))
-        while len(lanes):
-            arcs = self._arcs.get_indexer(states[lanes] << self._bits | symbols[lanes])
-            moving, taken, lanes = lanes[arcs >= 0], arcs[arcs >= 0], lanes[arcs < 0]
-            weights[moving] += self._arc_weight[taken]
-            states[moving] = self._arc_target[taken]
-            if (states[lanes] == _ROOT).any():
-                raise KeyError("The automaton has no arc for a symbol")
-            weights[lanes] += self._failure_weight[states[lanes]]
-            states[lanes] = self._failure_target[states[lanes]]
+        arcs = self._arcs.find(states << self._bits | symbols)
+        stuck, weights = np.flatnonzero(arcs < 0), self._arc_weight[arcs]
+        failing, states[:] = states[stuck], self._arc_target[arcs]
+        if (failing == _ROOT).any():
+            raise KeyError("The automaton has no arc for a symbol")
+        if len(stuck):
+            shorter = self._failure_target[failing]
+            weights[stuck] = self._failure_weight[failing] + self._step(shorter, symbols[stuck])
+            states[stuck] = shorter
         return weights

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.arrays import counted, sum_by_key, tally
 from footfall.llm.key_counts import add_up, count_packets, counts_as_rows, to_packets
-from footfall.llm.lookup import ShardedTable
+from footfall.llm.lookup import Shard, ShardedTable, SortedHashes
 from footfall.llm.scratch import Scratch
 from footfall.llm.symbols import FIRST_WORD, START, Alphabet, last_symbols, model_words
 from footfall.llm.tasks import estimated_words, shard_count
@@ -55,13 +55,20 @@ class NgramModel:
     n_distinct_rare_words: int
 
 
-def train(docs: DataFrame, scratch: Scratch, order: int, min_count: int, ignore_copies: bool = False) -> NgramModel:
+def train(
+    docs: DataFrame,
+    scratch: Scratch,
+    order: int,
+    min_count: int,
+    ignore_copies: bool = False,
+    shard_type: type[Shard] = SortedHashes,
+) -> NgramModel:
     """Estimate a model of the words in `text`, with A-Z in lower case. Its tables are kept in `scratch`.
 
     Words below `min_count` share one symbol, and so do the rarest others if there are more than a key has room
     for: two million in keys of three symbols. With `ignore_copies`, the highest order counts distinct preceding
     words, as the lower ones do. A passage then counts once however often it was copied, so a corpus can be judged by
-    its own model. This takes keys of one more symbol.
+    its own model. This takes keys of one more symbol. `shard_type` says how the n-grams are stored.
 
     A null text counts as an empty one. Without any rows, the end of a text and a rare word are equally likely.
     """
@@ -88,7 +95,7 @@ def train(docs: DataFrame, scratch: Scratch, order: int, min_count: int, ignore_
         passes = [count_packets(docs, partial(windows, number), n_shards) for number in range(n_passes)]
         shares = _LevelCounter(own, bits, order, min_count, n_shards).shares(passes, window)
         entries = _interpolated(shares, FIRST_WORD + n_distinct_named, bits, own)
-        ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch)
+        ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch, shard_type)
     rare = n_words - n_named, n_distinct - n_distinct_named
     return NgramModel(order, alphabet, ngrams, words, n_words, n_distinct, *rare)
 

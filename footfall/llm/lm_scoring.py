@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.llm import kneser_ney
 from footfall.llm.arrays import distinct, owners
 from footfall.llm.automaton import BackoffAutomaton
-from footfall.llm.lookup import Question, ShardedTable, probe_in_place
+from footfall.llm.lookup import IndexedKeys, Question, ShardedTable, probe_in_place
 from footfall.llm.scratch import Scratch
 from footfall.llm.symbols import END, RARE, START, model_words
 
@@ -43,7 +43,8 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        model, n_texts = kneser_ney.train(training, scratch, order, min_count), training.count()
+        model = kneser_ney.train(training, scratch, order, min_count, shard_type=IndexedKeys)
+        n_texts = training.count()
         alphabet, train_tokens = model.alphabet, model.n_words + n_texts
         log_all = np.log10(train_tokens + model.n_distinct_words + (n_texts > 0) + 1)
         log_rare = np.log10(model.n_rare_words + model.n_distinct_rare_words + 1)
@@ -55,8 +56,8 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
             word_keys = distinct(words.hashes)
 
             def finish(entries: np.ndarray, word_entries: np.ndarray) -> dict:
-                present, n_tokens = entries["log_prob"] < 0, words.counts + 1
-                automaton = BackoffAutomaton(keys[present], entries[present], order, alphabet.value.bits)
+                present, n_tokens = np.flatnonzero(entries["log_prob"] < 0), words.counts + 1
+                automaton = BackoffAutomaton(keys[present], entries.take(present), order, alphabet.value.bits)
                 counts = np.full(len(symbols), n_texts)
                 counts[symbols != END] = word_entries["count"][pd.Index(word_keys).get_indexer(words.hashes)]
                 log_counts, rows = np.log10(counts + 1), owners(n_tokens)
@@ -71,6 +72,6 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
 
             return Question([keys, word_keys], finish)
 
-        tables = [model.ngrams, ShardedTable.build(model.word_counts, _WORD, scratch)]
+        tables = [model.ngrams, ShardedTable.build(model.word_counts, _WORD, scratch, IndexedKeys)]
         scored = probe_in_place(docs.select("doc_id", "text"), tables, ask, _RESULTS, Scratch(spark))
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

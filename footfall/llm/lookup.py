@@ -11,7 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.llm.arrays import by_shard, mix, pack, unpack
+from footfall.llm.arrays import by_shard, mix, pack, pack_sparse, unpack
+from footfall.llm.key_index import KeyIndex
 from footfall.llm.scratch import Scratch
 from footfall.llm.tasks import shard_count, supply_code, text_blocks
 
@@ -69,6 +70,22 @@ class SortedHashes:
         return values
 
 
+class IndexedKeys:
+    """A shard that is stored as plain arrays, and builds a hash table of its keys in the task that asks it."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        # Sorted keys compress well, and absent keys find the zeros at position -1.
+        self._keys, self._values = keys[order], np.append(values.take(order), np.zeros(1, values.dtype))
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self._keys)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        return self._values.take(self._index.find(keys))
+
+
 class Layout(NamedTuple):
     """What a block has to know of a table."""
 
@@ -179,7 +196,7 @@ def route(
         values = [np.empty(len(keys), layout.value_type) for keys, layout in zip(question.keys, layouts)]
         for table, (keys, layout) in enumerate(zip(question.keys, layouts)):
             for shard, at in by_shard(keys, layout.n_shards):
-                values[table][at] = unpack(packets[table, shard], layout.value_type)
+                values[table].put(at, unpack(packets[table, shard], layout.value_type))
         return pa.Table.from_batches([_finished(block, question, values, schema)])
 
     packet_schema, parts = to_arrow_schema(StructType.fromDDL(_PACKETS)), []
@@ -214,7 +231,8 @@ def _look_up(tables: Sequence[ShardedTable], requests: DataFrame, n_blocks: int)
 
 def _answer_from_shard(stored: pa.Table, requests: pa.Table) -> pa.Table:
     shard = pickle.loads(stored["content"][0].as_buffer())
-    return with_packets(requests, [pack(shard.get(unpack(keys.as_py(), np.int64))) for keys in requests["packet"]])
+    answers = (shard.get(unpack(keys.as_py(), np.int64)) for keys in requests["packet"])
+    return with_packets(requests, [pack_sparse(values) for values in answers])
 
 
 def _write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

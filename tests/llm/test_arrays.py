@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import key_counts, tasks
-from footfall.llm.arrays import COUNTED, Words, counted, pack, tally, unpack
-from footfall.llm.lookup import SortedHashes
+from footfall.llm.arrays import COUNTED, Words, counted, pack, pack_sparse, tally, unpack
+from footfall.llm.key_index import KeyIndex
+from footfall.llm.lookup import IndexedKeys, SortedHashes
 from footfall.llm.perfect_hash import PerfectHash
 from tests.llm.corpora import words_of
 
@@ -74,8 +75,27 @@ def test_a_perfect_hash_refuses_repeated_keys():
         PerfectHash(np.array([1, 2, 2]))
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 341, 100_000])
+def test_an_index_finds_exactly_its_keys(n):
+    keys, extremes = random_keys(n), [0, -1, -(2**63), 2**63 - 1]
+    for held in (keys, np.append(keys, extremes), np.arange(n) << 42):
+        places = {key: place for place, key in enumerate(held.tolist())}
+        asked = np.concatenate([held[::-1], held, extremes, random_keys(1000, seed=1)])
+        assert KeyIndex(held).find(asked).tolist() == [places.get(key, -1) for key in asked.tolist()]
+
+
+@pytest.mark.parametrize("n", [0, 1, 9, 5000])
+@pytest.mark.parametrize("every", [1, 7, 10_000])
+def test_sparse_packets_survive_a_round_trip(n, every):
+    places = np.arange(1, n + 1)
+    records = counted(random_keys(n) * (places % (2 * every) == 0), places % every == 0)
+    for values in (records, records["key"], records["count"].astype(np.float32)):
+        assert unpack(pack_sparse(values), values.dtype).tolist() == values.tolist()
+
+
 @pytest.mark.parametrize("n", [0, 1000])
-def test_sorted_hashes_give_zero_for_absent_keys(n):
+@pytest.mark.parametrize("shard_type", [SortedHashes, IndexedKeys])
+def test_shards_give_zero_for_absent_keys(shard_type, n):
     keys = random_keys(n)
-    shard = SortedHashes(keys, np.arange(1, n + 1))
+    shard = shard_type(keys, np.arange(1, n + 1))
     assert shard.get(np.append(keys[::-1], 5)).tolist() == [*range(n, 0, -1), 0]
