@@ -175,6 +175,7 @@ def route(
 
     `serve` gets the requests of some number of blocks, with `table`, `shard`, `block` and a `packet` of keys, and
     returns the same rows with packets of values. Blocks are stored first, so a repeated task asks the same keys.
+    It is called once for each wave of blocks, so its answers must not depend on which requests come together.
     """
     supply_code(docs.sparkSession)
     schema = _result_schema(docs, results)

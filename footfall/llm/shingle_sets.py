@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from footfall.llm.arrays import COUNTED, Words, counted, distinct, owners, pack, unpack
-from footfall.llm.lookup import Layout, Question, route, with_packets
+from footfall.llm.arrays import Words, distinct, owners
+from footfall.llm.key_counts import count_packets, counts_as_rows
+from footfall.llm.lookup import IndexedKeys, Question, ShardedTable, probe_in_place
 from footfall.llm.scratch import Scratch
 from footfall.llm.tasks import estimated_words, shard_count
 
@@ -21,6 +22,7 @@ from footfall.llm.tasks import estimated_words, shard_count
 PREFIX_OVERLAP = 2
 PARITIES = tuple(f"parity_{word}" for word in range(4))
 
+_FREQUENCY = np.dtype([("count", np.int64)])
 _SKETCHES = 16
 _SKETCH_STARTS = np.arange(-_SKETCHES // 2, _SKETCHES // 2) * (2**64 // _SKETCHES)
 _PADDING = 0
@@ -42,35 +44,37 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, scratch: Scra
     document too; `prefix` holds the rarest of those, and each flips one bit of the `PARITIES`. Near copies tend to
     agree in some of their `sketches`, and `commonness` is highest for the one that the others vary.
 
-    Each block of documents sends its distinct shingles to their shards, which add up the exact document frequencies
-    and send them back. So a shingle that every document holds is one entry per block.
+    Document frequencies are counted once over the whole corpus, so every block orders its shingles in the same way.
+    Only those above 1 need storing: a shingle that the table lacks is in just the document that asks for it.
     """
-    layout = Layout(shard_count(docs.sparkSession, estimated_words(docs)), np.dtype(np.float32))
+    n_shards = shard_count(docs.sparkSession, estimated_words(docs))
     results = ", ".join(f"{name} {kind}" for name, kind in {"n_shingles": "long", **_SET_COLUMNS}.items())
 
-    def serve(requests: DataFrame, _: int) -> DataFrame:
-        return requests.groupBy("shard").applyInArrow(_add_up_frequencies, requests.schema)
+    def once_per_document(texts: pa.Array) -> np.ndarray:
+        keys, _, members = _memberships(texts, width)
+        return keys[members]
 
-    return route(docs, [layout], serve, partial(_describe_block, width, threshold), results, scratch)
+    with Scratch(docs.sparkSession) as own:
+        shared = own.table(counts_as_rows(count_packets(docs, once_per_document, n_shards), min_count=2), "shingles")
+        frequencies = ShardedTable.build(shared, _FREQUENCY, own, IndexedKeys)
+        own.release(shared)
+        return probe_in_place(docs, [frequencies], partial(_describe_block, width, threshold), results, scratch)
 
 
-def _add_up_frequencies(requests: pa.Table) -> pa.Table:
-    parts = [unpack(packet.as_py(), COUNTED) for packet in requests["packet"]]
-    ends, entries = np.cumsum([len(part) for part in parts]), np.concatenate(parts)
-    parts.clear()
-    _, shingle = np.unique(entries["key"], return_inverse=True)
-    frequencies = np.bincount(shingle, entries["count"]).astype(np.float32)[shingle]
-    return with_packets(requests, [pack(part) for part in np.split(frequencies, ends[:-1])])
-
-
-def _describe_block(width: int, threshold: Fraction, block: pa.RecordBatch) -> Question:
-    words = Words.of(pc.ascii_lower(block["text"]))
+def _memberships(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct shingles, and for each member of each text's set, its row and its place among them."""
+    words = Words.of(pc.ascii_lower(texts))
     is_shingle = words.remaining() >= np.repeat(np.minimum(words.counts, width), words.counts)
     keys, key_index = np.unique(words.windows(width)[is_shingle], return_inverse=True)
     memberships = distinct(owners(words.counts)[is_shingle] << 32 | key_index)
-    rows, members = memberships >> 32, memberships & 0xFFFFFFFF
+    return keys, memberships >> 32, memberships & 0xFFFFFFFF
+
+
+def _describe_block(width: int, threshold: Fraction, block: pa.RecordBatch) -> Question:
+    keys, rows, members = _memberships(block["text"], width)
 
-    def finish(frequencies: np.ndarray) -> dict:
+    def finish(entries: np.ndarray) -> dict:
+        frequencies = np.maximum(entries["count"], 1)
         sizes = np.bincount(rows, minlength=len(block))
         n_shared = np.bincount(rows[frequencies[members] > 1], minlength=len(block))
         can_link = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
@@ -81,7 +85,7 @@ def _describe_block(width: int, threshold: Fraction, block: pa.RecordBatch) -> Q
                 columns[name][row] = value
         return {"n_shingles": sizes, **columns}
 
-    return Question([counted(keys, np.bincount(members))], finish)
+    return Question([keys], finish)
 
 
 def _describe_set(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fraction) -> dict:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import jaccard_join, size_aware
+from footfall.llm import jaccard_join, lookup, size_aware
 from footfall.llm.components import component_roots
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from footfall.llm.scratch import Scratch
@@ -71,6 +71,14 @@ def test_components_are_those_of_comparing_all_pairs(joined, width, percent, bou
     assert_rows(joined[width, percent, boundary].result(), brute_force(varied_docs(width), width, percent))
 
 
+def test_copies_are_found_across_waves_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "_BLOCKS_PER_WAVE", 1)
+    originals = [run_of(100 * n, 100 * n + 40) for n in range(60)]
+    docs = numbered([*originals, *originals[:30], *(f"{text} more" for text in originals[30:])])
+    rows = corpus(spark, docs).repartitionByRange(8 * spark.sparkContext.defaultParallelism, "doc_id")
+    assert_rows(near_duplicate_groups(rows, 3, 0.9), brute_force(docs, 3, 90))
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     chain = [Doc(5, run_of(0, 12)), Doc(3, run_of(0, 14)), Doc(4, run_of(0, 16)), Doc(None, run_of(0, 16).upper())]
     just_apart = [Doc(10, run_of(100, 183)), Doc(11, run_of(100, 204))]
