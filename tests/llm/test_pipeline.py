@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import EXTRA, Doc, corpus, odd_docs, prose
+from tests.llm.corpora import EXTRA, Doc, corpus, numbered, odd_docs, prose
 from tests.llm.libraries import library_ids
 from tests.support import assert_rows
 
@@ -50,6 +50,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert_rows(encoded.select("doc_id", "token_ids", "n_tokens"), expected)
 
 
+def test_copies_far_apart_in_many_partitions_are_removed(spark):
+    originals = [prose(seed, 60) for seed in range(80)]
+    docs = numbered([*originals, *originals[:40], *(f"{text} more" for text in originals[40:])])
+    kept = corpus_pipeline.remove_near_duplicates(spark, corpus(spark, docs).repartitionByRange(72, "doc_id"), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(80))
+
+
 def test_every_stage_takes_an_empty_table_and_rows_of_nulls(side_by_side):
     def rows_left(session, case):
         n_rows, (_, stage) = case
