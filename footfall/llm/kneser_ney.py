@@ -2,7 +2,7 @@
 
 Every n-gram of every text is counted. Each order's distinct n-grams give the continuation counts of the order below,
 and its counts of counts give its three discounts. N-grams below a minimum count then leave their probability to the
-order below, so the model stays normalised.
+order below, so the model stays normalised. The context and suffix of an n-gram that is kept stay whatever their counts.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import counted, sum_by_key, tally
+from footfall.llm.arrays import counted, distinct, sum_by_key, tally
 from footfall.llm.key_counts import add_up, count_packets, counts_as_rows, to_packets
+from footfall.llm.key_index import KeyIndex
 from footfall.llm.lookup import Shard, ShardedTable, SortedHashes
 from footfall.llm.scratch import Scratch
 from footfall.llm.symbols import FIRST_WORD, START, Alphabet, last_symbols, model_words
@@ -123,12 +125,12 @@ class _LevelCounter:
 
         `passes` are packets of the n-grams of length `window`, each of other shards.
         """
-        shares, higher = [], []
+        shares, higher, passes = [], [], [packets.withColumn("role", F.lit("windows")) for packets in passes]
         for length in range(window, 0, -1):
             parts = [self._counted(packets, length) for packets in passes]
             self.scratch.release(*higher)
             level, higher = reduce(DataFrame.union, parts), parts
-            passes = [level.where("role = 'suffixes'")]
+            passes = [level.where("role IN ('suffixes', 'needed')")]
             if length <= self.order:
                 shares.insert(0, self.scratch.table(self._discounted(level, length), "shares"))
         return shares
@@ -142,7 +144,8 @@ class _LevelCounter:
         least_count, is_modelled = self._least_count(length), length <= self.order
 
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            records, shorter = add_up(batches), last_symbols(bits, length - 1)
+            needed = []
+            records, shorter = add_up(_set_aside("needed", batches, needed)), last_symbols(bits, length - 1)
             is_whole = records["key"] > shorter
             keys, counts = records["key"][is_whole], records["count"][is_whole]
             # Nothing can precede an n-gram at the start of a text, so it keeps its plain count.
@@ -151,17 +154,23 @@ class _LevelCounter:
                 yield _in_role("suffixes", to_packets(np.concatenate([records, tally(keys & shorter)]), n_shards))
             if is_modelled:
                 kept, spectrum = counts >= least_count, np.bincount(counts[counts <= 4], minlength=5)
+                if needed:
+                    kept |= KeyIndex(add_up(needed)["key"].copy()).find(keys) >= 0
+                if length > 2:
+                    parts = distinct(np.append(keys[kept] >> bits, keys[kept] & shorter))
+                    yield _in_role("needed", to_packets(counted(parts, 1), n_shards))
                 yield _in_role("ngrams", pa.record_batch({"key": keys[kept], "count": counts[kept]}))
                 yield _in_role("spectrum", pa.record_batch({"key": np.arange(5), "count": spectrum}))
                 yield _in_role("contexts", to_packets(sum_by_key(counted(keys >> bits, counts)), n_shards))
 
-        by_shard = packets.select("shard", "packet").groupBy("shard")
+        by_shard = packets.select("role", "shard", "packet").groupBy("shard")
         return self.scratch.table(by_shard.applyInArrow(derive, from_arrow_schema(_LEVEL)), "level")
 
     def _discounted(self, level: DataFrame, length: int) -> DataFrame:
         amounts = discounts(dict(level.where("role = 'spectrum'").groupBy("key").sum("count").collect()))
         discount = F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
-        totals = counts_as_rows(level.where("role = 'contexts'"), self._least_count(length)).toDF("context", "total")
+        least_total = self.min_count if length == self.order else 1
+        totals = counts_as_rows(level.where("role = 'contexts'"), least_total).toDF("context", "total")
         ngrams = level.where("role = 'ngrams'").select("key", "count")
         if length == 1:
             ngrams = ngrams.withColumn("total", F.lit(totals.agg(F.sum("total")).first()[0]).cast("long"))
@@ -175,6 +184,16 @@ def _in_role(role: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([given.get(field.name, pa.nulls(len(batch), field.type)) for field in _LEVEL], _LEVEL)
 
 
+def _set_aside(role: str, batches: Iterator[pa.RecordBatch], aside: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass the batches on without their rows of one role, which are added to `aside`."""
+    for batch in batches:
+        has_role = pc.equal(batch["role"], role)
+        if has_role.true_count:
+            aside.append(batch.filter(has_role))
+            batch = batch.filter(pc.invert(has_role))
+        yield batch
+
+
 def _context(bits: int) -> Column:
     return F.shiftright("key", bits)
 
@@ -188,8 +207,7 @@ def _interpolated(shares: list[DataFrame], n_symbols: int, bits: int, scratch: S
     finished = []
     for length, higher in enumerate(shares[1:], 1):
         lower, suffix = level.toDF("lower_key", "lower"), F.col("key").bitwiseAND(last_symbols(bits, length))
-        reachable = higher.join(lower, _context(bits) == F.col("lower_key"), "semi")
-        kept = scratch.table(reachable.join(lower, suffix == F.col("lower_key")).drop("lower_key"), "kept")
+        kept = scratch.table(higher.join(lower, suffix == F.col("lower_key")).drop("lower_key"), "kept")
         masses = kept.groupBy(_context(bits).alias("context")).agg((1 - F.sum("share")).alias("left_over"))
         masses = scratch.table(masses, "masses")
         finished.append(level.join(masses, F.col("key") == F.col("context"), "left").drop("context"))

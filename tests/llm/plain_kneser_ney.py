@@ -23,6 +23,10 @@ class PlainModel:
         for length in range(window, 1, -1):
             counts.update([ngram[1:] for ngram in counts if len(ngram) == length])
 
+        kept = {ngram for ngram, count in counts.items() if len(ngram) <= order and count >= min_count}
+        for length in range(order, 2, -1):
+            kept |= {part for ngram in kept if len(ngram) == length for part in (ngram[1:], ngram[:-1])}
+
         self.share, self.given_away = {}, defaultdict(float)
         for length in range(1, order + 1):
             level, totals = {ngram: count for ngram, count in counts.items() if len(ngram) == length}, Counter()
@@ -30,8 +34,7 @@ class PlainModel:
             for ngram, count in level.items():
                 totals[ngram[:-1]] += count
             for ngram, count in level.items():
-                has_parts = length <= 2 or {ngram[1:], ngram[:-1]} <= self.share.keys()
-                if length == 1 or count >= min_count and has_parts:
+                if length == 1 or ngram in kept:
                     self.share[ngram] = (count - amounts[min(count, 3) - 1]) / totals[ngram[:-1]]
                     self.given_away[ngram[:-1]] += self.share[ngram]
 
