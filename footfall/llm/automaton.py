@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from footfall.llm.key_index import KeyIndex
-from footfall.llm.symbols import END, START, last_symbols
+from footfall.llm.symbols import EMPTY, END, START, extended
 
-_ROOT = 0
+_ROOT = -1
 _LANE_SYMBOLS = 64
 
 
@@ -18,16 +20,17 @@ class BackoffAutomaton:
     backoff weight. The root, which is the empty history, has an arc for every symbol.
     """
 
-    def __init__(self, keys: np.ndarray, entries: np.ndarray, order: int, bits: int):
-        """`keys` and their `entries` may be any part of a model that has the context and suffix of each key."""
-        is_state = keys <= last_symbols(bits, order - 1)
-        histories = np.append(_ROOT, keys[is_state])
-        state_of, labels = KeyIndex(histories).find, keys & last_symbols(bits, 1)
-        masks = np.array([last_symbols(bits, length) for length in range(order)])
-        self._failure_target = state_of(histories & masks[np.searchsorted(masks, histories) - 1])
-        self._failure_weight = np.append(0.0, entries["backoff"][is_state])
-        self._bits, self._arcs = bits, KeyIndex(state_of(keys >> bits) << bits | labels)
-        self._arc_target = state_of(np.where(labels == END, START, keys & masks[-1]))
+    def __init__(self, keys: np.ndarray, entries: np.ndarray, levels: list[np.ndarray]):
+        """`keys` and their `entries` are all that a model has of `START` and `levels`, some texts' `ngram_keys`."""
+        self._order, self._arcs, self._histories = len(levels), KeyIndex(keys), np.append(keys, EMPTY)
+        found, lengths = [self._arcs.find(level) for level in levels], np.ones(len(keys), np.int8)
+        self._failure_target, self._failure_weight = np.full(len(keys), _ROOT), entries["backoff"].astype(np.float64)
+        for length, (shorter, longer) in enumerate(pairwise(found), 2):
+            at = np.flatnonzero((longer >= 0) & (longer != shorter))
+            self._failure_target[longer[at]], lengths[longer[at]] = shorter[at], length
+        self._arc_target = np.where(lengths < self._order, np.arange(len(keys)), self._failure_target)
+        closing = np.concatenate([arcs[levels[0] == END] for arcs in found])
+        self._arc_target[closing[closing >= 0]] = self._arcs.find(np.array([START]))
         self._arc_weight = entries["log_prob"].astype(np.float64)
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
@@ -36,7 +39,7 @@ class BackoffAutomaton:
         The row is cut into lanes that advance together, so that NumPy takes thousands of steps at once. A state
         depends only on the last few symbols, so a lane that starts a little early is in the right one in time.
         """
-        lead, n_lanes = 63 // self._bits - 1, -(-len(symbols) // _LANE_SYMBOLS)
+        lead, n_lanes = self._order - 1, -(-len(symbols) // _LANE_SYMBOLS)
         padded = np.pad(symbols, (lead, n_lanes * _LANE_SYMBOLS - len(symbols)), constant_values=END)
         states = np.full(n_lanes, _ROOT)
         weights = [self._step(states, padded[at::_LANE_SYMBOLS][:n_lanes]) for at in range(lead + _LANE_SYMBOLS)]
@@ -44,7 +47,7 @@ class BackoffAutomaton:
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Move `states` on by a symbol each, and give the weights of the arcs taken."""
-        arcs = self._arcs.find(states << self._bits | symbols)
+        arcs = self._arcs.find(extended(self._histories[states], symbols))
         stuck, weights = np.flatnonzero(arcs < 0), self._arc_weight[arcs]
         failing, states[:] = states[stuck], self._arc_target[arcs]
         if (failing == _ROOT).any():

@@ -14,19 +14,18 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import counted, distinct, sum_by_key, tally
+from footfall.llm.arrays import counted, distinct, sum_by_key
 from footfall.llm.key_counts import add_up, count_packets, counts_as_rows, to_packets
 from footfall.llm.key_index import KeyIndex
 from footfall.llm.lookup import Shard, ShardedTable, SortedHashes
+from footfall.llm.ngram_counts import Ngrams, keys_of, ngram_packets, windows
 from footfall.llm.scratch import Scratch
-from footfall.llm.symbols import FIRST_WORD, START, Alphabet, last_symbols, model_words
+from footfall.llm.symbols import EMPTY, FIRST_WORD, START, Alphabet, model_words
 from footfall.llm.tasks import estimated_words, shard_count
-from footfall.llm.top_keys import most_frequent
 
 # Base-10 logarithms. Every stored `log_prob` is negative, so zeros mean that an n-gram is absent.
 NGRAM = np.dtype([("log_prob", np.float32), ("backoff", np.float32)])
@@ -36,7 +35,8 @@ NGRAM = np.dtype([("log_prob", np.float32), ("backoff", np.float32)])
 _WORDS_PER_PASS, _MAX_PASSES = 50_000_000, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _IMPOSSIBLE = -99.0
-_LEVEL = pa.schema({"role": "string", "key": "int64", "count": "int64", "shard": "int64", "packet": "binary"}.items())
+_KEYS = ("key", "context", "suffix")
+_LEVEL = pa.schema({"role": "string", **dict.fromkeys((*_KEYS, "count", "shard"), "int64"), "packet": "binary"}.items())
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class NgramModel:
     """
 
     order: int
-    alphabet: Broadcast[Alphabet]
+    alphabet: Alphabet
     ngrams: ShardedTable
     word_counts: DataFrame
     n_words: int
@@ -67,36 +67,37 @@ def train(
 ) -> NgramModel:
     """Estimate a model of the words in `text`, with A-Z in lower case. Its tables are kept in `scratch`.
 
-    Words below `min_count` share one symbol, and so do the rarest others if there are more than a key has room
-    for: two million in keys of three symbols. With `ignore_copies`, the highest order counts distinct preceding
-    words, as the lower ones do. A passage then counts once however often it was copied, so a corpus can be judged by
-    its own model. This takes keys of one more symbol. `shard_type` says how the n-grams are stored.
+    Words below `min_count` share one symbol, and every other has its own. With `ignore_copies`, the highest order
+    counts distinct preceding words, as the lower ones do. A passage then counts once however often it was copied, so
+    a corpus can be judged by its own model. This takes keys of one more symbol. `shard_type` says how the n-grams are
+    stored. Words and n-grams are told apart by 64-bit hashes.
 
     A null text counts as an empty one. Without any rows, the end of a text and a rare word are equally likely.
     """
     window = order + ignore_copies
     if order < 2 or window > 4 or min_count < 1:
         raise ValueError("The order must be at least 2, keys hold 4 symbols at most, and min_count must be positive")
-    spark, bits = docs.sparkSession, 63 // window
+    spark = docs.sparkSession
     n_shards = shard_count(spark, estimated_words(docs))
     word_packets = count_packets(docs, lambda texts: model_words(texts).hashes, n_shards)
     words = scratch.table(counts_as_rows(word_packets), "words")
-    named = most_frequent(words.where(F.col("count") >= min_count), "count", (1 << bits) - FIRST_WORD)
+    named = words.where(F.col("count") >= min_count)
     (n_words, n_distinct), (n_named, n_distinct_named) = (
         table.agg(F.zeroifnull(F.sum("count")), F.count("*")).first() for table in (words, named)
     )
-    by_frequency = named.orderBy(F.desc("count"), "key").select("key")
-    alphabet = spark.sparkContext.broadcast(Alphabet(by_frequency.toArrow()["key"].to_numpy(), bits))
+    alphabet = Alphabet.of(named, n_shards, scratch)
     n_passes = min(_MAX_PASSES, 1 + n_words // _WORDS_PER_PASS)
 
-    def windows(number: int, texts: pa.Array) -> np.ndarray:
-        keys = alphabet.value.ngrams(alphabet.value.spell(model_words(texts)), window)[-1]
-        return keys[keys % n_shards % n_passes == number]
-
     with Scratch(spark) as own:
-        passes = [count_packets(docs, partial(windows, number), n_shards) for number in range(n_passes)]
-        shares = _LevelCounter(own, bits, order, min_count, n_shards).shares(passes, window)
-        entries = _interpolated(shares, FIRST_WORD + n_distinct_named, bits, own)
+        texts, spell = alphabet.speller(docs.select("text"), own)
+
+        def in_pass(number: int, block: pa.RecordBatch) -> np.ndarray:
+            rows = windows(spell(block, model_words(block["text"])), window)
+            return rows.compress(keys_of(rows) % n_shards % n_passes == number, axis=0)
+
+        passes = [ngram_packets(texts, partial(in_pass, number), n_shards) for number in range(n_passes)]
+        shares = _LevelCounter(own, order, min_count, n_shards).shares(passes, window)
+        entries = _interpolated(shares, FIRST_WORD + n_distinct_named, own)
         ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch, shard_type)
     rare = n_words - n_named, n_distinct - n_distinct_named
     return NgramModel(order, alphabet, ngrams, words, n_words, n_distinct, *rare)
@@ -115,13 +116,12 @@ def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:
 @dataclass(frozen=True)
 class _LevelCounter:
     scratch: Scratch
-    bits: int
     order: int
     min_count: int
     n_shards: int
 
     def shares(self, passes: list[DataFrame], window: int) -> list[DataFrame]:
-        """For each order from 1: the `key` of each n-gram to keep, and its discounted `share` of its context.
+        """For each order from 1: each kept n-gram's `key`, `context` and `suffix`, and its discounted `share`.
 
         `passes` are packets of the n-grams of length `window`, each of other shards.
         """
@@ -140,28 +140,30 @@ class _LevelCounter:
 
     def _counted(self, packets: DataFrame, length: int) -> DataFrame:
         """Add up one order, and derive all that is needed of it while its n-grams are at hand."""
-        bits, n_shards = self.bits, self.n_shards
+        n_shards = self.n_shards
         least_count, is_modelled = self._least_count(length), length <= self.order
 
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             needed = []
-            records, shorter = add_up(_set_aside("needed", batches, needed)), last_symbols(bits, length - 1)
-            is_whole = records["key"] > shorter
-            keys, counts = records["key"][is_whole], records["count"][is_whole]
-            # Nothing can precede an n-gram at the start of a text, so it keeps its plain count.
-            records = records[~is_whole]
+            symbols, counts = Ngrams.from_packets(_set_aside("needed", batches, needed), length)
+            is_whole = symbols[:, 0] != EMPTY
             if length > 1:
-                yield _in_role("suffixes", to_packets(np.concatenate([records, tally(keys & shorter)]), n_shards))
+                # Nothing can precede an n-gram at the start of a text, so it keeps its plain count.
+                shorter = Ngrams(symbols[:, 1:], np.where(is_whole, 1, counts)).summed().to_packets(n_shards)
+                yield _in_role("suffixes", shorter)
             if is_modelled:
+                symbols, counts = symbols.compress(is_whole, axis=0), counts[is_whole]
+                keys, contexts = keys_of(symbols), keys_of(symbols[:, :-1])
                 kept, spectrum = counts >= least_count, np.bincount(counts[counts <= 4], minlength=5)
                 if needed:
                     kept |= KeyIndex(add_up(needed)["key"].copy()).find(keys) >= 0
+                rows = {"key": keys[kept], "context": contexts[kept], "suffix": keys_of(symbols[kept, 1:])}
                 if length > 2:
-                    parts = distinct(np.append(keys[kept] >> bits, keys[kept] & shorter))
+                    parts = distinct(np.append(rows["context"], rows["suffix"]))
                     yield _in_role("needed", to_packets(counted(parts, 1), n_shards))
-                yield _in_role("ngrams", pa.record_batch({"key": keys[kept], "count": counts[kept]}))
+                yield _in_role("ngrams", pa.record_batch({**rows, "count": counts[kept]}))
                 yield _in_role("spectrum", pa.record_batch({"key": np.arange(5), "count": spectrum}))
-                yield _in_role("contexts", to_packets(sum_by_key(counted(keys >> bits, counts)), n_shards))
+                yield _in_role("contexts", to_packets(sum_by_key(counted(contexts, counts)), n_shards))
 
         by_shard = packets.select("role", "shard", "packet").groupBy("shard")
         return self.scratch.table(by_shard.applyInArrow(derive, from_arrow_schema(_LEVEL)), "level")
@@ -171,12 +173,12 @@ class _LevelCounter:
         discount = F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
         least_total = self.min_count if length == self.order else 1
         totals = counts_as_rows(level.where("role = 'contexts'"), least_total).toDF("context", "total")
-        ngrams = level.where("role = 'ngrams'").select("key", "count")
+        ngrams = level.where("role = 'ngrams'").select(*_KEYS, "count")
         if length == 1:
             ngrams = ngrams.withColumn("total", F.lit(totals.agg(F.sum("total")).first()[0]).cast("long"))
         else:
-            ngrams = ngrams.join(totals, _context(self.bits) == F.col("context"))
-        return ngrams.select("key", ((F.col("count") - discount) / F.col("total")).alias("share"))
+            ngrams = ngrams.join(totals, "context")
+        return ngrams.select(*_KEYS, ((F.col("count") - discount) / F.col("total")).alias("share"))
 
 
 def _in_role(role: str, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -194,27 +196,21 @@ def _set_aside(role: str, batches: Iterator[pa.RecordBatch], aside: list[pa.Reco
         yield batch
 
 
-def _context(bits: int) -> Column:
-    return F.shiftright("key", bits)
-
-
-def _interpolated(shares: list[DataFrame], n_symbols: int, bits: int, scratch: Scratch) -> DataFrame:
+def _interpolated(shares: list[DataFrame], n_symbols: int, scratch: Scratch) -> DataFrame:
     """`key`, `log_prob` and `backoff` of all orders. Each context gives what its n-grams leave to the order below."""
     left_over = 1 - (shares[0].agg(F.sum("share")).first()[0] or 0.0)
     unigram = F.when(F.col("key") != START, F.zeroifnull("share") + left_over / (n_symbols - 1 - START))
-    symbols = shares[0].sparkSession.range(START, n_symbols).toDF("key")
-    level = scratch.table(symbols.join(shares[0], "key", "left").select("key", unigram.alias("probability")), "order")
+    markers = shares[0].sparkSession.range(START, FIRST_WORD).toDF("key")
+    level = scratch.table(markers.join(shares[0], "key", "full").select("key", unigram.alias("probability")), "order")
     finished = []
-    for length, higher in enumerate(shares[1:], 1):
-        lower, suffix = level.toDF("lower_key", "lower"), F.col("key").bitwiseAND(last_symbols(bits, length))
-        kept = scratch.table(higher.join(lower, suffix == F.col("lower_key")).drop("lower_key"), "kept")
-        masses = kept.groupBy(_context(bits).alias("context")).agg((1 - F.sum("share")).alias("left_over"))
-        masses = scratch.table(masses, "masses")
-        finished.append(level.join(masses, F.col("key") == F.col("context"), "left").drop("context"))
-        level = kept.join(masses, _context(bits) == F.col("context")).selectExpr(
-            "key", "share + left_over * lower AS probability"
-        )
+    for higher in shares[1:]:
+        masses = scratch.table(higher.groupBy("context").agg((1 - F.sum("share")).alias("left_over")), "masses")
+        finished.append(level.join(masses.toDF("key", "left_over"), "key", "left"))
+        joined = higher.join(level.toDF("suffix", "lower"), "suffix")
+        kept = scratch.table(joined.drop("suffix"), "kept")
+        level = kept.join(masses, "context").selectExpr("key", "share + left_over * lower AS probability")
         level = scratch.table(level, "order")
+        scratch.release(higher, kept)
     return reduce(DataFrame.unionByName, finished, level.withColumn("left_over", F.lit(1.0))).select(
         "key",
         F.coalesce(F.log10("probability"), F.lit(_IMPOSSIBLE)).cast("float").alias("log_prob"),

@@ -17,7 +17,7 @@ from footfall.llm.arrays import distinct, owners
 from footfall.llm.automaton import BackoffAutomaton
 from footfall.llm.lookup import IndexedKeys, Question, ShardedTable, probe_in_place
 from footfall.llm.scratch import Scratch
-from footfall.llm.symbols import END, RARE, START, model_words
+from footfall.llm.symbols import END, RARE, SPELLING, START, model_words, ngram_keys
 
 ORDER = 3
 MIN_COUNT = 3
@@ -45,19 +45,21 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
     with Scratch(spark) as scratch:
         model = kneser_ney.train(training, scratch, order, min_count, shard_type=IndexedKeys)
         n_texts = training.count()
-        alphabet, train_tokens = model.alphabet, model.n_words + n_texts
+        train_tokens = model.n_words + n_texts
+        texts, spell = model.alphabet.speller(docs.select("doc_id", "text"), scratch)
         log_all = np.log10(train_tokens + model.n_distinct_words + (n_texts > 0) + 1)
         log_rare = np.log10(model.n_rare_words + model.n_distinct_rare_words + 1)
 
         def ask(block: pa.RecordBatch) -> Question:
             words = model_words(block["text"])
-            symbols = alphabet.value.spell(words)
-            keys = distinct(np.concatenate([[START], *alphabet.value.ngrams(symbols, order)]))
+            symbols = spell(block, words)
+            levels = ngram_keys(symbols, order)
+            keys = distinct(np.concatenate([[START], *levels]))
             word_keys = distinct(words.hashes)
 
             def finish(entries: np.ndarray, word_entries: np.ndarray) -> dict:
                 present, n_tokens = np.flatnonzero(entries["log_prob"] < 0), words.counts + 1
-                automaton = BackoffAutomaton(keys[present], entries.take(present), order, alphabet.value.bits)
+                automaton = BackoffAutomaton(keys[present], entries.take(present), levels)
                 counts = np.full(len(symbols), n_texts)
                 counts[symbols != END] = word_entries["count"][pd.Index(word_keys).get_indexer(words.hashes)]
                 log_counts, rows = np.log10(counts + 1), owners(n_tokens)
@@ -73,5 +75,5 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
             return Question([keys, word_keys], finish)
 
         tables = [model.ngrams, ShardedTable.build(model.word_counts, _WORD, scratch, IndexedKeys)]
-        scored = probe_in_place(docs.select("doc_id", "text"), tables, ask, _RESULTS, Scratch(spark))
+        scored = probe_in_place(texts, tables, ask, _RESULTS, Scratch(spark), drop=[SPELLING])
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -16,7 +16,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -128,39 +128,53 @@ class ShardedTable:
         return cls(shards, Layout(n_shards, value_type), shards.agg(F.sum("n_bytes")).first()[0])
 
 
-def probe(docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: str, scratch: Scratch) -> DataFrame:
+class BroadcastTable:
+    """A sharded table of which every task has all shards at hand."""
+
+    def __init__(self, table: ShardedTable):
+        # Shards pass through this process one at a time, so that it never holds a table.
+        broadcast = table.shards.sparkSession.sparkContext.broadcast
+        self._shards = {row.shard: broadcast(pickle.loads(row.content)) for row in table.shards.toLocalIterator()}
+        self._value_type = table.layout.value_type
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        values = np.empty(len(keys), self._value_type)
+        for shard, at in by_shard(keys, len(self._shards)):
+            values[at] = self._shards[shard].value.get(keys[at])
+        return values
+
+
+def can_broadcast(spark: SparkSession, tables: Sequence[ShardedTable]) -> bool:
+    """Whether the tables together are within the setting `spark.footfall.maxBroadcastBytes`."""
+    limit = int(spark.conf.get("spark.footfall.maxBroadcastBytes", str(MAX_BROADCAST_BYTES)))
+    return sum(table.n_bytes for table in tables) <= limit
+
+
+def probe(
+    docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: str, scratch: Scratch, drop: Sequence[str] = ()
+) -> DataFrame:
     """Replace the `text` of `docs` by the columns `results`, given in DDL, which `ask` works out from the tables.
 
-    The result no longer depends on the tables, but it may read from `scratch`. The setting
-    `spark.footfall.maxBroadcastBytes` says up to which size the tables are broadcast.
+    Columns named in `drop` are likewise only there for `ask`. The result no longer depends on the tables, but it may
+    read from `scratch`. The setting `spark.footfall.maxBroadcastBytes` says up to which size the tables are broadcast.
     """
-    spark = docs.sparkSession
-    limit = int(spark.conf.get("spark.footfall.maxBroadcastBytes", str(MAX_BROADCAST_BYTES)))
-    if sum(table.n_bytes for table in tables) > limit:
-        return probe_in_place(docs, tables, ask, results, scratch)
+    if not can_broadcast(docs.sparkSession, tables):
+        return probe_in_place(docs, tables, ask, results, scratch, drop)
 
-    # Shards pass through this process one at a time, so that it never holds a table.
-    broadcast = spark.sparkContext.broadcast
-    shared = [{row.shard: broadcast(pickle.loads(row.content)) for row in t.shards.toLocalIterator()} for t in tables]
-    value_types = [table.layout.value_type for table in tables]
-    schema = _result_schema(docs, results)
+    shared, schema = [BroadcastTable(table) for table in tables], _result_schema(docs.drop(*drop), results)
 
     def answer(block: pa.RecordBatch) -> pa.RecordBatch:
         question = ask(block)
-        values = [np.empty(len(keys), value_type) for keys, value_type in zip(question.keys, value_types)]
-        for keys, found, shards in zip(question.keys, values, shared):
-            for shard, at in by_shard(keys, len(shards)):
-                found[at] = shards[shard].value.get(keys[at])
-        return _finished(block, question, values, schema)
+        return _finished(block, question, [table.get(keys) for table, keys in zip(shared, question.keys)], schema)
 
     return docs.mapInArrow(lambda batches: map(answer, text_blocks(batches)), schema)
 
 
 def probe_in_place(
-    docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: str, scratch: Scratch
+    docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: str, scratch: Scratch, drop: Sequence[str] = ()
 ) -> DataFrame:
     """`probe` without any broadcast: however small the tables are, the keys travel to them."""
-    return route(docs, [table.layout for table in tables], partial(_look_up, tables), ask, results, scratch)
+    return route(docs, [table.layout for table in tables], partial(_look_up, tables), ask, results, scratch, drop)
 
 
 def route(
@@ -170,6 +184,7 @@ def route(
     ask: Ask,
     results: str,
     scratch: Scratch,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """`probe` by exchanging packets. The result is stored in `scratch`.
 
@@ -178,7 +193,7 @@ def route(
     It is called once for each wave of blocks, so its answers must not depend on which requests come together.
     """
     supply_code(docs.sparkSession)
-    schema = _result_schema(docs, results)
+    schema = _result_schema(docs.drop(*drop), results)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

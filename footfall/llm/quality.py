@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from footfall.llm.arrays import distinct, owners
 from footfall.llm.columns import Carried, digest, left_join
 from footfall.llm.lookup import Question, probe
 from footfall.llm.scratch import Scratch, stored
-from footfall.llm.symbols import RARE, START, model_words
+from footfall.llm.symbols import RARE, SPELLING, START, model_words, ngram_keys, preceding
 from footfall.llm.text_statistics import STATISTICS, text_statistics
 
 # Medians are taken from a histogram of the perplexity's logarithm, which has a few thousand bins at most.
@@ -96,15 +97,16 @@ def _rated(docs: DataFrame, identity: str, rules: QualityRules) -> DataFrame:
 def _measured(docs: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFrame:
     """Replace `text` by its statistics, and the mean `surprise` of its tokens in decades and their `variance`."""
     model = kneser_ney.train(docs, scratch, rules.order, rules.min_count, ignore_copies=True)
-    alphabet, rare_word_surprise = model.alphabet, math.log10(model.n_distinct_rare_words + 1)
+    texts, spell = model.alphabet.speller(docs, scratch)
+    rare_word_surprise = math.log10(model.n_distinct_rare_words + 1)
 
     def ask(block: pa.RecordBatch) -> Question:
         words = model_words(block["text"])
-        levels = alphabet.value.ngrams(alphabet.value.spell(words), rules.order)
+        levels = ngram_keys(spell(block, words), rules.order)
         keys = distinct(np.concatenate([[START], *levels]))
 
         def finish(entries: np.ndarray) -> dict:
-            log_probs = backoff_log_probabilities(levels, keys, entries, alphabet.value.bits)
+            log_probs = backoff_log_probabilities(levels, keys, entries)
             surprises, n_tokens = rare_word_surprise * (levels[0] == RARE) - log_probs, words.counts + 1
             mean, mean_square = (np.bincount(owners(n_tokens), surprises**power) / n_tokens for power in (1, 2))
             variance = np.maximum(mean_square - mean**2, 0)
@@ -113,18 +115,19 @@ def _measured(docs: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFra
         return Question([keys], finish)
 
     results = ", ".join(f"{name} long" for name in STATISTICS) + ", surprise double, variance double"
-    return probe(docs, [model.ngrams], ask, results, scratch)
+    return probe(texts, [model.ngrams], ask, results, scratch, drop=[SPELLING])
 
 
-def backoff_log_probabilities(levels: list[np.ndarray], keys: np.ndarray, entries: np.ndarray, bits: int) -> np.ndarray:
+def backoff_log_probabilities(levels: list[np.ndarray], keys: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """For every symbol, that of its longest stored n-gram plus the backoff weights of all longer contexts."""
     present = entries["log_prob"] < 0
     find = pd.Index(keys[present]).get_indexer
     log_prob, backoff = (np.append(entries[name][present], [0.0]) for name in ("log_prob", "backoff"))
     result = log_prob[find(levels[0])]
-    for ngrams in levels[1:]:
-        found = find(ngrams)
-        result = np.where(found >= 0, log_prob[found], result + backoff[find(ngrams >> bits)])
+    for shorter, ngrams in pairwise(levels):
+        found, contexts = find(ngrams), find(preceding(shorter, levels[0]))
+        # At the start of a text an n-gram is no longer than the one before, and has no further context to leave.
+        result = np.where(found >= 0, log_prob[found], result + backoff[contexts] * (ngrams != shorter))
     return result
 
 

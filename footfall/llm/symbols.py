@@ -1,18 +1,27 @@
-"""The alphabet of a language model, and n-grams of its symbols as single integers."""
+"""The alphabet of a language model, and n-grams of its symbols as 64-bit keys."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Words
+from footfall.llm.arrays import Words, mix
+from footfall.llm.lookup import BroadcastTable, IndexedKeys, Question, ShardedTable, can_broadcast, probe_in_place
+from footfall.llm.scratch import Scratch
 
-START, END, RARE, FIRST_WORD = 1, 2, 3, 4
+EMPTY, START, END, RARE, FIRST_WORD = range(5)
+SPELLING = "spelling"
+
+_SYMBOL = np.dtype([("symbol", np.int64)])
+_MIXED_EMPTY = mix(np.array([EMPTY]))
 
 
 def model_words(texts: pa.Array) -> Words:
@@ -22,34 +31,68 @@ def model_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Frequent words have symbols of their own, in the order of `word_hashes`, and all others share `RARE`.
+    """Any number of words have symbols of their own, which are kept in shards. All other words share `RARE`."""
 
-    An n-gram's key is its symbols side by side, `bits` each, with the last one lowest. No symbol is 0, so keys of
-    different lengths differ. Shifting gives an n-gram's context, and masking its suffix.
-    """
+    table: ShardedTable
 
-    word_hashes: np.ndarray
-    bits: int
+    @classmethod
+    def of(cls, words: DataFrame, n_groups: int, scratch: Scratch) -> Alphabet:
+        """Number words with a `key` and a `count` in groups. Frequent ones get small symbols, which compress well."""
+        rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "key")).cast("long") - 1
+        grouped = words.withColumn("group", F.pmod("key", F.lit(n_groups)))
+        numbered = grouped.withColumn("symbol", FIRST_WORD + rank * n_groups + F.col("group"))
+        return cls(ShardedTable.build(numbered, _SYMBOL, scratch, IndexedKeys))
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.word_hashes)
-
-    def spell(self, words: Words) -> np.ndarray:
-        """The symbols of all texts in a row, each text followed by `END`."""
-        found = self._index.get_indexer(words.hashes)
-        return np.insert(np.where(found < 0, RARE, found + FIRST_WORD), np.cumsum(words.counts), END)
-
-    def ngrams(self, symbols: np.ndarray, order: int) -> list[np.ndarray]:
-        """For each length up to `order`, the n-gram that ends at every symbol. None reaches back beyond `START`."""
-        levels, text_starts = [symbols], np.flatnonzero(np.roll(symbols, 1) == END)
-        while len(levels) < order:
-            contexts = np.roll(levels[-1], 1)
-            contexts[text_starts] = START
-            levels.append(contexts << self.bits | symbols)
-        return levels
-
-
-def last_symbols(bits: int, length: int) -> int:
-    """The mask for the last `length` symbols of a key, which is also the largest key of that length."""
-    return (1 << bits * length) - 1
+    def _broadcast(self) -> BroadcastTable:
+        return BroadcastTable(self.table)
+
+    def speller(
+        self, docs: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, Callable[[pa.RecordBatch, Words], np.ndarray]]:
+        """`docs`, and a function of one of their blocks and its words: their symbols, each text followed by `END`.
+
+        An alphabet too large to broadcast is asked beforehand, and `docs` get its answers as the column `SPELLING`.
+        """
+        if can_broadcast(docs.sparkSession, [self.table]):
+            return docs, partial(_spell_from_table, self._broadcast)
+        results = f"text string, {SPELLING} array<long>"
+        return probe_in_place(docs, [self.table], _ask_for_symbols, results, scratch), _spell_from_column
+
+
+def _ask_for_symbols(block: pa.RecordBatch) -> Question:
+    words = model_words(block["text"])
+    places, keys = pd.factorize(words.hashes)
+    offsets = np.append(0, np.cumsum(words.counts))
+    return Question([keys], lambda entries: {SPELLING: pa.ListArray.from_arrays(offsets, entries["symbol"][places])})
+
+
+def _spell_from_table(table: BroadcastTable, _: pa.RecordBatch, words: Words) -> np.ndarray:
+    places, keys = pd.factorize(words.hashes)
+    return _spelled(table.get(keys)["symbol"][places], words)
+
+
+def _spell_from_column(block: pa.RecordBatch, words: Words) -> np.ndarray:
+    return _spelled(block[SPELLING].flatten().to_numpy(), words)
+
+
+def _spelled(found: np.ndarray, words: Words) -> np.ndarray:
+    return np.insert(np.where(found == EMPTY, RARE, found), np.cumsum(words.counts), END)
+
+
+def extended(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, hashed from their contexts' keys and last symbols. After `EMPTY` a symbol is its own key."""
+    return mix(contexts) - _MIXED_EMPTY + symbols
+
+
+def preceding(values: np.ndarray, symbols: np.ndarray, first: int = START) -> np.ndarray:
+    """For every symbol, the value at the one before it, or `first` where a text begins."""
+    return np.roll(np.where(symbols == END, first, values), 1)
+
+
+def ngram_keys(symbols: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length up to `order`, the n-gram that ends at every symbol. None reaches back beyond `START`."""
+    levels = [symbols]
+    while len(levels) < order:
+        levels.append(extended(preceding(levels[-1], symbols), symbols))
+    return levels

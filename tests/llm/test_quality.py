@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm.quality import keep_quality, rate_quality
+from footfall.llm.quality import QualityRules, keep_quality, rate_quality
 from footfall.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpora import EXTRA, Doc, corpus, lowered, numbered, odd_docs, prose, words_of
 from tests.llm.plain_kneser_ney import PlainModel
@@ -49,6 +49,17 @@ def test_odd_rows_get_the_plain_statistics_and_perplexity(spark, any_table_size)
     assert result.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_no_frequent_word_of_a_large_vocabulary_counts_as_rare(spark):
+    # More words than four symbols side by side in 64 bits could tell apart.
+    texts = [" ".join(f"n{first + step}" for step in range(100)) for first in range(0, 70_000, 100)]
+    docs = numbered([*texts, *texts, "n5 n6 n7 n8"])
+    model = PlainModel([doc.text for doc in docs], 3, 2, ignore_copies=True)
+    rows = [(doc.doc_id, words_of(doc.text)) for doc in docs]
+    expected = [(doc_id, 10 ** (-model.log_probability(words) / (len(words) + 1))) for doc_id, words in rows]
+    result = rate_quality(corpus(spark, docs), QualityRules(order=3, min_count=2))
+    assert_rows(result.select("doc_id", "perplexity"), expected, tolerance=1e-5)
+
+
 def test_each_language_has_its_own_two_limits_and_copies_are_not_punished(spark):
     plain = [Doc(n, prose(n, 300, 30, "p"), "plain") for n in range(60)]
     rich = [Doc(100 + n, prose(n, 300, 3000, "r"), None) for n in range(60)]
