@@ -58,16 +58,45 @@ def drop_near_duplicates(
     return carried.restored(rows.join(leaders, "row_key", "semi"))
 
 
-def _components(docs: DataFrame, shingle_words: int, threshold: float, boundary: int | None = None) -> DataFrame:
+def near_duplicate_links(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """All links behind `near_duplicate_groups`, as members and pairs.
+
+    Members give every row's `doc_id` and the number of its `set`, which is null if its shingles rule out any link.
+    Rows of one set are all linked. Pairs `a` < `b` are the different sets that reach the threshold, each pair once.
+    The numbers hold for this result only. No crowd is skipped, so a crowd's pairs grow with the square of its size.
+    """
+    exact = _exact_threshold(shingle_words, threshold)
+    with Scratch(docs.sparkSession) as scratch:
+        rows = shingle_sets(docs.select("doc_id", "text"), shingle_words, exact, scratch)
+        linkable = rows.where(F.col("set_key").isNotNull())
+        sets = _distinct_sets(linkable, scratch)
+        pairs = _similar(candidate_pairs(sets.withColumn("group", F.col("set")), exact, scratch), sets, exact)
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        members = linkable.select("doc_id", "set_key").join(sets, "set_key").select("doc_id", "set")
+        loners = rows.where(F.col("set_key").isNull()).select("doc_id")
+        return stored(members.unionByName(loners, allowMissingColumns=True), "members"), stored(ordered, "links")
+
+
+def _exact_threshold(shingle_words: int, threshold: float) -> Fraction:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _distinct_sets(linkable: DataFrame, scratch: Scratch) -> DataFrame:
+    unique = linkable.drop("doc_id", "row_key").dropDuplicates(["set_key"]).withColumnRenamed("n_shingles", "size")
+    return scratch.table(unique.withColumn("set", F.monotonically_increasing_id()), "sets")
+
+
+def _components(docs: DataFrame, shingle_words: int, threshold: float, boundary: int | None = None) -> DataFrame:
+    exact = _exact_threshold(shingle_words, threshold)
     with Scratch(docs.sparkSession) as scratch:
         keyed = docs.select("doc_id", digest("doc_id", "text").alias("row_key"), "text")
         rows = shingle_sets(keyed, shingle_words, exact, scratch)
         linkable = rows.where(F.col("set_key").isNotNull())
-        unique = linkable.drop("doc_id", "row_key").dropDuplicates(["set_key"]).withColumnRenamed("n_shingles", "size")
-        sets = scratch.table(unique.withColumn("set", F.monotonically_increasing_id()), "sets")
+        sets = _distinct_sets(linkable, scratch)
 
         crowds = component_roots(_similar(_pairs_in_crowds(sets, scratch), sets, exact), scratch)
         prefixes = sets.drop("shingles", "sketches").withColumn("group", F.col("set"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import jaccard_join, lookup, size_aware
 from footfall.llm.components import component_roots
-from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from footfall.llm.scratch import Scratch
 from footfall.llm.shingle_sets import PARITIES
 from footfall.llm.size_aware import Work, candidate_pairs, cheapest_boundary
@@ -79,6 +79,18 @@ def test_copies_are_found_across_waves_of_blocks(spark, monkeypatch):
     assert_rows(near_duplicate_groups(rows, 3, 0.9), brute_force(docs, 3, 90))
 
 
+def test_links_are_those_of_comparing_all_pairs_even_inside_a_crowd(spark):
+    crowd, chain = [f"{run_of(0, 40)} edit{n}" for n in range(30)], [run_of(100 + n, 120 + n) for n in range(10)]
+    docs = numbered([*crowd, *chain, chain[0], "alone", "", None])
+    members, pairs = near_duplicate_links(corpus(spark, docs, "set"), 1, 0.8)
+    set_of, sets = dict(members.collect()), [set(words_of(doc.text)) for doc in docs]
+    close = [(x, y) for x, y in combinations(range(42), 2) if 5 * len(sets[x] & sets[y]) >= 4 * len(sets[x] | sets[y])]
+    expected = {tuple(sorted((set_of[x], set_of[y]))) for x, y in close if sets[x] != sets[y]}
+    assert len({set_of[n] for n in range(40)}) == 40
+    assert [set_of[n] for n in range(40, 44)] == [set_of[30], None, None, None]
+    assert_rows(pairs, list(expected))
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     chain = [Doc(5, run_of(0, 12)), Doc(3, run_of(0, 14)), Doc(4, run_of(0, 16)), Doc(None, run_of(0, 16).upper())]
     just_apart = [Doc(10, run_of(100, 183)), Doc(11, run_of(100, 204))]
