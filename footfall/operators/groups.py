@@ -1,4 +1,4 @@
-"""Per-group operators that never bring a whole group into one task."""
+"""Per-group operators that never bring a large group into one task."""
 
 from __future__ import annotations
 
@@ -7,8 +7,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.files import materialize
+from footfall.functions.events import has
+
 # A group that may be huge is spread over this many tasks.
 SALTS = 256
+# A group with no more rows than this may meet in one task.
+SMALL_GROUP = 10_000
 
 
 def latest_per_key(
@@ -38,12 +43,16 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], pl
 def with_group_total(rows: DataFrame, group: str, value: str, spread_by: str) -> DataFrame:
     """Add `group_total`, the sum of `value` over the row's group. Groups must not be null.
 
-    A group is salted by `spread_by`. Only its subtotals meet, and each salt gets its own copy of the total.
+    Small groups are summed where they meet, in one shuffle. The few large ones are summed beforehand and
+    salted by `spread_by`, so their rows stay apart.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    totals = (
-        salted.groupBy(group, "_salt")
-        .agg(F.sum(value).alias("group_total"))
-        .withColumn("group_total", F.sum("group_total").over(Window.partitionBy(group)))
+    rows = rows.where(has(group))
+    sums = rows.groupBy(group).agg(F.count("*").alias("_rows"), F.sum(value).alias("group_total"))
+    large = materialize(sums.where(F.col("_rows") > SMALL_GROUP), "large-groups")
+    return (
+        rows.join(large, group, "left")
+        .withColumn("_salt", F.when(has("_rows"), F.pmod(F.xxhash64(spread_by), F.lit(SALTS))))
+        .repartition(group, "_salt")
+        .withColumn("group_total", F.coalesce("group_total", F.sum(value).over(Window.partitionBy(group, "_salt"))))
+        .drop("_rows", "_salt")
     )
-    return salted.join(totals, [group, "_salt"]).drop("_salt")

@@ -85,7 +85,9 @@ def with_following(rows: DataFrame, key: str, order: Sequence[str], reach: timed
 
     in_second = Window.partitionBy(key, second)
     earlier, later = (look(time, steps).over(in_second.orderBy(*order)) for look in (F.lag, F.lead))
-    linked = rows.withColumn("second", bucket(time, SECOND)).withColumns(
+    # A window's own shuffle would carry its inputs too, and with them a second copy of every `order` column.
+    dealt = rows.repartition(key, bucket(time, SECOND))
+    linked = dealt.withColumn("second", bucket(time, SECOND)).withColumns(
         {**following(in_second), "inner_second": F.when(earlier.isNotNull() & later.isNotNull(), second)}
     )
     return with_nearby(linked, [key, "inner_second"], time, reach, filled_in).drop("second", "inner_second")
@@ -108,6 +110,7 @@ def with_nearby(
     own_slice = bucket(time, width)
     return (
         rows.withColumn("time_slice", F.explode(F.sequence(own_slice, bucket(shift(time, -reach), width))))
+        .repartition(*keys, "time_slice")
         .withColumns(columns(Window.partitionBy(*keys, "time_slice")))
         .where(F.col("time_slice") == own_slice)
         .drop("time_slice")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from footfall.functions.aggregates import sum_or_zero
 from footfall.functions.events import has
 from footfall.functions.times import floor_div
 from footfall.model import PAYMENT_PAGE
-from footfall.operators.groups import with_group_total
 from footfall.operators.navigation import transitions, with_shares
 
 # A hub's links are cut into shards of about this many, so that no join task holds all of them.
 LINKS_PER_SHARD = 10_000
+_LINKS_PER_TASK = 4_000_000
 _STEPS_PER_WRITE = 10
 
 
@@ -29,27 +30,28 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         raise ValueError("Convergence needs a damping below 1 and a tolerance of at least 1e-12")
     # View counts are a good first guess.
     pages = flows.groupBy(F.col("from_page").alias("page_url")).agg(F.sum("move_count").alias("value"))
+    pages, flows = _numbered(pages, flows)
     moves = transitions(flows).select(
         F.col("from_page").alias("source"),
         F.col("to_page").alias("target"),
         (F.col("move_share") * damping).alias("weight"),
     )
-    graph = _Graph(pages, moves)
-
-    ranks, value = graph.start, F.col("value")
-    while True:
-        state = ranks.agg(
-            F.count("*").alias("pages"),
-            F.sum(value).alias("total"),
-            sum_or_zero(F.when(F.col("degree") == 0, value)).alias("stranded"),
-            (F.sum(F.abs(value - F.col("previous"))) / F.sum(value)).alias("change"),
-        ).first()
-        # A step shrinks the error by the damping, so the last change bounds what is left of it.
-        if not state.pages or (state.change is not None and 2 * state.change * damping / (1 - damping) <= tolerance):
-            return graph.with_urls(ranks).select("page_url", (value / state.total).alias("importance"))
-        # Scaled so that jumps bring every page exactly 1, all steps are alike and need no global sum.
-        jumps = ((1 - damping) * state.total + damping * state.stranded) / state.pages
-        ranks = graph.walk(ranks.withColumn("value", value / jumps), _STEPS_PER_WRITE, bonus=1.0)
+    with _Graph(pages, moves) as graph:
+        ranks, value = graph.start, F.col("value")
+        while True:
+            state = ranks.agg(
+                F.count("*").alias("pages"),
+                F.sum(value).alias("total"),
+                sum_or_zero(F.when(F.col("degree") == 0, value)).alias("stranded"),
+                (F.sum(F.abs(value - F.col("previous"))) / F.sum(value)).alias("change"),
+            ).first()
+            # A step shrinks the error by the damping, so the last change bounds what is left of it.
+            is_settled = state.change is not None and 2 * state.change * damping / (1 - damping) <= tolerance
+            if not state.pages or is_settled:
+                return graph.with_urls(ranks).select("page_url", (value / state.total).alias("importance"))
+            # Scaled so that jumps bring every page exactly 1, all steps are alike and need no global sum.
+            jumps = ((1 - damping) * state.total + damping * state.stranded) / state.pages
+            ranks = graph.walk(ranks.withColumn("value", value / jumps), _STEPS_PER_WRITE, bonus=1.0)
 
 
 def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 10) -> DataFrame:
@@ -58,6 +60,7 @@ def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 1
     pages = flows.select(F.col("from_page").alias("page_url"), at_goal.cast("int").alias("value")).distinct()
     # Chances travel against the moves. Whatever leaves the goal is bent back to it, so that it stays at 1.
     bent = flows.withColumn("to_page", F.when(at_goal, goal).otherwise(F.col("to_page")))
+    pages, bent = _numbered(pages, bent)
     merged = bent.groupBy("from_page", "to_page").agg(F.sum("move_count").alias("move_count"))
     backwards = (
         with_shares(merged)
@@ -68,44 +71,49 @@ def reach_probability(flows: DataFrame, goal: str = PAYMENT_PAGE, moves: int = 1
             F.col("move_share").alias("weight"),
         )
     )
-    graph = _Graph(pages, backwards)
-    chances = graph.with_urls(graph.walk(graph.start, moves))
+    with _Graph(pages, backwards) as graph:
+        chances = graph.with_urls(graph.walk(graph.start, moves))
     return chances.select("page_url", F.col("value").alias("reach_probability"))
 
 
 class _Graph:
-    """Links (source, target, weight) between pages (page_url, value), written out for many steps.
+    """Links (source, target, weight) between numbered pages (page, page_url, value), laid out for many steps.
 
-    Steps work on vectors of (page, value, degree, previous), where `page` is a number and not the far longer
-    URL. Every page gets one more link, to itself and without weight. It keeps the page in the vector when
-    nothing points to it, and hands the page's degree and last value from one step to the next.
+    Inside a `with` block the links stay cached in their partitions, so a step shuffles values but no links.
+
+    Steps work on vectors of (page, value, degree, previous). Every page gets one more link, to itself and
+    without weight. It keeps the page in the vector when nothing points to it, and hands the page's degree and
+    last value from one step to the next.
     """
 
     def __init__(self, pages: DataFrame, links: DataFrame):
-        pages = materialize(pages, "pages")
-        # A hash numbers the links without a join. In the rare case that two pages collide, the next seed is tried.
-        seed = next(seed for seed in itertools.count() if _is_unique(pages, _number("page_url", seed)))
-        self._pages = pages.withColumn("page", _number("page_url", seed))
-        links = materialize(links.withColumns({end: _number(end, seed) for end in ("source", "target")}), "page-links")
-
-        counted = with_group_total(links.withColumn("one", F.lit(1)), "source", "one", spread_by="target")
-        shard = F.pmod(F.xxhash64("target"), _last_shard("group_total") + 1)
-        own = (
-            self._pages.select(F.col("page").alias("source"), "value")
-            .unionByName(links.select("source", "target"), allowMissingColumns=True)
-            .groupBy("source")
-            .agg(F.count("target").alias("degree"), F.max("value").cast("double").alias("start"))
-            .withColumns({"target": F.col("source"), "weight": F.lit(0.0), "shard": F.lit(0)})
-        )
-        sharded = counted.select("source", "target", "weight", shard.alias("shard"))
-        written = materialize(sharded.unionByName(own, allowMissingColumns=True), "sharded-page-links")
-        self._links = written.drop("start")
-        self.start = written.where(has("degree")).select(
-            F.col("source").alias("page"),
-            F.col("start").alias("value"),
-            "degree",
-            F.lit(None).cast("double").alias("previous"),
+        self._pages = pages
+        links = materialize(links, "page-links")
+        counted = (
+            pages.select("page", "value")
+            .unionByName(links.select(F.col("source").alias("page"), "target"), allowMissingColumns=True)
+            .groupBy("page")
+            .agg(F.max("value").cast("double").alias("value"), F.count("target").alias("degree"))
         )
+        self.start = materialize(counted, "page-values").withColumn("previous", F.lit(None).cast("double"))
+
+        degrees = self.start.select(F.col("page").alias("source"), "degree")
+        hubs = materialize(degrees.where(_last_shard("degree") > 0), "hubs")
+        shard = F.when(has("degree"), F.pmod(F.xxhash64("target"), _last_shard("degree") + 1)).otherwise(0)
+        sharded = links.join(hubs, "source", "left").select("source", "target", "weight", shard.alias("shard"))
+        own = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0.0), "shard": F.lit(0)})
+        # In every step, each task sends a subtotal to every page that it links to. Few tasks send fewer.
+        needed = math.ceil(degrees.agg(sum_or_zero(F.col("degree") + 1)).first()[0] / _LINKS_PER_TASK)
+        tasks = max(needed, links.sparkSession.sparkContext.defaultParallelism)
+        self._links = sharded.unionByName(own, allowMissingColumns=True).repartition(tasks, "source", "shard")
+
+    def __enter__(self) -> _Graph:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        self._links.persist().count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._links.unpersist()
 
     def walk(self, vector: DataFrame, steps: int, bonus: float = 0.0) -> DataFrame:
         """In every step, give each page the weighted sum of the values that link to it, plus `bonus`."""
@@ -118,8 +126,10 @@ class _Graph:
             F.max(F.when(has("degree"), F.col("value"))).alias("previous"),
         )
         for step in range(1, steps + 1):
-            vector = vector.select(*offers).join(self._links, ["source", "shard"]).groupBy(page).agg(*totals)
-            if step % _STEPS_PER_WRITE == 0:
+            # A hash join on the values spares sorting the links in every step.
+            offered = vector.select(*offers).hint("shuffle_hash")
+            vector = offered.join(self._links, ["source", "shard"]).groupBy(page).agg(*totals)
+            if step % _STEPS_PER_WRITE == 0 or step == steps:
                 vector = materialize(vector, "page-values")
         return vector
 
@@ -127,6 +137,15 @@ class _Graph:
         return vector.join(self._pages.select("page", "page_url"), "page")
 
 
+def _numbered(pages: DataFrame, flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each of `pages` a number, `page`, and put those numbers in place of the far longer URLs of `flows`."""
+    pages = materialize(pages, "pages")
+    # A hash numbers the flows without a join. In the rare case that two pages collide, the next seed is tried.
+    seed = next(seed for seed in itertools.count() if _is_unique(pages, _number("page_url", seed)))
+    ends = {end: F.when(has(end), _number(end, seed)) for end in ("from_page", "to_page")}
+    return pages.withColumn("page", _number("page_url", seed)), flows.withColumns(ends)
+
+
 def _number(url: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), url)
 

@@ -110,6 +110,11 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(result: DataFrame) -> list[str]:
+    """The plan's entry for each shuffle, with its columns and keys."""
+    return [step for step in plan_of(result).split("\n\n") if ") Exchange\n" in step]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's exports as views."""
     with duckdb.connect() as database:

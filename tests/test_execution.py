@@ -6,12 +6,13 @@ from unittest.mock import Mock
 import pytest
 
 from footfall.files import Folder, materialize, work_folder
+from footfall.operators import walks
 from footfall.plans import audience, messages, navigation, serving, sessions, traffic
 from footfall.session import settings
 from footfall.sinks.database import Database
 from footfall.sources.exports import Exports
 from footfall.sources.topics import FolderTopic
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, shuffles_of
 
 REPORTS = [
     audience.active_users_exact,
@@ -49,6 +50,27 @@ def test_repeated_events_are_merged_in_one_shuffle(spark, sample_data, job):
     assert sum("event_time" in keys and "page_url" in keys for keys in shuffles) == 1
 
 
+@pytest.mark.parametrize("job", [navigation.page_importance, navigation.checkout_reach_probability])
+def test_the_steps_of_a_walk_shuffle_no_links_and_leave_no_cache(spark, odd_data, monkeypatch, job):
+    shuffles = []
+
+    def record(rows, label):
+        shuffles.extend(shuffles_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(walks, "materialize", record)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job(spark, odd_data)
+    for_steps = [shuffle for shuffle in shuffles if "shard#" in shuffle and "ENSURE_REQUIREMENTS" in shuffle]
+    assert for_steps and not any("weight#" in shuffle for shuffle in for_steps)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_the_shares_of_moves_take_one_shuffle(spark, sample_data):
+    assert len(shuffles_of(navigation.page_transitions(spark, sample_data))) == 1
+
+
 def test_a_message_is_parsed_in_one_step_however_it_is_filtered(spark, sample_data):
     events = messages.decode_events(spark, sample_data).where("event_type = 'click' AND event_date > user_id")
     assert sum("from_json" in step for step in plan_of(events).split("\n\n")) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, HOUR
-from footfall.operators import walks
+from footfall.operators import groups, walks
 from footfall.operators.forecast import forecast_views
 from footfall.operators.propensity import predict_checkout
 from footfall.plans import models, navigation, sessions
@@ -132,6 +132,14 @@ def test_page_importance_is_the_limit_of_the_walk(run_job, data_dir):
     assert_rows(run_job(navigation.page_importance, data_dir), expected, tolerance=1e-6)
 
 
+def test_a_hub_spread_over_tasks_gives_the_same_importance(spark, monkeypatch):
+    monkeypatch.setattr(walks, "LINKS_PER_SHARD", 3)
+    monkeypatch.setattr(groups, "SMALL_GROUP", 3)
+    flows = [(f"/{page}", f"/{target}", page + target) for page in range(9) for target in range(page)]
+    flows += [("/0", None, 2), ("/1", "/8", 5), ("/8", "/8", 1), ("/8", None, 7)]
+    assert_rows(walks.page_rank(frame(spark, flows, FLOW_COLUMNS)), solve_page_rank(flows), tolerance=1e-6)
+
+
 def test_a_hub_cut_into_shards_gives_the_same_chances(spark, monkeypatch):
     monkeypatch.setattr(walks, "LINKS_PER_SHARD", 3)
     spokes = [f"/{number}" for number in range(20)]

@@ -1,5 +1,6 @@
 """Sliced timelines give the results of plain per-key windows, and spread a busy key over all tasks."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -19,7 +20,7 @@ from footfall.operators.timeline import (
 )
 from footfall.plans import navigation, sessions
 from footfall.session import settings
-from tests.support import assert_rows, at, frame, rows_of, run_sql
+from tests.support import assert_rows, at, frame, rows_of, run_sql, shuffles_of
 
 EPOCH = at("00:00", "1970-01-01")
 COLUMNS = "key string, time timestamp, rank int"
@@ -64,6 +65,13 @@ def test_following_rows_cross_seconds_and_slices(spark, rows, squeeze, steps):
     assert_rows(found.select("key", "time", "rank", *near), expected)
 
 
+def test_following_rows_are_shuffled_without_copies_of_their_columns(spark):
+    rows = frame(spark, [("a", EPOCH, 0), ("a", EPOCH, 1)], COLUMNS)
+    shuffles = shuffles_of(with_following(rows, "key", ["time", "rank"], SECOND))
+    carried = [set(re.findall(r"(\w+)#", shuffle)) - set(rows.columns) for shuffle in shuffles]
+    assert carried == [set(), {"next_1", "inner_second", "time_slice"}]
+
+
 @given(timelines, st.sampled_from([-9, -1, 1, 9]))
 def test_rows_within_reach_are_borrowed(spark, rows, reach):
     low, high = sorted((0, reach))
