@@ -1,6 +1,7 @@
 """Upserts into Parquet and into an embedded database. All credentials and outages are made up."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -178,6 +179,17 @@ def test_rows_that_a_retried_task_staged_twice_are_merged_once(spark, database,
     assert_rows(table.read(), [("/a", 1, None)])
 
 
+def test_tables_of_one_database_can_be_upserted_at_the_same_time(spark, database, pages):
+    tables = [DatabaseTable(spark, database, replace(PAGES, name=f"pages_{number}")) for number in range(8)]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for views in range(5):
+            changes = pages(("/a", views))
+            for upsert in [pool.submit(table.upsert, changes) for table in tables]:
+                assert upsert.result().written == 1
+    for table in tables:
+        assert_rows(table.read(), [("/a", 4, None)])
+
+
 def test_a_table_keyed_by_time_is_read_over_all_connections(spark, database):
     rows = [(at(f"{hour:02}:00:00.5"), at(f"{hour:02}:05"), hour) for hour in range(24)]
     table = DatabaseTable(spark, database, ACTIVE_USERS)
