@@ -22,6 +22,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every store reserves megabytes of disk on each executor that opens it, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Merge a busy user's events into visits inside each task, before they are shuffled by user.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -1,6 +1,7 @@
 """Windowed metrics and deduplication across micro-batches and restarts."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -113,3 +114,14 @@ def test_each_enriched_event_is_delivered_once_as_one_of_its_copies(run_job, dat
 def test_a_flood_of_copies_is_merged_before_the_shuffle(spark):
     flood = spark.range(0, 40_000, numPartitions=4).selectExpr("'same' AS key", "id")
     assert_rows(thin_copies(flood, ["key"], greatest=["id"]), [("same", last) for last in range(9_999, 40_000, 10_000)])
+
+
+def test_small_state_stores_take_little_disk(spark, feed):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf()))
+    earlier = set(local.glob("StateStoreId*"))
+    table = feed.table(PAGE_VIEW_COUNTS)
+    feed.process(windows.start_page_views(feed.replay_runner(), feed.stream(), table), [view("10:00")])
+    stores = set(local.glob("StateStoreId*")) - earlier
+    taken = [sum(512 * path.stat().st_blocks for path in store.rglob("*")) for store in stores]
+    assert taken and max(taken) < 1 << 20
+    assert_rows(views_in(table), [(at("10:00"), 1)])
