@@ -80,19 +80,20 @@ def apply_markers(still_open: DataFrame, arrived: DataFrame, now: Column, timeou
 
     Only users who sent a marker have their timeline sorted. The open sessions of all others pass by.
     """
-    senders = arrived.groupBy("user_id").agg(F.min(F.when(~F.col("is_end"), F.col("event_time"))).alias("first_start"))
+    first_start = F.min(F.when(~F.col("is_end"), F.col("event_time")))
+    senders = arrived.groupBy(F.col("user_id").alias("sender")).agg(first_start.alias("first_start"))
     # A new start replaces the open one even if its time is earlier. Otherwise the open start takes its
     # place among the new markers, where it pairs with the first end that is not older than itself.
     is_replaced = F.coalesce(F.col("first_start") <= F.col("session_start_time"), F.lit(False))
-    carried = (
-        still_open.join(senders, "user_id")
-        .where(~is_replaced)
-        .select("user_id", F.col("session_start_time").alias("event_time"), F.lit(False).alias("is_end"))
+    # Both uses of this join need the same columns of `senders`, so Spark scans and shuffles those only once.
+    remaining = still_open.join(senders, F.col("user_id") == F.col("sender"), "left").where(~is_replaced)
+    carried = remaining.where(has("sender")).select(
+        "user_id", F.col("session_start_time").alias("event_time"), F.lit(False).alias("is_end")
     )
     # Any marker of a user sets the timer anew, and never behind the watermark, so it outlives this batch.
     open_until = F.when(~has("session_end_time"), F.greatest(deadline(timeout), now))
     touched = pair_markers(arrived.unionByName(carried)).withColumn("open_until", open_until)
-    return touched.unionByName(still_open.join(senders, "user_id", "anti"))
+    return touched.unionByName(remaining.where(~has("sender")).select(*still_open.columns))
 
 
 def start_latest_sessions(

@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from footfall.files import materialize
 from footfall.functions.times import MINUTE, SECOND
-from footfall.model import USER_SESSIONS
+from footfall.model import COUNT, TEXT, TIME, USER_SESSIONS, schema
 from footfall.plans.live_sessions import stream_abandoned_baskets, stream_inactivity_sessions, stream_session_history
 from footfall.plans.messages import DECODED_EVENTS_SQL
 from footfall.session import settings
 from footfall.streaming.baskets import abandoned_baskets, baskets_and_payments
 from footfall.streaming.runner import await_all
-from footfall.streaming.sessions import start_latest_sessions, track_sessions
-from tests.support import assert_rows, at, end, exported, rows_of, run_sql, session, start, tick, view
+from footfall.streaming.sessions import apply_markers, start_latest_sessions, track_sessions
+from tests.support import assert_rows, at, end, exported, frame, plan_of, rows_of, run_sql, session, start, tick, view
 
 TIMED_OUT = session("10:00", None, 900)
 
@@ -117,6 +118,29 @@ def test_each_batch_passes_through_the_state_store_once(feed):
     assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows] == [1, 2]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_batch_is_scanned_once_for_its_senders_and_once_for_pairing(spark, broadcast_limit):
+    times = {"session_start_time": TIME, "session_end_time": TIME}
+    ledger = schema(user_id=TEXT, **times, session_duration_seconds=COUNT, open_until=TIME)
+    silent, nameless, *others = (
+        (user, at("10:00"), None, None, at("10:20")) for user in ("silent", None, "ends", "restarts", "")
+    )
+    sent = [("ends", at("10:05"), True), ("restarts", at("09:59"), False), ("", at("09:58"), True)]
+    still_open = materialize(frame(spark, [silent, silent, nameless, *others], ledger), "open")
+    arrived = materialize(frame(spark, sent, "user_id string, event_time timestamp, is_end boolean"), "arrived")
+    expected = [
+        ("ends", at("10:00"), at("10:05"), 300, None),
+        ("restarts", at("09:59"), None, None, at("10:14")),
+        ("", at("10:00"), None, None, at("10:15")),
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        after = apply_markers(still_open, arrived, F.lit(at("09:50")), 15 * MINUTE)
+        assert_rows(after, [silent, silent, nameless, *expected])
+        as_run = plan_of(after).partition("== Initial Plan ==")[0]
+    # The other two scans are of the open sessions.
+    assert as_run.count("Scan parquet") == 4
+
+
 def test_the_table_keeps_the_last_session_and_a_timeout_clears_its_end(feed):
     feed.send(start("09:50"), end("09:51"), start("09:52"), end("09:54"))
     table = feed.catch_up(start_latest_sessions, USER_SESSIONS, feed.topic)
