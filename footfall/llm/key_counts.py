op2_quality_rules: add up word counts before sending them

Symptom: Counting the words of 0.51 GB of documents shuffled 193 MB, for a table of 33 MB.
Evidence: A task sent its counts after every million words, however few were distinct, so it sent the same words about four times.
Fix: A task merges its counts until the distinct keys fill the room that the uncounted words had, and only then sends them.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 693 -> 716 s, shuffle 1.25 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 78 -> 76 MB; at 6 GB of input CPU 6216 -> 6361 s, shuffle 36.77 -> 23.57 GB, spill 0.00 -> 0.00 GB, read 52.92 -> 50.67 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 201 -> 230 MB; with hot keys, at 0.6 GB of input CPU 379 -> 388 s, shuffle 0.32 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -21,18 +21,29 @@ def count_packets(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_
     supply_code(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+        held, pending = np.empty(0, COUNTED), []
         for block in text_blocks(batches):
             pending.append(keys_of(block["text"]))
-            if sum(map(len, pending)) >= keys_per_task():
-                yield to_packets(tally(np.concatenate(pending)), n_shards)
-                pending.clear()
-        if pending:
-            yield to_packets(tally(np.concatenate(pending)), n_shards)
+            # Counts are held back while there is room for more. A key with its count takes that of two plain ones.
+            if 2 * len(held) + sum(map(len, pending)) >= keys_per_task():
+                held, pending = _with_keys(held, pending), []
+            if 2 * len(held) >= keys_per_task():
+                yield to_packets(held, n_shards)
+                held = np.empty(0, COUNTED)
+        if pending or len(held):
+            yield to_packets(_with_keys(held, pending), n_shards)
 
     return docs.select("text").mapInArrow(count, "shard long, packet binary")
 
 
+def _with_keys(records: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
+    """Records of `key` and `count` with some more keys counted in."""
+    if not keys:
+        return records
+    more = tally(np.concatenate(keys))
+    return sum_by_key(np.concatenate([records, more])) if len(records) else more
+
+
 def to_packets(records: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """Deal records of `key` and `count` into a `packet` for each `shard`."""
     packets = {shard: pack(records.take(at)) for shard, at in by_shard(records, n_shards)}
