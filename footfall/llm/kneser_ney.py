op2_quality_rules: count rare word pairs without a shuffle

Symptom: After shuffling all trigrams, training stored and shuffled nearly every pair of words as well: 252 MB for 0.51 GB of documents.
Evidence: Trigrams were dealt by their whole key, so each shard had only a partial count of a pair. Nearly all pairs were then pruned.
Fix: Trigrams are dealt by their last two words. A rare pair adds to the discounts and totals in that shard, and only the others go on. Pairs of very common words still spread over all shards, so they are no hot keys.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 693 -> 716 s, shuffle 1.25 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 78 -> 76 MB; at 6 GB of input CPU 6216 -> 6361 s, shuffle 36.77 -> 23.57 GB, spill 0.00 -> 0.00 GB, read 52.92 -> 50.67 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 201 -> 230 MB; with hot keys, at 0.6 GB of input CPU 379 -> 388 s, shuffle 0.32 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -3,12 +3,15 @@
 Every n-gram of every text is counted. Each order's distinct n-grams give the continuation counts of the order below,
 and its counts of counts give its three discounts. N-grams below a minimum count then leave their probability to the
 order below, so the model stays normalised. The context and suffix of an n-gram that is kept stay whatever their counts.
+
+The longest n-grams are dealt to shards by their suffix. Most suffixes are too rare to be kept, and their shard can
+tell, so they add to the discounts and totals where they are and need no shuffle of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -22,7 +25,7 @@ from footfall.llm.arrays import counted, distinct, sum_by_key
 from footfall.llm.key_counts import add_up, count_packets, counts_as_rows, to_packets
 from footfall.llm.key_index import KeyIndex
 from footfall.llm.lookup import Shard, ShardedTable, SortedHashes
-from footfall.llm.ngram_counts import Ngrams, keys_of, ngram_packets, windows
+from footfall.llm.ngram_counts import Ngrams, all_common, keys_by_suffix, keys_of, ngram_packets, windows
 from footfall.llm.scratch import Scratch
 from footfall.llm.symbols import EMPTY, FIRST_WORD, START, Alphabet, model_words
 from footfall.llm.tasks import estimated_words, shard_count
@@ -36,7 +39,9 @@ _WORDS_PER_PASS, _MAX_PASSES = 50_000_000, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _IMPOSSIBLE = -99.0
 _KEYS = ("key", "context", "suffix")
-_LEVEL = pa.schema({"role": "string", **dict.fromkeys((*_KEYS, "count", "shard"), "int64"), "packet": "binary"}.items())
+_LEVEL = pa.schema(
+    {"role": "string", **dict.fromkeys(("length", *_KEYS, "count", "shard"), "int64"), "packet": "binary"}.items()
+)
 
 
 @dataclass(frozen=True)
@@ -87,16 +92,19 @@ def train(
     )
     alphabet = Alphabet.of(named, n_shards, scratch)
     n_passes = min(_MAX_PASSES, 1 + n_words // _WORDS_PER_PASS)
+    # Every single word is kept, so pairs gain nothing from meeting by their suffix.
+    by_suffix = window > 2
+    deal = partial(keys_by_suffix, common=alphabet.common) if by_suffix else keys_of
 
     with Scratch(spark) as own:
         texts, spell = alphabet.speller(docs.select("text"), own)
 
         def in_pass(number: int, block: pa.RecordBatch) -> np.ndarray:
             rows = windows(spell(block, model_words(block["text"])), window)
-            return rows.compress(keys_of(rows) % n_shards % n_passes == number, axis=0)
+            return rows.compress(deal(rows) % n_shards % n_passes == number, axis=0)
 
-        passes = [ngram_packets(texts, partial(in_pass, number), n_shards) for number in range(n_passes)]
-        shares = _LevelCounter(own, order, min_count, n_shards).shares(passes, window)
+        passes = [ngram_packets(texts, partial(in_pass, number), n_shards, deal) for number in range(n_passes)]
+        shares = _LevelCounter(own, order, min_count, n_shards, alphabet.common).shares(passes, window, by_suffix)
         entries = _interpolated(shares, FIRST_WORD + n_distinct_named, own)
         ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch, shard_type)
     rare = n_words - n_named, n_distinct - n_distinct_named
@@ -119,51 +127,38 @@ class _LevelCounter:
     order: int
     min_count: int
     n_shards: int
+    common: np.ndarray
 
-    def shares(self, passes: list[DataFrame], window: int) -> list[DataFrame]:
+    def shares(self, passes: list[DataFrame], window: int, by_suffix: bool) -> list[DataFrame]:
         """For each order from 1: each kept n-gram's `key`, `context` and `suffix`, and its discounted `share`.
 
-        `passes` are packets of the n-grams of length `window`, each of other shards.
+        `passes` are packets of the n-grams of length `window`, each of other shards. `by_suffix` says whether
+        `keys_by_suffix` has dealt them.
         """
-        shares, higher, passes = [], [], [packets.withColumn("role", F.lit("windows")) for packets in passes]
+        shares, passes = [], [packets.withColumn("role", F.lit("windows")) for packets in passes]
+        higher = []
         for length in range(window, 0, -1):
-            parts = [self._counted(packets, length) for packets in passes]
-            self.scratch.release(*higher)
-            level, higher = reduce(DataFrame.union, parts), parts
+            parts = [self._counted(packets, length, by_suffix and length == window) for packets in passes]
+            if by_suffix and length == window - 1:
+                # The rare n-grams of this length were counted along with the longest.
+                parts += higher
+            else:
+                self.scratch.release(*higher)
+            level, higher = reduce(DataFrame.union, parts).where(F.col("length") == length), parts
             passes = [level.where("role IN ('suffixes', 'needed')")]
             if length <= self.order:
                 shares.insert(0, self.scratch.table(self._discounted(level, length), "shares"))
         return shares
 
-    def _least_count(self, length: int) -> int:
-        return self.min_count if length > 1 else 1
-
-    def _counted(self, packets: DataFrame, length: int) -> DataFrame:
+    def _counted(self, packets: DataFrame, length: int, by_suffix: bool) -> DataFrame:
         """Add up one order, and derive all that is needed of it while its n-grams are at hand."""
-        n_shards = self.n_shards
-        least_count, is_modelled = self._least_count(length), length <= self.order
+        level = _Level(length, self.order, self.min_count, self.n_shards)
+        common = self.common
 
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             needed = []
-            symbols, counts = Ngrams.from_packets(_set_aside("needed", batches, needed), length)
-            is_whole = symbols[:, 0] != EMPTY
-            if length > 1:
-                # Nothing can precede an n-gram at the start of a text, so it keeps its plain count.
-                shorter = Ngrams(symbols[:, 1:], np.where(is_whole, 1, counts)).summed().to_packets(n_shards)
-                yield _in_role("suffixes", shorter)
-            if is_modelled:
-                symbols, counts = symbols.compress(is_whole, axis=0), counts[is_whole]
-                keys, contexts = keys_of(symbols), keys_of(symbols[:, :-1])
-                kept, spectrum = counts >= least_count, np.bincount(counts[counts <= 4], minlength=5)
-                if needed:
-                    kept |= KeyIndex(add_up(needed)["key"].copy()).find(keys) >= 0
-                rows = {"key": keys[kept], "context": contexts[kept], "suffix": keys_of(symbols[kept, 1:])}
-                if length > 2:
-                    parts = distinct(np.append(rows["context"], rows["suffix"]))
-                    yield _in_role("needed", to_packets(counted(parts, 1), n_shards))
-                yield _in_role("ngrams", pa.record_batch({**rows, "count": counts[kept]}))
-                yield _in_role("spectrum", pa.record_batch({"key": np.arange(5), "count": spectrum}))
-                yield _in_role("contexts", to_packets(sum_by_key(counted(contexts, counts)), n_shards))
+            ngrams = Ngrams.from_packets(_set_aside("needed", batches, needed), length)
+            yield from level.derived_by_suffix(ngrams, common) if by_suffix else level.derived(ngrams, needed)
 
         by_shard = packets.select("role", "shard", "packet").groupBy("shard")
         return self.scratch.table(by_shard.applyInArrow(derive, from_arrow_schema(_LEVEL)), "level")
@@ -181,9 +176,70 @@ class _LevelCounter:
         return ngrams.select(*_KEYS, ((F.col("count") - discount) / F.col("total")).alias("share"))
 
 
-def _in_role(role: str, batch: pa.RecordBatch) -> pa.RecordBatch:
-    given = dict(zip(batch.column_names, batch.columns), role=pa.repeat(role, len(batch)))
-    return pa.record_batch([given.get(field.name, pa.nulls(len(batch), field.type)) for field in _LEVEL], _LEVEL)
+@dataclass(frozen=True)
+class _Level:
+    """What a task makes of a shard's distinct n-grams of one `length`."""
+
+    length: int
+    order: int
+    min_count: int
+    n_shards: int
+
+    def derived(self, ngrams: Ngrams, needed: Sequence[pa.RecordBatch] = ()) -> Iterator[pa.RecordBatch]:
+        """The counts of their suffixes and contexts, their counts of counts, and those of them that are kept."""
+        if self.length > 1:
+            yield self._in_role("suffixes", _continued(ngrams).to_packets(self.n_shards))
+        whole = ngrams.where(_is_whole(ngrams))
+        yield from self._pruned(whole, needed)
+        yield self._totals(whole.symbols[:, :-1], whole.counts)
+
+    def derived_by_suffix(self, ngrams: Ngrams, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The same for the longest n-grams, as `keys_by_suffix` deals them, and for their rare suffixes."""
+        suffixes, is_modelled = _continued(ngrams), self.length <= self.order
+        # In the model, a suffix after few words is still kept if it occurs often enough to be part of a kept n-gram.
+        uses = Ngrams(ngrams.symbols[:, 1:], ngrams.counts).summed().counts if is_modelled else suffixes.counts
+        is_open = (uses >= self.min_count) | all_common(suffixes.symbols, common)
+        yield self._in_role("suffixes", suffixes.where(is_open).to_packets(self.n_shards))
+        if is_modelled:
+            yield from self._pruned(ngrams.where(_is_whole(ngrams)))
+            # Every occurrence of a context is also the suffix of the n-gram that ends one word earlier.
+            yield self._totals(suffixes.symbols[is_open], uses[is_open])
+        suffixes = suffixes.where(~is_open)
+        yield from replace(self, length=self.length - 1).derived(suffixes)
+
+    def _least_count(self) -> int:
+        return self.min_count if self.length > 1 else 1
+
+    def _pruned(self, ngrams: Ngrams, needed: Sequence[pa.RecordBatch] = ()) -> Iterator[pa.RecordBatch]:
+        spectrum = np.bincount(ngrams.counts[ngrams.counts <= 4], minlength=5)
+        kept = ngrams.counts >= self._least_count()
+        if needed:
+            kept |= KeyIndex(add_up(needed)["key"].copy()).find(keys_of(ngrams.symbols)) >= 0
+        symbols, counts = ngrams.where(kept)
+        rows = {"key": keys_of(symbols), "context": keys_of(symbols[:, :-1]), "suffix": keys_of(symbols[:, 1:])}
+        if self.length > 2:
+            parts = distinct(np.append(rows["context"], rows["suffix"]))
+            yield self._in_role("needed", to_packets(counted(parts, 1), self.n_shards))
+        yield self._in_role("ngrams", pa.record_batch({**rows, "count": counts}))
+        yield self._in_role("spectrum", pa.record_batch({"key": np.arange(5), "count": spectrum}))
+
+    def _totals(self, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return self._in_role("contexts", to_packets(sum_by_key(counted(keys_of(contexts), counts)), self.n_shards))
+
+    def _in_role(self, role: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+        given = dict(zip(batch.column_names, batch.columns))
+        given |= {"role": pa.repeat(role, len(batch)), "length": pa.repeat(self.length, len(batch))}
+        return pa.record_batch([given.get(field.name, pa.nulls(len(batch), field.type)) for field in _LEVEL], _LEVEL)
+
+
+def _is_whole(ngrams: Ngrams) -> np.ndarray:
+    return ngrams.symbols[:, 0] != EMPTY
+
+
+def _continued(ngrams: Ngrams) -> Ngrams:
+    """The suffixes of distinct n-grams, each with the number of different words that it follows."""
+    # Nothing can precede an n-gram at the start of a text, so it keeps its plain count.
+    return Ngrams(ngrams.symbols[:, 1:], np.where(_is_whole(ngrams), 1, ngrams.counts)).summed()
 
 
 def _set_aside(role: str, batches: Iterator[pa.RecordBatch], aside: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

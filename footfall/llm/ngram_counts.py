@@ -17,6 +17,9 @@ from footfall.llm.arrays import by_shard, pack, run_starts, unpack
 from footfall.llm.symbols import EMPTY, START, extended, preceding
 from footfall.llm.tasks import keys_per_task, supply_code, text_blocks
 
+# Gives each row of symbols the key that decides its shard.
+Deal = Callable[[np.ndarray], np.ndarray]
+
 
 class Ngrams(NamedTuple):
     """A row of `symbols` for each n-gram, and its count."""
@@ -32,11 +35,17 @@ class Ngrams(NamedTuple):
         counts = np.add.reduceat(self.counts[order].astype(np.int64, copy=False), starts)
         return Ngrams(self.symbols.take(order[starts], axis=0), counts)
 
-    def to_packets(self, n_shards: int) -> pa.RecordBatch:
-        """A `packet` for each `shard` of the keys. Rows with the same beginning stay together, to compress well."""
+    def where(self, wanted: np.ndarray) -> Ngrams:
+        return Ngrams(self.symbols.compress(wanted, axis=0), self.counts[wanted])
+
+    def to_packets(self, n_shards: int, deal: Deal | None = None) -> pa.RecordBatch:
+        """A `packet` for each `shard` of the keys, or of those that `deal` gives the rows.
+
+        Rows with the same beginning stay together, to compress well.
+        """
         rows = np.column_stack([_narrowed(self.symbols), _narrowed(self.counts)])
         rows = rows.take(np.argsort(rows[:, 0].astype(np.uint64) << 32 | rows[:, 1]), axis=0)
-        shards = dict(by_shard(keys_of(rows[:, :-1]), n_shards))
+        shards = dict(by_shard((deal or keys_of)(rows[:, :-1]), n_shards))
         packets = [bytes([rows.itemsize]) + pack(rows.take(at, axis=0)) for at in shards.values()]
         return pa.record_batch({"shard": pa.array(shards, pa.int64()), "packet": pa.array(packets, pa.binary())})
 
@@ -68,7 +77,25 @@ def keys_of(rows: np.ndarray) -> np.ndarray:
     return reduce(extended, columns) if rows.shape[1] else np.full(len(rows), EMPTY)
 
 
-def ngram_packets(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarray], n_shards: int) -> DataFrame:
+def all_common(rows: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which rows have none but `common` symbols."""
+    return reduce(np.logical_and, (np.isin(column, common) for column in rows.T))
+
+
+def keys_by_suffix(rows: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Keys that bring the rows with the same suffix, which is all but the first symbol, to one shard.
+
+    A suffix has no more rows than its rarest word has occurrences. One of `common` symbols alone may follow any
+    number of words, so its rows keep their own keys and spread over all shards.
+    """
+    keys, spread = keys_of(rows[:, 1:]), all_common(rows[:, 1:], common)
+    keys[spread] = keys_of(rows.compress(spread, axis=0))
+    return keys
+
+
+def ngram_packets(
+    docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarray], n_shards: int, deal: Deal = keys_of
+) -> DataFrame:
     """Rows of `shard` and `packet` that together count the rows of symbols which `rows_of` finds in all blocks."""
     supply_code(docs.sparkSession)
 
@@ -77,9 +104,9 @@ def ngram_packets(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], np.ndarra
         for rows in map(rows_of, text_blocks(batches)):
             pending.append(Ngrams(rows, np.ones(len(rows), np.uint8)))
             if sum(len(part.counts) for part in pending) >= keys_per_task():
-                yield _drained(pending).to_packets(n_shards)
+                yield _drained(pending).to_packets(n_shards, deal)
         if pending:
-            yield _drained(pending).to_packets(n_shards)
+            yield _drained(pending).to_packets(n_shards, deal)
 
     return docs.mapInArrow(count, "shard long, packet binary")
 

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Words, mix
 from footfall.llm.lookup import BroadcastTable, IndexedKeys, Question, ShardedTable, can_broadcast, probe_in_place
 from footfall.llm.scratch import Scratch
+from footfall.llm.tasks import keys_per_task
+from footfall.llm.top_keys import most_frequent
 
 EMPTY, START, END, RARE, FIRST_WORD = range(5)
 SPELLING = "spelling"
 
 _SYMBOL = np.dtype([("symbol", np.int64)])
 _MIXED_EMPTY = mix(np.array([EMPTY]))
+# A word is common if its occurrences would fill this share of a shard. No result depends on which words are.
+_COMMON_SHARE, _MAX_COMMON_WORDS = 0.25, 1 << 16
 
 
 def model_words(texts: pa.Array) -> Words:
@@ -31,17 +35,25 @@ def model_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Any number of words have symbols of their own, which are kept in shards. All other words share `RARE`."""
+    """Any number of words have symbols of their own, which are kept in shards. All other words share `RARE`.
+
+    `common` are the markers and the symbols of words that are too frequent for their n-grams to meet in one task.
+    """
 
     table: ShardedTable
+    common: np.ndarray
 
     @classmethod
     def of(cls, words: DataFrame, n_groups: int, scratch: Scratch) -> Alphabet:
         """Number words with a `key` and a `count` in groups. Frequent ones get small symbols, which compress well."""
         rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "key")).cast("long") - 1
         grouped = words.withColumn("group", F.pmod("key", F.lit(n_groups)))
-        numbered = grouped.withColumn("symbol", FIRST_WORD + rank * n_groups + F.col("group"))
-        return cls(ShardedTable.build(numbered, _SYMBOL, scratch, IndexedKeys))
+        symbol = FIRST_WORD + rank * n_groups + F.col("group")
+        table = ShardedTable.build(grouped.withColumn("symbol", symbol), _SYMBOL, scratch, IndexedKeys)
+        # These words lead their groups, so they get the same symbols without the others.
+        frequent = grouped.where(F.col("count") > int(_COMMON_SHARE * keys_per_task(words.sparkSession)))
+        leaders = most_frequent(frequent, "count", _MAX_COMMON_WORDS).select(symbol.alias("symbol")).collect()
+        return cls(table, np.array([*range(FIRST_WORD), *(row.symbol for row in leaders)]))
 
     @cached_property
     def _broadcast(self) -> BroadcastTable:
