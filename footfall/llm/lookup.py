op9_lm_scoring: read the model and the texts where they lie

Symptom: Looking up the model for 0.51 GB of documents shuffled 3,243 MB, of 5,683 MB for the whole query.
Evidence: Each of four waves shuffled the whole model again, 548 MB in all. The stored texts were shuffled to meet their answers, another 380 MB.
Fix: Shards and blocks of text are stored as bucketed tables, so only keys and values are shuffled. The session's catalog lists both tables until the lookup ends.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 1164 -> 1310 s, shuffle 6.62 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 11021 -> 11223 s, shuffle 98.85 -> 57.01 GB, spill 0.00 -> 0.00 GB, read 129.02 -> 122.76 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 518 -> 551 s, shuffle 1.52 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.79 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 80 -> 101 MB.

@@ -2,7 +2,8 @@
 
 A block of documents states the distinct keys that it needs, and finishes its work once it has their values. Tables
 of a measured, small size are broadcast. Otherwise the keys travel to their shards in packets and the values come
-back, so that no task ever holds more than one shard or one block. Both ways give the same rows.
+back, so that no task ever holds more than one shard or one block. Shards and blocks are stored in buckets and read
+where they lie, so only the packets are shuffled. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ from footfall.llm.tasks import shard_count, supply_code, text_blocks
 MAX_BROADCAST_BYTES = 64 << 20
 
 _PACKETS = "table int, shard int, block long, packet binary"
+_ADDRESS = ("table", "shard", "copy")
 # Blocks are routed in a few waves, and each frees its shuffle files before the next begins.
 _BLOCKS_PER_WAVE, _MAX_WAVES = 64, 8
 # A shard is copied until each copy answers about as many keys as this many blocks ask in all.
@@ -45,6 +47,7 @@ class Question(NamedTuple):
 
 
 Ask = Callable[[pa.RecordBatch], Question]
+Serve = Callable[[DataFrame], DataFrame]
 
 
 class Shard(Protocol):
@@ -174,13 +177,13 @@ def probe_in_place(
     docs: DataFrame, tables: Sequence[ShardedTable], ask: Ask, results: str, scratch: Scratch, drop: Sequence[str] = ()
 ) -> DataFrame:
     """`probe` without any broadcast: however small the tables are, the keys travel to them."""
-    return route(docs, [table.layout for table in tables], partial(_look_up, tables), ask, results, scratch, drop)
+    return route(docs, [table.layout for table in tables], partial(_lay_out, tables), ask, results, scratch, drop)
 
 
 def route(
     docs: DataFrame,
     layouts: Sequence[Layout],
-    serve: Callable[[DataFrame, int], DataFrame],
+    prepare: Callable[[int, Scratch], Serve],
     ask: Ask,
     results: str,
     scratch: Scratch,
@@ -188,9 +191,10 @@ def route(
 ) -> DataFrame:
     """`probe` by exchanging packets. The result is stored in `scratch`.
 
-    `serve` gets the requests of some number of blocks, with `table`, `shard`, `block` and a `packet` of keys, and
-    returns the same rows with packets of values. Blocks are stored first, so a repeated task asks the same keys.
-    It is called once for each wave of blocks, so its answers must not depend on which requests come together.
+    `prepare` is called once, with the number of blocks in a wave and a place for tables that last through all waves.
+    The function that it gives is called for each wave. It gets requests with `table`, `shard`, `block` and a `packet`
+    of keys, and returns the same rows with packets of values, which must not depend on which requests come together.
+    Blocks are stored first, so a repeated task asks the same keys.
     """
     supply_code(docs.sparkSession)
     schema = _result_schema(docs.drop(*drop), results)
@@ -219,13 +223,14 @@ def route(
     with Scratch(docs.sparkSession) as own:
         numbered = docs.mapInArrow(_write_blocks, "content binary").withColumn("block", F.monotonically_increasing_id())
         laned = numbered.withColumn("lane", F.pmod(F.hash("block"), F.lit(_MAX_WAVES)))
-        blocks = own.table(laned, "blocks", partition_by="lane")
+        blocks = own.bucketed(laned, "blocks", ["block"], partition_by="lane")
         n_blocks = blocks.count()
         full_waves = n_blocks // max(_BLOCKS_PER_WAVE, 4 * docs.sparkSession.sparkContext.defaultParallelism)
         n_waves = min(_MAX_WAVES, 1 << full_waves.bit_length())
+        serve = prepare(math.ceil(n_blocks / n_waves), own)
         for number in range(n_waves):
             wave = blocks.where(F.col("lane") % n_waves == number)
-            answers = serve(wave.mapInArrow(request, _PACKETS), math.ceil(n_blocks / n_waves))
+            answers = serve(wave.mapInArrow(request, _PACKETS))
             answered = wave.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
             parts.append(scratch.table(answered, "answered"))
     return reduce(DataFrame.union, parts)
@@ -236,13 +241,18 @@ def with_packets(requests: pa.Table, packets: Sequence[bytes]) -> pa.Table:
     return requests.select(["table", "shard", "block"]).append_column("packet", pa.array(packets, pa.binary()))
 
 
-def _look_up(tables: Sequence[ShardedTable], requests: DataFrame, n_blocks: int) -> DataFrame:
+def _lay_out(tables: Sequence[ShardedTable], n_blocks: int, scratch: Scratch) -> Serve:
+    """Store enough copies of the shards for waves of `n_blocks` blocks, by the address that requests will have."""
     copies = [1 + n_blocks // (_BLOCKS_PER_COPY * table.layout.n_shards) for table in tables]
-    n_copies, address = F.lit(copies)[F.col("table")], ("table", "shard", "copy")
+    n_copies = F.lit(copies)[F.col("table")]
     numbered = (table.shards.withColumn("table", F.lit(number)) for number, table in enumerate(tables))
     shards = reduce(DataFrame.union, numbered).withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    return partial(_look_up, scratch.bucketed(shards, "copies", _ADDRESS), n_copies)
+
+
+def _look_up(shards: DataFrame, n_copies: Column, requests: DataFrame) -> DataFrame:
     requests = requests.withColumn("copy", F.pmod(F.hash("block"), n_copies))
-    return shards.groupBy(*address).cogroup(requests.groupBy(*address)).applyInArrow(_answer_from_shard, _PACKETS)
+    return shards.groupBy(*_ADDRESS).cogroup(requests.groupBy(*_ADDRESS)).applyInArrow(_answer_from_shard, _PACKETS)
 
 
 def _answer_from_shard(stored: pa.Table, requests: pa.Table) -> pa.Table:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import Folder, shared_folder
-from footfall.llm.tasks import batch_limits
+from footfall.llm.tasks import batch_limits, shard_count
 from footfall.session import settings
 
 # Once a table is written nothing reads the shuffles behind it again, so their disk space can go at once.
@@ -21,6 +24,7 @@ class Scratch:
         self._spark = spark
         self._folder = Folder(spark, shared_folder(spark))
         self._names: dict[DataFrame, str] = {}
+        self._catalog_names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -37,9 +41,27 @@ class Scratch:
         self._names[table] = name
         return table
 
+    def bucketed(self, rows: DataFrame, label: str, keys: Sequence[str], partition_by: str | None = None) -> DataFrame:
+        """A `table` that Spark can group by `keys` without a shuffle. Writing it takes none either.
+
+        Spark knows of buckets only through its catalog, so the table is listed there until it is released. Every
+        task writes a file for each bucket that it has rows of, so this is for few, large rows.
+        """
+        name = self._folder.reserve(label)
+        catalog_name = f"footfall_{name.replace('-', '_')}"
+        n_buckets = shard_count(self._spark, 0, least=int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        with settings(self._spark, _FREE_SHUFFLES | batch_limits(self._spark)):
+            writer = rows.write.options(**_WRITER_OPTIONS, path=unquote(self._folder.uri(name)))
+            writer.bucketBy(n_buckets, *keys).saveAsTable(catalog_name, "parquet", partitionBy=partition_by)
+        table = self._spark.table(catalog_name)
+        self._names[table], self._catalog_names[table] = name, catalog_name
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that this object wrote."""
         for table in tables:
+            if catalog_name := self._catalog_names.pop(table, None):
+                self._spark.sql(f"DROP TABLE {catalog_name}")
             self._folder.discard(self._names.pop(table))
 
 

@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from footfall.llm.scratch import Scratch
 from footfall.session import settings
 
 
@@ -15,6 +16,25 @@ def any_table_size(request, spark):
         yield
 
 
+@pytest.fixture
+def watch_tables(monkeypatch):
+    """Lists what a function makes of each scratch table with some label, given the rows to write and the table."""
+
+    def watch(wanted: str, look: Callable) -> list:
+        seen, write = [], Scratch.table
+
+        def table(scratch, rows, label, **options):
+            written = write(scratch, rows, label, **options)
+            if label == wanted:
+                seen.append(look(rows, written))
+            return written
+
+        monkeypatch.setattr(Scratch, "table", table)
+        return seen
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def side_by_side(spark):
     """Runs a function of a session and a case for all cases at once, as each mostly waits for Spark's scheduler."""
