op2_quality_rules: sum by context before joining the totals

Symptom: Training shuffled all kept n-grams by their context twice, once for the total and once for the backoff weight.
Evidence: For 0.51 GB of documents, these two shuffles each moved the same 1,925,852 rows, in 32 and 33 MB.
Fix: The discounted counts are summed per context first, and the totals are joined to those sums. The n-grams then get both numbers in one join.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 693 -> 716 s, shuffle 1.25 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 78 -> 76 MB; at 6 GB of input CPU 6216 -> 6361 s, shuffle 36.77 -> 23.57 GB, spill 0.00 -> 0.00 GB, read 52.92 -> 50.67 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 201 -> 230 MB; with hot keys, at 0.6 GB of input CPU 379 -> 388 s, shuffle 0.32 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,16 @@ def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
+class _Shares(NamedTuple):
+    """An order's kept n-grams. The share of each is its `discounted` count over the `total` of its context.
+
+    `ngrams` also have their `key`, `context` and `suffix`, and `contexts` the probability that is `left_over`.
+    """
+
+    ngrams: DataFrame
+    contexts: DataFrame
+
+
 @dataclass(frozen=True)
 class _LevelCounter:
     scratch: Scratch
@@ -129,8 +140,8 @@ class _LevelCounter:
     n_shards: int
     common: np.ndarray
 
-    def shares(self, passes: list[DataFrame], window: int, by_suffix: bool) -> list[DataFrame]:
-        """For each order from 1: each kept n-gram's `key`, `context` and `suffix`, and its discounted `share`.
+    def shares(self, passes: list[DataFrame], window: int, by_suffix: bool) -> list[_Shares]:
+        """Those of each order from 1.
 
         `passes` are packets of the n-grams of length `window`, each of other shards. `by_suffix` says whether
         `keys_by_suffix` has dealt them.
@@ -147,7 +158,7 @@ class _LevelCounter:
             level, higher = reduce(DataFrame.union, parts).where(F.col("length") == length), parts
             passes = [level.where("role IN ('suffixes', 'needed')")]
             if length <= self.order:
-                shares.insert(0, self.scratch.table(self._discounted(level, length), "shares"))
+                shares.insert(0, self._discounted(level, length))
         return shares
 
     def _counted(self, packets: DataFrame, length: int, by_suffix: bool) -> DataFrame:
@@ -163,17 +174,16 @@ class _LevelCounter:
         by_shard = packets.select("role", "shard", "packet").groupBy("shard")
         return self.scratch.table(by_shard.applyInArrow(derive, from_arrow_schema(_LEVEL)), "level")
 
-    def _discounted(self, level: DataFrame, length: int) -> DataFrame:
+    def _discounted(self, level: DataFrame, length: int) -> _Shares:
         amounts = discounts(dict(level.where("role = 'spectrum'").groupBy("key").sum("count").collect()))
         discount = F.lit(list(amounts))[F.least("count", F.lit(3)) - 1]
         least_total = self.min_count if length == self.order else 1
         totals = counts_as_rows(level.where("role = 'contexts'"), least_total).toDF("context", "total")
-        ngrams = level.where("role = 'ngrams'").select(*_KEYS, "count")
-        if length == 1:
-            ngrams = ngrams.withColumn("total", F.lit(totals.agg(F.sum("total")).first()[0]).cast("long"))
-        else:
-            ngrams = ngrams.join(totals, "context")
-        return ngrams.select(*_KEYS, ((F.col("count") - discount) / F.col("total")).alias("share"))
+        ngrams = level.where("role = 'ngrams'").select(*_KEYS, (F.col("count") - discount).alias("discounted"))
+        ngrams = self.scratch.table(ngrams, "discounted")
+        masses = self.scratch.table(ngrams.groupBy("context").agg(F.sum("discounted").alias("mass")), "masses")
+        contexts = masses.join(totals, "context").selectExpr("context", "total", "1 - mass / total AS left_over")
+        return _Shares(ngrams, self.scratch.table(contexts, "contexts"))
 
 
 @dataclass(frozen=True)
@@ -252,20 +262,20 @@ def _set_aside(role: str, batches: Iterator[pa.RecordBatch], aside: list[pa.Reco
         yield batch
 
 
-def _interpolated(shares: list[DataFrame], n_symbols: int, scratch: Scratch) -> DataFrame:
+def _interpolated(shares: list[_Shares], n_symbols: int, scratch: Scratch) -> DataFrame:
     """`key`, `log_prob` and `backoff` of all orders. Each context gives what its n-grams leave to the order below."""
-    left_over = 1 - (shares[0].agg(F.sum("share")).first()[0] or 0.0)
-    unigram = F.when(F.col("key") != START, F.zeroifnull("share") + left_over / (n_symbols - 1 - START))
-    markers = shares[0].sparkSession.range(START, FIRST_WORD).toDF("key")
-    level = scratch.table(markers.join(shares[0], "key", "full").select("key", unigram.alias("probability")), "order")
+    unigrams, root = shares[0]
+    total, left_over = root.select("total", "left_over").first() or (1, 1.0)
+    unigram = F.when(F.col("key") != START, F.zeroifnull("discounted") / total + left_over / (n_symbols - 1 - START))
+    markers = unigrams.sparkSession.range(START, FIRST_WORD).toDF("key")
+    level = scratch.table(markers.join(unigrams, "key", "full").select("key", unigram.alias("probability")), "order")
     finished = []
-    for higher in shares[1:]:
-        masses = scratch.table(higher.groupBy("context").agg((1 - F.sum("share")).alias("left_over")), "masses")
-        finished.append(level.join(masses.toDF("key", "left_over"), "key", "left"))
+    for higher, contexts in shares[1:]:
+        finished.append(level.join(contexts.selectExpr("context AS key", "left_over"), "key", "left"))
         joined = higher.join(level.toDF("suffix", "lower"), "suffix")
         kept = scratch.table(joined.drop("suffix"), "kept")
-        level = kept.join(masses, "context").selectExpr("key", "share + left_over * lower AS probability")
-        level = scratch.table(level, "order")
+        probability = F.expr("discounted / total + left_over * lower")
+        level = scratch.table(kept.join(contexts, "context").select("key", probability.alias("probability")), "order")
         scratch.release(higher, kept)
     return reduce(DataFrame.unionByName, finished, level.withColumn("left_over", F.lit(1.0))).select(
         "key",
