op9_lm_scoring: ask for word counts by symbol

Symptom: The keys that blocks of text send to the model took 1,686 MB for 0.51 GB of documents.
Evidence: Each block asked for all its words by their 64-bit hashes, which hardly compress, although most words have a small symbol.
Fix: Word counts are kept under the word's symbol. Only rare words, which share one, are still asked for by their hash.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 1164 -> 1310 s, shuffle 6.62 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 11021 -> 11223 s, shuffle 98.85 -> 57.01 GB, spill 0.00 -> 0.00 GB, read 129.02 -> 122.76 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 518 -> 551 s, shuffle 1.52 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.79 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 80 -> 101 MB.

@@ -49,8 +49,8 @@ _LEVEL = pa.schema(
 class NgramModel:
     """A model in backoff form: an absent n-gram has its context's `backoff` plus the `log_prob` of its suffix.
 
-    With every n-gram, `ngrams` holds its context and its suffix. `word_counts` has the hash `key` and the `count`
-    of every word in training, rare ones included.
+    With every n-gram, `ngrams` holds its context and its suffix. `word_counts` has the `key` and the `count` of
+    every word in training. The key is the word's symbol, or its hash if it is a rare one.
     """
 
     order: int
@@ -109,7 +109,8 @@ def train(
         entries = _interpolated(shares, FIRST_WORD + n_distinct_named, own)
         ngrams = ShardedTable.build(own.table(entries, "ngrams"), NGRAM, scratch, shard_type)
     rare = n_words - n_named, n_distinct - n_distinct_named
-    return NgramModel(order, alphabet, ngrams, words, n_words, n_distinct, *rare)
+    word_counts = alphabet.words.selectExpr("symbol AS key", "count").union(words.where(F.col("count") < min_count))
+    return NgramModel(order, alphabet, ngrams, word_counts, n_words, n_distinct, *rare)
 
 
 def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:

@@ -55,13 +55,16 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mi
             symbols = spell(block, words)
             levels = ngram_keys(symbols, order)
             keys = distinct(np.concatenate([[START], *levels]))
-            word_keys = distinct(words.hashes)
+            # Symbols compress far better than hashes, so only rare words are asked for by their hash.
+            word_symbols = symbols[symbols != END]
+            word_ids = np.where(word_symbols == RARE, words.hashes, word_symbols)
+            word_keys = distinct(word_ids)
 
             def finish(entries: np.ndarray, word_entries: np.ndarray) -> dict:
                 present, n_tokens = np.flatnonzero(entries["log_prob"] < 0), words.counts + 1
                 automaton = BackoffAutomaton(keys[present], entries.take(present), levels)
                 counts = np.full(len(symbols), n_texts)
-                counts[symbols != END] = word_entries["count"][pd.Index(word_keys).get_indexer(words.hashes)]
+                counts[symbols != END] = word_entries["count"][pd.Index(word_keys).get_indexer(word_ids)]
                 log_counts, rows = np.log10(counts + 1), owners(n_tokens)
                 weights = automaton.log_probabilities(symbols) + np.where(symbols == RARE, log_counts - log_rare, 0)
                 return {

@@ -38,10 +38,12 @@ class Alphabet:
     """Any number of words have symbols of their own, which are kept in shards. All other words share `RARE`.
 
     `common` are the markers and the symbols of words that are too frequent for their n-grams to meet in one task.
+    `words` are the rows that were numbered, each with its `symbol`.
     """
 
     table: ShardedTable
     common: np.ndarray
+    words: DataFrame
 
     @classmethod
     def of(cls, words: DataFrame, n_groups: int, scratch: Scratch) -> Alphabet:
@@ -49,11 +51,12 @@ class Alphabet:
         rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "key")).cast("long") - 1
         grouped = words.withColumn("group", F.pmod("key", F.lit(n_groups)))
         symbol = FIRST_WORD + rank * n_groups + F.col("group")
-        table = ShardedTable.build(grouped.withColumn("symbol", symbol), _SYMBOL, scratch, IndexedKeys)
+        numbered = grouped.withColumn("symbol", symbol)
+        table = ShardedTable.build(numbered, _SYMBOL, scratch, IndexedKeys)
         # These words lead their groups, so they get the same symbols without the others.
         frequent = grouped.where(F.col("count") > int(_COMMON_SHARE * keys_per_task(words.sparkSession)))
         leaders = most_frequent(frequent, "count", _MAX_COMMON_WORDS).select(symbol.alias("symbol")).collect()
-        return cls(table, np.array([*range(FIRST_WORD), *(row.symbol for row in leaders)]))
+        return cls(table, np.array([*range(FIRST_WORD), *(row.symbol for row in leaders)]), numbered)
 
     @cached_property
     def _broadcast(self) -> BroadcastTable:
